@@ -1,0 +1,83 @@
+"""Invented purchase histories of any size, for trying out and load-testing the jobs."""
+
+import json
+from dataclasses import asdict, dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from buyerscope.functions.draws import standard_normal, uniform, uniform_integer
+from buyerscope.functions.money import round_to_hundredths
+from buyerscope.functions.times import wall_clock
+
+# High, middle and low spenders: share of customers, mean and deviation of an order's amount.
+SPENDING_BANDS = ((0.2, 250, 55), (0.5, 120, 30), (0.3, 55, 18))
+SMALLEST_AMOUNT = 5.0
+CUSTOMER_ID_FORMAT = "CUST%04d"
+
+CUSTOMERS_PER_TASK = 2_000_000
+
+
+@dataclass(frozen=True)
+class SyntheticShop:
+    """A source whose customers each have a spending band and order on uniformly drawn days.
+
+    Every value is a function of the seed and the customer's id, so the rows are the same on any
+    cluster, and more customers leave the earlier ones unchanged.
+    """
+
+    num_customers: int = 350
+    min_transactions: int = 3
+    max_transactions: int = 8
+    start_date: date = date(2024, 1, 1)
+    end_date: date = date(2025, 12, 31)
+    random_state: int = 42
+    min_rows: int = 1000
+
+    def __post_init__(self) -> None:
+        if self.num_customers < 1:
+            raise ValueError("The shop needs at least one customer.")
+        if not 1 <= self.min_transactions <= self.max_transactions:
+            raise ValueError("Need 1 <= min transactions <= max transactions.")
+        if self.start_date > self.end_date:
+            raise ValueError("The start date lies after the end date.")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The transactions of ``num_customers`` customers. Fewer than ``min_rows`` is an error."""
+        tasks = max(self.num_customers // CUSTOMERS_PER_TASK, spark.sparkContext.defaultParallelism)
+        numbers = spark.range(1, self.num_customers + 1, numPartitions=tasks)
+        ids = numbers.select(F.format_string(CUSTOMER_ID_FORMAT, "id").alias("customer_id"))
+        orders = self.orders_of(ids)
+        certain_rows = self.num_customers * self.min_transactions
+        if certain_rows < self.min_rows and orders.count() < self.min_rows:
+            raise ValueError(f"These settings give fewer than {self.min_rows} transactions.")
+        return orders
+
+    def version(self, spark: SparkSession) -> str:
+        """A text that is equal for shops with equal rows."""
+        return json.dumps(asdict(self), default=str)
+
+    def orders_of(self, customers: DataFrame) -> DataFrame:
+        """Invented transactions for every ``customer_id`` of a table."""
+
+        def draw(purpose: str, *keys: str):
+            return uniform(self.random_state, purpose, "customer_id", *keys)
+
+        band, share_so_far = F.lit(None), 0.0
+        for share, mean, deviation in SPENDING_BANDS:
+            band = F.when(draw("band") >= share_so_far, F.lit([mean, deviation])).otherwise(band)
+            share_so_far += share
+        count = uniform_integer(draw("orders"), self.min_transactions, self.max_transactions)
+        offset = uniform_integer(draw("day", "order_no"), 0, (self.end_date - self.start_date).days)
+        noise = standard_normal(draw("radius", "order_no"), draw("angle", "order_no"))
+        amount = round_to_hundredths(F.col("band")[0] + F.col("band")[1] * noise)
+        return (
+            customers.select("customer_id", band.alias("band"))
+            .withColumn("order_no", F.explode(F.sequence(F.lit(1), count)))
+            .select(
+                "customer_id",
+                wall_clock(F.date_add(F.lit(self.start_date), offset)).alias("order_ts"),
+                F.greatest(amount, F.lit(SMALLEST_AMOUNT)).alias("amount"),
+            )
+        )
