@@ -74,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--time-format", action="append", default=[], help="pattern for times that are not ISO")
     add("--decimal-comma", action="store_true", help="also accept amounts such as 12,50")
     add("--multiline", action="store_true", help="CSV values may hold line breaks")
-    add("--strategies", help="Parquet table of segment, sort_order and strategy")
+    add("--strategies", help="Parquet table with the strategy for each segment")
 
     add = parser.add_argument_group("invented orders, used without --input").add_argument
     shop, day = SyntheticShop(), date.fromisoformat

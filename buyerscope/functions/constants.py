@@ -17,4 +17,4 @@ def encode(value: Column) -> Column:
 
 def decode(text: Column | str, data_type: DataType | str) -> Column:
     """The value behind a JSON text. For a Python string Spark folds it into one literal."""
-    return F.from_json(F.lit(text), data_type, _FULL_PRECISION)
+    return F.from_json(F.lit(text), data_type)

@@ -12,8 +12,10 @@ and should be close to unique within a group: rows with equal keys cannot be spl
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -21,7 +23,7 @@ from buyerscope.functions.constants import decode, encode
 from buyerscope.functions.evaluation import evaluated_once
 
 ROWS_PER_SLICE = 500_000
-MIN_SLICES = 2**5
+MIN_SLICES = 2**6
 MAX_SLICES = 2**15
 SAMPLE_ROWS_PER_SLICE = 16
 TOP_SHARDS = 32
@@ -99,9 +101,8 @@ def with_preceding(
     totals = [(name, F.sum, value) for name, value in (sums or {}).items()]
     totals += [(name, F.max, value) for name, value in (maxima or {}).items()]
     slices = _Slices(frame, order_by, partition_by)
-    carried = slices.totals(*(total(value).alias(f"_own_{name}") for name, total, value in totals))
-    carried = carried.withColumns(
-        {f"_{name}": total(f"_own_{name}").over(_earlier_slices()) for name, total, _ in totals}
+    carried = slices.totals(*(total(value).alias(name) for name, total, value in totals)).select(
+        "_piece", *(total(name).over(_earlier_pieces()).alias(f"_{name}") for name, total, _ in totals)
     )
     earlier_rows = slices.window.rowsBetween(Window.unboundedPreceding, -1)
     columns = []
@@ -115,54 +116,66 @@ def with_preceding(
 
 
 class _Slices:
-    """A frame's rows with their slice number, and the means to work across slices."""
+    """A frame's rows with their slice, and the means to work across slices.
+
+    A *piece* is the part of a slice that belongs to the group of the cut below it (numbered twice
+    the slice) or else to the group of the cut above it (one more). Other rows are in no piece.
+    """
 
     def __init__(self, frame: DataFrame, order_by: SortKeys, partition_by: Sequence[str]) -> None:
         self.columns = frame.columns
         self.window = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
-        group = F.struct(*partition_by or [F.lit(0)]).alias("_group")
-        rows = frame.select("*", group, F.struct(group, *order_by).alias("_key"))
-        key_type = rows.schema["_key"].dataType
-        cuts = _sample_cuts(rows, key_type)
+        sort_keys = (F.col(key) if isinstance(key, str) else key for key in order_by)
+        sort_fields = [key.alias(f"_{number}") for number, key in enumerate(sort_keys)]
+        keyed = frame.withColumn("_key", F.struct(*partition_by, *sort_fields))
+        key_type = keyed.schema["_key"].dataType
+        cuts = _sample_cuts(keyed, key_type)
+        self._cuts = _array_of(cuts, key_type)
+        self._partition_by = partition_by
 
         # A binary search in generated code: each step halves the slices that a row can be in.
-        number = F.col("_slice")
-        rows = rows.withColumn("_slice", F.lit(0))
+        number, key = F.col("_slice"), F.col("_key")
+        below, above = F.expr("2 * _slice"), F.expr("2 * _slice + 1")
+        rows = keyed.select("*", evaluated_once(F.lit(0).alias("_slice")))
         stride = len(cuts) + 1
         while stride > 1:
             pivot = F.get(_array_of(cuts[stride // 2 - 1 :: stride], key_type), number)
-            step = F.when(F.col("_key") > pivot, 1).otherwise(0)
-            rows = rows.withColumn("_slice", number * 2 + step)
+            rows = rows.withColumn("_slice", F.when(key > pivot, above).otherwise(below))
             stride //= 2
-        self._rows = rows.select(*self.columns, "_group", evaluated_once(number))
-
-        edges = _array_of(cuts, key_type)
-        groups_at_edges = [F.get(edges, edge)["_group"] for edge in (number - 1, number)]
-        self._crossing = self._rows.where(F.col("_group").isin(groups_at_edges))
+        piece = F.when(self._in_group_of(number - 1), below).when(self._in_group_of(number), above)
+        self._rows = rows.select(*self.columns, evaluated_once(number, piece.alias("_piece")))
 
     def totals(self, *aggregates: Column) -> DataFrame:
-        """Aggregates per group and slice, for the groups at either end of a slice."""
-        return self._crossing.groupBy("_group", "_slice").agg(*aggregates)
+        """Aggregates per ``_piece``, with a ``_group`` that is equal for the pieces of one group."""
+        cut = F.get(self._cuts, F.expr("shiftright(_piece - 1, 1)"))
+        group = F.struct(F.isnull("_piece"), *(cut[name] for name in self._partition_by))
+        return self._rows.groupBy("_piece").agg(*aggregates).withColumn("_group", group)
 
     def join(self, totals: DataFrame) -> DataFrame:
-        """All rows with their line of ``totals``, which has at most 2 * MAX_SLICES rows."""
-        return self._rows.join(F.broadcast(totals), ["_group", "_slice"], "left")
+        """All rows with their line of ``totals``, which has two lines per slice at most."""
+        return self._rows.join(F.broadcast(totals), "_piece", "left")
+
+    def _in_group_of(self, cut_no: Column) -> Column:
+        cut = F.get(self._cuts, cut_no)
+        same = (F.equal_null(name, cut[name]) for name in self._partition_by)
+        return reduce(and_, same, F.lit(True))
 
 
-def _sample_cuts(rows: DataFrame, key_type: DataType) -> list[str]:
+def _sample_cuts(keyed: DataFrame, key_type: DataType) -> list[str]:
     """Ascending encoded keys, one fewer than a power of two, that cut the rows evenly."""
-    count = max(rows.count(), 1)
+    count = max(keyed.count(), 1)
     wanted = min(max(count / ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     slices = 2 ** math.ceil(math.log2(wanted))
     size = slices * SAMPLE_ROWS_PER_SLICE
+    text = encode(F.col("_key"))
     sample = (
-        rows.sample(min(size / count, 1.0), seed=0)
-        .select(encode(F.col("_key")).alias("text"))
-        .orderBy(decode(F.col("text"), key_type))
+        keyed.sample(min(size / count, 1.0), seed=0)
+        .select(text.alias("text"), decode(text, key_type).alias("key"))
+        .orderBy("key")
         .limit(2 * size)
-        .collect()
+        .select("text")
     )
-    texts = [row.text for row in sample] or ["{}"]
+    texts = [row.text for row in sample.collect()] or ["{}"]
     return [texts[cut * len(texts) // slices] for cut in range(1, slices)]
 
 
@@ -170,16 +183,17 @@ def _array_of(texts: Sequence[str], element_type: DataType) -> Column:
     return decode(f"[{','.join(texts)}]", ArrayType(element_type))
 
 
-def _earlier_slices():
-    return Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_pieces() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _offsets(slices: _Slices) -> DataFrame:
-    all_slices = _earlier_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_pieces = _earlier_pieces().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return slices.totals(F.count("*").alias("_rows")).select(
-        "*",
-        F.coalesce(F.sum("_rows").over(_earlier_slices()), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(all_slices).alias("group_size"),
+        "_piece",
+        "_rows",
+        F.coalesce(F.sum("_rows").over(_earlier_pieces()), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(all_pieces).alias("group_size"),
     )
 
 

@@ -28,9 +28,8 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """Each customer's ``probability`` of an order within the horizon, next to what they did."""
     past, present = _before_and_after(transactions, learn_at, predict_at, horizon_days)
-    predictors = [*_rhythm(), F.log("frequency"), F.log1p("monetary")]
-    probability = _fit(past, F.col("bought").cast("double"), predictors, "binomial")
-    return present.select("customer_id", *FEATURES, probability.alias("probability"), "bought")
+    probability = _chance_of_buying(past).alias("probability")
+    return present.select("customer_id", *FEATURES, probability, "bought")
 
 
 def predict_spend(
@@ -38,20 +37,22 @@ def predict_spend(
 ) -> DataFrame:
     """Each customer's ``predicted_spend`` within the horizon, next to their ``actual_spend``.
 
-    The model learns a factor on the customer's own spend per day, so it carries over to accounts
-    of any size and to the longer histories of a later date.
+    The prediction is the chance of buying times the spend of those who do. That spend is learned
+    as a factor on the customer's own spend per day, so it carries over to accounts of any size
+    and to the longer histories of a later date.
     """
     past, present = _before_and_after(transactions, learn_at, predict_at, horizon_days)
     frequency, monetary = F.col("frequency"), F.col("monetary")
     predictors = [*_rhythm(), 1 / frequency, F.log1p(monetary / frequency)]
     daily_spend = F.log((monetary + 1) / (F.col("age") + SETTLING_DAYS))
-    spend = _fit(past, F.col("actual_spend"), predictors, "poisson", offset=daily_spend)
-    return present.select("customer_id", *FEATURES, spend.alias("predicted_spend"), "actual_spend")
+    if_buying = _fit(past.where("bought"), F.col("actual_spend"), predictors, "poisson", daily_spend)
+    spend = (_chance_of_buying(past) * if_buying).alias("predicted_spend")
+    return present.select("customer_id", *FEATURES, spend, "actual_spend")
 
 
 def _before_and_after(
     transactions: DataFrame, learn_at: date, predict_at: date, horizon_days: int
-) -> list[DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """For both dates, from one scan: customers' features before it and their outcome after it."""
     if horizon_days < 1 or learn_at + timedelta(horizon_days) > predict_at:
         raise ValueError("The outcomes to learn from must be complete by the date to predict at.")
@@ -69,7 +70,10 @@ def _before_and_after(
         .select("cut", "customer_id", *feature_columns(F.col("cut")), age, "bought", "actual_spend")
     )
     customers = materialize(customers, "outcomes")
-    return [customers.where(F.col("cut") == wall_clock(cut)) for cut in cuts]
+    past, present = (customers.where(F.col("cut") == wall_clock(cut)) for cut in cuts)
+    if past.isEmpty():
+        raise ValueError("No customer had ordered by the date to learn at.")
+    return past, present
 
 
 def _rhythm() -> list[Column]:
@@ -79,6 +83,11 @@ def _rhythm() -> list[Column]:
     return [F.log1p(recency), F.least(recency / 365, F.lit(2)), F.log1p(age), F.log1p(missed_orders)]
 
 
+def _chance_of_buying(past: DataFrame) -> Column:
+    predictors = [*_rhythm(), F.log("frequency"), F.log1p("monetary")]
+    return _fit(past, F.col("bought").cast("double"), predictors, "binomial")
+
+
 def _fit(
     past: DataFrame,
     outcome: Column,
@@ -88,10 +97,8 @@ def _fit(
 ) -> Column:
     """The fitted mean outcome as an expression. An outcome that never varies is its own model."""
     least, most = past.agg(F.min(outcome), F.max(outcome)).first()
-    if least is None:
-        raise ValueError("No customer had ordered by the date to learn at.")
     if least == most:
-        return F.lit(least)
+        return F.lit(least or 0.0)
     examples = past.select(
         outcome.alias("label"),
         F.lit(offset).alias("offset"),

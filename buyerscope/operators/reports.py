@@ -1,6 +1,6 @@
 """Summaries of scored and segmented customers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,9 +32,10 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("customer_count"), *means)
 
 
-def default_strategies(spark: SparkSession) -> DataFrame:
-    """A strategy table for callers who keep none of their own."""
-    rows = [(name, order, DEFAULT_STRATEGIES[name]) for order, name in enumerate(SEGMENTS, start=1)]
+def strategy_table(spark: SparkSession, wording: Mapping[str, str] | None = None) -> DataFrame:
+    """The four segments in business order, each with the caller's action or else the default."""
+    actions = {**DEFAULT_STRATEGIES, **(wording or {})}
+    rows = [(name, order, actions[name]) for order, name in enumerate(SEGMENTS, start=1)]
     return local_table(spark, rows, "segment string, sort_order long, strategy string")
 
 

@@ -75,7 +75,7 @@ def run_segmentation(
         raw: Rows with ``customer_id``, ``order_ts`` and ``amount``, as text or typed.
         output_dir: Made if missing. Earlier outputs in it are replaced once all stages are done.
         settings: Analysis date, range of cluster counts and so on.
-        strategies: A table of ``segment``, ``sort_order`` and ``strategy`` for the report.
+        strategies: A table of ``segment`` and ``strategy`` that replaces the default actions.
         starts: Runs to sweep over instead of k-means++ starts for the range in ``settings``.
         input_version: A text that changes whenever ``raw`` does. With it, stages are kept in the
             output folder and reused by a later start with the same version and options.
@@ -85,8 +85,7 @@ def run_segmentation(
     if max_passes is not None and input_version is None:
         raise ValueError("A run can only be stopped and resumed if its input has a version.")
     spark = raw.sparkSession
-    strategies = reports.default_strategies(spark) if strategies is None else strategies
-    cleaning.require_columns(strategies, ("segment", "sort_order", "strategy"))
+    wording = {} if strategies is None else _wording(strategies)
     given = None if starts is None else [run.to_record() for run in starts]
     run_id = _digest(input_version or unique_name("input"), asdict(settings), given)
     kept_in = join(output_dir, STAGES_FOLDER, run_id) if input_version else new_folder(spark, "run")
@@ -105,9 +104,8 @@ def run_segmentation(
         "customers", lambda: segment_customers(features, elbow.chosen.centres, scaler, settings.rules)
     )
 
-    report = reports.strategy_report(customers, strategies)
+    report = reports.strategy_report(customers, reports.strategy_table(spark, wording))
     result = Segmentation(customers, report, elbow, scaler, cleaned["counts"])
-    wording = sorted(map(tuple, collect_small(strategies, "strategies")), key=str)
     _write_outputs(result, transactions, output_dir, _digest(run_id, wording))
     return result
 
@@ -154,6 +152,12 @@ def _digest(*parts: Any) -> str:
     return hashlib.sha256(json.dumps(parts, default=str).encode()).hexdigest()[:24]
 
 
+def _wording(strategies: DataFrame) -> dict[str, str]:
+    cleaning.require_columns(strategies, ["segment", "strategy"])
+    actions = strategies.select("segment", "strategy").dropna()
+    return dict(sorted(collect_small(actions, "strategies")))
+
+
 def _clean(raw: DataFrame, settings: Settings, stages: _Stages) -> dict:
     """Store the valid rows, and count the dropped ones during the same scan."""
     seen = Observation()

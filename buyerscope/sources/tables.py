@@ -29,16 +29,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def as_transactions(table: DataFrame, customer: str, time: str, amount: str) -> DataFrame:
-    """Give three columns the standard names. Other columns stay, unless they have such a name."""
+    """Put three columns first under the standard names. Others stay, unless they have such a name."""
     renamed = dict(zip((customer, time, amount), TRANSACTION_COLUMNS, strict=True))
     if len(renamed) < len(TRANSACTION_COLUMNS):
         raise ValueError("Customer, time and amount must be three different columns.")
     require_columns(table, renamed)
-    displaced = [
-        name for name in table.columns if name not in renamed and name.lower() in TRANSACTION_COLUMNS
-    ]
-    kept = table.drop(*displaced) if displaced else table
-    return kept.toDF(*(renamed.get(name, name) for name in kept.columns))
+    others = [name for name in table.columns if name.lower() not in TRANSACTION_COLUMNS]
+    names = renamed | {name: name for name in others if name not in renamed}
+    return table.select(*(F.col(f"`{old.replace('`', '``')}`").alias(names[old]) for old in names))
 
 
 @dataclass(frozen=True)
@@ -59,12 +57,11 @@ class TransactionSource:
 
     def version(self, spark: SparkSession) -> str:
         """A text that changes whenever a file of the source is added, removed or rewritten."""
-        paths = self._table(spark).inputFiles()
-        if not paths:
-            raise ValueError(f"{self.location} has no files, so changes to it cannot be noticed.")
-        listing = spark.read.format("binaryFile").load(paths)
-        digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return json.dumps([asdict(self), len(paths), digest])
+        if self.format == CATALOG:
+            raise ValueError("Changes to a catalog table cannot be noticed; give its files instead.")
+        listing = spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return json.dumps([asdict(self), *listing.agg(F.count("*"), digest).first()])
 
     def _table(self, spark: SparkSession) -> DataFrame:
         if self.format == CATALOG:

@@ -18,11 +18,11 @@ def stated_jobs():
                 yield pytest.param(job, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
+@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 def test_job_matches_its_statement_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
 
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
+@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 def test_job_matches_its_statement(spark, tiny, job, sql):
     assert_matches_sql(job(spark, tiny), sql, tiny)

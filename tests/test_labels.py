@@ -80,6 +80,6 @@ def test_summary(spark):
 
 def test_strategy_report_lists_empty_segments(spark):
     labelled = labels.label_customers(six_in(spark, [0, 0, 0, 0, 1, 1]))
-    report = reports.strategy_report(labelled, reports.default_strategies(spark))
+    report = reports.strategy_report(labelled, reports.strategy_table(spark))
     assert rows_of(report, "sort_order", "customer_count") == [(1, 4), (2, 0), (3, 0), (4, 2)]
     assert reports.segment_summary(labelled).count() == 2
