@@ -49,6 +49,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def day_block(time: Column, length: int) -> Column:
+def day_block(time: Column, length: int | Column) -> Column:
     """The number of the block of ``length`` days that holds a time, counted from 1970."""
     return F.floor(F.unix_date(time.cast("date")) / length)

@@ -44,15 +44,19 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return F.broadcast(computed) if computed.isLocal() else computed
 
 
-def attach(frame: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    frame: DataFrame, figures: DataFrame, by: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
     """Add to each row the columns of its group's row in ``figures``, an aggregate over ``by``.
 
-    Without ``by`` there is one such row, and its values become constants.
+    Null is a group like any other. Without ``by`` there is one row of figures, and its values
+    become constants.
     """
     if by:
-        figures = figures.withColumn("_group", F.struct(*by)).drop(*by)
-        keyed = frame.withColumn("_group", F.struct(*by))
-        return keyed.join(lookup_table(figures), "_group", "left").drop("_group")
+        keys = {name: f"_by{number}" for number, name in enumerate(by)}
+        same_group = F.expr(" AND ".join(f"`{name}` <=> {key}" for name, key in keys.items()))
+        joined = frame.join(lookup_table(figures.withColumnsRenamed(keys)), same_group, how)
+        return joined.drop(*keys.values())
     (text,) = figures.select(encode(F.struct("*"))).first()
     constants = frame.withColumn("_figures", decode(text, figures.schema))
     return constants.select("*", "_figures.*").drop("_figures")

@@ -5,15 +5,14 @@ unrounded spend. Totals are combined on each executor before the shuffle, so a h
 no more than any other, and totals of different periods or sources merge without loss.
 """
 
-import json
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from buyerscope.functions.constants import decode
 from buyerscope.functions.money import join_money, round_to_hundredths, split_money
 from buyerscope.functions.times import Moment, month_start, wall_clock, whole_days_between
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, require_columns, valid_transactions
@@ -21,7 +20,7 @@ from buyerscope.sources.scratch import materialize
 
 FEATURES = ("recency", "frequency", "monetary")
 
-Period = tuple[date | None, date]
+Period = tuple[date, date]
 
 
 def order_totals(where: Column | None = None) -> list[Column]:
@@ -39,12 +38,13 @@ def order_totals(where: Column | None = None) -> list[Column]:
     ]
 
 
-def merged_totals() -> list[Column]:
-    """Aggregates that combine several rows of totals into one."""
+def merged_totals(window: WindowSpec | None = None) -> list[Column]:
+    """Aggregates that combine several rows of totals into one, or run along a window."""
+    merges = {"first_order_ts": F.min, "last_order_ts": F.max}
+    merges |= dict.fromkeys(("frequency", "cents", "subcents"), F.sum)
     return [
-        F.min("first_order_ts").alias("first_order_ts"),
-        F.max("last_order_ts").alias("last_order_ts"),
-        *(F.sum(name).alias(name) for name in ("frequency", "cents", "subcents")),
+        (merge(name).over(window) if window else merge(name)).alias(name)
+        for name, merge in merges.items()
     ]
 
 
@@ -111,42 +111,54 @@ def pooled_features(sources: Sequence[DataFrame], analysis_time: Moment) -> Data
     return totals.select("customer_id", *feature_columns(analysis_time), "sources")
 
 
-def periods_until(dates: Iterable[date], lookback_days: int | None = None) -> list[Period]:
-    """For each date, the period of all earlier days or of the last ``lookback_days``."""
-    return [(day - timedelta(lookback_days) if lookback_days else None, day) for day in dates]
-
-
 def features_by_period(transactions: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Features as they stood on several dates, from one scan, materialized.
+    """Features from each of a few periods, from one scan, materialized.
 
-    A period is its first day (None for all history) and ``as_of``, the day after its last, which
-    is also its analysis time. There is one row per ``as_of`` and customer with an order in the
-    period. Orders are summed per stretch between neighbouring period limits, so only totals, not
-    orders, are copied into the periods that share a stretch.
+    A period is its first day and ``as_of``, the day after its last, which is also its analysis
+    time. There is one row per ``as_of`` and customer with an order in the period.
     """
     if not periods or len({as_of for _, as_of in periods}) < len(periods):
         raise ValueError("Give at least one period, and no two that end on the same date.")
-    limits = sorted({limit for period in periods for limit in period if limit})
-    users = [
-        [str(as_of) for start, as_of in periods if (start or date.min) < stretch_end <= as_of]
-        for stretch_end in limits
-    ]
-    cases = (f"WHEN order_ts < TIMESTAMP_NTZ '{end}' THEN {n}" for n, end in enumerate(limits))
-    dates = F.get(decode(json.dumps(users), "array<array<date>>"), "stretch")
+    time = F.col("order_ts")
+    inside = {end: (time >= wall_clock(start)) & (time < wall_clock(end)) for start, end in periods}
     totals = (
-        transactions.where(F.col("order_ts") < wall_clock(limits[-1]))
-        .groupBy("customer_id", F.expr(f"CASE {' '.join(cases)} END").alias("stretch"))
-        .agg(*order_totals())
-        .repartition("customer_id")
-        .withColumn("as_of", F.explode(dates))
+        transactions.where(reduce(or_, inside.values()))
+        .withColumn("as_of", F.explode(F.array(*(F.when(inside[end], end) for end in inside))))
+        .where("as_of IS NOT NULL")
         .groupBy("as_of", "customer_id")
-        .agg(*merged_totals())
+        .agg(*order_totals())
     )
-    features = totals.select("as_of", "customer_id", *feature_columns(F.col("as_of")))
-    return materialize(features, "features")
+    return _dated_features(totals)
+
+
+def features_at_dates(transactions: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """Features from all earlier orders as they stood on some dates, from one scan, materialized.
+
+    There is one row per ``as_of`` date and customer with an order before it. Orders are summed
+    under the first date that sees them. A customer then has one row per date at most, and running
+    totals over those rows hold until the next of them.
+    """
+    dates = sorted(set(dates))
+    cases = (f"WHEN order_ts < TIMESTAMP_NTZ '{day}' THEN {n}" for n, day in enumerate(dates))
+    in_order = Window.partitionBy("customer_id").orderBy("first_no")
+    end_no = F.lead("first_no", 1, len(dates)).over(in_order).alias("end_no")
+    totals = (
+        orders_before(transactions, dates[-1])
+        .groupBy("customer_id", F.expr(f"CASE {' '.join(cases)} END AS first_no"))
+        .agg(*order_totals())
+        .select("customer_id", "first_no", end_no, *merged_totals(in_order))
+        .withColumn("date_no", F.expr("explode(sequence(first_no, end_no - 1))"))
+        .withColumn("as_of", F.get(F.lit(dates), "date_no"))
+    )
+    return _dated_features(totals)
 
 
 def stack_features(features: DataFrame, *keep: str) -> DataFrame:
     """Three rows per customer: the ``keep`` columns, a ``feature`` name and its ``value``."""
     doubles = [F.col(name).cast("double").alias(name) for name in FEATURES]
     return features.select(*keep, *doubles).unpivot(list(keep), list(FEATURES), "feature", "value")
+
+
+def _dated_features(totals: DataFrame) -> DataFrame:
+    features = totals.select("as_of", "customer_id", *feature_columns(F.col("as_of")))
+    return materialize(features, "features")

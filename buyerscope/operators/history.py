@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.money import exact_sum
 from buyerscope.operators.bounded import collect_small
-from buyerscope.operators.features import features_by_period, periods_until
+from buyerscope.operators.features import features_at_dates
 from buyerscope.operators.scoring import score_features
 from buyerscope.sources.files import publish_parts
 from buyerscope.sources.scratch import materialize
@@ -23,7 +23,7 @@ def write_snapshots(transactions: DataFrame, dates: Sequence[date], path: str) -
     The table is partitioned by ``as_of``. Only the given dates are replaced.
     """
     spark = transactions.sparkSession
-    snapshots = score_features(features_by_period(transactions, periods_until(dates)), ["as_of"])
+    snapshots = score_features(features_at_dates(transactions, dates), ["as_of"])
     partitions = [f"as_of={day}" for day in dates]
     publish_parts(spark, path, partitions, snapshots.write.partitionBy("as_of").parquet)
     return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)

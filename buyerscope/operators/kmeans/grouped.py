@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators.bounded import attach, collect_small, compute_once, local_table
 from buyerscope.operators.centres import Centres, nearest_carried
-from buyerscope.operators.kmeans.blocks import settle
+from buyerscope.operators.kmeans.blocks import Block, settle
 from buyerscope.operators.kmeans.lloyd import DEFAULT_CONVERGENCE, Convergence, Points, Run, iterate
 from buyerscope.operators.scaling import SCALED, scale_by_group
 
@@ -55,8 +55,8 @@ def _fit_in_tasks(small: DataFrame, by: str, start: Centres, convergence: Conver
     limits = convergence.tolerance, convergence.max_iterations
 
     def fit(members: pa.Table) -> pa.Table:
-        block = np.array([*(members[name].to_numpy() for name in names), np.ones(len(members))])
-        settled, iterations = settle(block, centres, *limits)
+        values = np.array([*(members[name].to_numpy() for name in names), np.ones(len(members))])
+        settled, iterations = settle(Block(values), centres, *limits)
         return pa.table({by: members[by][:1], "centres": [settled.tolist()], "rounds": [iterations]})
 
     groups = small.select(by, *SCALED).groupBy(by)

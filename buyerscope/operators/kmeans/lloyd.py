@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buyerscope.operators.centres import Centres
-from buyerscope.operators.kmeans.blocks import cluster_totals, move_centres
+from buyerscope.operators.kmeans.blocks import Block, move_centres
 from buyerscope.operators.scaling import SCALED
 
 # A block's working arrays stay in the processor's cache.
-POINTS_PER_BLOCK = 4096
+POINTS_PER_BLOCK = 10_000
 MAX_POINTS_PER_TASK = 2_000_000
 # Below this many point-to-centre distances, one more task costs more than it saves.
 MIN_DISTANCES_PER_TASK = 1_500_000
@@ -177,9 +177,9 @@ def _totals(blocks: DataFrame, runs: Sequence[Run], tasks: int) -> list[np.ndarr
         sums = np.zeros(shape)
         for batch in batches:
             for group, packed in zip(batch["group"].to_pylist(), batch["block"], strict=True):
-                block = np.frombuffer(packed.as_buffer()).reshape(shape[1] - 1, -1)
+                block = Block(np.frombuffer(packed.as_buffer()).reshape(shape[1] - 1, -1))
                 for rows, centres, settled in work.get(group, ()):
-                    sums[rows] += cluster_totals(block, centres, settled)
+                    sums[rows] += block.cluster_totals(centres, settled)
         yield pa.record_batch({"slot": np.arange(sums.size), "total": sums.ravel()})
 
     partial = blocks.coalesce(tasks).mapInArrow(add_up, _PARTIAL_TOTALS)

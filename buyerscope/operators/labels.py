@@ -112,4 +112,4 @@ def rank_clusters(labelled: DataFrame) -> DataFrame:
     """Add ``place``: best quality first, then higher mean total score, spend and frequency."""
     falling = ("quality_score", "avg_rfm_score", "avg_monetary", "avg_frequency")
     ranked = with_rank(labelled, [*(-F.col(name) for name in falling), "cluster"])
-    return ranked.withColumnRenamed("rank", "place").drop("group_size")
+    return ranked.withColumnRenamed("rank", "place")

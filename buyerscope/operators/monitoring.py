@@ -11,7 +11,7 @@ from buyerscope.operators.accounts import UNKNOWN
 from buyerscope.operators.bounded import attach, compute_once
 from buyerscope.operators.cleaning import accepted_time, cleaning_counts, judge_transactions
 from buyerscope.operators.features import Period, features_by_period, stack_features
-from buyerscope.operators.ordered import order_statistics
+from buyerscope.operators.selection import order_statistics
 
 LATE_AFTER_DAYS = 7
 DRIFT_BINS = 10
@@ -49,11 +49,13 @@ def feature_drift(transactions: DataFrame, baseline: Period, current: Period) ->
     Bins are cut at the baseline's exact deciles. A feature's ``psi_term`` values add up to its
     index; above about 0.25 a refit is usually due.
     """
-    values = stack_features(features_by_period(transactions, [baseline, current]), "as_of", "customer_id")
+    features = features_by_period(transactions, [baseline, current])
+    values = stack_features(features, "as_of", "customer_id")
     in_baseline = F.col("as_of") == baseline[1]
     deciles = order_statistics(
         values.where(in_baseline),
-        ["value", "customer_id"],
+        "value",
+        ["customer_id"],
         ["feature"],
         lambda size: [F.ceil(size * cut / DRIFT_BINS) for cut in range(1, DRIFT_BINS)],
     )

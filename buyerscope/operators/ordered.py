@@ -1,4 +1,4 @@
-"""Exact ranks, order statistics and running totals for groups of any size.
+"""Exact ranks and running totals for groups of any size.
 
 A window sends a whole group to one task, which fails for "all customers" or for an account with
 a third of all orders. Here the rows, ordered by group and sort key, are cut into *slices* of about
@@ -11,19 +11,17 @@ and should be close to unique within a group: rows with equal keys cannot be spl
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from buyerscope.functions.constants import decode, encode
 from buyerscope.functions.evaluation import evaluated_once
 
-ROWS_PER_SLICE = 500_000
-MIN_SLICES = 2**6
+ROWS_PER_SLICE = 250_000
+MIN_SLICES = 2**5
 MAX_SLICES = 2**15
 SAMPLE_ROWS_PER_SLICE = 16
 TOP_SHARDS = 32
@@ -32,44 +30,39 @@ SortKeys = Sequence[str | Column]
 
 
 def with_rank(frame: DataFrame, order_by: SortKeys, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, a row's place from 1 within its group, and ``group_size``."""
+    """Add ``rank``, a row's place from 1 within its group."""
     slices = _Slices(frame, order_by, partition_by)
-    return _ranked(slices, slices.join(_offsets(slices)))
+    before = F.sum("_rows").over(_earlier_pieces()).alias("_carried")
+    carried = slices.totals(F.count("*").alias("_rows")).select("_piece", before)
+    rank = F.coalesce("_carried", F.lit(0)) + F.row_number().over(slices.window)
+    return slices.join(carried).select(*frame.columns, rank.alias("rank"))
 
 
-def order_statistics(
+def with_preceding(
     frame: DataFrame,
     order_by: SortKeys,
     partition_by: Sequence[str],
-    ranks: Callable[[Column], Sequence[Column]],
+    *,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The rows at chosen ranks of each group, sorting only the slices that hold one.
+    """Add named sums and maxima over the earlier rows of a row's group, null if there are none.
 
-    ``ranks`` maps a group's size to the wanted ranks. There is one row per group and wanted rank,
-    with ``rank``, ``group_size`` and ``choice``, the index of the rank in that list.
+    Over the union of two tables this is an as-of join, and the maximum of the sort key is ``lag``.
     """
+    totals = [(name, F.sum, value) for name, value in (sums or {}).items()]
+    totals += [(name, F.max, value) for name, value in (maxima or {}).items()]
     slices = _Slices(frame, order_by, partition_by)
-    wanted = F.array(*ranks(F.col("group_size")))
-    before, rows = F.col("_before"), F.col("_rows")
-    holds_one = F.exists(wanted, lambda rank: (rank > before) & (rank <= before + rows))
-    offsets = _offsets(slices).withColumn("_needed", holds_one)
-    return (
-        _ranked(slices, slices.join(offsets).where("_needed IS NOT FALSE"))
-        .select("*", F.posexplode(wanted).alias("choice", "_wanted"))
-        .where("rank = _wanted")
-        .drop("_wanted")
-    )
-
-
-def medians(frame: DataFrame, value: str, tie_break: str, partition_by: Sequence[str]) -> DataFrame:
-    """Each group's exact ``median`` of a column: the mean of the middle two for even counts."""
-    middle = order_statistics(
-        frame,
-        [value, tie_break],
-        partition_by,
-        lambda size: [F.floor((size + 1) / 2), F.floor(size / 2) + 1],
-    )
-    return middle.groupBy(*partition_by).agg(F.avg(value).alias("median"))
+    earlier_rows = slices.window.rowsBetween(Window.unboundedPreceding, -1)
+    per_piece, carried, results = [], [], []
+    for name, total, value in totals:
+        per_piece.append(total(value).alias(name))
+        carried.append(total(name).over(_earlier_pieces()).alias(f"_{name}"))
+        here, before = total(value).over(earlier_rows), F.col(f"_{name}")
+        both = F.greatest(here, before) if total is F.max else here + before
+        results.append(F.coalesce(both, here, before).alias(name))
+    rows = slices.join(slices.totals(*per_piece).select("_piece", *carried))
+    return rows.select(*frame.columns, *results)
 
 
 def top_per_group(
@@ -86,35 +79,6 @@ def top_per_group(
     return frame.withColumn("place", F.col("place").cast("long"))
 
 
-def with_preceding(
-    frame: DataFrame,
-    order_by: SortKeys,
-    partition_by: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add named sums and maxima over the earlier rows of a row's group, null if there are none.
-
-    Over the union of two tables this is an as-of join, and the maximum of the sort key is ``lag``.
-    """
-    totals = [(name, F.sum, value) for name, value in (sums or {}).items()]
-    totals += [(name, F.max, value) for name, value in (maxima or {}).items()]
-    slices = _Slices(frame, order_by, partition_by)
-    carried = slices.totals(*(total(value).alias(name) for name, total, value in totals)).select(
-        "_piece", *(total(name).over(_earlier_pieces()).alias(f"_{name}") for name, total, _ in totals)
-    )
-    earlier_rows = slices.window.rowsBetween(Window.unboundedPreceding, -1)
-    columns = []
-    for name, total, value in totals:
-        here, before = total(value).over(earlier_rows), F.col(f"_{name}")
-        if total is F.max:
-            columns.append(F.greatest(here, before).alias(name))
-        else:
-            columns.append(F.coalesce(here + before, here, before).alias(name))
-    return slices.join(carried).select(*frame.columns, *columns)
-
-
 class _Slices:
     """A frame's rows with their slice, and the means to work across slices.
 
@@ -123,54 +87,55 @@ class _Slices:
     """
 
     def __init__(self, frame: DataFrame, order_by: SortKeys, partition_by: Sequence[str]) -> None:
-        self.columns = frame.columns
         self.window = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
-        sort_keys = (F.col(key) if isinstance(key, str) else key for key in order_by)
-        sort_fields = [key.alias(f"_{number}") for number, key in enumerate(sort_keys)]
-        keyed = frame.withColumn("_key", F.struct(*partition_by, *sort_fields))
-        key_type = keyed.schema["_key"].dataType
-        cuts = _sample_cuts(keyed, key_type)
-        self._cuts = _array_of(cuts, key_type)
-        self._partition_by = partition_by
+        keys = {
+            f"_key{number}": F.col(key) if isinstance(key, str) else key
+            for number, key in enumerate([*partition_by, *order_by])
+        }
+        keyed = frame.withColumns(keys)
+        self._group_keys = list(keys)[: len(partition_by)]
+        self._key_type = keyed.select(*keys).schema
+        self._cuts = _sample_cuts(keyed.select(*keys))
 
         # A binary search in generated code: each step halves the slices that a row can be in.
-        number, key = F.col("_slice"), F.col("_key")
-        below, above = F.expr("2 * _slice"), F.expr("2 * _slice + 1")
+        number, step = F.col("_slice"), F.expr(f"2 * _slice + int({_is_after('_cut', keys)})")
         rows = keyed.select("*", evaluated_once(F.lit(0).alias("_slice")))
-        stride = len(cuts) + 1
+        stride = len(self._cuts) + 1
         while stride > 1:
-            pivot = F.get(_array_of(cuts[stride // 2 - 1 :: stride], key_type), number)
-            rows = rows.withColumn("_slice", F.when(key > pivot, above).otherwise(below))
+            middles = self._cuts[stride // 2 - 1 :: stride]
+            rows = rows.withColumn("_cut", self._pick(middles, number)).withColumn("_slice", step)
             stride //= 2
-        piece = F.when(self._in_group_of(number - 1), below).when(self._in_group_of(number), above)
-        self._rows = rows.select(*self.columns, evaluated_once(number, piece.alias("_piece")))
+
+        edges = {"_below": number - 1, "_above": number}
+        rows = rows.withColumns({name: self._pick(self._cuts, no) for name, no in edges.items()})
+        below, above = (_is_equal(edge, self._group_keys) for edge in edges)
+        piece = F.expr(f"2 * _slice + CASE WHEN {below} THEN 0 WHEN {above} THEN 1 END AS _piece")
+        self._rows = rows.select(*frame.columns, evaluated_once(number, piece))
 
     def totals(self, *aggregates: Column) -> DataFrame:
-        """Aggregates per ``_piece``, with a ``_group`` that is equal for the pieces of one group."""
-        cut = F.get(self._cuts, F.expr("shiftright(_piece - 1, 1)"))
-        group = F.struct(F.isnull("_piece"), *(cut[name] for name in self._partition_by))
+        """Aggregates per ``_piece``, with a ``_group`` that is equal for a group's pieces."""
+        cut = self._pick(self._cuts, F.expr("shiftright(_piece - 1, 1)"))
+        group = F.struct(F.isnull("_piece"), *(cut[name] for name in self._group_keys))
         return self._rows.groupBy("_piece").agg(*aggregates).withColumn("_group", group)
 
     def join(self, totals: DataFrame) -> DataFrame:
         """All rows with their line of ``totals``, which has two lines per slice at most."""
         return self._rows.join(F.broadcast(totals), "_piece", "left")
 
-    def _in_group_of(self, cut_no: Column) -> Column:
-        cut = F.get(self._cuts, cut_no)
-        same = (F.equal_null(name, cut[name]) for name in self._partition_by)
-        return reduce(and_, same, F.lit(True))
+    def _pick(self, cuts: Sequence[str], index: Column) -> Column:
+        return F.get(decode(f"[{','.join(cuts)}]", ArrayType(self._key_type)), index)
 
 
-def _sample_cuts(keyed: DataFrame, key_type: DataType) -> list[str]:
+def _sample_cuts(keys: DataFrame) -> list[str]:
     """Ascending encoded keys, one fewer than a power of two, that cut the rows evenly."""
-    count = max(keyed.count(), 1)
+    count = max(keys.count(), 1)
     wanted = min(max(count / ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     slices = 2 ** math.ceil(math.log2(wanted))
     size = slices * SAMPLE_ROWS_PER_SLICE
-    text = encode(F.col("_key"))
+    text = encode(F.struct("*"))
     sample = (
-        keyed.sample(min(size / count, 1.0), seed=0)
-        .select(text.alias("text"), decode(text, key_type).alias("key"))
+        keys.sample(min(size / count, 1.0), seed=0)
+        .select(text.alias("text"), decode(text, keys.schema).alias("key"))
         .orderBy("key")
         .limit(2 * size)
         .select("text")
@@ -179,28 +144,18 @@ def _sample_cuts(keyed: DataFrame, key_type: DataType) -> list[str]:
     return [texts[cut * len(texts) // slices] for cut in range(1, slices)]
 
 
-def _array_of(texts: Sequence[str], element_type: DataType) -> Column:
-    return decode(f"[{','.join(texts)}]", ArrayType(element_type))
+def _is_after(cut: str, keys: Sequence[str]) -> str:
+    """SQL: whether a row sorts after a cut, nulls first. Comparing structs would copy the keys."""
+    condition = "false"
+    for key in reversed(keys):
+        is_greater = f"coalesce({key} > {cut}.{key}, {key} IS NOT NULL)"
+        condition = f"CASE WHEN {key} <=> {cut}.{key} THEN {condition} ELSE {is_greater} END"
+    return condition
 
 
-def _earlier_pieces() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+def _is_equal(cut: str, keys: Sequence[str]) -> str:
+    return " AND ".join(f"{key} <=> {cut}.{key}" for key in keys) or "true"
 
 
-def _offsets(slices: _Slices) -> DataFrame:
-    all_pieces = _earlier_pieces().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slices.totals(F.count("*").alias("_rows")).select(
-        "_piece",
-        "_rows",
-        F.coalesce(F.sum("_rows").over(_earlier_pieces()), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(all_pieces).alias("group_size"),
-    )
-
-
-def _ranked(slices: _Slices, rows_with_offsets: DataFrame) -> DataFrame:
-    whole_slice = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows_with_offsets.select(
-        *slices.columns,
-        (F.coalesce("_before", F.lit(0)) + F.row_number().over(slices.window)).alias("rank"),
-        F.coalesce("group_size", F.count("*").over(whole_slice)).alias("group_size"),
-    )
+def _earlier_pieces() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

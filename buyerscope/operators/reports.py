@@ -10,8 +10,9 @@ from buyerscope.functions.money import exact_sum, round_to_hundredths
 from buyerscope.operators.bounded import attach, compute_once, local_table
 from buyerscope.operators.features import FEATURES, stack_features, total_spend
 from buyerscope.operators.labels import AT_RISK, CHAMPIONS, LOST, LOYAL, SEGMENTS, mean_of
-from buyerscope.operators.ordered import medians, top_per_group, with_rank
+from buyerscope.operators.ordered import top_per_group, with_rank
 from buyerscope.operators.scoring import SCORE_OF, SKETCH_ACCURACY
+from buyerscope.operators.selection import medians
 from buyerscope.sources.scratch import materialize
 
 DEFAULT_STRATEGIES = {
@@ -101,20 +102,20 @@ def score_boundaries(scored: DataFrame) -> DataFrame:
 
 def spend_concentration(features: DataFrame) -> DataFrame:
     """The spend of each percent of customers, biggest spenders first, and its running share."""
-    percents = (
+    customers = features.count()
+    percents = compute_once(
         with_rank(features.select("customer_id", "monetary"), [-F.col("monetary"), "customer_id"])
-        .withColumn("top_percent", F.expr("(100 * rank + group_size - 1) div group_size"))
-        .groupBy("group_size", "top_percent")
+        .groupBy(F.expr(f"(100 * rank - 1) div {customers} + 1 AS top_percent"))
         .agg(
             F.count("*").alias("customers"),
             exact_sum("monetary").alias("monetary"),
             F.min("monetary").alias("min_monetary"),
         )
     )
-    hundred_rows = Window.partitionBy("group_size")
-    cents = F.sum(F.rint(F.col("monetary") * 100))
-    share = F.try_divide(cents.over(hundred_rows.orderBy("top_percent")), cents.over(hundred_rows))
-    return percents.withColumn("cumulative_share", share).drop("group_size")
+    counts_towards = F.expr("explode(sequence(top_percent, 100)) AS top_percent")
+    share = F.try_divide(exact_sum("monetary"), percents.agg(exact_sum("monetary")).scalar())
+    shares = percents.select(counts_towards, "monetary").groupBy("top_percent")
+    return percents.join(shares.agg(share.alias("cumulative_share")), "top_percent")
 
 
 def approximate_quantiles(features: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:

@@ -9,7 +9,8 @@ from buyerscope.functions.money import exact_sum
 from buyerscope.functions.times import MICROS_PER_DAY, Moment, days, micros_between, wall_clock
 from buyerscope.operators.bounded import compute_once, lookup_table
 from buyerscope.operators.features import monthly_totals, total_spend
-from buyerscope.operators.ordered import medians, with_preceding
+from buyerscope.operators.ordered import with_preceding
+from buyerscope.operators.selection import medians
 from buyerscope.operators.skew import busy_accounts
 from buyerscope.sources.scratch import ROW_ID, materialize, materialize_numbered
 
@@ -77,7 +78,7 @@ def purchase_gaps(transactions: DataFrame, analysis_time: Moment) -> DataFrame:
     busy = compute_once(busy_accounts(orders))
     rhythm = _rhythm_in_one_task(orders.join(lookup_table(busy), "customer_id", "left_anti"))
     if not busy.isEmpty():
-        busy_orders = orders.join(lookup_table(busy), "customer_id", "left_semi")
+        busy_orders = materialize(orders.join(lookup_table(busy), "customer_id"), "busy-orders")
         rhythm = rhythm.unionByName(_rhythm_across_tasks(busy_orders))
     silence = micros_between(F.col("last_order_ts"), wall_clock(analysis_time))
     in_days = [

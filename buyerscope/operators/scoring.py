@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators.bounded import attach
 from buyerscope.operators.features import FEATURES, stack_features
-from buyerscope.operators.ordered import order_statistics, with_rank
+from buyerscope.operators.ordered import with_rank
+from buyerscope.operators.selection import order_statistics
 
 SCORE_OF = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 SCORES = (*SCORE_OF.values(), "rfm_score")
@@ -55,7 +56,8 @@ def quartile_cuts(
     key = ["value", *tie_break]
     ends = order_statistics(
         stack_features(features, *by, *tie_break),
-        key,
+        "value",
+        tie_break,
         [*by, "feature"],
         lambda size: [F.floor((size - 1) * quarter) + 1 for quarter in (0.25, 0.5, 0.75)],
     )

@@ -10,7 +10,7 @@ from buyerscope.operators import diagnostics, projection
 from buyerscope.operators.accounts import with_account
 from buyerscope.operators.bootstrap import segment_stability
 from buyerscope.operators.centres import assign_clusters, two_nearest
-from buyerscope.operators.features import FEATURES, features_by_period, periods_until
+from buyerscope.operators.features import FEATURES, features_at_dates
 from buyerscope.operators.kmeans import fitting
 from buyerscope.operators.kmeans.fitting import RANDOM_STATE
 from buyerscope.operators.kmeans.grouped import cluster_by_group
@@ -91,7 +91,7 @@ def kmeans_quarterly_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personas refitted quarter by quarter, each time from the previous centres."""
     retailer = Retailer(spark, data_dir)
     dates = month_starts(FIRST_REFIT, ANALYSIS_DATE, step=3)
-    features = features_by_period(retailer.orders(WEB_SHOP), periods_until(dates))
+    features = features_at_dates(retailer.orders(WEB_SHOP), dates)
     return fitting.refit_over_time(features, dates, retailer.personas())
 
 

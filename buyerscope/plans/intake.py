@@ -71,7 +71,7 @@ def daily_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file has the required columns and any valid row."""
     files = read_table(spark, data_dir, "transaction_files")
-    return uploads.file_report(files, uploads.judge_lines(files))
+    return uploads.file_report(uploads.judge_lines(files))
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

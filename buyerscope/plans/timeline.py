@@ -1,6 +1,6 @@
 """Jobs that follow customers and their segments over time."""
 
-from datetime import date
+from datetime import date, timedelta
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.times import month_starts
 from buyerscope.operators import history, incremental, monitoring, prediction, retention
-from buyerscope.operators.features import features_by_period, periods_until
+from buyerscope.operators.features import features_at_dates, features_by_period
 from buyerscope.operators.kmeans.fitting import refine
 from buyerscope.operators.kmeans.lloyd import Points
 from buyerscope.operators.model import SegmentModel
@@ -23,7 +23,7 @@ from buyerscope.sources.stored import StoredTable
 FIRST_SNAPSHOT = date(2024, 2, 1)
 FIRST_QUARTER = date(2024, 4, 1)
 LAST_PUBLISHED = date(2025, 12, 1)
-PUBLISHED_LOOKBACK_DAYS = 365
+PUBLISHED_LOOKBACK = timedelta(days=365)
 YEAR_BEFORE = (date(2024, 1, 1), date(2025, 1, 1))
 LAST_YEAR = (date(2025, 1, 1), date(2026, 1, 1))
 RETURN_HORIZONS = (30, 90, 180)
@@ -54,9 +54,12 @@ def segment_table_upsert(spark: SparkSession, data_dir: str, output_dir: str = "
     folder = output_dir or new_folder(spark, "published")
     table = StoredTable(spark, join(folder, "segments"))
     change_list = StoredTable(spark, join(folder, "segment_changes"))
-    dates = [LAST_PUBLISHED, ANALYSIS_DATE]
-    states = _segments_at_all(Retailer(spark, data_dir), dates, PUBLISHED_LOOKBACK_DAYS)
-    old, new = (states.where(F.col("as_of") == day).select("customer_id", "segment") for day in dates)
+    retailer, dates = Retailer(spark, data_dir), [LAST_PUBLISHED, ANALYSIS_DATE]
+    periods = [(day - PUBLISHED_LOOKBACK, day) for day in dates]
+    features = features_by_period(retailer.orders(WEB_SHOP), periods)
+    history.require_two_customers(features, dates)
+    states = segment_each_date(features, retailer.personas()).select("as_of", "customer_id", "segment")
+    old, new = (states.where(F.col("as_of") == day).drop("as_of") for day in dates)
     if not table.exists():
         table.replace(old, batch=0)
     return history.merge_segments(table, change_list, new, ANALYSIS_DATE)
@@ -64,15 +67,17 @@ def segment_table_upsert(spark: SparkSession, data_dir: str, output_dir: str = "
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers, and how much spend, moved between segments in half a year."""
-    dates = [MID_YEAR, ANALYSIS_DATE]
-    return history.migration(_segments_at_all(Retailer(spark, data_dir), dates), *dates)
+    retailer, dates = Retailer(spark, data_dir), [MID_YEAR, ANALYSIS_DATE]
+    features = features_at_dates(retailer.orders(WEB_SHOP), dates)
+    history.require_two_customers(features, dates)
+    return history.migration(segment_each_date(features, retailer.personas()), *dates)
 
 
 def segment_history(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Store each customer's segments, quarter by quarter, as validity periods."""
     retailer = Retailer(spark, data_dir)
-    quarters = periods_until(month_starts(FIRST_QUARTER, ANALYSIS_DATE, step=3))
-    features = features_by_period(retailer.orders(WEB_SHOP), quarters)
+    quarters = month_starts(FIRST_QUARTER, ANALYSIS_DATE, step=3)
+    features = features_at_dates(retailer.orders(WEB_SHOP), quarters)
     stays = history.validity_periods(segment_each_date(features, retailer.personas()))
     stays = stays.withColumnRenamed("dates", "quarters")
     return publish_table(stays, output_dir or new_folder(spark, "history"), "segment_history.parquet")
@@ -121,11 +126,3 @@ def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each web shop customer will spend in the next 90 days, learned a quarter earlier."""
     orders = Retailer(spark, data_dir).orders(WEB_SHOP)
     return prediction.predict_spend(orders, MID_YEAR, PREDICTION_DATE)
-
-
-def _segments_at_all(
-    retailer: Retailer, dates: list[date], lookback_days: int | None = None
-) -> DataFrame:
-    features = features_by_period(retailer.orders(WEB_SHOP), periods_until(dates, lookback_days))
-    history.require_two_customers(features, dates)
-    return segment_each_date(features, retailer.personas())

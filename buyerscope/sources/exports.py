@@ -4,12 +4,12 @@ An export is a folder of part files, each with a header. A sort order runs throu
 file name. Writing an export again replaces it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerscope.operators.bounded import attach
 from buyerscope.operators.labels import in_business_order
-from buyerscope.operators.ordered import with_rank
 from buyerscope.operators.segmentation import CUSTOMER_COLUMNS
 from buyerscope.sources.files import publish
 from buyerscope.sources.scratch import ROW_ID, materialize_numbered
@@ -62,10 +62,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """``read_csv`` with ``row_no``, each row's place in the export from 1."""
-    # One task reads a whole file from top to bottom, so row ids rise within each file.
-    rows = read_csv(spark, path, schema).withColumn("_file", F.col("_metadata.file_name"))
-    ranked = with_rank(materialize_numbered(rows, "export-rows"), ["_file", ROW_ID])
-    return ranked.withColumnRenamed("rank", "row_no").drop("_file", ROW_ID, "group_size")
+    # One task reads a whole file from top to bottom, so row ids are consecutive within a file.
+    rows = read_csv(spark, path, schema).withColumn("_file", F.col("_metadata.file_path"))
+    rows = materialize_numbered(rows, "export-rows")
+    files = Window.partitionBy(F.regexp_replace("_file", "[^/]*$", "")).orderBy("_file")
+    shift = F.sum(F.count("*")).over(files) - F.max(ROW_ID)
+    shifted = attach(rows, rows.groupBy("_file").agg(shift.alias("_shift")), ["_file"])
+    return shifted.withColumn("row_no", F.col(ROW_ID) + F.col("_shift")).drop("_file", ROW_ID, "_shift")
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> str:

@@ -26,6 +26,7 @@ def judge_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after a header, with the ``reasons`` to drop it ('' for none).
 
     Besides those of cleaning they are 'missing_columns', 'broken_quoting' and 'field_count'.
+    Each file also has one row without a line number, so that a file without lines is not lost.
     """
     fields = F.col("fields")
     values = {
@@ -44,7 +45,7 @@ def judge_lines(files: DataFrame) -> DataFrame:
         .withColumns(values)
         .transform(cleaning.judge_transactions)
         .withColumn("reasons", reasons)
-        .drop("fields", "places", "width", "missing_columns")
+        .drop("fields", "places", "width")
     )
 
 
@@ -53,10 +54,10 @@ def kept_lines(judged: DataFrame) -> DataFrame:
     return cleaning.accepted(judged).select("file_id", "line_no", *TRANSACTION_COLUMNS)
 
 
-def file_report(files: DataFrame, judged: DataFrame) -> DataFrame:
+def file_report(judged: DataFrame) -> DataFrame:
     """One row per file with its ``status``, the columns it lacks and its line counts."""
-    counts = judged.groupBy("file_id").agg(
-        F.count("*").alias("data_lines"), F.count_if(F.col("reasons") == "").alias("valid_rows")
+    counts = judged.groupBy("file_id", "missing_columns").agg(
+        F.count("line_no").alias("data_lines"), F.expr("count_if(reasons = '') AS valid_rows")
     )
     status = (
         F.when(F.col("missing_columns") != "", "missing_columns")
@@ -64,12 +65,7 @@ def file_report(files: DataFrame, judged: DataFrame) -> DataFrame:
         .when(F.col("valid_rows") == 0, "no_valid_rows")
         .otherwise("ok")
     )
-    return (
-        _with_headers(files)
-        .join(counts, "file_id", "left")
-        .fillna(0, ["data_lines", "valid_rows"])
-        .select("file_id", status.alias("status"), "missing_columns", "data_lines", "valid_rows")
-    )
+    return counts.select("file_id", status.alias("status"), *counts.columns[1:])
 
 
 class UploadStore:
@@ -92,9 +88,10 @@ class UploadStore:
             if files.isEmpty():
                 return
         dropped_text = F.when(F.col("reasons") != "", F.col("line"))
-        judged = materialize(judge_lines(files).withColumn("line", dropped_text), "upload-lines")
-        report = materialize(file_report(files, judged), "upload-report")
-        bad_lines = cleaning.rejected(judged).select("file_id", "line_no", "line", "reasons")
+        judged = judge_lines(files).withColumn("line", dropped_text).drop("order_ts", "amount")
+        judged = materialize(judged, "upload-lines")
+        report = file_report(judged)
+        bad_lines = judged.where("line IS NOT NULL").select("file_id", "line_no", "line", "reasons")
         bad_files = report.where("status <> 'ok'").selectExpr("file_id", "status AS reasons")
         self.transactions.append(kept_lines(judged), load_no)
         self.quarantine.append(bad_lines.unionByName(bad_files, allowMissingColumns=True), load_no)
@@ -104,31 +101,39 @@ class UploadStore:
 def _with_headers(files: DataFrame) -> DataFrame:
     """Each file's lines, and where its header and the three required fields are."""
     text = F.col("csv_text")
-    text = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     header = F.get(F.array_remove("lines", ""), 0)
-    names = F.coalesce(F.transform(split_fields(header), unquote), F.array())
-    places = [(F.array_position("names", name) - 1).cast("int") for name in HEADER_NAMES]
-    missing = F.array_join(F.array_except(F.lit(sorted(HEADER_NAMES)), "names"), ",")
+    places = {}
+    for name in HEADER_NAMES:
+        spellings = (F.nullifzero(F.array_position("names", text)) for text in (name, f'"{name}"'))
+        places[name] = (F.least(*spellings) - 1).cast("int")
+    missing = F.concat_ws(",", *(F.when(places[name].isNull(), name) for name in sorted(places)))
+    layout = [
+        F.array(*places.values()).alias("places"),
+        F.array_size("names").alias("width"),
+        missing.alias("missing_columns"),
+        F.array_position("lines", header).cast("int").alias("header_no"),
+    ]
     return (
-        files.select("file_id", F.split(text, r"\r?\n").alias("lines"))
-        .select("*", names.alias("names"), F.array_position("lines", header).alias("header_no"))
-        .select("*", F.array(*places).alias("places"), F.size("names").alias("width"))
-        .withColumn("missing_columns", missing)
+        files.select("file_id", lines.alias("lines"))
+        .withColumn("names", split_fields(header))
+        .select("file_id", "lines", evaluated_once(*layout))
     )
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
     """The lines after each header. Files are dealt out in chunks, so a huge one is shared."""
     layout = ("file_id", "places", "width", "missing_columns")
-    first, last = F.col("header_no") + 1, F.size("lines")
-    chunk_starts = F.when(first <= last, F.sequence(first, last, F.lit(LINES_PER_CHUNK)))
-    chunk = F.slice("lines", F.col("first_no").cast("int"), LINES_PER_CHUNK)
+    first, last = F.col("header_no") + 1, F.array_size("lines")
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(LINES_PER_CHUNK)))
+    with_file_row = F.array_append(starts, F.lit(None).cast("int"))
     return (
         _with_headers(files)
-        .withColumn("first_no", F.explode(chunk_starts))
-        .select(*layout, "first_no", chunk.alias("chunk"))
+        .withColumn("first_no", F.explode_outer(with_file_row))
+        .select(*layout, "first_no", F.slice("lines", "first_no", LINES_PER_CHUNK).alias("chunk"))
         .repartition("file_id", "first_no")
         .select(*layout, "first_no", F.posexplode_outer("chunk").alias("offset", "line"))
-        .where("line <> ''")
-        .select(*layout, F.expr("first_no + offset").alias("line_no"), "line")
+        .where("line IS DISTINCT FROM ''")
+        .select(*layout, F.expr("bigint(first_no + offset) AS line_no"), "line")
     )

@@ -12,6 +12,8 @@ from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, valid_transaction
 from buyerscope.sources.stored import StoredTable
 
 SHARDS_PER_BUSY_ACCOUNT = 64
+# Ordinary accounts get long blocks, so that few contacts have to be kept under two of them.
+WINDOWS_PER_BLOCK = 8
 
 
 def conversion_job(
@@ -30,17 +32,18 @@ def conversion_job(
     is_busy = F.col("customer_id").isin(list(busy_accounts))
     shards = F.when(is_busy, SHARDS_PER_BUSY_ACCOUNT).otherwise(1)
     sent, ordered = F.col("sent_at"), F.col("order_ts")
-    first_block = day_block(sent, response_days)
+    block_days = F.when(is_busy, response_days).otherwise(WINDOWS_PER_BLOCK * response_days)
+    blocks = F.sequence(*(day_block(end, block_days) for end in (sent, sent + days(response_days))))
     waiting = (
         usable_contacts(contacts)
-        .withColumn("block", F.explode(F.array(first_block, first_block + 1)))
+        .withColumn("block", F.explode(blocks))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
     bought = (
         valid_transactions(purchases)
         .select("purchase_id", *TRANSACTION_COLUMNS)
         .dropDuplicates(["purchase_id"])
-        .withColumn("block", day_block(ordered, response_days))
+        .withColumn("block", day_block(ordered, block_days))
         .withColumn("shard", F.pmod(F.xxhash64("purchase_id"), shards).cast("int"))
     )
     matches = (

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from buyerscope.operators import ordered
+from buyerscope.operators import ordered, selection
 from buyerscope.operators.bounded import local_table
 from tests.tables import assert_same_rows, rows_of
 
@@ -23,7 +23,7 @@ def rows(spark):
         (
             number,
             draw.choice(["big", draw.choice([None, "", 'ä"']), f"small {draw.randrange(400)}"]),
-            draw.choice([1.0, 1.0, None, -0.0, 0.0, float("inf"), draw.random()]),
+            draw.choice([1.0, 1.0, None, -0.0, 0.0, float("inf"), draw.gauss(0, 1e9)]),
             datetime(2025, 9, 7) + timedelta(microseconds=draw.randrange(2000)),
             draw.choice([None, 1, 5]),
         )
@@ -36,10 +36,10 @@ def rows(spark):
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_rank(rows, order, groups):
     group = Window.partitionBy(*groups)
-    plain = rows.select("id", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    plain = rows.select("id", F.row_number().over(group.orderBy(*order)))
     ranked = ordered.with_rank(rows, order, groups)
-    assert ranked.columns == [*rows.columns, "rank", "group_size"]
-    assert rows_of(ranked, "id", "rank", "group_size") == rows_of(plain)
+    assert ranked.columns == [*rows.columns, "rank"]
+    assert rows_of(ranked, "id", "rank") == rows_of(plain)
 
 
 def test_rank_with_more_slices_than_rows_in_the_sample(rows, monkeypatch):
@@ -51,28 +51,32 @@ def test_rank_with_more_slices_than_rows_in_the_sample(rows, monkeypatch):
 @pytest.mark.parametrize("size", [0, 1, 2])
 def test_rank_of_hardly_any_rows(spark, size):
     ranked = ordered.with_rank(spark.range(size), ["id"])
-    assert rows_of(ranked) == [(number, number + 1, size) for number in range(size)]
+    assert rows_of(ranked) == [(number, number + 1) for number in range(size)]
 
 
+@pytest.mark.parametrize("rows_per_slice", [10_000, 10], ids=["small bins", "large bins"])
 @pytest.mark.parametrize("groups", [[], ["team"]])
-def test_order_statistics(rows, groups):
+def test_order_statistics(rows, groups, rows_per_slice, monkeypatch):
     def ranks(size):
         return [F.lit(1), F.ceil(size / 3), size]
 
-    found = ordered.order_statistics(rows, ORDERS[0], groups, ranks)
+    monkeypatch.setattr(selection, "ROWS_PER_SLICE", rows_per_slice)
+    group = Window.partitionBy(*groups)
+    place = F.row_number().over(group.orderBy("value", "id"))
     expected = [
-        (row.id, choice)
-        for row in ordered.with_rank(rows, ORDERS[0], groups).collect()
-        for choice, rank in enumerate([1, -(-row.group_size // 3), row.group_size])
-        if row.rank == rank
+        (number, rank, size)
+        for number, rank, size in rows.select("id", place, F.count("*").over(group)).collect()
+        for wanted in (1, -(-size // 3), size)
+        if rank == wanted
     ]
-    assert rows_of(found, "id", "choice") == sorted(expected)
+    found = selection.order_statistics(rows, "value", ["id"], groups, ranks)
+    assert rows_of(found, "id", "rank", "group_size") == sorted(expected)
 
 
 def test_medians(rows):
     known = rows.where("value < 2")
     plain = known.groupBy("team").agg(F.median("value"))
-    assert_same_rows(ordered.medians(known, "value", "id", ["team"]).collect(), plain.collect())
+    assert_same_rows(selection.medians(known, "value", "id", ["team"]).collect(), plain.collect())
 
 
 @pytest.mark.parametrize("order", ORDERS)

@@ -62,7 +62,7 @@ def test_periods_include_their_first_day_and_exclude_their_end(spark):
         spark, ("A", "2025-01-01", 1.0), ("A", "2025-01-31 23:59:59", 2.0), ("A", "2025-02-01", 4.0)
     )
     january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
-    periods = [(None, january), (january, february), (date(2025, 1, 2), march)]
+    periods = [(date(2024, 1, 1), january), (january, february), (date(2025, 1, 2), march)]
     assert rows_of(features_by_period(history, periods)) == [
         (february, "A", 0, 2, 3.0),
         (march, "A", 28, 2, 6.0),
