@@ -1,41 +1,57 @@
 """A stored table of customer totals that takes in one delivery of transactions at a time."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.functions.times import Moment, wall_clock
+from buyerscope.functions.times import Moment
 from buyerscope.operators.bounded import collect_small
-from buyerscope.operators.cleaning import valid_transactions
 from buyerscope.operators.features import feature_columns, merged_totals, order_totals
+from buyerscope.sources.scratch import materialize
 from buyerscope.sources.stored import StoredTable
 
 
-def quarterly_deliveries(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    """A feed's rows per calendar quarter of ``received_at``, in order and named like 2025-Q3."""
-    received = F.col("received_at")
-    quarters = raw.select(F.trunc(received.cast("date"), "quarter")).distinct()
-    deliveries = []
-    for (first_day,) in sorted(collect_small(quarters, "quarters")):
-        start, end = wall_clock(first_day), wall_clock(F.add_months(F.lit(first_day), 3))
-        name = f"{first_day.year}-Q{(first_day.month + 2) // 3}"
-        deliveries.append((name, raw.where((received >= start) & (received < end))))
-    return deliveries or [("empty", raw)]
+@dataclass(frozen=True)
+class Delivery:
+    """A uniquely named batch of transactions, reduced to one row of totals per customer."""
+
+    name: str
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, name: str, transactions: DataFrame) -> "Delivery":
+        return cls(name, transactions.groupBy("customer_id").agg(*order_totals()))
+
+
+def quarterly_deliveries(transactions: DataFrame) -> list[Delivery]:
+    """A feed's history per calendar quarter of ``received_at``, in order and named like 2025-Q3.
+
+    The history is scanned once, and each delivery then reads only its own rows.
+    """
+    quarter = F.expr("year(received_at) || '-Q' || quarter(received_at) AS quarter")
+    totals = transactions.groupBy("customer_id", quarter).agg(*order_totals())
+    totals = materialize(totals, "deliveries", split_by="quarter")
+    names = sorted(name for (name,) in collect_small(totals.select("quarter").distinct(), "quarters"))
+    return [
+        Delivery(name, totals.where(F.col("quarter") == name).drop("quarter"))
+        for name in names or ["nothing"]
+    ]
 
 
-def merge_delivery(table: StoredTable, delivery: DataFrame, name: str) -> bool:
-    """Add the valid transactions of a delivery to the table, unless it is in there already.
+def merge_delivery(table: StoredTable, delivery: Delivery) -> bool:
+    """Add a delivery to the table, unless it is in there already, and say whether it was added.
 
     Only the delivery and the table are read. Spend is stored unrounded, so any split into
-    deliveries gives the same features. Returns whether the table changed.
+    deliveries gives the same features.
     """
-    if table.holds(name):
+    if table.holds(delivery.name):
         return False
-    totals = valid_transactions(delivery).groupBy("customer_id").agg(*order_totals())
-    totals = totals.withColumn("deliveries", F.lit(1).cast("long"))
+    totals = delivery.totals.withColumn("deliveries", F.lit(1).cast("long"))
     if table.exists():
         both = table.read().unionByName(totals).groupBy("customer_id")
         totals = both.agg(*merged_totals(), F.sum("deliveries").alias("deliveries"))
-    table.replace(totals, name)
+    table.replace(totals, delivery.name)
     return True
 
 

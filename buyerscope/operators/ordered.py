@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from buyerscope.functions.constants import decode, encode
 from buyerscope.functions.evaluation import evaluated_once
@@ -88,17 +88,15 @@ class _Slices:
 
     def __init__(self, frame: DataFrame, order_by: SortKeys, partition_by: Sequence[str]) -> None:
         self.window = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
-        keys = {
-            f"_key{number}": F.col(key) if isinstance(key, str) else key
-            for number, key in enumerate([*partition_by, *order_by])
-        }
-        keyed = frame.withColumns(keys)
-        self._group_keys = list(keys)[: len(partition_by)]
-        self._key_type = keyed.select(*keys).schema
-        self._cuts = _sample_cuts(keyed.select(*keys))
+        keys = [F.col(key) if isinstance(key, str) else key for key in (*partition_by, *order_by)]
+        fields = [f"key{number}" for number in range(len(keys))]
+        keyed = frame.withColumn("_key", F.struct(*(key.alias(name) for key, name in zip(keys, fields))))
+        self._group_fields = fields[: len(partition_by)]
+        self._key_type = keyed.schema["_key"].dataType
+        self._cuts = _sample_cuts(keyed, self._key_type)
 
         # A binary search in generated code: each step halves the slices that a row can be in.
-        number, step = F.col("_slice"), F.expr(f"2 * _slice + int({_is_after('_cut', keys)})")
+        number, step = F.col("_slice"), F.expr("2 * _slice + int(_key > _cut)")
         rows = keyed.select("*", evaluated_once(F.lit(0).alias("_slice")))
         stride = len(self._cuts) + 1
         while stride > 1:
@@ -108,14 +106,17 @@ class _Slices:
 
         edges = {"_below": number - 1, "_above": number}
         rows = rows.withColumns({name: self._pick(self._cuts, no) for name, no in edges.items()})
-        below, above = (_is_equal(edge, self._group_keys) for edge in edges)
+        below, above = (
+            " AND ".join(f"_key.{name} <=> {edge}.{name}" for name in self._group_fields) or "true"
+            for edge in edges
+        )
         piece = F.expr(f"2 * _slice + CASE WHEN {below} THEN 0 WHEN {above} THEN 1 END AS _piece")
         self._rows = rows.select(*frame.columns, evaluated_once(number, piece))
 
     def totals(self, *aggregates: Column) -> DataFrame:
         """Aggregates per ``_piece``, with a ``_group`` that is equal for a group's pieces."""
         cut = self._pick(self._cuts, F.expr("shiftright(_piece - 1, 1)"))
-        group = F.struct(F.isnull("_piece"), *(cut[name] for name in self._group_keys))
+        group = F.struct(F.isnull("_piece"), *(cut[name] for name in self._group_fields))
         return self._rows.groupBy("_piece").agg(*aggregates).withColumn("_group", group)
 
     def join(self, totals: DataFrame) -> DataFrame:
@@ -126,16 +127,16 @@ class _Slices:
         return F.get(decode(f"[{','.join(cuts)}]", ArrayType(self._key_type)), index)
 
 
-def _sample_cuts(keys: DataFrame) -> list[str]:
+def _sample_cuts(keyed: DataFrame, key_type: DataType) -> list[str]:
     """Ascending encoded keys, one fewer than a power of two, that cut the rows evenly."""
-    count = max(keys.count(), 1)
+    count = max(keyed.count(), 1)
     wanted = min(max(count / ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     slices = 2 ** math.ceil(math.log2(wanted))
     size = slices * SAMPLE_ROWS_PER_SLICE
-    text = encode(F.struct("*"))
+    text = encode(F.col("_key"))
     sample = (
-        keys.sample(min(size / count, 1.0), seed=0)
-        .select(text.alias("text"), decode(text, keys.schema).alias("key"))
+        keyed.sample(min(size / count, 1.0), seed=0)
+        .select(text.alias("text"), decode(text, key_type).alias("key"))
         .orderBy("key")
         .limit(2 * size)
         .select("text")
@@ -144,18 +145,5 @@ def _sample_cuts(keys: DataFrame) -> list[str]:
     return [texts[cut * len(texts) // slices] for cut in range(1, slices)]
 
 
-def _is_after(cut: str, keys: Sequence[str]) -> str:
-    """SQL: whether a row sorts after a cut, nulls first. Comparing structs would copy the keys."""
-    condition = "false"
-    for key in reversed(keys):
-        is_greater = f"coalesce({key} > {cut}.{key}, {key} IS NOT NULL)"
-        condition = f"CASE WHEN {key} <=> {cut}.{key} THEN {condition} ELSE {is_greater} END"
-    return condition
-
-
-def _is_equal(cut: str, keys: Sequence[str]) -> str:
-    return " AND ".join(f"{key} <=> {cut}.{key}" for key in keys) or "true"
-
-
 def _earlier_pieces() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -43,9 +43,9 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, output_dir: str =
     The last quarter is offered twice, as after a scheduler's retry, which changes nothing.
     """
     table = StoredTable(spark, join(output_dir or new_folder(spark, "merge"), "customer_totals"))
-    deliveries = incremental.quarterly_deliveries(Retailer(spark, data_dir).table(TILLS))
-    for name, delivery in deliveries + deliveries[-1:]:
-        incremental.merge_delivery(table, delivery, name)
+    deliveries = incremental.quarterly_deliveries(Retailer(spark, data_dir).orders(TILLS))
+    for delivery in deliveries + deliveries[-1:]:
+        incremental.merge_delivery(table, delivery)
     return incremental.stored_features(table, ANALYSIS_DATE)
 
 

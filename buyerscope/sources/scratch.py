@@ -33,10 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), application, unique_name(purpose))
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once, cut its lineage and return the written copy."""
+def materialize(frame: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
+    """Compute a frame once, cut its lineage and return the written copy.
+
+    A ``split_by`` column comes back last, and a filter on it reads only the matching rows.
+    """
     path = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=split_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

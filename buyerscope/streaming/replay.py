@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from posixpath import join
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from buyerscope.sources.files import Files
+
 DELIVERIES = 3
+# Small row groups let many tasks read a delivery that few tasks wrote.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -19,13 +22,18 @@ class Feed:
     table: DataFrame
     arrival: str
 
-    def deliveries(self, count: int) -> list[DataFrame]:
-        """All rows, unchanged, in parts of about equal size by day of arrival; null comes first."""
+    def write_deliveries(self, folder: str, count: int) -> None:
+        """Split all rows, unchanged, by day of arrival into the folders ``delivery=0``, ``=1``...
+
+        The parts are of about equal size. Rows without an arrival time go into the first.
+        """
         day = F.col(self.arrival).cast("date")
+        per_day = self.table.groupBy(day.alias("day")).count()
         shares = [number / count for number in range(1, count + 1)]
-        ends = self.table.agg(F.percentile_approx(day, shares, 100)).first()[0] or [None] * count
-        first = self.table.where((day <= ends[0]) | day.isNull())
-        return [first, *(self.table.where((day > a) & (day <= b)) for a, b in pairwise(ends))]
+        ends = per_day.agg(F.percentile(F.unix_date("day"), shares, F.col("count"))).first()[0] or []
+        number = sum((F.when(F.unix_date(day) > end, 1).otherwise(0) for end in ends), F.lit(0))
+        writer = self.table.withColumn("delivery", number).write.partitionBy("delivery")
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
@@ -46,11 +54,18 @@ def replay(
     table's schema. After every delivery the job is started from its checkpoint and stopped again.
     """
     spark = feeds[0].table.sparkSession
-    inboxes = {join(folder, f"inbox-{number}"): feed for number, feed in enumerate(feeds)}
-    parts = {inbox: feed.deliveries(deliveries) for inbox, feed in inboxes.items()}
+    files = Files(spark, folder)
+    homes = {join(folder, f"feed-{number}"): feed for number, feed in enumerate(feeds)}
+    for home, feed in homes.items():
+        feed.write_deliveries(join(home, "waiting"), deliveries)
     for number in range(deliveries):
         streams = []
-        for inbox, feed in inboxes.items():
-            parts[inbox][number].write.parquet(inbox, mode="append" if number else "errorifexists")
-            streams.append(spark.readStream.schema(feed.table.schema).parquet(inbox))
+        for home, feed in homes.items():
+            waiting, arrived = join(home, f"waiting/delivery={number}"), join(home, f"inbox/{number}")
+            if files.exists(waiting):
+                files.rename(waiting, arrived)
+            else:
+                feed.table.limit(0).write.parquet(arrived)
+            reader = spark.readStream.schema(feed.table.schema)
+            streams.append(reader.parquet(join(home, "inbox"), recursiveFileLookup=True))
         catch_up(job(*streams), join(folder, "checkpoint"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators import history, incremental
 from buyerscope.operators.bounded import local_table
+from buyerscope.operators.incremental import Delivery
 from buyerscope.sources import stored
 from buyerscope.sources.stored import StoredTable
 from tests.tables import at, orders, rows_of
@@ -49,12 +50,12 @@ def test_deliveries_merge_once_and_without_rounding(spark, table):
     first = orders(spark, ("A", "2025-12-01", 0.004))
     late = orders(spark, ("A", "2025-01-01", 0.004), ("B", "2025-12-31", 3.0))
     broken = late.withColumn("amount", F.raise_error("stopped").cast("double")).repartition(2)
-    assert incremental.merge_delivery(table, first, "first")
+    assert incremental.merge_delivery(table, Delivery.of("first", first))
     with pytest.raises(Exception, match="stopped"):
-        incremental.merge_delivery(table, broken, "late")
+        incremental.merge_delivery(table, Delivery.of("late", broken))
     assert rows_of(table.read(), "customer_id", "frequency") == [("A", 1)]
-    assert incremental.merge_delivery(table, late, "late")
-    assert not incremental.merge_delivery(table, first, "first")
+    assert incremental.merge_delivery(table, Delivery.of("late", late))
+    assert not incremental.merge_delivery(table, Delivery.of("first", first))
     assert rows_of(incremental.stored_features(table, "2026-01-01")) == [
         ("A", at("2025-01-01"), at("2025-12-01"), 31, 2, 0.01, 2),
         ("B", at("2025-12-31"), at("2025-12-31"), 1, 1, 3.0, 1),

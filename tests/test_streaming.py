@@ -154,7 +154,8 @@ def test_centres_leave_a_track_from_the_personas(spark, tiny):
 
 
 @pytest.mark.parametrize("days", [[], [None], [1, 1, 1], [None, 1, 2, 2, 3, 9, 20]])
-def test_deliveries_hold_every_row_once(spark, days):
+def test_deliveries_hold_every_row_once_in_order(spark, tmp_path, days):
     rows = [(day and at("2025-01-01") + timedelta(day),) for day in days]
-    parts = Feed(local_table(spark, rows, "seen timestamp_ntz"), "seen").deliveries(3)
+    Feed(local_table(spark, rows, "seen timestamp_ntz"), "seen").write_deliveries(f"{tmp_path}/a", 3)
+    parts = [spark.read.parquet(str(part)) for part in sorted(tmp_path.glob("a/delivery=*"))]
     assert [row for part in parts for row in rows_of(part)] == rows
