@@ -49,6 +49,11 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_number(time: Column) -> Column:
+    """A number that rises by one from each calendar month to the next."""
+    return F.year(time) * 12 + F.month(time)
+
+
 def day_block(time: Column, length: int | Column) -> Column:
     """The number of the block of ``length`` days that holds a time, counted from 1970."""
     return F.floor(F.unix_date(time.cast("date")) / length)

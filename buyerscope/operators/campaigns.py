@@ -21,9 +21,9 @@ REST_DAYS = 30
 CONTACT_COLUMNS = ("contact_id", "campaign_id", "customer_id", "holdout", "sent_at")
 
 
-def usable_contacts(contacts: DataFrame) -> DataFrame:
-    """Each contact that has a customer and a time, once."""
-    return contacts.select(*CONTACT_COLUMNS).dropna(subset=["customer_id", "sent_at"]).distinct()
+def addressed_contacts(contacts: DataFrame) -> DataFrame:
+    """The rows of the send log that have a customer and a time, copies included."""
+    return contacts.select(*CONTACT_COLUMNS).dropna(subset=["customer_id", "sent_at"])
 
 
 def audiences(
@@ -73,8 +73,9 @@ def lift(
 
     A contact converts if the customer's last order before the response window closes lies in it.
     """
+    window_end = F.col("sent_at") + days(response_days)
     timeline = _look_back(
-        usable_contacts(contacts).withColumn("time", F.col("sent_at") + days(response_days)),
+        addressed_contacts(contacts).distinct().withColumn("time", window_end),
         transactions.selectExpr("customer_id", "order_ts AS time"),
         maxima={"last_order_ts": F.when(F.isnull("contact_id"), F.col("time"))},
     )
@@ -90,11 +91,12 @@ def lift(
         .groupBy("campaign_id")
         .agg(*(F.count_if(member).alias(name) for name, member in groups.items()))
     )
-    rates = F.try_divide("treated_converted", "treated"), F.try_divide("control_converted", "control")
+    treated_rate = F.try_divide("treated_converted", "treated")
+    control_rate = F.try_divide("control_converted", "control")
     return (
         attach(campaigns.select("campaign_id", "target_segment"), counts, ["campaign_id"])
         .fillna(0, list(groups))
-        .withColumn("lift", rates[0] - rates[1])
+        .withColumn("lift", treated_rate - control_rate)
     )
 
 
@@ -109,8 +111,11 @@ def last_touch_attribution(
     An order counts for its customer's latest message, of equal times the highest contact id, if
     that was sent at the order's time or less than ``response_days`` before.
     """
-    listed = lookup_table(campaigns.select("campaign_id"))
-    messages = usable_contacts(contacts.where("NOT holdout")).join(listed, "campaign_id", "left_semi")
+    messages = (
+        addressed_contacts(contacts.where("NOT holdout"))
+        .distinct()
+        .join(lookup_table(campaigns.select("campaign_id")), "campaign_id", "left_semi")
+    )
     is_message = F.isnotnull("contact_id")
     timeline = _look_back(
         messages.selectExpr("customer_id", "sent_at AS time", "contact_id", "campaign_id"),
@@ -144,9 +149,10 @@ def features_at_contact(contacts: DataFrame, transactions: DataFrame) -> DataFra
     An order is known once it has both been placed and been received.
     """
     cents, subcents = split_money(F.col("amount"))
-    totals = {"frequency": F.isnotnull("order_ts").cast("long"), "cents": cents, "subcents": subcents}
+    is_order = F.isnotnull("order_ts")
+    totals = {"frequency": is_order.cast("long"), "cents": cents, "subcents": subcents}
     timeline = _look_back(
-        usable_contacts(contacts).withColumnRenamed("sent_at", "time").drop("holdout"),
+        addressed_contacts(contacts).distinct().withColumnRenamed("sent_at", "time"),
         transactions.selectExpr(
             "customer_id", "greatest(order_ts, received_at) AS time", "order_ts", "amount"
         ),

@@ -62,19 +62,14 @@ def typed_amount(raw: DataFrame, formats: Formats = ISO_ONLY) -> Column:
     return parsing.finite_or_null(_number(raw, formats))
 
 
-def is_valid(time: Column, amount: Column) -> Column:
-    """Whether a row with this typed time and amount is kept; null counts as no."""
-    in_range = (amount > 0) & (amount < float("inf"))
-    return F.col("customer_id").isNotNull() & time.isNotNull() & in_range
+def typed_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
+    """Every row with its time and amount typed, or null where they cannot be read."""
+    return _use_typed_values(_with_finite_values(raw, formats))
 
 
 def valid_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
     """The valid rows, typed. On typed input the conditions reach the file scan."""
-    return (
-        _with_typed_values(raw, formats)
-        .where(is_valid(F.col("_time"), F.col("_amount")))
-        .transform(_use_typed_values)
-    )
+    return _use_typed_values(_with_typed_values(raw, formats).where(_is_valid()))
 
 
 def clean_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
@@ -85,13 +80,11 @@ def clean_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame
     return valid
 
 
-def judge_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
+def screen_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
     """Every row, unchanged, with its typed values and the ``reasons`` to drop it ('' for none).
 
     ``accepted`` and ``rejected`` split the result, and ``cleaning_counts`` sums it up.
     """
-    typed = _with_typed_values(raw, formats)
-    typed = typed.withColumn("_amount", parsing.finite_or_null(F.col("_amount")))
     faults = {
         "missing_id": F.isnull("customer_id"),
         "bad_time": F.isnull("_time"),
@@ -99,26 +92,26 @@ def judge_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame
         "not_positive": F.col("_amount") <= 0,
     }
     reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-    return typed.withColumn("reasons", reasons)
+    return _with_finite_values(raw, formats).withColumn("reasons", reasons)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The valid rows of ``judge_transactions``, typed."""
-    return _use_typed_values(judged.where("reasons = ''")).drop("reasons")
+def accepted(screened: DataFrame) -> DataFrame:
+    """The valid rows of ``screen_transactions``, typed."""
+    return _use_typed_values(screened.where("reasons = ''")).drop("reasons")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The dropped rows of ``judge_transactions``, as they came, with their reasons."""
-    return judged.where("reasons <> ''").drop("_time", "_amount")
+def rejected(screened: DataFrame) -> DataFrame:
+    """The dropped rows of ``screen_transactions``, as they came, with their reasons."""
+    return screened.where("reasons <> ''").drop("_time", "_amount")
 
 
 def accepted_time() -> Column:
-    """For rows of ``judge_transactions``: the typed order time if the row is valid."""
-    return F.when(is_valid(F.col("_time"), F.col("_amount")), F.col("_time"))
+    """For rows of ``screen_transactions``: the typed order time if the row is valid."""
+    return F.when(_is_valid(), F.col("_time"))
 
 
 def cleaning_counts(copies: Column | int = 1) -> list[Column]:
-    """Aggregates over ``judge_transactions``, where each row stands for ``copies`` rows."""
+    """Aggregates over ``screen_transactions``, where each row stands for ``copies`` rows."""
     missing = sum(F.isnull(name).cast("long") for name in ("customer_id", "_time", "_amount"))
     complete, positive = missing == 0, F.col("_amount") > 0
     counts = {
@@ -136,20 +129,19 @@ def cleaning_counts(copies: Column | int = 1) -> list[Column]:
 
 def cleaning_report(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
     """One row that counts what cleaning drops and why."""
-    return judge_transactions(raw, formats).agg(*cleaning_counts())
+    return screen_transactions(raw, formats).agg(*cleaning_counts())
 
 
 def recover_transactions(raw: DataFrame, formats: Formats) -> DataFrame:
-    """Every row typed with ``formats``; ``recovered`` marks those that are valid only with them."""
-    typed = _with_typed_values(raw, formats)
-    unreadable = typed_time(raw).isNull() | _number(raw, ISO_ONLY).isNull()
-    recovered = is_valid(F.col("_time"), F.col("_amount")) & unreadable
-    return typed.withColumns(
-        {
-            "_amount": parsing.finite_or_null(F.col("_amount")),
-            "recovered": F.coalesce(recovered, F.lit(False)),
-        }
-    ).transform(_use_typed_values)
+    """Every row typed with ``formats``; ``recovered`` marks those that only these make valid."""
+    unreadable = typed_time(raw).isNull() | typed_amount(raw).isNull()
+    recovered = F.coalesce(_is_valid() & unreadable, F.lit(False))
+    return _use_typed_values(_with_finite_values(raw, formats).withColumn("recovered", recovered))
+
+
+def _is_valid() -> Column:
+    in_range = (F.col("_amount") > 0) & (F.col("_amount") < float("inf"))
+    return F.isnotnull("customer_id") & F.isnotnull("_time") & in_range
 
 
 def _number(raw: DataFrame, formats: Formats) -> Column:
@@ -162,6 +154,7 @@ def _number(raw: DataFrame, formats: Formats) -> Column:
 
 
 def _with_typed_values(raw: DataFrame, formats: Formats) -> DataFrame:
+    """The rows as they came, plus ``_time`` and ``_amount``."""
     require_columns(raw)
     types = dict(raw.dtypes)
     if types["customer_id"] in ("float", "double"):
@@ -172,6 +165,11 @@ def _with_typed_values(raw: DataFrame, formats: Formats) -> DataFrame:
     return raw.select("*", evaluated_once(*values))
 
 
+def _with_finite_values(raw: DataFrame, formats: Formats) -> DataFrame:
+    finite = parsing.finite_or_null(F.col("_amount"))
+    return _with_typed_values(raw, formats).withColumn("_amount", finite)
+
+
 def _use_typed_values(typed: DataFrame) -> DataFrame:
     values = {"order_ts": F.col("_time"), "amount": F.col("_amount")}
     return typed.withColumns(values).drop("_time", "_amount")

@@ -122,10 +122,11 @@ def adjusted_rand(overlaps: Mapping[tuple[int, int], int]) -> float:
 
 
 def weight_sensitivity(profile: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
-    """The labels under every split of the quality weights into tenths, against those of ``rules``."""
+    """The labels under every split of the quality weights into tenths, against the usual ones."""
     tenths = ["r_tenths", "f_tenths", "m_tenths"]
     triples = [(r, f, 10 - r - f) for r in range(11) for f in range(11 - r)]
-    every_triple = F.expr(f"inline(array({', '.join('struct(%dL, %dL, %dL)' % t for t in triples)}))")
+    structs = ", ".join(f"struct({r}L, {f}L, {m}L)" for r, f, m in triples)
+    every_triple = F.expr(f"inline(array({structs}))")
     usual = label_clusters(profile, rules=rules).withColumnRenamed("segment", "usual_segment")
     rated = usual.select("*", every_triple.alias(*tenths)).withColumn(
         "quality_score", quality_score([F.col(name) / 10 for name in tenths])

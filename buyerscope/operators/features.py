@@ -107,7 +107,8 @@ def pooled_features(sources: Sequence[DataFrame], analysis_time: Moment) -> Data
         for bit, source in enumerate(sources)
     ]
     source_count = F.bit_count(F.bit_or("source_bit")).cast("long").alias("sources")
-    totals = reduce(DataFrame.union, tagged).groupBy("customer_id").agg(*order_totals(), source_count)
+    pooled = reduce(DataFrame.union, tagged)
+    totals = pooled.groupBy("customer_id").agg(*order_totals(), source_count)
     return totals.select("customer_id", *feature_columns(analysis_time), "sources")
 
 

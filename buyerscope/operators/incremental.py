@@ -32,7 +32,8 @@ def quarterly_deliveries(transactions: DataFrame) -> list[Delivery]:
     quarter = F.expr("year(received_at) || '-Q' || quarter(received_at) AS quarter")
     totals = transactions.groupBy("customer_id", quarter).agg(*order_totals())
     totals = materialize(totals, "deliveries", split_by="quarter")
-    names = sorted(name for (name,) in collect_small(totals.select("quarter").distinct(), "quarters"))
+    quarters = collect_small(totals.select("quarter").distinct(), "quarters")
+    names = sorted(row.quarter for row in quarters)
     return [
         Delivery(name, totals.where(F.col("quarter") == name).drop("quarter"))
         for name in names or ["nothing"]

@@ -57,7 +57,8 @@ def _fit_in_tasks(small: DataFrame, by: str, start: Centres, convergence: Conver
     def fit(members: pa.Table) -> pa.Table:
         values = np.array([*(members[name].to_numpy() for name in names), np.ones(len(members))])
         settled, iterations = settle(Block(values), centres, *limits)
-        return pa.table({by: members[by][:1], "centres": [settled.tolist()], "rounds": [iterations]})
+        group = members[by][:1]
+        return pa.table({by: group, "centres": [settled.tolist()], "rounds": [iterations]})
 
     groups = small.select(by, *SCALED).groupBy(by)
     return groups.applyInArrow(fit, f"{_declared(small, by)}, {_FIT_COLUMNS}")

@@ -23,11 +23,21 @@ class SegmentModel:
 
     @classmethod
     def freeze(
-        cls, features: DataFrame, scaler: Scaler, centres: Centres, rules: LabelRules = DEFAULT_RULES
+        cls,
+        features: DataFrame,
+        scaler: Scaler,
+        centres: Centres,
+        rules: LabelRules = DEFAULT_RULES,
     ) -> "SegmentModel":
         """Label the clusters that these customers form, and keep the labels."""
         clustered = assign_clusters(scaler.transform(score_features(features)), centres)
-        labels = label_clusters(cluster_profile(clustered), rules=rules).select("cluster", "segment")
+        labelled = label_clusters(cluster_profile(clustered), rules=rules)
+        return cls.of(labelled, scaler, centres)
+
+    @classmethod
+    def of(cls, labelled: DataFrame, scaler: Scaler, centres: Centres) -> "SegmentModel":
+        """The model behind rows that already have a ``cluster`` and a ``segment``."""
+        labels = labelled.select("cluster", "segment").distinct()
         return cls(scaler, centres, dict(collect_small(labels, "clusters")))
 
     @classmethod
@@ -36,8 +46,11 @@ class SegmentModel:
         record = Journal(spark, folder).latest()
         if record is None:
             raise FileNotFoundError(f"No model has been saved at {folder}.")
-        scaler, centres = Scaler.from_record(record["scaler"]), Centres.from_record(record["centres"])
-        return cls(scaler, centres, dict(record["segments"]))
+        return cls(
+            Scaler.from_record(record["scaler"]),
+            Centres.from_record(record["centres"]),
+            dict(record["segments"]),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add the model to a folder as one JSON file. Earlier models stay beside it."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.times import days
 from buyerscope.operators.accounts import UNKNOWN
 from buyerscope.operators.bounded import attach, compute_once
-from buyerscope.operators.cleaning import accepted_time, cleaning_counts, judge_transactions
+from buyerscope.operators.cleaning import accepted_time, cleaning_counts, screen_transactions
 from buyerscope.operators.features import Period, features_by_period, stack_features
 from buyerscope.operators.selection import order_statistics
 
@@ -31,7 +31,7 @@ def feed_quality(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Data
         "future_rows": ordered > received,
     }
     return (
-        judge_transactions(different)
+        screen_transactions(different)
         .fillna(UNKNOWN, ["sales_channel"])
         .groupBy(received.cast("date").alias("received_date"), "sales_channel")
         .agg(
@@ -100,7 +100,10 @@ def active_customers(
     daily = (
         orders.union(calendar)
         .groupBy("day")
-        .agg(F.count("buyer").alias("orders"), F.hll_sketch_agg("buyer", SKETCH_BITS).alias("buyers"))
+        .agg(
+            F.count("buyer").alias("orders"),
+            F.hll_sketch_agg("buyer", SKETCH_BITS).alias("buyers"),
+        )
         .withColumn("window_days", F.explode(F.lit(list(window_days)).cast("array<long>")))
         .where(day > start_no - length)
     )

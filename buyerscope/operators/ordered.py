@@ -90,7 +90,8 @@ class _Slices:
         self.window = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
         keys = [F.col(key) if isinstance(key, str) else key for key in (*partition_by, *order_by)]
         fields = [f"key{number}" for number in range(len(keys))]
-        keyed = frame.withColumn("_key", F.struct(*(key.alias(name) for key, name in zip(keys, fields))))
+        named = [key.alias(name) for key, name in zip(keys, fields, strict=True)]
+        keyed = frame.withColumn("_key", F.struct(*named))
         self._group_fields = fields[: len(partition_by)]
         self._key_type = keyed.schema["_key"].dataType
         self._cuts = _sample_cuts(keyed, self._key_type)

@@ -21,6 +21,7 @@ HORIZON_DAYS = 90
 # Added to a customer's age, so that one order yesterday does not look like an order a day.
 SETTLING_DAYS = 30
 RIDGE = 1e-3
+COEFFICIENT_TOLERANCE = 1e-3
 
 
 def predict_repeat_purchase(
@@ -45,7 +46,8 @@ def predict_spend(
     frequency, monetary = F.col("frequency"), F.col("monetary")
     predictors = [*_rhythm(), 1 / frequency, F.log1p(monetary / frequency)]
     daily_spend = F.log((monetary + 1) / (F.col("age") + SETTLING_DAYS))
-    if_buying = _fit(past.where("bought"), F.col("actual_spend"), predictors, "poisson", daily_spend)
+    buyers = past.where("bought")
+    if_buying = _fit(buyers, F.col("actual_spend"), predictors, "poisson", daily_spend)
     spend = (_chance_of_buying(past) * if_buying).alias("predicted_spend")
     return present.select("customer_id", *FEATURES, spend, "actual_spend")
 
@@ -77,10 +79,11 @@ def _before_and_after(
 
 
 def _rhythm() -> list[Column]:
-    """How long a customer has been silent, in days and in orders that their pace would have made."""
+    """A customer's age, and their silence in days and in the orders their pace would have made."""
     recency, age = F.col("recency"), F.col("age")
     missed_orders = recency * (F.col("frequency") / (age + SETTLING_DAYS))
-    return [F.log1p(recency), F.least(recency / 365, F.lit(2)), F.log1p(age), F.log1p(missed_orders)]
+    silent_years = F.least(recency / 365, F.lit(2))
+    return [F.log1p(recency), silent_years, F.log1p(age), F.log1p(missed_orders)]
 
 
 def _chance_of_buying(past: DataFrame) -> Column:
@@ -104,8 +107,9 @@ def _fit(
         F.lit(offset).alias("offset"),
         array_to_vector(F.array(*predictors)).alias("features"),
     )
-    learner = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=RIDGE, tol=1e-3)
-    model = learner.fit(examples)
+    model = GeneralizedLinearRegression(
+        family=family, offsetCol="offset", regParam=RIDGE, tol=COEFFICIENT_TOLERANCE
+    ).fit(examples)
     terms = zip(predictors, model.coefficients.toArray().tolist(), strict=True)
     linear = sum(predictor * weight for predictor, weight in terms) + model.intercept + offset
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)

@@ -62,7 +62,7 @@ def fit_components(scaled: DataFrame) -> Components:
 
 
 def chart_points(segmented: DataFrame) -> DataFrame:
-    """Each customer's position in the chart, with the segment to colour and the spend to size it."""
+    """Each customer's place in the chart, with the segment to colour and the spend to size it."""
     projected = fit_components(segmented).transform(segmented)
     return projected.select("customer_id", "segment", "monetary", *AXES)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions.money import exact_sum, round_to_hundredths
+from buyerscope.functions.times import month_number
 from buyerscope.operators.bounded import attach, compute_once, local_table
 from buyerscope.operators.features import FEATURES, stack_features, total_spend
 from buyerscope.operators.labels import AT_RISK, CHAMPIONS, LOST, LOYAL, SEGMENTS, mean_of
@@ -172,7 +173,7 @@ def monthly_revenue(monthly_totals: DataFrame, segmented: DataFrame) -> DataFram
         )
     )
     whole_month = F.sum("revenue").over(Window.partitionBy("order_month"))
-    month_no = F.year("order_month") * 12 + F.month("order_month")
+    month_no = month_number(F.col("order_month"))
     month_before = Window.partitionBy("segment").orderBy(month_no).rangeBetween(-1, -1)
     return months.withColumns(
         {

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions.money import exact_sum
-from buyerscope.functions.times import MICROS_PER_DAY, Moment, days, micros_between, wall_clock
+from buyerscope.functions.times import (
+    MICROS_PER_DAY,
+    Moment,
+    days,
+    micros_between,
+    month_number,
+    wall_clock,
+)
 from buyerscope.operators.bounded import compute_once, lookup_table
 from buyerscope.operators.features import monthly_totals, total_spend
 from buyerscope.operators.ordered import with_preceding
@@ -19,12 +26,12 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first order, and how many buy in each later month."""
     # After the monthly totals a customer or a cohort has one row per calendar month at most.
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
-    age = "12L * (year(order_month) - year(cohort_month)) + month(order_month) - month(cohort_month)"
+    age = month_number(F.col("order_month")) - month_number(F.col("cohort_month"))
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         monthly_totals(transactions)
         .withColumn("cohort_month", cohort)
-        .groupBy("cohort_month", F.expr(age).alias("months_since"))
+        .groupBy("cohort_month", age.cast("long").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), total_spend().alias("revenue"))
         .select(
             "cohort_month",
@@ -82,7 +89,8 @@ def purchase_gaps(transactions: DataFrame, analysis_time: Moment) -> DataFrame:
         rhythm = rhythm.unionByName(_rhythm_across_tasks(busy_orders))
     silence = micros_between(F.col("last_order_ts"), wall_clock(analysis_time))
     in_days = [
-        (F.col(name) / MICROS_PER_DAY).alias(f"{name}_gap_days") for name in ("mean", "median", "max")
+        (F.col(name) / MICROS_PER_DAY).alias(f"{name}_gap_days")
+        for name in ("mean", "median", "max")
     ]
     overdue = silence > 2 * F.col("median")
     return rhythm.select("customer_id", "gaps", *in_days, overdue.alias("overdue"))

@@ -30,8 +30,9 @@ def rank_features(features: DataFrame) -> DataFrame:
     def pick(column: str, feature: str) -> Column:
         return F.max(F.when(F.col("feature") == feature, F.col(column)))
 
+    types = dict(features.dtypes)
     return ranked.groupBy("customer_id").agg(
-        *(pick("value", name).cast(features.schema[name].dataType).alias(name) for name in FEATURES),
+        *(pick("value", name).cast(types[name]).alias(name) for name in FEATURES),
         *(pick("rank", name).alias(f"{name}_rank") for name in FEATURES),
     )
 

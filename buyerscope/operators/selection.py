@@ -40,7 +40,8 @@ def order_statistics(
     chosen = compute_once(
         binned.groupBy(*in_bin)
         .count()
-        .withColumns({"_before": F.sum(rows).over(bins) - rows, "group_size": F.sum(rows).over(all_bins)})
+        .withColumn("_before", F.sum(rows).over(bins) - rows)
+        .withColumn("group_size", F.sum(rows).over(all_bins))
         .where(F.exists(wanted, lambda rank: (rank > before) & (rank <= before + rows)))
     )
 
@@ -50,8 +51,11 @@ def order_statistics(
         ranked = candidates.withColumn("rank", place)
     else:
         ranked = with_rank(materialize(candidates, "candidates"), order, in_bin)
-    matches = ranked.select("*", F.explode(wanted).alias("_wanted")).where("_wanted = _before + rank")
-    return matches.select(*columns, F.col("_wanted").alias("rank"), "group_size")
+    return (
+        ranked.withColumn("_wanted", F.explode(wanted))
+        .where("_wanted = _before + rank")
+        .select(*columns, F.col("_wanted").alias("rank"), "group_size")
+    )
 
 
 def medians(frame: DataFrame, value: str, tie_break: str, partition_by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that scale, cluster and project the web shop's customers, and judge the clusters."""
+"""Jobs that scale, cluster and project the web shop's customers, and assess the clusters."""
 
 from datetime import date
 

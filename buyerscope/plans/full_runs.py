@@ -52,7 +52,9 @@ def segmentation_resume(spark: SparkSession, data_dir: str, output_dir: str = ""
 
     def start(max_passes: int | None) -> None:
         orders, version = source.read(spark), source.version(spark)
-        run_segmentation(orders, folder, starts=starts, input_version=version, max_passes=max_passes)
+        run_segmentation(
+            orders, folder, starts=starts, input_version=version, max_passes=max_passes
+        )
 
     with suppress(RunStopped):
         start(PASSES_IN_FIRST_SLOT)

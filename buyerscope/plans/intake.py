@@ -52,9 +52,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_transactions(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Quarantine the dropped till rows with their reasons, so that the source can repair them."""
-    judged = cleaning.judge_transactions(read_table(spark, data_dir, TILLS))
+    screened = cleaning.screen_transactions(read_table(spark, data_dir, TILLS))
     folder = output_dir or new_folder(spark, "quarantine")
-    return publish_table(cleaning.rejected(judged), folder, "rejected_transactions.parquet")
+    return publish_table(cleaning.rejected(screened), folder, "rejected_transactions.parquet")
 
 
 def coerce_local_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def daily_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file has the required columns and any valid row."""
     files = read_table(spark, data_dir, "transaction_files")
-    return uploads.file_report(uploads.judge_lines(files))
+    return uploads.file_report(uploads.screen_lines(files))
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

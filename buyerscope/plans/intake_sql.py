@@ -1,6 +1,6 @@
 """What the intake jobs return, in DuckDB SQL."""
 
-from buyerscope.plans.retailer_sql import RUN_ORDERS, TILL_ORDERS, TYPED_TILLS, UPLOADS, WEB_ORDERS
+from buyerscope.plans.retailer_sql import TILL_ORDERS, TYPED_TILLS, UPLOADS, WEB_ORDERS
 
 TRANSACTIONS_SCAN = """
     SELECT o_custkey AS customer_id, o_orderdate AS order_ts, o_totalprice AS amount FROM orders"""

@@ -42,4 +42,5 @@ def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_at_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about the customer at the moment of each contact, to audit targeting."""
     retailer = Retailer(spark, data_dir)
-    return campaigns.features_at_contact(retailer.table("campaign_contacts"), retailer.orders(TILLS))
+    contacts = retailer.table("campaign_contacts")
+    return campaigns.features_at_contact(contacts, retailer.orders(TILLS))

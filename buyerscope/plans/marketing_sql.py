@@ -3,12 +3,13 @@
 from buyerscope.plans.retailer_sql import TILL_ORDERS, WEB_SEGMENTS, exact_sum, features
 
 USABLE_CONTACTS = """contacts AS (
-    SELECT DISTINCT * FROM campaign_contacts WHERE customer_id IS NOT NULL AND sent_at IS NOT NULL)"""
+    SELECT DISTINCT * FROM campaign_contacts
+    WHERE customer_id IS NOT NULL AND sent_at IS NOT NULL)"""
 
 CAMPAIGN_AUDIENCES = f"""WITH {WEB_SEGMENTS}
     SELECT campaign_id, customer_id, segment, monetary,
-        row_number() OVER (PARTITION BY campaign_id ORDER BY monetary DESC, customer_id) AS priority,
-        strategy
+        row_number() OVER (PARTITION BY campaign_id ORDER BY monetary DESC, customer_id)
+            AS priority, strategy
     FROM labelled JOIN shoppers USING (customer_id)
         JOIN campaigns ON segment = target_segment LEFT JOIN segment_strategies USING (segment)
     WHERE starts_on >= DATE '2026-01-01' AND opt_in
@@ -38,7 +39,8 @@ CAMPAIGN_ATTRIBUTION = f"""WITH {TILL_ORDERS}, {USABLE_CONTACTS},
         FROM (SELECT *, row_number() OVER () AS order_no FROM till_orders)
             JOIN sent USING (customer_id)
         WHERE order_ts >= sent_at AND order_ts < sent_at + INTERVAL 14 DAY
-        QUALIFY row_number() OVER (PARTITION BY order_no ORDER BY sent_at DESC, contact_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY order_no ORDER BY sent_at DESC, contact_id DESC) = 1),
     costs AS (
         SELECT campaign_id, count(contact_id) AS messages, messages * cost_per_contact AS cost
         FROM campaigns LEFT JOIN sent USING (campaign_id) GROUP BY campaign_id, cost_per_contact)

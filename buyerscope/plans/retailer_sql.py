@@ -69,8 +69,8 @@ SQUARED_DISTANCE = """(recency_scaled - recency_z) ** 2 + (frequency_scaled - fr
 def segmented(source: str, by: str = "1") -> str:
     """``labelled``: features scored, scaled, assigned to the nearest persona and labelled."""
     z_scores = ", ".join(
-        f"""coalesce(({name} - avg({name}) OVER peers) / nullif(stddev_pop({name}) OVER peers, 0), 0)
-            AS {name}_scaled"""
+        f"""coalesce(({name} - avg({name}) OVER peers)
+            / nullif(stddev_pop({name}) OVER peers, 0), 0) AS {name}_scaled"""
         for name in ("recency", "frequency", "monetary")
     )
     return f"""{scored(source, by=by)},
@@ -126,7 +126,8 @@ MID_YEAR_SEGMENTS = f"""{WEB_ORDERS},
     {segmented("features")}"""
 
 RUN_ORDERS = """run_orders AS (
-    SELECT * FROM run_settings JOIN till_orders ON order_ts::DATE BETWEEN start_date AND end_date)"""
+    SELECT * FROM run_settings
+    JOIN till_orders ON order_ts::DATE BETWEEN start_date AND end_date)"""
 
 UPLOADS = rf"""file_lines AS (
         SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line

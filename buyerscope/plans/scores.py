@@ -30,8 +30,9 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_features_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One view of each customer over tills, web shop and uploaded files."""
     retailer = Retailer(spark, data_dir)
-    uploaded = uploads.kept_lines(uploads.judge_lines(retailer.table("transaction_files")))
-    return pooled_features([retailer.table(TILLS), retailer.table(WEB_SHOP), uploaded], ANALYSIS_DATE)
+    uploaded = uploads.kept_lines(uploads.screen_lines(retailer.table("transaction_files")))
+    sources = [retailer.table(TILLS), retailer.table(WEB_SHOP), uploaded]
+    return pooled_features(sources, ANALYSIS_DATE)
 
 
 def rfm_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

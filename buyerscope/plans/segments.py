@@ -68,7 +68,8 @@ def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What today's segments bought in each past month. One scan serves months and segments."""
     retailer = Retailer(spark, data_dir)
     months = materialize(monthly_totals(retailer.orders(WEB_SHOP)), "months")
-    features = features_of_totals(months.groupBy("customer_id").agg(*merged_totals()), ANALYSIS_DATE)
+    totals = months.groupBy("customer_id").agg(*merged_totals())
+    features = features_of_totals(totals, ANALYSIS_DATE)
     return reports.monthly_revenue(months, segment_customers(features, retailer.personas()))
 
 

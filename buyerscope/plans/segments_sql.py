@@ -56,8 +56,8 @@ SEGMENT_MONTHLY_REVENUE = f"""WITH {WEB_SEGMENTS},
     SELECT this.*,
         this.revenue / sum(this.revenue) OVER (PARTITION BY this.order_month) AS revenue_share,
         coalesce(prior.revenue, 0) AS previous_revenue
-    FROM months AS this LEFT JOIN months AS prior
-        ON prior.segment = this.segment AND prior.order_month + INTERVAL 1 MONTH = this.order_month"""
+    FROM months AS this LEFT JOIN months AS prior ON prior.segment = this.segment
+        AND prior.order_month + INTERVAL 1 MONTH = this.order_month"""
 
 _STAFF_GROUPS = f"""{TILL_SCORES},
     grouped AS (
@@ -85,7 +85,7 @@ LABEL_WEIGHT_SENSITIVITY = f"""WITH {_STAFF_GROUPS},
         SELECT n // 11 AS r_tenths, n % 11 AS f_tenths, 10 - r_tenths - f_tenths AS m_tenths
         FROM range(121) AS pairs(n) WHERE m_tenths >= 0),
     weighed AS (SELECT *, unnest((SELECT list(triples) FROM triples), max_depth := 2) FROM grouped),
-    {labelled("weighed", "r_tenths, f_tenths", ("r_tenths / 10", "f_tenths / 10", "m_tenths / 10"))},
+    {labelled("weighed", "r_tenths, f_tenths", tuple(f"{x}_tenths / 10" for x in "rfm"))},
     usual AS (
         SELECT customer_id, segment AS usual_segment FROM labelled
         WHERE r_tenths = 4 AND f_tenths = 3)

@@ -26,7 +26,9 @@ from buyerscope.streaming.revenue import daily_revenue_job, segment_activity_job
 from buyerscope.streaming.transactions import cleaning_job
 
 
-def stream_clean_transactions(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def stream_clean_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str = ""
+) -> DataFrame:
     """Clean till rows as they arrive, with the dropped ones going to a quarantine."""
     folder, (clean, quarantine) = _tables(spark, output_dir, "transactions", "quarantine")
     replay(lambda raw: cleaning_job(raw, clean, quarantine), folder, _feed(spark, data_dir, TILLS))
@@ -36,7 +38,8 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str, output_dir: st
 def stream_rfm_features(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Keep every till customer's features current as their orders arrive."""
     folder, (table,) = _tables(spark, output_dir, "features")
-    replay(lambda raw: feature_job(raw, table, ANALYSIS_DATE), folder, _feed(spark, data_dir, TILLS))
+    feed = _feed(spark, data_dir, TILLS)
+    replay(lambda raw: feature_job(raw, table, ANALYSIS_DATE), folder, feed)
     return table.read()
 
 
@@ -83,8 +86,11 @@ def stream_campaign_conversions(
     folder, (table,) = _tables(spark, output_dir, "conversions")
     contacts = Feed(read_table(spark, data_dir, "campaign_contacts"), "sent_at")
     purchases = _feed(spark, data_dir, WEB_SHOP)
-    busy = [row.customer_id for row in collect_small(busy_accounts(purchases.table), "busy accounts")]
-    replay(lambda *streams: conversion_job(*streams, table, busy), folder, contacts, purchases)
+    busy = [
+        [customer for (customer,) in collect_small(busy_accounts(feed.table), "busy accounts")]
+        for feed in (contacts, purchases)
+    ]
+    replay(lambda *streams: conversion_job(*streams, table, *busy), folder, contacts, purchases)
     return table.read()
 
 

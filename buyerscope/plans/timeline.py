@@ -58,8 +58,10 @@ def segment_table_upsert(spark: SparkSession, data_dir: str, output_dir: str = "
     periods = [(day - PUBLISHED_LOOKBACK, day) for day in dates]
     features = features_by_period(retailer.orders(WEB_SHOP), periods)
     history.require_two_customers(features, dates)
-    states = segment_each_date(features, retailer.personas()).select("as_of", "customer_id", "segment")
-    old, new = (states.where(F.col("as_of") == day).drop("as_of") for day in dates)
+    states = segment_each_date(features, retailer.personas())
+    old, new = (
+        states.where(F.col("as_of") == day).select("customer_id", "segment") for day in dates
+    )
     if not table.exists():
         table.replace(old, batch=0)
     return history.merge_segments(table, change_list, new, ANALYSIS_DATE)
@@ -80,7 +82,8 @@ def segment_history(spark: SparkSession, data_dir: str, output_dir: str = "") ->
     features = features_at_dates(retailer.orders(WEB_SHOP), quarters)
     stays = history.validity_periods(segment_each_date(features, retailer.personas()))
     stays = stays.withColumnRenamed("dates", "quarters")
-    return publish_table(stays, output_dir or new_folder(spark, "history"), "segment_history.parquet")
+    folder = output_dir or new_folder(spark, "history")
+    return publish_table(stays, folder, "segment_history.parquet")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -108,7 +111,8 @@ def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test the mid-year segments: who came back within 30, 90 and 180 days."""
     retailer = Retailer(spark, data_dir)
     segmented = segment_customers(retailer.mid_year_features(), retailer.personas())
-    return retention.segment_returns(segmented, retailer.orders(WEB_SHOP), MID_YEAR, RETURN_HORIZONS)
+    orders = retailer.orders(WEB_SHOP)
+    return retention.segment_returns(segmented, orders, MID_YEAR, RETURN_HORIZONS)
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

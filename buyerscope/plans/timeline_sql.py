@@ -48,8 +48,8 @@ SEGMENT_TABLE_UPSERT = f"""WITH {WEB_ORDERS},
 SEGMENT_MIGRATION = f"""WITH {WEB_ORDERS}, {_dated_features("web_orders", "2025-07-01", 6)},
     {segmented("features", by="as_of")},
     moves AS (
-        SELECT lag(segment, 1, 'New') OVER (PARTITION BY customer_id ORDER BY as_of) AS from_segment,
-            segment AS to_segment, monetary
+        SELECT segment AS to_segment, monetary,
+            lag(segment, 1, 'New') OVER (PARTITION BY customer_id ORDER BY as_of) AS from_segment
         FROM labelled QUALIFY as_of = {ANALYSIS_TIME})
     SELECT from_segment, to_segment, count(*) AS customers, {exact_sum("monetary")} AS monetary,
         count(*) / sum(count(*)) OVER (PARTITION BY from_segment) AS share

@@ -9,12 +9,14 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import asdict, dataclass
 from itertools import count
 from posixpath import join
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators import cleaning, reports
@@ -91,21 +93,25 @@ def run_segmentation(
     kept_in = join(output_dir, STAGES_FOLDER, run_id) if input_version else new_folder(spark, "run")
     stages = _Stages(spark, kept_in)
 
-    cleaned = stages.once("cleaned", lambda: _clean(raw, settings, stages))
-    transactions = stages.read(cleaned["table"])
-    features = stages.table("features", lambda: build_features(transactions, settings.analysis_date))
+    typed = stages.table("typed", lambda: _typed_and_numbered(raw, settings))
+    counts = stages.once("counts", lambda: _checked_counts(typed))
+    transactions = cleaning.valid_transactions(typed)
+    features = stages.table(
+        "features", lambda: build_features(transactions, settings.analysis_date)
+    )
     scaler = Scaler.from_record(
         stages.once("scaler", lambda: asdict(fit_scaler(features, settings.log_features)))
     )
     points = Points.of(scaler.transform(features), scaler.customers)
     elbow = _sweep(points, starts, settings, stages, max_passes)
     LOG.info("The elbow of %d customers lies at k=%d.", scaler.customers, elbow.chosen.k)
+    centres = elbow.chosen.centres
     customers = stages.table(
-        "customers", lambda: segment_customers(features, elbow.chosen.centres, scaler, settings.rules)
+        "customers", lambda: segment_customers(features, centres, scaler, settings.rules)
     )
 
     report = reports.strategy_report(customers, reports.strategy_table(spark, wording))
-    result = Segmentation(customers, report, elbow, scaler, cleaned["counts"])
+    result = Segmentation(customers, report, elbow, scaler, counts)
     _write_outputs(result, transactions, output_dir, _digest(run_id, wording))
     return result
 
@@ -113,7 +119,7 @@ def run_segmentation(
 def is_finished(spark: SparkSession, output_dir: str) -> bool:
     """Whether all outputs in a folder are complete and come from the same run."""
     status = Journal(spark, join(output_dir, STATUS_FOLDER)).latest()
-    return bool(status and status["finished"])
+    return status is not None and not status["missing"]
 
 
 class _Stages:
@@ -133,20 +139,17 @@ class _Stages:
         return self._results[name]
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.read(self.once(name, lambda: self.write(build(), name)))
+        def write() -> str:
+            attempt = unique_name(name)
+            build().write.parquet(join(self._folder, attempt))
+            return attempt
+
+        return self._spark.read.parquet(join(self._folder, self.once(name, write)))
 
     def save(self, name: str, result: Any) -> None:
         self._results[name] = result
         self._journal.append(self._results)
 
-    def write(self, frame: DataFrame, name: str) -> str:
-        table = unique_name(name)
-        frame.write.parquet(join(self._folder, table))
-        return table
-
-    def read(self, table: str) -> DataFrame:
-        return self._spark.read.parquet(join(self._folder, table))
-
 
 def _digest(*parts: Any) -> str:
     return hashlib.sha256(json.dumps(parts, default=str).encode()).hexdigest()[:24]
@@ -158,21 +161,22 @@ def _wording(strategies: DataFrame) -> dict[str, str]:
     return dict(sorted(collect_small(actions, "strategies")))
 
 
-def _clean(raw: DataFrame, settings: Settings, stages: _Stages) -> dict:
-    """Store the valid rows, and count the dropped ones during the same scan."""
-    seen = Observation()
-    judged = cleaning.judge_transactions(raw, settings.formats)
-    valid = cleaning.accepted(judged.observe(seen, *cleaning.cleaning_counts()))
-    table = stages.write(valid.withColumn(ROW_ID, F.monotonically_increasing_id()), "transactions")
-    counts = seen.get
-    cleaning.require_rows(counts.get("input_rows"), counts.get("kept_rows"))
+def _typed_and_numbered(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The only read of the input. The row ids serve the sorted export."""
+    typed = cleaning.typed_transactions(raw, settings.formats)
+    return typed.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def _checked_counts(typed: DataFrame) -> dict[str, int]:
+    counts = cleaning.cleaning_report(typed).first().asDict()
+    cleaning.require_rows(counts["input_rows"], counts["kept_rows"])
     LOG.log(
         logging.WARNING if counts["missing_cells"] else logging.INFO,
         "Kept %(kept_rows)d of %(input_rows)d rows: %(incomplete_rows)d had %(missing_cells)d "
         "missing cells, and %(non_positive_rows)d had no positive amount.",
         counts,
     )
-    return {"table": table, "counts": counts}
+    return counts
 
 
 def _sweep(
@@ -210,8 +214,7 @@ def _write_outputs(result: Segmentation, transactions: DataFrame, folder: str, r
         return publish(spark, folder, name, frame.write.parquet)
 
     def save_model() -> str:
-        segments = dict(collect_small(customers.select("cluster", "segment").distinct(), "clusters"))
-        model = SegmentModel(result.scaler, result.elbow.chosen.centres, segments)
+        model = SegmentModel.of(customers, result.scaler, result.elbow.chosen.centres)
         model.save(spark, join(folder, MODEL_FOLDER))
         return join(folder, MODEL_FOLDER)
 
@@ -227,11 +230,19 @@ def _write_outputs(result: Segmentation, transactions: DataFrame, folder: str, r
     journal = Journal(spark, join(folder, STATUS_FOLDER))
     status = journal.latest()
     if not status or status["run"] != run_id:
-        status = {"run": run_id, "written": [], "finished": False}
-        journal.append(status | {"cleaning": result.cleaning_counts})
-    for name, write in outputs.items():
-        if name not in status["written"]:
-            LOG.info("Wrote the %s to %s.", name, write())
-            status["written"].append(name)
-            status["finished"] = len(status["written"]) == len(outputs)
-            journal.append(status | {"cleaning": result.cleaning_counts})
+        status = {"run": run_id, "cleaning": result.cleaning_counts, "missing": list(outputs)}
+        journal.append(status)
+
+    # Most outputs are too small to fill a cluster, so they are written side by side.
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        writes = {
+            pool.submit(inheritable_thread_target(spark)(outputs[name])): name
+            for name in status["missing"]
+        }
+        for write in as_completed(writes):
+            if write.exception() is None:
+                LOG.info("Wrote the %s to %s.", writes[write], write.result())
+                status["missing"].remove(writes[write])
+                journal.append(status)
+    for write in writes:
+        write.result()

@@ -68,7 +68,8 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str)
     files = Window.partitionBy(F.regexp_replace("_file", "[^/]*$", "")).orderBy("_file")
     shift = F.sum(F.count("*")).over(files) - F.max(ROW_ID)
     shifted = attach(rows, rows.groupBy("_file").agg(shift.alias("_shift")), ["_file"])
-    return shifted.withColumn("row_no", F.col(ROW_ID) + F.col("_shift")).drop("_file", ROW_ID, "_shift")
+    row_no = F.col(ROW_ID) + F.col("_shift")
+    return shifted.withColumn("row_no", row_no).drop("_file", ROW_ID, "_shift")
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> str:

@@ -93,7 +93,8 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
 def publish_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish a frame as a Parquet table and return the written copy."""
     spark = frame.sparkSession
-    return spark.read.schema(frame.schema).parquet(publish(spark, folder, name, frame.write.parquet))
+    path = publish(spark, folder, name, frame.write.parquet)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def publish_parts(

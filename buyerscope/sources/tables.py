@@ -29,7 +29,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def as_transactions(table: DataFrame, customer: str, time: str, amount: str) -> DataFrame:
-    """Put three columns first under the standard names. Others stay, unless they have such a name."""
+    """Put three columns first under the standard names. Others stay unless their name clashes."""
     renamed = dict(zip((customer, time, amount), TRANSACTION_COLUMNS, strict=True))
     if len(renamed) < len(TRANSACTION_COLUMNS):
         raise ValueError("Customer, time and amount must be three different columns.")
@@ -58,7 +58,7 @@ class TransactionSource:
     def version(self, spark: SparkSession) -> str:
         """A text that changes whenever a file of the source is added, removed or rewritten."""
         if self.format == CATALOG:
-            raise ValueError("Changes to a catalog table cannot be noticed; give its files instead.")
+            raise ValueError("Changes to a catalog table cannot be noticed; name its files.")
         listing = spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return json.dumps([asdict(self), *listing.agg(F.count("*"), digest).first()])

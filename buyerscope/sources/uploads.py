@@ -22,7 +22,7 @@ HEADER_NAMES = ("CustomerID", "OrderDate", "TransactionAmount")
 LINES_PER_CHUNK = 2_000
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
+def screen_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after a header, with the ``reasons`` to drop it ('' for none).
 
     Besides those of cleaning they are 'missing_columns', 'broken_quoting' and 'field_count'.
@@ -43,20 +43,20 @@ def judge_lines(files: DataFrame) -> DataFrame:
         _data_lines(files)
         .select("*", evaluated_once(split_fields(F.col("line")).alias("fields")))
         .withColumns(values)
-        .transform(cleaning.judge_transactions)
+        .transform(cleaning.screen_transactions)
         .withColumn("reasons", reasons)
         .drop("fields", "places", "width")
     )
 
 
-def kept_lines(judged: DataFrame) -> DataFrame:
-    """The typed transactions among the rows of ``judge_lines``."""
-    return cleaning.accepted(judged).select("file_id", "line_no", *TRANSACTION_COLUMNS)
+def kept_lines(screened: DataFrame) -> DataFrame:
+    """The typed transactions among the rows of ``screen_lines``."""
+    return cleaning.accepted(screened).select("file_id", "line_no", *TRANSACTION_COLUMNS)
 
 
-def file_report(judged: DataFrame) -> DataFrame:
+def file_report(screened: DataFrame) -> DataFrame:
     """One row per file with its ``status``, the columns it lacks and its line counts."""
-    counts = judged.groupBy("file_id", "missing_columns").agg(
+    counts = screened.groupBy("file_id", "missing_columns").agg(
         F.count("line_no").alias("data_lines"), F.expr("count_if(reasons = '') AS valid_rows")
     )
     status = (
@@ -88,12 +88,12 @@ class UploadStore:
             if files.isEmpty():
                 return
         dropped_text = F.when(F.col("reasons") != "", F.col("line"))
-        judged = judge_lines(files).withColumn("line", dropped_text).drop("order_ts", "amount")
-        judged = materialize(judged, "upload-lines")
-        report = file_report(judged)
-        bad_lines = judged.where("line IS NOT NULL").select("file_id", "line_no", "line", "reasons")
+        screened = screen_lines(files).withColumn("line", dropped_text).drop("order_ts", "amount")
+        screened = materialize(screened, "upload-lines")
+        report = file_report(screened)
+        bad_lines = screened.select("file_id", "line_no", "line", "reasons").dropna(subset="line")
         bad_files = report.where("status <> 'ok'").selectExpr("file_id", "status AS reasons")
-        self.transactions.append(kept_lines(judged), load_no)
+        self.transactions.append(kept_lines(screened), load_no)
         self.quarantine.append(bad_lines.unionByName(bad_files, allowMissingColumns=True), load_no)
         self.files.append(report, load_no)
 

@@ -20,6 +20,7 @@ from buyerscope.operators.cleaning import valid_transactions
 from buyerscope.operators.features import feature_columns, order_totals
 from buyerscope.operators.scaling import SCALED, fit_scaler
 from buyerscope.sources.stored import StoredTable
+from buyerscope.streaming.batches import cached
 
 HALF_LIFE = timedelta(days=180)
 
@@ -63,11 +64,8 @@ def centre_job(
 
     def step(changed: DataFrame, batch: int) -> None:
         customers.upsert(changed, batch, ["customer_id"])
-        totals = customers.read().persist()
-        try:
+        with cached(customers.read()) as totals:
             rows = _moved_centres(totals, _evidence_before(track, batch, start), half_life)
-        finally:
-            totals.unpersist()
         centres = local_table(track.spark, [(batch, *row) for row in rows], _TRACK_COLUMNS)
         track.append(centres.coalesce(1), batch)
 

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from buyerscope.functions.times import day_block, days
-from buyerscope.operators.campaigns import CONTACT_COLUMNS, RESPONSE_DAYS, usable_contacts
+from buyerscope.operators.campaigns import CONTACT_COLUMNS, RESPONSE_DAYS, addressed_contacts
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, valid_transactions
 from buyerscope.sources.stored import StoredTable
+from buyerscope.streaming.batches import without_copies
 
-SHARDS_PER_BUSY_ACCOUNT = 64
+SHARDS_PER_BUSY_ACCOUNT = 16
 # Ordinary accounts get long blocks, so that few contacts have to be kept under two of them.
 WINDOWS_PER_BLOCK = 8
 
@@ -20,35 +21,47 @@ def conversion_job(
     contacts: DataFrame,
     purchases: DataFrame,
     table: StoredTable,
-    busy_accounts: Sequence = (),
+    busy_recipients: Sequence = (),
+    busy_buyers: Sequence = (),
     response_days: int = RESPONSE_DAYS,
 ) -> DataStreamWriter:
     """Append each pair of a contact and a purchase within its response window, once.
 
     The streams are joined on the customer and a block of days, so a purchase only meets contacts
-    near it in time. The purchases of ``busy_accounts`` are also dealt into shards, each with a
-    copy of the account's contacts. That list must stay the same for the life of the checkpoint.
+    near it in time. The contacts of ``busy_recipients`` and the purchases of ``busy_buyers`` are
+    also dealt into shards, and the other side is copied to each. Both lists of customer ids must
+    stay the same for the life of the checkpoint.
     """
-    is_busy = F.col("customer_id").isin(list(busy_accounts))
-    shards = F.when(is_busy, SHARDS_PER_BUSY_ACCOUNT).otherwise(1)
-    sent, ordered = F.col("sent_at"), F.col("order_ts")
-    block_days = F.when(is_busy, response_days).otherwise(WINDOWS_PER_BLOCK * response_days)
-    blocks = F.sequence(*(day_block(end, block_days) for end in (sent, sent + days(response_days))))
+    customer, sent, ordered = F.col("customer_id"), F.col("sent_at"), F.col("order_ts")
+    gets_much, buys_much = customer.isin(list(busy_recipients)), customer.isin(list(busy_buyers))
+    block_days = F.when(gets_much | buys_much, 1).otherwise(WINDOWS_PER_BLOCK) * response_days
+    window_end = sent + days(response_days)
+    blocks = F.sequence(day_block(sent, block_days), day_block(window_end, block_days))
     waiting = (
-        usable_contacts(contacts)
+        without_copies(addressed_contacts(contacts), "contact_id")
         .withColumn("block", F.explode(blocks))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .withColumn("contact_shard", _own_shard(gets_much, "contact_id"))
+        .withColumn("purchase_shard", _every_shard(buys_much))
     )
+    valid = valid_transactions(purchases).select("purchase_id", *TRANSACTION_COLUMNS)
     bought = (
-        valid_transactions(purchases)
-        .select("purchase_id", *TRANSACTION_COLUMNS)
-        .dropDuplicates(["purchase_id"])
+        without_copies(valid, "purchase_id")
         .withColumn("block", day_block(ordered, block_days))
-        .withColumn("shard", F.pmod(F.xxhash64("purchase_id"), shards).cast("int"))
+        .withColumn("contact_shard", _every_shard(gets_much))
+        .withColumn("purchase_shard", _own_shard(buys_much, "purchase_id"))
     )
     matches = (
-        waiting.join(bought, ["customer_id", "block", "shard"])
-        .where((ordered >= sent) & (ordered < sent + days(response_days)))
+        waiting.join(bought, ["customer_id", "block", "contact_shard", "purchase_shard"])
+        .where((ordered >= sent) & (ordered < window_end))
         .select("contact_id", "purchase_id", *CONTACT_COLUMNS[1:], "order_ts", "amount")
     )
     return matches.writeStream.foreachBatch(table.append)
+
+
+def _own_shard(is_busy: Column, key: str) -> Column:
+    return F.when(is_busy, F.pmod(F.hash(key), F.lit(SHARDS_PER_BUSY_ACCOUNT))).otherwise(0)
+
+
+def _every_shard(is_busy: Column) -> Column:
+    last = F.when(is_busy, SHARDS_PER_BUSY_ACCOUNT - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerscope.functions.times import Moment, day_block, days, wall_clock
 from buyerscope.operators.cleaning import valid_transactions
 from buyerscope.sources.stored import StoredTable
+from buyerscope.streaming.batches import cached
 
 QUIET_DAYS = 90
 
@@ -26,16 +27,12 @@ def lapse_job(raw: DataFrame, table: StoredTable, quiet_days: int = QUIET_DAYS)
     extremes = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
 
     def update(orders: DataFrame, batch: int) -> None:
-        arrived = orders.groupBy("customer_id", "block").agg(*extremes).persist()
-        try:
-            spans = arrived
+        with cached(orders.groupBy("customer_id", "block").agg(*extremes)) as spans:
             if table.exists():
-                known = table.read(only=arrived).select("customer_id", F.inline("spans"))
-                both = known.union(arrived).repartition("customer_id")
+                known = table.read(only=spans).select("customer_id", F.inline("spans"))
+                both = known.union(spans).repartition("customer_id")
                 spans = both.groupBy("customer_id", "block").agg(*extremes)
             table.upsert(_with_lapses(spans, quiet_days), batch, ["customer_id"])
-        finally:
-            arrived.unpersist()
 
     time = F.col("order_ts")
     orders = valid_transactions(raw).select(
@@ -58,7 +55,8 @@ def _with_lapses(spans: DataFrame, quiet_days: int) -> DataFrame:
     lapse = F.struct(F.col("last_ts").alias("last_order_ts"), "lapsed_at", "returned_at")
     stayed_away = F.expr("returned_at IS NULL OR returned_at > lapsed_at")
     return (
-        spans.withColumns({"lapsed_at": F.col("last_ts") + days(quiet_days), "returned_at": next_order})
+        spans.withColumn("lapsed_at", F.col("last_ts") + days(quiet_days))
+        .withColumn("returned_at", next_order)
         .groupBy("customer_id")
         .agg(
             F.collect_list(F.struct("block", "first_ts", "last_ts")).alias("spans"),

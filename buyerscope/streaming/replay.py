@@ -27,11 +27,11 @@ class Feed:
 
         The parts are of about equal size. Rows without an arrival time go into the first.
         """
-        day = F.col(self.arrival).cast("date")
+        day = F.unix_date(F.col(self.arrival).cast("date"))
         per_day = self.table.groupBy(day.alias("day")).count()
         shares = [number / count for number in range(1, count + 1)]
-        ends = per_day.agg(F.percentile(F.unix_date("day"), shares, F.col("count"))).first()[0] or []
-        number = sum((F.when(F.unix_date(day) > end, 1).otherwise(0) for end in ends), F.lit(0))
+        (ends,) = per_day.agg(F.percentile("day", shares, F.col("count"))).first()
+        number = sum((F.when(day > end, 1).otherwise(0) for end in ends or []), F.lit(0))
         writer = self.table.withColumn("delivery", number).write.partitionBy("delivery")
         writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
 
@@ -61,7 +61,8 @@ def replay(
     for number in range(deliveries):
         streams = []
         for home, feed in homes.items():
-            waiting, arrived = join(home, f"waiting/delivery={number}"), join(home, f"inbox/{number}")
+            waiting = join(home, "waiting", f"delivery={number}")
+            arrived = join(home, "inbox", str(number))
             if files.exists(waiting):
                 files.rename(waiting, arrived)
             else:

@@ -10,6 +10,7 @@ from buyerscope.operators.accounts import UNKNOWN
 from buyerscope.operators.cleaning import valid_transactions
 from buyerscope.operators.monitoring import LATE_AFTER_DAYS
 from buyerscope.sources.stored import StoredTable
+from buyerscope.streaming.batches import cached, without_copies
 
 UNSEGMENTED = "Unsegmented"
 WINDOW_DAYS = 7
@@ -26,24 +27,20 @@ def daily_revenue_job(
     is_late = F.col("received_at") > F.col("order_ts") + days(late_after_days)
     on_time, late = (F.when(F.col("is_late") == flag, F.col("amount")) for flag in (False, True))
     key = ["order_date", "sales_channel"]
-    daily = (
-        valid_transactions(purchases)
-        .select(
-            "purchase_id",
-            F.col("order_ts").cast("date").alias("order_date"),
-            F.coalesce("sales_channel", F.lit(UNKNOWN)).alias("sales_channel"),
-            is_late.alias("is_late"),
-            "amount",
-        )
-        .dropDuplicates(["purchase_id"])
-        .groupBy(*key)
-        .agg(
-            F.count(on_time).alias("order_count"),
-            exact_sum(on_time).alias("revenue"),
-            F.count(late).alias("late_orders"),
-            exact_sum(late).alias("late_revenue"),
-        )
+    orders = valid_transactions(purchases).select(
+        "purchase_id",
+        F.col("order_ts").cast("date").alias("order_date"),
+        F.coalesce("sales_channel", F.lit(UNKNOWN)).alias("sales_channel"),
+        is_late.alias("is_late"),
+        "amount",
     )
+    figures = [
+        F.count(on_time).alias("order_count"),
+        exact_sum(on_time).alias("revenue"),
+        F.count(late).alias("late_orders"),
+        exact_sum(late).alias("late_revenue"),
+    ]
+    daily = without_copies(orders, "purchase_id").groupBy(*key).agg(*figures)
     return daily.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch: table.upsert(changed, batch, key)
     )
@@ -69,16 +66,18 @@ def segment_activity_job(
     def add(orders: DataFrame, batch: int) -> None:
         if table.holds(batch):
             return
-        per_customer = orders.groupBy("customer_id", "day").agg(*figures)
-        windows = (
-            segment_of.join(per_customer, "customer_id", "right")
-            .groupBy("day", F.coalesce("segment", F.lit(UNSEGMENTED)).alias("segment"))
-            .agg(*figures)
-            .select(window_start, "segment", "order_count", "revenue", "max_amount")
-        )
-        if table.exists():
-            windows = windows.union(table.read())
-        table.replace(windows.groupBy("window_start", "segment").agg(*figures), batch)
+        with cached(orders.groupBy("customer_id", "day").agg(*figures)) as buyers:
+            # The semi join spares a small batch the shuffle of the whole segment table.
+            windows = (
+                segment_of.join(buyers, "customer_id", "left_semi")
+                .join(buyers, "customer_id", "right")
+                .groupBy("day", F.coalesce("segment", F.lit(UNSEGMENTED)).alias("segment"))
+                .agg(*figures)
+                .select(window_start, "segment", "order_count", "revenue", "max_amount")
+            )
+            if table.exists():
+                windows = windows.union(table.read())
+            table.replace(windows.groupBy("window_start", "segment").agg(*figures), batch)
 
     orders = valid_transactions(raw).selectExpr(
         "customer_id",

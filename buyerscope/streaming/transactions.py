@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from buyerscope.operators import cleaning
 from buyerscope.sources.stored import StoredTable
+from buyerscope.streaming.batches import cached
 
 
 def cleaning_job(
@@ -15,12 +16,9 @@ def cleaning_job(
 ) -> DataStreamWriter:
     """Append valid rows, typed, to one table and all others, with their reasons, to another."""
 
-    def append(judged: DataFrame, batch: int) -> None:
-        judged.persist()
-        try:
-            clean.append(cleaning.accepted(judged), batch)
-            quarantine.append(cleaning.rejected(judged), batch)
-        finally:
-            judged.unpersist()
+    def append(screened: DataFrame, batch: int) -> None:
+        with cached(screened):
+            clean.append(cleaning.accepted(screened), batch)
+            quarantine.append(cleaning.rejected(screened), batch)
 
-    return cleaning.judge_transactions(raw, formats).writeStream.foreachBatch(append)
+    return cleaning.screen_transactions(raw, formats).writeStream.foreachBatch(append)

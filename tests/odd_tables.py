@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 from buyerscope.operators.labels import SEGMENTS
 
-ODD_IDS = ["", " CU7", "CU7 ", "cu7", "ＣＵ7", "\U0001f600", "￮", 'C"U,8', "#9", "null", None]
+ODD_IDS = ["", " CU7", "CU7 ", "cu7", "ＣＵ7", "\U0001f600", "\uffee", 'C"U,8', "#9", "null", None]
 BAD_TIMES = [None, "", "soon", "2025-02-30", "03/04/2025", "31/02/2025", "2025-01-01 25:00:00"]
 BAD_AMOUNTS = [None, "", "NaN", "inf", "1e999", "12,50", "-3,1", "1,249.00", "€5", "1d", "0", "-4"]
 ODD_AMOUNTS = ["0.004", "0.005", "10.125", "+7.", ".5", " 1e2 ", "12345678.9", "20", "20"]
@@ -26,7 +26,7 @@ UPLOADS = [
     "",
     "\n\r\n",
     HEADER,
-    f"﻿\r\n{HEADER}\r\n\r\nCU1,2025-01-01,5\r\n{HEADER}\r\n CU2 , 2025-01-02 , 6 ",
+    f"\ufeff\r\n{HEADER}\r\n\r\nCU1,2025-01-01,5\r\n{HEADER}\r\n CU2 , 2025-01-02 , 6 ",
     f'{HEADER}\n"CU""3","2025-01-03","7"\n"CU4,2025-01-04,8\nCU"5,2025-01-05,9\n"",2025-01-06,1\n',
     f"{HEADER}\nCU1,2025-01-01\nCU1,2025-01-01,5,\n,,\n \nCU1,2025-01-01,-5\n",
     'Remark,TransactionAmount,CustomerID,OrderDate,CustomerID\n"a, b",3,CU6,2025-06-01,CU7\n',
@@ -74,7 +74,7 @@ def write_odd_tables(folder: Path, model: Path, seed: int = 1) -> None:
 
     def purchase(number: int) -> tuple:
         time = moment()
-        amount = rarely([None, float("nan"), float("inf"), -float("inf"), 0.0, -3.0], float(price()))
+        amount = rarely([None, *map(float, ["nan", "inf", "-inf", "0", "-3"])], float(price()))
         channel = pick(["web", "unknown", None])
         return number, customer(), rarely([None], time), amount, channel, arrival(time)
 

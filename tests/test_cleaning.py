@@ -55,9 +55,9 @@ def test_report_of_no_rows_is_all_zeros(raw):
 
 
 def test_every_row_is_either_accepted_or_rejected(raw):
-    judged = cleaning.judge_transactions(raw)
-    assert {row[:3]: row[3] for row in rows_of(cleaning.rejected(judged))} == DROPPED
-    assert rows_of(cleaning.accepted(judged)) == rows_of(cleaning.valid_transactions(raw))
+    screened = cleaning.screen_transactions(raw)
+    assert {row[:3]: row[3] for row in rows_of(cleaning.rejected(screened))} == DROPPED
+    assert rows_of(cleaning.accepted(screened)) == rows_of(cleaning.valid_transactions(raw))
 
 
 def test_typed_input_of_other_types(spark):

@@ -53,7 +53,8 @@ def test_approximate_scores_cut_near_the_quartiles(spark, small):
 def test_approximate_quantiles_lie_near_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
     accounts = pd.read_parquet(f"{folder}/shoppers.parquet")
-    customers = sql_frame(RFM_FEATURES, folder).merge(accounts, "left").fillna({"market": "unknown"})
+    customers = sql_frame(RFM_FEATURES, folder).merge(accounts, "left")
+    customers = customers.fillna({"market": "unknown"})
     rows = scores.approx_feature_quantiles(spark, folder).collect()
     assert len(rows) == customers["market"].nunique() * 3 * 6
     for row in rows:
@@ -68,7 +69,8 @@ def test_approximate_quantiles_lie_near_their_rank(spark, request, tables):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_active_customers_in_every_window(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    valid = sql_frame(f"SELECT customer_id, order_ts::DATE AS day FROM ({CLEAN_TRANSACTIONS})", folder)
+    sql = f"SELECT customer_id, order_ts::DATE AS day FROM ({CLEAN_TRANSACTIONS})"
+    valid = sql_frame(sql, folder)
     day_nos = np.array([day.toordinal() for day in valid["day"]])
     buyers = pd.factorize(valid["customer_id"])[0]
     rows = scores.approx_active_customers(spark, folder).collect()

@@ -135,14 +135,15 @@ def test_command_on_the_web_shop(spark, tiny, tmp_path, capsys):
     brute_force.assert_sound_segmentation(customers, z_scores(values_of(customers)))
     assert 4 <= customers["cluster"].nunique() <= 6
     shown = capsys.readouterr().out
-    assert all(text in shown for text in pd.read_parquet(f"{tiny}/segment_strategies.parquet")["strategy"])
+    strategies = pd.read_parquet(f"{tiny}/segment_strategies.parquet")["strategy"]
+    assert all(text in shown for text in strategies)
     assert [f"|{name}" in shown for name in customers["customer_id"][:10]] == [True] * 10
 
 
 def test_command_on_a_csv_file_with_its_own_names_and_formats(spark, tmp_path):
     lines = [f'C{n % 40},{n % 28 + 1:02d}.{n % 12 + 1:02d}.2025,"{n + 1},50"' for n in range(150)]
     (tmp_path / "orders.csv").write_text("\n".join(["Buyer No.,Day,Sum", *lines]))
-    arguments = [f"--input={tmp_path / 'orders.csv'}", "--format=csv", "--customer-column=Buyer No."]
+    arguments = [f"--input={tmp_path}/orders.csv", "--format=csv", "--customer-column=Buyer No."]
     arguments += ["--time-column=Day", "--amount-column=Sum", "--time-format=dd.MM.yyyy"]
     arguments += ["--decimal-comma", "--restarts=2", "--resume", f"--output-dir={tmp_path / 'out'}"]
     assert cli.main([*arguments, "--max-passes=1"], spark) == cli.STOPPED

@@ -3,6 +3,7 @@
 import csv
 import io
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 from hypothesis import given, settings
@@ -40,14 +41,17 @@ def test_iso_times(spark):
 def test_formatted_times(spark):
     good = {"03/04/2025": at("2025-04-03"), " 07/09/2025 ": at("2025-09-07")}
     bad = [None, "3/4/2025", "31/02/2025", "03/04/25", "03/04/2025 10:00", "01/01/0000"]
-    parsed = applied(spark, lambda text: parsing.parse_formatted_time(text, "dd/MM/yyyy"), [*good, *bad])
+    day_first = partial(parsing.parse_formatted_time, pattern="dd/MM/yyyy")
+    parsed = applied(spark, day_first, [*good, *bad])
     assert parsed == good | dict.fromkeys(bad)
 
 
 def test_numbers(spark):
     good = {"10.50": 10.5, " -3 ": -3.0, "+7.": 7.0, ".5": 0.5, "1e2": 100.0, "2.5E-1": 0.25}
     bad = [None, "", "NaN", "Infinity", "1e999", "1,5", "€5", "1d", "0x1p3", "1e", ".", "1 2"]
-    parsed = applied(spark, lambda text: parsing.finite_or_null(parsing.parse_number(text)), [*good, *bad])
+    parsed = applied(
+        spark, lambda text: parsing.finite_or_null(parsing.parse_number(text)), [*good, *bad]
+    )
     assert parsed == good | dict.fromkeys(bad)
 
 

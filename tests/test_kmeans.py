@@ -25,7 +25,7 @@ CLOUD = brute_force.z_scores(np.random.default_rng(5).lognormal(size=(1500, 3)))
 
 
 def scaled(spark, values):
-    rows = [(str(number), *point) for number, point in enumerate(np.asarray(values, float).tolist())]
+    rows = [(str(number), *map(float, point)) for number, point in enumerate(values)]
     return local_table(spark, rows, f"customer_id string, {Z_SCORES}")
 
 
@@ -68,6 +68,14 @@ def test_inertia_never_rises_and_a_run_survives_being_stored(spark):
     assert resumed.to_record() == finished.to_record()
 
 
+def test_losing_the_cached_points_changes_nothing(spark):
+    start, limits = Run(Centres.numbered(CLOUD[:3])), Convergence(max_iterations=3)
+    (run,) = lloyd.iterate(
+        points(spark, CLOUD), [start], limits, on_pass=lambda _: spark.catalog.clearCache()
+    )
+    assert run.centres.points == approx(brute_force.lloyd(CLOUD, CLOUD[:3], 3).centres)
+
+
 def test_ties_go_to_the_lowest_number_and_empty_centres_stay(spark):
     centres = Centres((3, 7, 8, 20), np.array([[1.0, 0, 0], [1, 0, 0], [-1, 0, 0], [50, 50, 50]]))
     run = fitting.refine(points(spark, [[0, 0, 0]]), centres, Convergence(max_iterations=1))
@@ -106,10 +114,8 @@ def test_large_and_small_groups_are_fitted_alike(spark):
     ]
     features = local_table(spark, rows, f"shop string, {FEATURE_TABLE}")
     start = Centres((2, 5, 9), CLOUD[:3])
-    in_tasks, mixed = (
-        rows_of(cluster_by_group(features, "shop", start, small_group=limit), "customer_id", "cluster", "rounds")
-        for limit in (1000, 100)
-    )
+    fits = (cluster_by_group(features, "shop", start, small_group=limit) for limit in (1000, 100))
+    in_tasks, mixed = (rows_of(fit, "customer_id", "cluster", "rounds") for fit in fits)
     assert mixed == in_tasks
     assert {cluster for _, cluster, _ in mixed} == {2, 5, 9}
 

@@ -8,7 +8,8 @@ from buyerscope.operators.labels import AT_RISK, CHAMPIONS, LOST, LOYAL, LabelRu
 from tests.tables import FEATURE_TABLE, rows_of
 from tests.test_scoring import SIX_SCORED
 
-CLUSTERED = f"{FEATURE_TABLE}, r_score long, f_score long, m_score long, rfm_score long, cluster long"
+SCORED = f"{FEATURE_TABLE}, r_score long, f_score long, m_score long, rfm_score long"
+CLUSTERED = f"{SCORED}, cluster long"
 PROFILE = (
     "cluster long, avg_r_score double, avg_f_score double, avg_m_score double, avg_rfm_score double"
 )

@@ -46,7 +46,7 @@ def test_catalog_table(spark):
 
 
 def test_a_chosen_column_displaces_one_with_the_standard_name(spark):
-    table = local_table(spark, [(1, "t", 2.0, 3.0)], "id long, at string, amount double, net double")
+    table = local_table(spark, [(1, "t", 2.0, 3.0)], "id int, at string, amount double, net double")
     renamed = as_transactions(table, "id", "at", "net")
     assert renamed.first().asDict() == {"customer_id": 1, "order_ts": "t", "amount": 3.0}
     with pytest.raises(ValueError, match="ID, total"):
@@ -118,7 +118,7 @@ def test_each_upload_is_loaded_once_despite_reruns_and_stops(spark, tmp_path, mo
 
 def test_any_text_and_number_survives_the_transaction_export(many_files, tmp_path):
     texts = [" ", " a ", ",", '"', '""', 'a"', "\\", '\\"', "\n", "\r", "a\r\nb", "\n\n", "#", "\t"]
-    texts += ["﻿é", "null", "NaN", "customer_id", "\0", "a\0", "'", " ", "x" * 100_000]
+    texts += ["\ufeffé", "null", "NaN", "customer_id", "\0", "a\0", "'", "\u2028", "x" * 100_000]
     amounts = [0.1 + 0.2, 1e-7, 12345678.9, 1e300]
     rows = [
         (text, at("2025-09-07 00:30:00.000001"), amounts[number % 4], text)

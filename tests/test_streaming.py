@@ -63,7 +63,9 @@ JOBS = {
         feed, everyone_loyal(table.spark), table
     ),
     "lapses": lambda feed, table, other: lapse_job(feed, table),
-    "centres": lambda feed, table, other: centre_job(feed, Centres.numbered(np.eye(3)), other, table),
+    "centres": lambda feed, table, other: centre_job(
+        feed, Centres.numbered(np.eye(3)), other, table
+    ),
 }
 
 
@@ -109,24 +111,25 @@ def test_alerts_are_raised_closed_and_withdrawn(spark, tmp_path):
 
 def test_a_copy_in_a_later_batch_is_not_counted_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "daily"))
-    for numbers in ([1], [1, 2]):
+    for numbers in ([1, 1], [1, 2]):
         batch = purchases(spark, *((number, "A", "2025-01-01") for number in numbers))
         catch_up(daily_revenue_job(deliver(batch, tmp_path / "in"), table), str(tmp_path / "state"))
-    assert rows_of(table.read(), "sales_channel", "order_count", "revenue") == [("unknown", 2, 20.0)]
+    assert rows_of(table.read(), "sales_channel", "order_count", "revenue") == [("unknown", 2, 20)]
 
 
 def test_either_side_of_a_conversion_may_come_first(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "matches"))
     sent = at("2025-03-01")
     busy = [(number, "busy", f"2025-03-{number:02d}") for number in range(1, 17)]
+    to_a, to_busy = (1, 7, "A", sent, False), (2, 7, "busy", sent, True)
     batches = [
-        ([(1, 7, "A", sent, False)], busy),
-        ([(1, 7, "A", sent, False), (2, 7, "busy", sent, True)], [(99, "A", "2025-03-14"), busy[0]]),
+        ([to_a], busy),
+        ([to_a, to_busy], [(99, "A", "2025-03-14"), busy[0]]),
     ]
     for contacts, bought in batches:
         contact_feed = deliver(local_table(spark, contacts, CONTACTS), tmp_path / "contacts")
         purchase_feed = deliver(purchases(spark, *bought), tmp_path / "purchases")
-        job = conversion_job(contact_feed, purchase_feed, table, busy_accounts=["busy"])
+        job = conversion_job(contact_feed, purchase_feed, table, ["A", "busy"], ["busy"])
         catch_up(job, str(tmp_path / "checkpoint"))
     expected = [(1, 99), *((2, number) for number in range(1, 15))]
     assert rows_of(table.read(), "contact_id", "purchase_id") == expected
@@ -137,7 +140,8 @@ def test_evidence_halves_with_each_half_life():
     before = Evidence(Centres.numbered([[0, 0, 0], [9, 9, 9]]), np.array([10.0, 0.0]), start)
     counts, sums = np.array([10.0, 0.0]), np.array([[40.0, 0, 0], [0, 0, 0]])
     once = before.blend(counts, sums, start + 2 * week, week)
-    twice = before.blend(counts, sums, start + week, week).blend(counts, sums, start + 2 * week, week)
+    halfway = before.blend(counts, sums, start + week, week)
+    twice = halfway.blend(counts, sums, start + 2 * week, week)
     assert once.centres.points.tolist() == twice.centres.points.tolist() == [[3, 0, 0], [9, 9, 9]]
 
 
@@ -156,6 +160,7 @@ def test_centres_leave_a_track_from_the_personas(spark, tiny):
 @pytest.mark.parametrize("days", [[], [None], [1, 1, 1], [None, 1, 2, 2, 3, 9, 20]])
 def test_deliveries_hold_every_row_once_in_order(spark, tmp_path, days):
     rows = [(day and at("2025-01-01") + timedelta(day),) for day in days]
-    Feed(local_table(spark, rows, "seen timestamp_ntz"), "seen").write_deliveries(f"{tmp_path}/a", 3)
+    feed = Feed(local_table(spark, rows, "seen timestamp_ntz"), "seen")
+    feed.write_deliveries(f"{tmp_path}/a", 3)
     parts = [spark.read.parquet(str(part)) for part in sorted(tmp_path.glob("a/delivery=*"))]
     assert [row for part in parts for row in rows_of(part)] == rows
