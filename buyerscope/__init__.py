@@ -16,6 +16,7 @@ from buyerscope.operators.scoring import score_features
 from buyerscope.operators.segmentation import segment_customers
 from buyerscope.run import RunStopped, is_finished, run_segmentation
 from buyerscope.settings import Settings
+from buyerscope.sources.scratch import release_scratch
 from buyerscope.sources.synthetic import SyntheticShop
 from buyerscope.sources.tables import TransactionSource
 
@@ -37,6 +38,7 @@ __all__ = [
     "fit_scaler",
     "is_finished",
     "label_customers",
+    "release_scratch",
     "run_segmentation",
     "score_features",
     "segment_customers",

@@ -2,7 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from buyerscope.operators.cleaning import Formats
 from buyerscope.operators.segmentation import preview
 from buyerscope.run import RunStopped, run_segmentation
 from buyerscope.settings import Settings
+from buyerscope.sources.scratch import release_scratch
 from buyerscope.sources.synthetic import SyntheticShop
 from buyerscope.sources.tables import CATALOG, FILE_FORMATS, TransactionSource
 
@@ -45,17 +47,18 @@ def console() -> int:
 def execute(options: argparse.Namespace, spark: SparkSession | None = None) -> None:
     """Check the options, run the segmentation, and show the report and the first customers."""
     settings, source = _settings(options), _source(options)
-    spark = spark or SparkSession.builder.appName("buyerscope").getOrCreate()
-    result = run_segmentation(
-        source.read(spark),
-        options.output_dir,
-        settings,
-        strategies=spark.read.parquet(options.strategies) if options.strategies else None,
-        input_version=source.version(spark) if options.resume else None,
-        max_passes=options.max_passes,
-    )
-    result.strategy_report.orderBy("sort_order").drop("sort_order").show(truncate=False)
-    preview(result.customers).show(truncate=False)
+    spark = spark or SparkSession.getActiveSession()
+    with nullcontext(spark) if spark else _own_session() as spark:
+        result = run_segmentation(
+            source.read(spark),
+            options.output_dir,
+            settings,
+            strategies=spark.read.parquet(options.strategies) if options.strategies else None,
+            input_version=source.version(spark) if options.resume else None,
+            max_passes=options.max_passes,
+        )
+        result.strategy_report.orderBy("sort_order").drop("sort_order").show(truncate=False)
+        preview(result.customers).show(truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -99,6 +102,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _own_session() -> Iterator[SparkSession]:
+    with SparkSession.builder.appName("buyerscope").getOrCreate() as spark:
+        try:
+            yield spark
+        finally:
+            release_scratch(spark)
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         analysis_date=as_datetime(options.analysis_date),

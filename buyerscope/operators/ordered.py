@@ -98,6 +98,7 @@ class _Slices:
 
         # A binary search in generated code: each step halves the slices that a row can be in.
         number, step = F.col("_slice"), F.expr("2 * _slice + int(_key > _cut)")
+        # Over an in-memory table, Spark would otherwise run the steps row by row while planning.
         rows = keyed.select("*", evaluated_once(F.lit(0).alias("_slice")))
         stride = len(self._cuts) + 1
         while stride > 1:
@@ -117,8 +118,10 @@ class _Slices:
     def totals(self, *aggregates: Column) -> DataFrame:
         """Aggregates per ``_piece``, with a ``_group`` that is equal for a group's pieces."""
         cut = self._pick(self._cuts, F.expr("shiftright(_piece - 1, 1)"))
+        # The first field never varies. It keeps the key from being empty if there are no groups.
         group = F.struct(F.isnull("_piece"), *(cut[name] for name in self._group_fields))
-        return self._rows.groupBy("_piece").agg(*aggregates).withColumn("_group", group)
+        pieces = self._rows.where("_piece IS NOT NULL").groupBy("_piece")
+        return pieces.agg(*aggregates).withColumn("_group", group)
 
     def join(self, totals: DataFrame) -> DataFrame:
         """All rows with their line of ``totals``, which has two lines per slice at most."""

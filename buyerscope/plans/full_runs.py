@@ -14,7 +14,7 @@ from buyerscope.sources.scratch import new_folder
 from buyerscope.sources.tables import TransactionSource, read_table, table_path
 
 COMMAND_MAX_K = 7
-PASSES_IN_FIRST_SLOT = 10
+PASSES_IN_FIRST_SLOT = 3
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

@@ -32,7 +32,7 @@ from buyerscope.operators.segmentation import segment_customers
 from buyerscope.settings import DEFAULT_SETTINGS, Settings
 from buyerscope.sources import exports
 from buyerscope.sources.files import Journal, publish, unique_name
-from buyerscope.sources.scratch import ROW_ID, new_folder
+from buyerscope.sources.scratch import ROW_ID, scratch_folder
 
 LOG = logging.getLogger(__name__)
 
@@ -90,8 +90,8 @@ def run_segmentation(
     wording = {} if strategies is None else _wording(strategies)
     given = None if starts is None else [run.to_record() for run in starts]
     run_id = _digest(input_version or unique_name("input"), asdict(settings), given)
-    kept_in = join(output_dir, STAGES_FOLDER, run_id) if input_version else new_folder(spark, "run")
-    stages = _Stages(spark, kept_in)
+    lasting = join(output_dir, STAGES_FOLDER, run_id)
+    stages = _Stages(spark, lasting if input_version else scratch_folder(spark, "stages"))
 
     typed = stages.table("typed", lambda: _typed_and_numbered(raw, settings))
     counts = stages.once("counts", lambda: _checked_counts(typed))

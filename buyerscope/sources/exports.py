@@ -4,7 +4,7 @@ An export is a folder of part files, each with a header. A sort order runs throu
 file name. Writing an export again replaces it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,9 @@ SUMMARY_CSV = "segment_summary.csv"
 STRATEGY_CSV = "strategy_report.csv"
 AUDIENCES_CSV = "campaign_audiences.csv"
 
+# Spark numbers parts with five digits. With more of them, name order would not be row order.
+MAX_PARTS = 100_000
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -76,15 +79,14 @@ def export_transactions(transactions: DataFrame, folder: str) -> str:
     """Write valid transactions with all their columns, by customer and time."""
     if ROW_ID not in transactions.columns:
         transactions = materialize_numbered(transactions, "transactions")
-    ordered = transactions.orderBy("customer_id", "order_ts", ROW_ID).drop(ROW_ID)
+    ordered = _sorted_parts(transactions, "customer_id", "order_ts", ROW_ID).drop(ROW_ID)
     return write_csv(ordered, folder, TRANSACTIONS_CSV)
 
 
 def export_customers(segmented: DataFrame, folder: str) -> str:
     """Write customers without z-scores, by segment name, then falling spend, then id."""
-    ordered = segmented.select(*CUSTOMER_COLUMNS).orderBy(
-        "segment", F.desc("monetary"), "customer_id"
-    )
+    customers = segmented.select(*CUSTOMER_COLUMNS)
+    ordered = _sorted_parts(customers, "segment", F.desc("monetary"), "customer_id")
     plain = _two_decimals(ordered, "monetary", "cluster_quality_score")
     return write_csv(plain, folder, CUSTOMERS_CSV)
 
@@ -102,10 +104,18 @@ def export_strategies(report: DataFrame, folder: str) -> str:
 
 def export_audiences(audiences: DataFrame, folder: str) -> str:
     """Write one recipient list per campaign, each in order of priority."""
-    ordered = audiences.orderBy("campaign_id", "priority")
+    ordered = _sorted_parts(audiences, "campaign_id", "priority")
     return write_csv(ordered, folder, AUDIENCES_CSV, split_by="campaign_id")
 
 
+def _sorted_parts(frame: DataFrame, *keys: str | Column) -> DataFrame:
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or conf.get("spark.sql.shuffle.partitions")) > MAX_PARTS:
+        return frame.repartitionByRange(MAX_PARTS, *keys).sortWithinPartitions(*keys)
+    return frame.orderBy(*keys)
+
+
 def _one_file(per_segment: DataFrame) -> DataFrame:
     return per_segment.repartition(1).sortWithinPartitions(in_business_order())
 

@@ -1,7 +1,7 @@
 """Publishing of output folders and small JSON records on any file system Spark can reach.
 
-Nothing here deletes or overwrites a file. A replaced output is kept under ``_replaced`` beside
-the new one, for rolling back, until the storage's own retention rules clear it.
+Publishing never deletes or overwrites. A replaced output is kept under ``_replaced`` beside the
+new one, for rolling back, until the storage's own retention rules clear it.
 """
 
 import json
@@ -41,6 +41,9 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}; is another job writing there?")
 
+    def remove_tree(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -10,10 +10,13 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.sources.files import unique_name
+from buyerscope.sources.files import Files, unique_name
 
 ROW_ID = "_row_id"
 
+# No other process knows this name, so all that lies under it was made by this one.
+_OWN_SCRATCH = unique_name("buyerscope-scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -28,9 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = f"buyerscope-{spark.sparkContext.applicationId}"
-    return join(shared_folder(spark), application, unique_name(purpose))
+    """An unused path in the shared folder, for outputs whose caller named no place."""
+    return join(shared_folder(spark), "buyerscope-outputs", unique_name(purpose))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate data, which ``release_scratch`` removes."""
+    return join(shared_folder(spark), _OWN_SCRATCH, unique_name(purpose))
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process wrote. Frames built on them stop working."""
+    own = join(shared_folder(spark), _OWN_SCRATCH)
+    Files(spark, own).remove_tree(own)
 
 
 def materialize(frame: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
@@ -38,7 +51,7 @@ def materialize(frame: DataFrame, purpose: str, split_by: str | None = None) ->
 
     A ``split_by`` column comes back last, and a filter on it reads only the matching rows.
     """
-    path = new_folder(frame.sparkSession, purpose)
+    path = scratch_folder(frame.sparkSession, purpose)
     frame.write.parquet(path, partitionBy=split_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -3,6 +3,8 @@
 import os
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,11 +138,13 @@ def test_copies_of_one_row_are_spread_over_the_parts(many_files, tmp_path):
     assert max(len(part.read_text().splitlines()) for part in path.glob("*.csv")) < 200
 
 
-def test_customer_export_is_ordered_through_its_parts(many_files, tmp_path):
+@pytest.mark.parametrize("most", [exports.MAX_PARTS, 3])
+def test_customer_export_is_ordered_through_its_parts(many_files, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(exports, "MAX_PARTS", most)
     labelled = label_customers(six_in(many_files, [0, 1, 1, 2, 3, 3]))
     wealthy = labelled.withColumn("monetary", F.col("monetary") * 1e5)
     path = exports.export_customers(wealthy, str(tmp_path))
-    assert len(list(Path(path).glob("*.csv"))) > 1
+    assert 1 < len(list(Path(path).glob("*.csv"))) <= most
     rows = csv_rows(Path(path), CUSTOMER_COLUMNS)
     assert rows[0] == ["C4", "90", "2", "80000000.00", "2", "4", "4", "10", "2", "At-Risk", "3.20"]
     expected = ["C4", "C1", "C5", "C6", "C2", "C3"]
@@ -160,7 +164,21 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert len(csv_rows(replaced)) == 5
 
 
-def test_scratch_tables_go_to_the_configured_folder(spark):
+def test_releasing_scratch_tables_spares_everything_else(spark):
     table = scratch.materialize(spark.range(3), "numbers")
-    folder = scratch.shared_folder(spark).removeprefix("file:")
-    assert all(folder in path for path in table.inputFiles())
+    output = scratch.new_folder(spark, "kept")
+    spark.range(2).write.parquet(output)
+    files = [Path(urlparse(path).path) for path in table.inputFiles()]
+    shared = urlparse(scratch.shared_folder(spark)).path
+    assert files and all(path.exists() and path.is_relative_to(shared) for path in files)
+    scratch.release_scratch(spark)
+    assert not any(path.exists() for path in files)
+    assert spark.read.parquet(output).count() == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert scratch.shared_folder(named) == "hdfs:///shared"
