@@ -12,6 +12,7 @@ from buyerscope.functions.times import as_datetime
 from buyerscope.operators.cleaning import Formats
 from buyerscope.operators.segmentation import preview
 from buyerscope.run import RunStopped, run_segmentation
+from buyerscope.session import session_builder
 from buyerscope.settings import Settings
 from buyerscope.sources.scratch import release_scratch
 from buyerscope.sources.synthetic import SyntheticShop
@@ -104,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 @contextmanager
 def _own_session() -> Iterator[SparkSession]:
-    with SparkSession.builder.appName("buyerscope").getOrCreate() as spark:
+    with session_builder().getOrCreate() as spark:
         try:
             yield spark
         finally:

@@ -1,16 +1,18 @@
 """Running streaming jobs on a schedule, and backfilling them from tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from buyerscope.sources.files import Files
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 500_000
 # Small row groups let many tasks read a delivery that few tasks wrote.
 ROW_GROUP_BYTES = 4 * 2**20
 
@@ -22,18 +24,31 @@ class Feed:
     table: DataFrame
     arrival: str
 
-    def write_deliveries(self, folder: str, count: int) -> None:
-        """Split all rows, unchanged, by day of arrival into the folders ``delivery=0``, ``=1``...
+    def split(self, folder: str, count: int) -> int:
+        """Write all rows, unchanged, as deliveries by day of arrival, and return how many they are.
 
-        The parts are of about equal size. Rows without an arrival time go into the first.
+        Deliveries are of about equal size. Rows without an arrival time go into the first.
         """
         day = F.unix_date(F.col(self.arrival).cast("date"))
         per_day = self.table.groupBy(day.alias("day")).count()
         shares = [number / count for number in range(1, count + 1)]
-        (ends,) = per_day.agg(F.percentile("day", shares, F.col("count"))).first()
+        last_days = F.percentile("day", shares, frequency=F.col("count"))
+        ends, rows = per_day.agg(last_days, F.sum("count")).first()
         number = sum((F.when(day > end, 1).otherwise(0) for end in ends or []), F.lit(0))
         writer = self.table.withColumn("delivery", number).write.partitionBy("delivery")
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(join(folder, "waiting"))
+        return rows or 0
+
+    def deliver(self, folder: str, number: int) -> DataFrame:
+        """Move one of those deliveries into the inbox, and return the inbox as a stream."""
+        spark = self.table.sparkSession
+        files, inbox = Files(spark, folder), join(folder, "inbox")
+        waiting, arrived = join(folder, "waiting", f"delivery={number}"), join(inbox, str(number))
+        if files.exists(waiting):
+            files.rename(waiting, arrived)
+        else:
+            self.table.limit(0).write.parquet(arrived)
+        return spark.readStream.schema(self.table.schema).parquet(inbox, recursiveFileLookup=True)
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
@@ -54,19 +69,26 @@ def replay(
     table's schema. After every delivery the job is started from its checkpoint and stopped again.
     """
     spark = feeds[0].table.sparkSession
-    files = Files(spark, folder)
     homes = {join(folder, f"feed-{number}"): feed for number, feed in enumerate(feeds)}
-    for home, feed in homes.items():
-        feed.write_deliveries(join(home, "waiting"), deliveries)
+    rows = sum(feed.split(home, deliveries) for home, feed in homes.items())
     for number in range(deliveries):
-        streams = []
-        for home, feed in homes.items():
-            waiting = join(home, "waiting", f"delivery={number}")
-            arrived = join(home, "inbox", str(number))
-            if files.exists(waiting):
-                files.rename(waiting, arrived)
-            else:
-                feed.table.limit(0).write.parquet(arrived)
-            reader = spark.readStream.schema(feed.table.schema)
-            streams.append(reader.parquet(join(home, "inbox"), recursiveFileLookup=True))
-        catch_up(job(*streams), join(folder, "checkpoint"))
+        streams = [feed.deliver(home, number) for home, feed in homes.items()]
+        with _state_sized_for(spark, rows):
+            catch_up(job(*streams), join(folder, "checkpoint"))
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lower the shuffle partitions to what the rows need.
+
+    A stream keeps the number that it first started with, never merges partitions, and commits
+    files for each of them in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    needed = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+    spark.conf.set(setting, min(int(configured), needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

@@ -161,6 +161,18 @@ def test_centres_leave_a_track_from_the_personas(spark, tiny):
 def test_deliveries_hold_every_row_once_in_order(spark, tmp_path, days):
     rows = [(day and at("2025-01-01") + timedelta(day),) for day in days]
     feed = Feed(local_table(spark, rows, "seen timestamp_ntz"), "seen")
-    feed.write_deliveries(f"{tmp_path}/a", 3)
-    parts = [spark.read.parquet(str(part)) for part in sorted(tmp_path.glob("a/delivery=*"))]
-    assert [row for part in parts for row in rows_of(part)] == rows
+    assert feed.split(str(tmp_path), 3) == len(rows)
+    arrived = []
+    for number in range(3):
+        assert feed.deliver(str(tmp_path), number).isStreaming
+        arrived += rows_of(spark.read.parquet(f"{tmp_path}/inbox/{number}"))
+    assert arrived == rows
+
+
+def test_a_backfill_leaves_the_session_as_it_found_it(spark, tiny, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    streams.stream_rfm_features(session, tiny, str(tmp_path))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+    state_partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(state_partitions) == spark.sparkContext.defaultParallelism
