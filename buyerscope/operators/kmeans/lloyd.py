@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from buyerscope.operators.centres import Centres
 from buyerscope.operators.kmeans.blocks import Block, move_centres
-from buyerscope.operators.scaling import SCALED
+from buyerscope.operators.scaling import SCALED, Scaler
 
 # A block's working arrays stay in the processor's cache.
 POINTS_PER_BLOCK = 10_000
 MAX_POINTS_PER_TASK = 2_000_000
 # Below this many point-to-centre distances, one more task costs more than it saves.
-MIN_DISTANCES_PER_TASK = 1_500_000
+MIN_DISTANCES_PER_TASK = 4_000_000
 # Beyond this many numbers from all tasks together, Spark adds them up before they are collected.
 MAX_COLLECTED_NUMBERS = 1_000_000
 # Runs whose inertias differ by less than this share have found the same optimum.
@@ -57,8 +57,13 @@ class Points:
         cls, scaled: DataFrame, count: int, group: Column | int = 0, weight: Column | int = 1
     ) -> "Points":
         """Points from z-scored customers. Groups, numbered from 0, are clustered separately."""
-        columns = F.lit(group).cast("int").alias("group"), F.lit(weight).cast("double")
-        return cls(scaled.select(columns[0], *SCALED, columns[1].alias("weight")), count)
+        group, weight = F.lit(group).cast("int"), F.lit(weight).cast("double")
+        return cls(scaled.select(group.alias("group"), *SCALED, weight.alias("weight")), count)
+
+    @classmethod
+    def of_customers(cls, features: DataFrame, scaler: Scaler) -> "Points":
+        """One point per customer of the features that a scaler was fitted on."""
+        return cls.of(scaler.transform(features), scaler.customers)
 
 
 @dataclass(frozen=True, eq=False)

@@ -95,25 +95,8 @@ class _Slices:
         self._group_fields = fields[: len(partition_by)]
         self._key_type = keyed.schema["_key"].dataType
         self._cuts = _sample_cuts(keyed, self._key_type)
-
-        # A binary search in generated code: each step halves the slices that a row can be in.
-        number, step = F.col("_slice"), F.expr("2 * _slice + int(_key > _cut)")
-        # Over an in-memory table, Spark would otherwise run the steps row by row while planning.
-        rows = keyed.select("*", evaluated_once(F.lit(0).alias("_slice")))
-        stride = len(self._cuts) + 1
-        while stride > 1:
-            middles = self._cuts[stride // 2 - 1 :: stride]
-            rows = rows.withColumn("_cut", self._pick(middles, number)).withColumn("_slice", step)
-            stride //= 2
-
-        edges = {"_below": number - 1, "_above": number}
-        rows = rows.withColumns({name: self._pick(self._cuts, no) for name, no in edges.items()})
-        below, above = (
-            " AND ".join(f"_key.{name} <=> {edge}.{name}" for name in self._group_fields) or "true"
-            for edge in edges
-        )
-        piece = F.expr(f"2 * _slice + CASE WHEN {below} THEN 0 WHEN {above} THEN 1 END AS _piece")
-        self._rows = rows.select(*frame.columns, evaluated_once(number, piece))
+        sliced = self._with_piece(self._with_slice(keyed))
+        self._rows = sliced.select(*frame.columns, evaluated_once(F.col("_slice"), F.col("_piece")))
 
     def totals(self, *aggregates: Column) -> DataFrame:
         """Aggregates per ``_piece``, with a ``_group`` that is equal for a group's pieces."""
@@ -127,6 +110,28 @@ class _Slices:
         """All rows with their line of ``totals``, which has two lines per slice at most."""
         return self._rows.join(F.broadcast(totals), "_piece", "left")
 
+    def _with_slice(self, keyed: DataFrame) -> DataFrame:
+        """A binary search in generated code: each step halves the slices that a row can be in."""
+        # Without the generator, Spark runs the steps for an in-memory table while it plans.
+        rows = keyed.select("*", evaluated_once(F.lit(0).alias("_slice")))
+        stride = len(self._cuts) + 1
+        while stride > 1:
+            middles = self._cuts[stride // 2 - 1 :: stride]
+            rows = rows.withColumn("_cut", self._pick(middles, F.col("_slice")))
+            rows = rows.withColumn("_slice", F.expr("2 * _slice + int(_key > _cut)"))
+            stride //= 2
+        return rows
+
+    def _with_piece(self, sliced: DataFrame) -> DataFrame:
+        edges = {"_below": F.expr("_slice - 1"), "_above": F.col("_slice")}
+        below, above = (
+            " AND ".join(f"_key.{name} <=> {edge}.{name}" for name in self._group_fields) or "true"
+            for edge in edges
+        )
+        piece = F.expr(f"2 * _slice + CASE WHEN {below} THEN 0 WHEN {above} THEN 1 END")
+        cuts = {edge: self._pick(self._cuts, number) for edge, number in edges.items()}
+        return sliced.withColumns(cuts).withColumn("_piece", piece)
+
     def _pick(self, cuts: Sequence[str], index: Column) -> Column:
         return F.get(decode(f"[{','.join(cuts)}]", ArrayType(self._key_type)), index)
 

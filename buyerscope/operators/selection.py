@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.operators.bounded import attach, compute_once
-from buyerscope.operators.ordered import ROWS_PER_SLICE, with_rank
+from buyerscope.operators.ordered import with_rank
 from buyerscope.sources.scratch import materialize
 
 # Bins are 0.4% wide. Doubles end at e^710, which bounds the number of bins in a group.
 BINS_PER_UNIT = 256
+MAX_ROWS_PER_TASK = 500_000
 
 
 def order_statistics(
@@ -31,22 +32,12 @@ def order_statistics(
     with ``rank`` and ``group_size``. The frame is read twice.
     """
     scale = F.expr(f"rint(signum(`{value}`) * log1p(abs(`{value}`)) * {BINS_PER_UNIT}) AS _bin")
-    columns = [*partition_by, value, *tie_break]
-    binned, in_bin = frame.select(*columns, scale), [*partition_by, "_bin"]
-
-    bins = Window.partitionBy(*partition_by).orderBy("_bin")
-    all_bins = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted, before, rows = F.array(*ranks(F.col("group_size"))), F.col("_before"), F.col("count")
-    chosen = compute_once(
-        binned.groupBy(*in_bin)
-        .count()
-        .withColumn("_before", F.sum(rows).over(bins) - rows)
-        .withColumn("group_size", F.sum(rows).over(all_bins))
-        .where(F.exists(wanted, lambda rank: (rank > before) & (rank <= before + rows)))
-    )
-
-    candidates, order = attach(binned, chosen.drop("count"), in_bin, "inner"), [value, *tie_break]
-    if chosen.where(rows > ROWS_PER_SLICE).isEmpty():
+    order, in_bin = [value, *tie_break], [*partition_by, "_bin"]
+    binned = frame.select(*partition_by, *order, scale)
+    wanted = F.array(*ranks(F.col("group_size")))
+    bins = compute_once(_bins_holding(wanted, binned, partition_by))
+    candidates = attach(binned, bins, in_bin, "inner").drop("count")
+    if bins.where(F.col("count") > MAX_ROWS_PER_TASK).isEmpty():
         place = F.row_number().over(Window.partitionBy(*in_bin).orderBy(*order))
         ranked = candidates.withColumn("rank", place)
     else:
@@ -54,7 +45,7 @@ def order_statistics(
     return (
         ranked.withColumn("_wanted", F.explode(wanted))
         .where("_wanted = _before + rank")
-        .select(*columns, F.col("_wanted").alias("rank"), "group_size")
+        .select(*partition_by, *order, F.col("_wanted").alias("rank"), "group_size")
     )
 
 
@@ -66,3 +57,17 @@ def medians(frame: DataFrame, value: str, tie_break: str, partition_by: Sequence
 
     middle = order_statistics(frame, value, [tie_break], partition_by, middle_two)
     return middle.groupBy(*partition_by).agg(F.avg(value).alias("median"))
+
+
+def _bins_holding(ranks: Column, binned: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The bins with one of the ranks, each with its ``count`` and the rows ``_before`` it."""
+    so_far = Window.partitionBy(*partition_by).orderBy("_bin")
+    all_bins = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, rows = F.col("_before"), F.col("count")
+    return (
+        binned.groupBy(*partition_by, "_bin")
+        .count()
+        .withColumn("_before", F.sum(rows).over(so_far) - rows)
+        .withColumn("group_size", F.sum(rows).over(all_bins))
+        .where(F.exists(ranks, lambda rank: (rank > before) & (rank <= before + rows)))
+    )

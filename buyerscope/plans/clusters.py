@@ -70,9 +70,10 @@ def elbow_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the five clusters depend on their start: every stored restart against the best."""
     retailer = Retailer(spark, data_dir)
-    scaled, customers = retailer.scaled()
+    scaled, scaler = retailer.scaled()
     starts = stored_starts(retailer.table("start_centres").where(F.col("k") == CLUSTERS))
-    return diagnostics.compare_restarts(scaled, iterate(Points.of(scaled, customers), starts))
+    runs = iterate(Points.of(scaled, scaler.customers), starts)
+    return diagnostics.compare_restarts(scaled, runs)
 
 
 def kmeans_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +98,8 @@ def kmeans_quarterly_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_sampled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer assigned to five centres that were fitted on a weighted sample."""
-    scaled, customers = Retailer(spark, data_dir).scaled()
-    sample = fitting.importance_sample(scaled, customers, FIT_SAMPLE_SIZE, RANDOM_STATE)
+    scaled, scaler = Retailer(spark, data_dir).scaled()
+    sample = fitting.importance_sample(scaled, scaler.customers, FIT_SAMPLE_SIZE, RANDOM_STATE)
     nearest = fitting.fit_kmeans(sample, CLUSTERS).centres.nearest()
     assigned = scaled.withColumn("nearest", nearest)
     return assigned.select("customer_id", *SCALED, "nearest.cluster", "nearest.squared_distance")
@@ -108,7 +109,7 @@ def log_scaled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till customers segmented on logarithmic features, which tames the walk-in account."""
     features = Retailer(spark, data_dir).features(TILLS)
     scaler = fit_scaler(features, logarithmic=True)
-    run = fitting.fit_kmeans(Points.of(scaler.transform(features), scaler.customers), CLUSTERS)
+    run = fitting.fit_kmeans(Points.of_customers(features, scaler), CLUSTERS)
     return segment_customers(features, run.centres, scaler)
 
 

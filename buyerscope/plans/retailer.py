@@ -9,7 +9,7 @@ from buyerscope.operators.centres import Centres
 from buyerscope.operators.cleaning import valid_transactions
 from buyerscope.operators.features import build_features, orders_before
 from buyerscope.operators.kmeans.lloyd import Points
-from buyerscope.operators.scaling import fit_scaler
+from buyerscope.operators.scaling import Scaler, fit_scaler
 from buyerscope.operators.segmentation import segment_customers
 from buyerscope.settings import ANALYSIS_DATE
 from buyerscope.sources.tables import read_table
@@ -44,14 +44,16 @@ class Retailer:
         """The features of the web shop's customers from what they had ordered by mid-year."""
         return build_features(orders_before(self.orders(WEB_SHOP), MID_YEAR), MID_YEAR)
 
-    def scaled(self) -> tuple[DataFrame, int]:
-        """The web shop's customers with their z-scores, and how many they are."""
+    def scaled(self) -> tuple[DataFrame, Scaler]:
+        """The web shop's customers with their z-scores, and the scaler fitted on them."""
         features = self.features(WEB_SHOP)
         scaler = fit_scaler(features)
-        return scaler.transform(features), scaler.customers
+        return scaler.transform(features), scaler
 
     def points(self) -> Points:
-        return Points.of(*self.scaled())
+        """The web shop's customers, ready for K-Means."""
+        features = self.features(WEB_SHOP)
+        return Points.of_customers(features, fit_scaler(features))
 
     def personas(self) -> Centres:
         """The centres that analysts set by hand."""

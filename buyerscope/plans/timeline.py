@@ -92,7 +92,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str = ""
     folder = join(output_dir or new_folder(spark, "saved"), "model")
     past = retailer.mid_year_features()
     scaler = fit_scaler(past)
-    run = refine(Points.of(scaler.transform(past), scaler.customers), retailer.personas())
+    run = refine(Points.of_customers(past, scaler), retailer.personas())
     SegmentModel.freeze(past, scaler, run.centres).save(spark, folder)
     return SegmentModel.load(spark, folder).apply(retailer.features(WEB_SHOP))
 

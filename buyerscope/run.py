@@ -102,7 +102,7 @@ def run_segmentation(
     scaler = Scaler.from_record(
         stages.once("scaler", lambda: asdict(fit_scaler(features, settings.log_features)))
     )
-    points = Points.of(scaler.transform(features), scaler.customers)
+    points = Points.of_customers(features, scaler)
     elbow = _sweep(points, starts, settings, stages, max_passes)
     LOG.info("The elbow of %d customers lies at k=%d.", scaler.customers, elbow.chosen.k)
     centres = elbow.chosen.centres

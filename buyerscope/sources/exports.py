@@ -6,7 +6,7 @@ file name. Writing an export again replaces it.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from buyerscope.operators.bounded import attach
 from buyerscope.operators.labels import in_business_order
@@ -24,6 +24,7 @@ AUDIENCES_CSV = "campaign_audiences.csv"
 # Spark numbers parts with five digits. With more of them, name order would not be row order.
 MAX_PARTS = 100_000
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -47,8 +48,13 @@ def customer_schema(id_type: str = "string") -> str:
 
 
 def write_csv(frame: DataFrame, folder: str, name: str, split_by: str | None = None) -> str:
-    """Write a frame to ``folder/name``, with a subfolder per value of ``split_by`` if given."""
-    writer = frame.write.options(**_DIALECT, **_TIME_FORMATS)
+    """Write a frame to ``folder/name``, with a subfolder per value of ``split_by`` if given.
+
+    CSV has no arrays, maps or structs, so those are written as JSON text.
+    """
+    nested = [field.name for field in frame.schema if isinstance(field.dataType, _NESTED_TYPES)]
+    flat = frame.withColumns({column: F.to_json(f"`{column}`") for column in nested})
+    writer = flat.write.options(**_DIALECT, **_TIME_FORMATS)
     writer = writer.partitionBy(split_by) if split_by else writer
     return publish(frame.sparkSession, folder, name, writer.csv)
 

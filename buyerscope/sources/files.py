@@ -1,6 +1,6 @@
 """Publishing of output folders and small JSON records on any file system Spark can reach.
 
-Publishing never deletes or overwrites. A replaced output is kept under ``_replaced`` beside the
+An output is never deleted or overwritten. A replaced one is kept under ``_replaced`` beside the
 new one, for rolling back, until the storage's own retention rules clear it.
 """
 
@@ -108,11 +108,14 @@ def publish_parts(
     A name that ``write`` leaves out ends up absent. Other children are not touched.
     """
     files = Files(spark, folder)
-    attempt = unique_name("write")
-    staging = join(folder, "_staging", attempt)
-    write(staging)
-    for name in names:
-        if files.exists(join(folder, name)):
-            files.rename(join(folder, name), join(folder, "_replaced", attempt, name))
-        if files.exists(join(staging, name)):
-            files.rename(join(staging, name), join(folder, name))
+    staging = join(folder, unique_name("_staging"))
+    replaced = join(folder, "_replaced", unique_name("until"))
+    try:
+        write(staging)
+        for name in names:
+            if files.exists(join(folder, name)):
+                files.rename(join(folder, name), join(replaced, name))
+            if files.exists(join(staging, name)):
+                files.rename(join(staging, name), join(folder, name))
+    finally:
+        files.remove_tree(staging)

@@ -54,13 +54,13 @@ def test_rank_of_hardly_any_rows(spark, size):
     assert rows_of(ranked) == [(number, number + 1) for number in range(size)]
 
 
-@pytest.mark.parametrize("rows_per_slice", [10_000, 10], ids=["small bins", "large bins"])
+@pytest.mark.parametrize("rows_per_task", [10_000, 10], ids=["small bins", "large bins"])
 @pytest.mark.parametrize("groups", [[], ["team"]])
-def test_order_statistics(rows, groups, rows_per_slice, monkeypatch):
+def test_order_statistics(rows, groups, rows_per_task, monkeypatch):
     def ranks(size):
         return [F.lit(1), F.ceil(size / 3), size]
 
-    monkeypatch.setattr(selection, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(selection, "MAX_ROWS_PER_TASK", rows_per_task)
     group = Window.partitionBy(*groups)
     place = F.row_number().over(group.orderBy("value", "id"))
     expected = [

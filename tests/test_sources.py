@@ -132,6 +132,13 @@ def test_any_text_and_number_survives_the_transaction_export(many_files, tmp_pat
     assert rows_of(exports.read_csv(many_files, path, table.schema)) == sorted(rows)
 
 
+def test_nested_columns_are_exported_as_json(spark, tmp_path):
+    baskets = orders(spark, ("A", "2025-01-01", 1.0)).withColumn("items", F.lit(["tea", "cup"]))
+    rows = csv_rows(Path(exports.export_transactions(baskets, str(tmp_path))))
+    assert rows == [["A", "2025-01-01 00:00:00.000000", "1.0", '["tea","cup"]']]
+    assert [path.name for path in tmp_path.iterdir()] == [exports.TRANSACTIONS_CSV]
+
+
 def test_copies_of_one_row_are_spread_over_the_parts(many_files, tmp_path):
     copies = orders(many_files, *[("A", "2025-01-01", 1.0)] * 800)
     path = Path(exports.export_transactions(copies, str(tmp_path)))
