@@ -50,14 +50,14 @@ def feature_drift(transactions: DataFrame, baseline: Period, current: Period) ->
     index; above about 0.25 a refit is usually due.
     """
     features = features_by_period(transactions, [baseline, current])
-    values = stack_features(features, "as_of", "customer_id")
+    values = stack_features(features, "as_of")
     in_baseline = F.col("as_of") == baseline[1]
     deciles = order_statistics(
         values.where(in_baseline),
         "value",
-        ["customer_id"],
-        ["feature"],
-        lambda size: [F.ceil(size * cut / DRIFT_BINS) for cut in range(1, DRIFT_BINS)],
+        tie_break=[],
+        partition_by=["feature"],
+        ranks=lambda size: [F.ceil(size * cut / DRIFT_BINS) for cut in range(1, DRIFT_BINS)],
     )
     cuts = compute_once(deciles.groupBy("feature").agg(F.collect_list("value").alias("cuts")))
     passed = " + ".join(f"CAST(value > cuts[{cut}] AS long)" for cut in range(DRIFT_BINS - 1))

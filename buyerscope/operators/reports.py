@@ -142,7 +142,7 @@ def dashboard_cube(customers: DataFrame, dimensions: Sequence[str]) -> DataFrame
     dimension having the highest bit. The median spend is exact.
     """
     measures = ("opt_in", *FEATURES, "rfm_score")
-    customers = materialize(customers.select("customer_id", *dimensions, *measures), "cube-rows")
+    customers = materialize(customers.select(*dimensions, *measures), "cube-rows")
     level = F.col("rollup_level")
     shown = {
         name: F.when(F.bit_get(level, F.lit(bit)) == 1, ALL).otherwise(F.col(name))
@@ -157,7 +157,7 @@ def dashboard_cube(customers: DataFrame, dimensions: Sequence[str]) -> DataFrame
         exact_sum("monetary").alias("total_monetary"),
         *(F.avg(name).alias(f"avg_{name}") for name in ("recency", "frequency", "rfm_score")),
     )
-    middle = medians(members, "monetary", "customer_id", cell)
+    middle = medians(members, "monetary", cell)
     return figures.join(middle.withColumnRenamed("median", "median_monetary"), cell)
 
 

@@ -81,11 +81,11 @@ def purchase_gaps(transactions: DataFrame, analysis_time: Moment) -> DataFrame:
     A customer is ``overdue`` after more than twice their median gap without an order. Ordinary
     accounts take one shuffle; the orders of busy ones are spread over many tasks.
     """
-    orders = materialize_numbered(transactions.select("customer_id", "order_ts"), "orders")
+    orders = materialize(transactions.select("customer_id", "order_ts"), "orders")
     busy = compute_once(busy_accounts(orders))
     rhythm = _rhythm_in_one_task(orders.join(lookup_table(busy), "customer_id", "left_anti"))
     if not busy.isEmpty():
-        busy_orders = materialize(orders.join(lookup_table(busy), "customer_id"), "busy-orders")
+        busy_orders = orders.join(lookup_table(busy), "customer_id", "left_semi")
         rhythm = rhythm.unionByName(_rhythm_across_tasks(busy_orders))
     silence = micros_between(F.col("last_order_ts"), wall_clock(analysis_time))
     in_days = [
@@ -110,17 +110,18 @@ def _rhythm_in_one_task(orders: DataFrame) -> DataFrame:
 
 
 def _rhythm_across_tasks(orders: DataFrame) -> DataFrame:
+    numbered = materialize_numbered(orders, "busy-orders")
     lagged = with_preceding(
-        orders, ["order_ts", ROW_ID], ["customer_id"], maxima={"previous": F.col("order_ts")}
+        numbered, ["order_ts", ROW_ID], ["customer_id"], maxima={"previous": F.col("order_ts")}
     )
     gaps = materialize(_gaps(lagged), "gaps")
     figures = gaps.groupBy("customer_id").agg(*_gap_figures())
-    return figures.join(medians(gaps, "gap", ROW_ID, ["customer_id"]), "customer_id")
+    return figures.join(medians(gaps, "gap", ["customer_id"]), "customer_id")
 
 
 def _gaps(lagged: DataFrame) -> DataFrame:
     gap = micros_between(F.col("previous"), F.col("order_ts"))
-    return lagged.where("previous IS NOT NULL").withColumn("gap", gap).drop("previous")
+    return lagged.where("previous IS NOT NULL").select("customer_id", "order_ts", gap.alias("gap"))
 
 
 def _gap_figures() -> list[Column]:

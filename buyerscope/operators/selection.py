@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.operators.bounded import attach, compute_once
-from buyerscope.operators.ordered import with_rank
+from buyerscope.operators.ordered import with_preceding
 from buyerscope.sources.scratch import materialize
 
 # Bins are 0.4% wide. Doubles end at e^710, which bounds the number of bins in a group.
@@ -29,7 +29,8 @@ def order_statistics(
     """The rows at chosen ranks of each group, in ascending order of a number and a tie-break.
 
     ``ranks`` maps a group's size to the wanted ranks. There is one row per group and wanted rank,
-    with ``rank`` and ``group_size``. The frame is read twice.
+    with ``rank`` and ``group_size``. Without a tie-break only the values are found, and equal ones
+    are merged before the shuffle. The frame is read twice.
     """
     scale = F.expr(f"rint(signum(`{value}`) * log1p(abs(`{value}`)) * {BINS_PER_UNIT}) AS _bin")
     order, in_bin = [value, *tie_break], [*partition_by, "_bin"]
@@ -37,25 +38,33 @@ def order_statistics(
     wanted = F.array(*ranks(F.col("group_size")))
     bins = compute_once(_bins_holding(wanted, binned, partition_by))
     candidates = attach(binned, bins, in_bin, "inner").drop("count")
-    if bins.where(F.col("count") > MAX_ROWS_PER_TASK).isEmpty():
-        place = F.row_number().over(Window.partitionBy(*in_bin).orderBy(*order))
-        ranked = candidates.withColumn("rank", place)
+    if tie_break:
+        candidates = candidates.withColumn("count", F.lit(1))
     else:
-        ranked = with_rank(materialize(candidates, "candidates"), order, in_bin)
+        candidates = candidates.groupBy(*candidates.columns).count()
+
+    rows = F.col("count")
+    if bins.where(rows > MAX_ROWS_PER_TASK).isEmpty():
+        in_order = Window.partitionBy(*in_bin).orderBy(*order)
+        earlier = F.sum(rows).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        placed = candidates.withColumn("_earlier", earlier)
+    else:
+        candidates = materialize(candidates, "candidates")
+        placed = with_preceding(candidates, order, in_bin, sums={"_earlier": rows})
     return (
-        ranked.withColumn("_wanted", F.explode(wanted))
-        .where("_wanted = _before + rank")
-        .select(*partition_by, *order, F.col("_wanted").alias("rank"), "group_size")
+        placed.withColumn("rank", F.explode(wanted))
+        .where("rank - _before - coalesce(_earlier, 0) BETWEEN 1 AND count")
+        .select(*partition_by, *order, "rank", "group_size")
     )
 
 
-def medians(frame: DataFrame, value: str, tie_break: str, partition_by: Sequence[str]) -> DataFrame:
+def medians(frame: DataFrame, value: str, partition_by: Sequence[str]) -> DataFrame:
     """Each group's exact ``median`` of a column: the mean of the middle two for even counts."""
 
     def middle_two(size: Column) -> list[Column]:
         return [F.floor((size + 1) / 2), F.floor(size / 2) + 1]
 
-    middle = order_statistics(frame, value, [tie_break], partition_by, middle_two)
+    middle = order_statistics(frame, value, [], partition_by, middle_two)
     return middle.groupBy(*partition_by).agg(F.avg(value).alias("median"))
 
 

@@ -4,5 +4,5 @@ Each job takes streaming DataFrames and returns a ``DataStreamWriter``. The call
 and a checkpoint location, which belongs to the job's tables for as long as they exist. Every write
 is keyed by its batch number, so a restart neither loses nor doubles rows.
 
-No job sets a watermark: orders arrive months late and still have to count.
+By default no job sets a watermark: orders arrive months late and still have to count.
 """

@@ -1,5 +1,7 @@
 """Orders and revenue per day and per sliding week."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,12 +19,15 @@ WINDOW_DAYS = 7
 
 
 def daily_revenue_job(
-    purchases: DataFrame, table: StoredTable, late_after_days: int = LATE_AFTER_DAYS
+    purchases: DataFrame,
+    table: StoredTable,
+    late_after_days: int = LATE_AFTER_DAYS,
+    disorder: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep a table of orders and revenue per order date and channel, late arrivals apart.
 
     Each ``purchase_id`` counts once, however much later its copy comes, so the state holds every
-    id. Use the RocksDB state store for a long-running feed.
+    id. A live feed can bound that state with ``disorder``; see ``without_copies``.
     """
     is_late = F.col("received_at") > F.col("order_ts") + days(late_after_days)
     on_time, late = (F.when(F.col("is_late") == flag, F.col("amount")) for flag in (False, True))
@@ -33,6 +38,7 @@ def daily_revenue_job(
         F.coalesce("sales_channel", F.lit(UNKNOWN)).alias("sales_channel"),
         is_late.alias("is_late"),
         "amount",
+        "received_at",
     )
     figures = [
         F.count(on_time).alias("order_count"),
@@ -40,7 +46,7 @@ def daily_revenue_job(
         F.count(late).alias("late_orders"),
         exact_sum(late).alias("late_revenue"),
     ]
-    daily = without_copies(orders, "purchase_id").groupBy(*key).agg(*figures)
+    daily = without_copies(orders, "purchase_id", disorder).groupBy(*key).agg(*figures)
     return daily.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch: table.upsert(changed, batch, key)
     )

@@ -73,10 +73,12 @@ def test_order_statistics(rows, groups, rows_per_task, monkeypatch):
     assert rows_of(found, "id", "rank", "group_size") == sorted(expected)
 
 
-def test_medians(rows):
+@pytest.mark.parametrize("rows_per_task", [10_000, 10], ids=["small bins", "large bins"])
+def test_medians(rows, rows_per_task, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_ROWS_PER_TASK", rows_per_task)
     known = rows.where("value < 2")
     plain = known.groupBy("team").agg(F.median("value"))
-    assert_same_rows(selection.medians(known, "value", "id", ["team"]).collect(), plain.collect())
+    assert_same_rows(selection.medians(known, "value", ["team"]).collect(), plain.collect())
 
 
 @pytest.mark.parametrize("order", ORDERS)

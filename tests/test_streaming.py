@@ -109,12 +109,14 @@ def test_alerts_are_raised_closed_and_withdrawn(spark, tmp_path):
     assert after("2025-04-01", now="2025-06-01") == []
 
 
-def test_a_copy_in_a_later_batch_is_not_counted_again(spark, tmp_path):
+@pytest.mark.parametrize("disorder", [None, timedelta(days=1)])
+def test_a_copy_in_a_much_later_batch_is_not_counted_again(spark, tmp_path, disorder):
     table = StoredTable(spark, str(tmp_path / "daily"))
-    for numbers in ([1, 1], [1, 2]):
-        batch = purchases(spark, *((number, "A", "2025-01-01") for number in numbers))
-        catch_up(daily_revenue_job(deliver(batch, tmp_path / "in"), table), str(tmp_path / "state"))
-    assert rows_of(table.read(), "sales_channel", "order_count", "revenue") == [("unknown", 2, 20)]
+    old, new, lagging = (1, "A", "2025-01-01"), (2, "A", "2025-06-01 20:00"), (3, "A", "2025-06-01")
+    for batch in ([old, old, new], [lagging], [old, new]):
+        feed = deliver(purchases(spark, *batch), tmp_path / "inbox")
+        catch_up(daily_revenue_job(feed, table, disorder=disorder), str(tmp_path / "checkpoint"))
+    assert rows_of(table.read(), "order_count", "revenue") == [(1, 10.0), (2, 20.0)]
 
 
 def test_either_side_of_a_conversion_may_come_first(spark, tmp_path):
