@@ -55,7 +55,7 @@ def validity_periods(segments: DataFrame) -> DataFrame:
     """One row per customer and unbroken stay in a segment, from one row per ``as_of`` date.
 
     ``valid_to`` is where the next stay begins, null for the current one, and ``dates`` counts the
-    dates of the stay.
+    dates of the stay. A window never holds more rows than there are dates.
     """
     all_dates = Window.partitionBy("customer_id")
     in_order = all_dates.orderBy("as_of")

@@ -9,6 +9,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators.bounded import collect_small
+from buyerscope.operators.cleaning import TRANSACTION_COLUMNS
 from buyerscope.operators.model import SegmentModel
 from buyerscope.operators.scaling import fit_scaler
 from buyerscope.operators.skew import busy_accounts
@@ -31,7 +32,8 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Clean till rows as they arrive, with the dropped ones going to a quarantine."""
     folder, (clean, quarantine) = _tables(spark, output_dir, "transactions", "quarantine")
-    replay(lambda raw: cleaning_job(raw, clean, quarantine), folder, _feed(spark, data_dir, TILLS))
+    feed = _feed(spark, data_dir, TILLS, "sales_channel", "note")
+    replay(lambda raw: cleaning_job(raw, clean, quarantine), folder, feed)
     return clean.read()
 
 
@@ -57,7 +59,7 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, output_dir: str =
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Daily web shop revenue from a feed that repeats deliveries, late arrivals shown apart."""
     folder, (table,) = _tables(spark, output_dir, "daily_revenue")
-    feed = _feed(spark, data_dir, WEB_SHOP)
+    feed = _feed(spark, data_dir, WEB_SHOP, "purchase_id", "sales_channel")
     replay(lambda purchases: daily_revenue_job(purchases, table), folder, feed)
     return table.read()
 
@@ -85,7 +87,7 @@ def stream_campaign_conversions(
     """Campaign contacts matched with the web shop purchases of the following two weeks."""
     folder, (table,) = _tables(spark, output_dir, "conversions")
     contacts = Feed(read_table(spark, data_dir, "campaign_contacts"), "sent_at")
-    purchases = _feed(spark, data_dir, WEB_SHOP)
+    purchases = _feed(spark, data_dir, WEB_SHOP, "purchase_id")
     busy = [
         [customer for (customer,) in collect_small(busy_accounts(feed.table), "busy accounts")]
         for feed in (contacts, purchases)
@@ -103,8 +105,9 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str, output_dir: str = "
     return track.read().withColumnRenamed("cluster_no", "cluster")
 
 
-def _feed(spark: SparkSession, data_dir: str, source: str) -> Feed:
-    return Feed(read_table(spark, data_dir, source), "received_at")
+def _feed(spark: SparkSession, data_dir: str, source: str, *more_columns: str) -> Feed:
+    columns = [*TRANSACTION_COLUMNS, *more_columns, "received_at"]
+    return Feed(read_table(spark, data_dir, source).select(*columns), "received_at")
 
 
 def _tables(spark: SparkSession, output_dir: str, *names: str) -> tuple[str, list[StoredTable]]:

@@ -95,6 +95,15 @@ def test_an_outlier_does_not_hide_the_structure_of_the_rest(spark):
     assert sorted(fitting.fit_kmeans(points(spark, squeezed), 5).sizes) == [1, 6, 6, 6, 6]
 
 
+def test_a_small_sample_still_holds_the_one_huge_account(spark):
+    everybody = brute_force.z_scores(np.vstack([CLOUD, [[0, 900, 900]]]))
+    sample = fitting.importance_sample(scaled(spark, everybody), len(everybody), size=300, seed=42)
+    centres = fitting.fit_kmeans(sample, 4).centres.points
+    assert sample.rows.count() < 400
+    inertia = brute_force.distances(everybody, centres).min(1).sum()
+    assert inertia <= 1.1 * brute_force.lowest_inertia(everybody, 4)
+
+
 def test_a_coarsened_grid_still_gives_a_good_fit(spark, monkeypatch):
     monkeypatch.setattr(starts, "MAX_CELLS", 200)
     run = fitting.fit_kmeans(points(spark, CLOUD), 4, restarts=5)

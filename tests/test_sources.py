@@ -14,9 +14,16 @@ from buyerscope.operators.bounded import local_table
 from buyerscope.operators.cleaning import clean_transactions
 from buyerscope.operators.labels import label_customers
 from buyerscope.operators.segmentation import CUSTOMER_COLUMNS
+from buyerscope.plans import intake
 from buyerscope.sources import exports, scratch
 from buyerscope.sources.synthetic import SyntheticShop
-from buyerscope.sources.tables import CATALOG, FILE_FORMATS, TransactionSource, as_transactions
+from buyerscope.sources.tables import (
+    CATALOG,
+    FILE_FORMATS,
+    TransactionSource,
+    as_transactions,
+    read_table,
+)
 from buyerscope.sources.uploads import UploadStore
 from tests.odd_tables import HEADER
 from tests.tables import TYPED, at, csv_rows, orders, rows_of, spark_frame
@@ -86,6 +93,13 @@ def test_synthetic_shop_at_size(spark):
     assert first_customers != rows_of(SyntheticShop(random_state=1).read(spark))
 
 
+def test_every_account_gets_the_same_invented_orders_under_any_partitioning(spark, odd):
+    accounts = read_table(spark, odd, "shoppers")
+    invented = rows_of(intake.generate_transactions(spark, odd))
+    assert {row[:1] for row in invented} == set(rows_of(accounts, "customer_id"))
+    assert invented == rows_of(SyntheticShop().orders_of(accounts.repartition(5)))
+
+
 def test_uploads_are_split_into_transactions_and_quarantine(spark, tmp_path):
     # Made up for the test, with deliberately broken lines.
     texts = [f'{HEADER}\n\nA,2025-01-01,5\n"B,2025-01-01,5\nC,5\nD,soon,0', "Name\nE", HEADER, None]
