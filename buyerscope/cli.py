@@ -2,8 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -12,9 +11,8 @@ from buyerscope.functions.times import as_datetime
 from buyerscope.operators.cleaning import Formats
 from buyerscope.operators.segmentation import preview
 from buyerscope.run import RunStopped, run_segmentation
-from buyerscope.session import session_builder
+from buyerscope.session import command_session
 from buyerscope.settings import Settings
-from buyerscope.sources.scratch import release_scratch
 from buyerscope.sources.synthetic import SyntheticShop
 from buyerscope.sources.tables import CATALOG, FILE_FORMATS, TransactionSource
 
@@ -48,8 +46,7 @@ def console() -> int:
 def execute(options: argparse.Namespace, spark: SparkSession | None = None) -> None:
     """Check the options, run the segmentation, and show the report and the first customers."""
     settings, source = _settings(options), _source(options)
-    spark = spark or SparkSession.getActiveSession()
-    with nullcontext(spark) if spark else _own_session() as spark:
+    with command_session(spark) as spark:
         result = run_segmentation(
             source.read(spark),
             options.output_dir,
@@ -103,15 +100,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-@contextmanager
-def _own_session() -> Iterator[SparkSession]:
-    with session_builder().getOrCreate() as spark:
-        try:
-            yield spark
-        finally:
-            release_scratch(spark)
-
-
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         analysis_date=as_datetime(options.analysis_date),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.money import join_money, round_to_hundredths, split_money
 from buyerscope.functions.times import Moment, month_start, wall_clock, whole_days_between
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, require_columns, valid_transactions
+from buyerscope.operators.skew import spread_customers
 from buyerscope.sources.scratch import materialize
 
 FEATURES = ("recency", "frequency", "monetary")
@@ -147,6 +148,7 @@ def features_at_dates(transactions: DataFrame, dates: Iterable[date]) -> DataFra
         orders_before(transactions, dates[-1])
         .groupBy("customer_id", F.expr(f"CASE {' '.join(cases)} END AS first_no"))
         .agg(*order_totals())
+        .transform(spread_customers)
         .select("customer_id", "first_no", end_no, *merged_totals(in_order))
         .withColumn("date_no", F.expr("explode(sequence(first_no, end_no - 1))"))
         .withColumn("as_of", F.get(F.lit(dates), "date_no"))

@@ -1,4 +1,4 @@
-"""Finding the few accounts whose rows are too many for one task."""
+"""Keeping tasks evenly loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,30 @@ BUSY_SHARE = 1 / 64
 BUSY_FLOOR = 10_000
 BUSY_CAP = 1_000_000
 SAMPLED_ROWS_AT_LIMIT = 100
+MAX_LISTED_IDS = 10_000
 
 
 def busy_accounts(rows: DataFrame) -> DataFrame:
-    """The ``customer_id`` of the busy accounts, estimated from a sample of the rows.
+    """The ``customer_id`` of each busy account, and its ``count`` in a sample of the rows.
 
     Callers use this to choose how an account is processed, never what comes out for it.
     """
     limit = min(max(rows.count() * BUSY_SHARE, BUSY_FLOOR), BUSY_CAP)
     fraction = min(SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
     counts = rows.select("customer_id").dropna().sample(fraction, seed=0).groupBy("customer_id")
-    return counts.count().where(F.col("count") > limit * fraction).select("customer_id")
+    return counts.count().where(F.col("count") > limit * fraction)
+
+
+def busiest_ids(rows: DataFrame) -> list:
+    """The ids of the busiest of those accounts, few enough to be written into a query."""
+    busiest = busy_accounts(rows).orderBy(F.desc("count")).limit(MAX_LISTED_IDS)
+    return [row.customer_id for row in busiest.collect()]
+
+
+def spread_customers(rows: DataFrame) -> DataFrame:
+    """Deal a few rows per customer over all shuffle partitions, before a step multiplies them.
+
+    Adaptive execution would size the tasks by the rows before that step, and make too few.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "customer_id")

@@ -31,7 +31,10 @@ CHART_SAMPLE_SIZE = 500
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features and their z-scores. ``fit_scaler`` hands back the means and deviations for reuse."""
+    """Each web shop customer's features and z-scores, which weigh equally in clustering.
+
+    ``Retailer.scaled`` also hands back the fitted means and deviations for reuse.
+    """
     scaled, _ = Retailer(spark, data_dir).scaled()
     return scaled
 

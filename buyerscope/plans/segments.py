@@ -65,7 +65,7 @@ def segment_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What today's segments bought in each past month. One scan serves months and segments."""
+    """What today's segments bought in each past month, from one scan of the orders."""
     retailer = Retailer(spark, data_dir)
     months = materialize(monthly_totals(retailer.orders(WEB_SHOP)), "months")
     totals = months.groupBy("customer_id").agg(*merged_totals())

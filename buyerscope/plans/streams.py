@@ -8,11 +8,10 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.operators.bounded import collect_small
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS
 from buyerscope.operators.model import SegmentModel
 from buyerscope.operators.scaling import fit_scaler
-from buyerscope.operators.skew import busy_accounts
+from buyerscope.operators.skew import busiest_ids
 from buyerscope.plans.retailer import TILLS, WEB_SHOP, Retailer
 from buyerscope.settings import ANALYSIS_DATE
 from buyerscope.sources.scratch import materialize, new_folder
@@ -88,10 +87,7 @@ def stream_campaign_conversions(
     folder, (table,) = _tables(spark, output_dir, "conversions")
     contacts = Feed(read_table(spark, data_dir, "campaign_contacts"), "sent_at")
     purchases = _feed(spark, data_dir, WEB_SHOP, "purchase_id")
-    busy = [
-        [customer for (customer,) in collect_small(busy_accounts(feed.table), "busy accounts")]
-        for feed in (contacts, purchases)
-    ]
+    busy = busiest_ids(contacts.table), busiest_ids(purchases.table)
     replay(lambda *streams: conversion_job(*streams, table, *busy), folder, contacts, purchases)
     return table.read()
 

@@ -1,9 +1,15 @@
-"""Session settings that suit the jobs. They save time and affect no result."""
+"""Spark sessions for the jobs."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from buyerscope.sources.scratch import release_scratch
+
+# These settings save time and affect no result.
 TUNING = {
-    # Recording a Python call site for every column operation doubles the time to build a plan.
+    # Recording a Python call site for every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles more classes than the default cache of 100 holds, and meets many again.
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -13,3 +19,16 @@ TUNING = {
 def session_builder() -> SparkSession.Builder:
     """A builder with these settings. Master, memory and folders are left to the deployment."""
     return SparkSession.builder.appName("buyerscope").config(map=TUNING)
+
+
+@contextmanager
+def command_session(given: SparkSession | None = None) -> Iterator[SparkSession]:
+    """The given or active session, or else a new one that ends with its scratch tables removed."""
+    if spark := given or SparkSession.getActiveSession():
+        yield spark
+        return
+    with session_builder().getOrCreate() as spark:
+        try:
+            yield spark
+        finally:
+            release_scratch(spark)

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerscope.sources.files import Files
 
 DELIVERIES = 3
+MIN_ROWS_PER_FILE = 25_000
 ROWS_PER_STATE_PARTITION = 500_000
-# Small row groups let many tasks read a delivery that few tasks wrote.
-ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -33,11 +32,14 @@ class Feed:
         per_day = self.table.groupBy(day.alias("day")).count()
         shares = [number / count for number in range(1, count + 1)]
         last_days = F.percentile("day", shares, frequency=F.col("count"))
-        ends, rows = per_day.agg(last_days, F.sum("count")).first()
+        ends, rows = per_day.agg(last_days, F.zeroifnull(F.sum("count"))).first()
         number = sum((F.when(day > end, 1).otherwise(0) for end in ends or []), F.lit(0))
+        # One file per core and delivery at least, so that every batch can use the whole cluster.
+        files = count * self.table.sparkSession.sparkContext.defaultParallelism
         writer = self.table.withColumn("delivery", number).write.partitionBy("delivery")
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(join(folder, "waiting"))
-        return rows or 0
+        writer.option("maxRecordsPerFile", max(rows // files + 1, MIN_ROWS_PER_FILE))
+        writer.parquet(join(folder, "waiting"))
+        return rows
 
     def deliver(self, folder: str, number: int) -> DataFrame:
         """Move one of those deliveries into the inbox, and return the inbox as a stream."""

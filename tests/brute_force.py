@@ -78,6 +78,23 @@ def lowest_inertia(points: np.ndarray, k: int, restarts: int = 20) -> float:
     return min(inertias)
 
 
+def stored_fits(folder: str, points: np.ndarray, k: int) -> list[Fit]:
+    starts = pd.read_parquet(f"{folder}/start_centres.parquet").sort_values("cluster_no")
+    restarts = starts[starts["k"] == k].groupby("restart_no")
+    return [lloyd(points, start[list(COORDINATES)].to_numpy()) for _, start in restarts]
+
+
+def first_best(fits: list[Fit]) -> int:
+    lowest = min(fit.inertia for fit in fits)
+    return next(number for number, fit in enumerate(fits) if fit.inertia <= lowest * (1 + 1e-9))
+
+
+def principal_axes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, strengths, axes = np.linalg.svd(points, full_matrices=False)
+    axes *= np.sign(axes[np.arange(3), np.abs(axes).argmax(1)])[:, None]
+    return axes[:2], (strengths**2 / (strengths**2).sum())[:2]
+
+
 def labels(clustered: pd.DataFrame) -> dict[int, tuple[str, float]]:
     """Segment and quality of each cluster of scored customers."""
     means = clustered.groupby("cluster")[["r_score", "f_score", "m_score", "rfm_score"]].mean()

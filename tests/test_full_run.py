@@ -24,9 +24,8 @@ from buyerscope.settings import Settings
 from buyerscope.sources import exports
 from buyerscope.sources.synthetic import SyntheticShop
 from tests import brute_force
-from tests.brute_force import values_of, web_customers, z_scores
+from tests.brute_force import first_best, stored_fits, values_of, web_customers, z_scores
 from tests.tables import RAW, assert_matches_sql, csv_rows, rows_of, spark_frame, sql_frame
-from tests.test_cluster_jobs import first_best, stored_fits
 
 QUICK = Settings(restarts=2)
 

@@ -1,21 +1,19 @@
 """Every job that has an SQL statement returns what the statement returns."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from buyerscope.plans.launcher import all_jobs
 from tests.tables import assert_matches_sql
 
-AREAS = ("intake", "scores", "segments", "clusters", "timeline", "marketing", "streams")
-
 
 def stated_jobs():
-    for area in AREAS:
-        jobs = import_module(f"buyerscope.plans.{area}")
-        statements = vars(import_module(f"buyerscope.plans.{area}_sql"))
-        for name, job in vars(jobs).items():
-            if callable(job) and name.upper() in statements:
-                yield pytest.param(job, statements[name.upper()], id=name)
+    for name, job in all_jobs().items():
+        statements = f"{job.__module__}_sql"
+        if find_spec(statements) and (sql := vars(import_module(statements)).get(name.upper())):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))

@@ -5,11 +5,9 @@ import pytest
 from buyerscope.operators import bounded, labels, reports
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.labels import AT_RISK, CHAMPIONS, LOST, LOYAL, LabelRules
-from tests.tables import FEATURE_TABLE, rows_of
-from tests.test_scoring import SIX_SCORED
+from tests.six_customers import six_in
+from tests.tables import rows_of
 
-SCORED = f"{FEATURE_TABLE}, r_score long, f_score long, m_score long, rfm_score long"
-CLUSTERED = f"{SCORED}, cluster long"
 PROFILE = (
     "cluster long, avg_r_score double, avg_f_score double, avg_m_score double, avg_rfm_score double"
 )
@@ -35,11 +33,6 @@ PROFILES = {
 }
 
 
-def six_in(spark, clusters):
-    rows = [(*row, cluster) for row, cluster in zip(SIX_SCORED, clusters, strict=True)]
-    return local_table(spark, rows, CLUSTERED)
-
-
 @pytest.mark.parametrize("case", PROFILES.values(), ids=PROFILES)
 def test_label_rules(spark, case):
     rows = [(number, *means, sum(means)) for number, (means, _, _) in enumerate(case)]

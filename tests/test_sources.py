@@ -26,8 +26,8 @@ from buyerscope.sources.tables import (
 )
 from buyerscope.sources.uploads import UploadStore
 from tests.odd_tables import HEADER
+from tests.six_customers import six_in
 from tests.tables import TYPED, at, csv_rows, orders, rows_of, spark_frame
-from tests.test_labels import six_in
 
 FILES = "file_id long, csv_text string"
 
