@@ -19,8 +19,9 @@ from buyerscope.operators.scaling import SCALED, Scaler
 # A block's working arrays stay in the processor's cache.
 POINTS_PER_BLOCK = 10_000
 MAX_POINTS_PER_TASK = 2_000_000
-# Below this many point-to-centre distances, one more task costs more than it saves.
-MIN_DISTANCES_PER_TASK = 4_000_000
+# While there are idle cores, so many points or point-to-centre distances are worth one more task.
+POINTS_WORTH_A_TASK = 20_000
+DISTANCES_WORTH_A_TASK = 4_000_000
 # Beyond this many numbers from all tasks together, Spark adds them up before they are collected.
 MAX_COLLECTED_NUMBERS = 1_000_000
 # Runs whose inertias differ by less than this share have found the same optimum.
@@ -148,8 +149,8 @@ def _advance(run: Run, totals: np.ndarray, convergence: Convergence) -> Run:
 def _task_count(points: Points, runs: Sequence[Run], groups: int) -> int:
     distances = points.count / groups * sum(run.k for run in runs)
     cores = points.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(distances / MIN_DISTANCES_PER_TASK, cores)
-    return math.ceil(max(worthwhile, points.count / MAX_POINTS_PER_TASK, 1))
+    worthwhile = max(points.count / POINTS_WORTH_A_TASK, distances / DISTANCES_WORTH_A_TASK)
+    return math.ceil(max(min(worthwhile, cores), points.count / MAX_POINTS_PER_TASK, 1))
 
 
 def _pack(rows: DataFrame, tasks: int) -> DataFrame:

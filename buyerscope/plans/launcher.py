@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Publish a job's result as ``<job>.parquet`` in the output folder, beside its own outputs."""
+    """Run a job and publish what it returns as ``results/<job>.parquet`` in the output folder."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="python -m buyerscope.plans", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -48,4 +49,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     writes_outputs = "output_dir" in inspect.signature(job).parameters
     folders = [options.data_dir, options.output_dir] if writes_outputs else [options.data_dir]
     with command_session(spark) as session:
-        publish_table(job(session, *folders), options.output_dir, f"{options.job}.parquet").show(10)
+        results = join(options.output_dir, "results")
+        publish_table(job(session, *folders), results, f"{options.job}.parquet").show(10)

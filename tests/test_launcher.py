@@ -11,14 +11,14 @@ from tests.tables import assert_matches_sql
 
 def test_result_is_published_under_the_name_of_the_job(spark, odd, tmp_path):
     launcher.main(["cleaning_report", odd, str(tmp_path)], spark)
-    report = spark.read.parquet(f"{tmp_path}/cleaning_report.parquet")
+    report = spark.read.parquet(f"{tmp_path}/results/cleaning_report.parquet")
     assert_matches_sql(report, CLEANING_REPORT, odd)
 
 
 def test_a_job_keeps_its_tables_in_the_output_folder_across_starts(spark, odd, tmp_path):
     for _ in range(2):
         launcher.main(["ingest_transaction_files", odd, str(tmp_path)], spark)
-    loaded = spark.read.parquet(f"{tmp_path}/ingest_transaction_files.parquet")
+    loaded = spark.read.parquet(f"{tmp_path}/results/ingest_transaction_files.parquet")
     assert_matches_sql(loaded, INGEST_TRANSACTION_FILES, odd)
     assert len(list(tmp_path.glob("transactions/data/*"))) == 1
 
