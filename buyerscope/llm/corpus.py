@@ -42,7 +42,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """A join key that is never null and that tells rows with one id but different texts apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("hash"))
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def parallelism(frame: DataFrame) -> int:
 
 
 def broadcast_model(frame: DataFrame, model: object) -> Broadcast:
-    """Send an object of bounded size, with its code, to the workers, which keep it between tasks."""
+    """Send an object of bounded size and its code to the workers, which keep it between tasks."""
     return frame.sparkSession.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
 
 

@@ -2,8 +2,8 @@
 
 An item with a budget of k word edits is split into k + 1 pieces. Any copy within the budget holds
 one piece unchanged, since an edit spoils at most one. Exact piece hits are therefore looked up by
-hash, and the words around each hit are verified with the bit-parallel edit distance of Myers (1999).
-No copy within the budget is missed, and none beyond it is reported.
+hash, and the words around each hit are verified with the bit-parallel edit distance of Myers
+(1999). No copy within the budget is missed, and none beyond it is reported.
 
 The corpus is scanned in place, never shuffled. The benchmark is broadcast in blocks of bounded
 size, and the corpus is read once per block.
@@ -151,7 +151,8 @@ class PieceIndex:
         for width in self._widths:
             windows = window_hashes(hashes, width)
             place = np.flatnonzero(self._filter[windows >> np.uint64(64 - _FILTER_BITS)])
-            low, high = (self._keys.searchsorted(windows[place], side) for side in ("left", "right"))
+            low = self._keys.searchsorted(windows[place], "left")
+            high = self._keys.searchsorted(windows[place], "right")
             found.append(np.stack([place, low, high], axis=1)[low < high])
         hits = np.concatenate(found)
         return hits[np.argsort(hits[:, 0])]

@@ -1,12 +1,14 @@
 """Exact nearest neighbours among binary codes by multi-index hashing (Norouzi et al., 2012).
 
 A code is split into m segments, each with a table from its value to the rows that have it. Step t
-of a search looks into segment ``t % m`` for the values exactly ``t // m`` bits from the query's, and
-verifies the full distance of the rows it finds. A row that all steps up to t have missed differs by
-more than t bits. So a query is finished, ties included, once its k-th distance is at most t.
+of a search looks into segment ``t % m`` for the values exactly ``t // m`` bits from the query's,
+and verifies the full distance of the rows it finds. A row that all steps up to t have missed
+differs by more than t bits. So a query is finished, ties included, once its k-th distance is at
+most t.
 
 Rows are hashed by id into shards and queries into blocks, both of bounded size, so copies of one
-code spread evenly. A task indexes one shard and answers one block; only its best k per query move on.
+code spread evenly. A task indexes one shard and answers one block; only its best k per query move
+on.
 """
 
 import math
@@ -129,7 +131,7 @@ class MultiIndex:
         return values
 
     def _candidates(self, segment: int, radius: int, queries: np.ndarray, values: np.ndarray):
-        """Arrays of queries and of the rows whose segment is exactly ``radius`` bits from theirs."""
+        """Arrays of queries and of the rows whose segment is ``radius`` bits from theirs."""
         rows, firsts, sizes = self._tables[segment]
         flips = np.flatnonzero(np.bitwise_count(np.arange(len(sizes))) == radius)
         for some in bounded_slices(np.full(len(queries), len(flips)), _CANDIDATES_AT_ONCE):

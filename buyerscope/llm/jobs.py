@@ -1,8 +1,8 @@
 """The corpus operators with production settings, bound to a folder of ``<table>.parquet``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Where an operator returns whole
-texts or token ids, the job reports digests of them, so that two runs are cheap to compare.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Where an operator returns
+whole texts or token ids, the job reports digests of them, so that two runs are cheap to compare.
 """
 
 import os

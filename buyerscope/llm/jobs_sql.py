@@ -3,7 +3,8 @@
 BOILERPLATE_FREE_TEXTS = """
 WITH split AS (SELECT doc_id, source, string_split(text, chr(10)) AS lines FROM documents),
 numbered AS (
-    SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
+    SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    FROM split
 ),
 trimmed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM numbered

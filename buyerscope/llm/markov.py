@@ -56,8 +56,8 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
         ),
     )
     counts = {True: Counter(), False: Counter()}
-    transitions = states.select("is_random", F.inline(moves))
-    for is_random, before, after, count in transitions.groupBy(transitions.columns).count().collect():
+    transitions = states.select("is_random", F.inline(moves)).groupBy("is_random", "before", "after")
+    for is_random, before, after, count in transitions.count().collect():
         counts[is_random][before, after] = count
     if not all(counts.values()):
         return RandomnessModel((0.0,) * _STATES**2)

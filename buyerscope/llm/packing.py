@@ -77,7 +77,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its binary ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its binary ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     return (

@@ -134,6 +134,7 @@ def _verdict(network: AttentionNetwork, text: Column) -> Column:
         scores, attention = network.predict(passages, sizes)
         top = np.lexsort((-attention, owners(sizes)))[starts(sizes)]
         names = ["score", "n_passages", "top_passage", "top_attention"]
-        return pa.StructArray.from_arrays([scores, sizes, top - starts(sizes), attention[top]], names)
+        columns = [scores, sizes, top - starts(sizes), attention[top]]
+        return pa.StructArray.from_arrays(columns, names)
 
     return text_function(judge, _VERDICT)(text)

@@ -1,9 +1,9 @@
 """A reproducible shuffle of a corpus into shards of equal row counts.
 
 Rows are numbered in the order of their ids. A keyed Feistel network with cycle walking (Black and
-Rogaway, 2002) maps each number to a *position*, and positions are dealt to the shards in turn. Shard
-and slot are thus computed from the row number alone, and the other way round: a loader can resume
-at any slot without an index.
+Rogaway, 2002) maps each number to a *position*, and positions are dealt to the shards in turn.
+Shard and slot are thus computed from the row number alone, and the other way round: a loader can
+resume at any slot without an index.
 """
 
 from dataclasses import dataclass

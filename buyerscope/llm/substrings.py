@@ -4,7 +4,8 @@ Documents with smaller ids are the *reference* (Kuruppu, Puglisi and Zobel, 2010
 blocks of bounded size, each indexed by its windows of ``min_words`` words. A text is factored
 greedily against a block: at the first window that the index knows, the match is extended word by
 word for as long as it holds. A greedy cut can hide a match that straddles it, so parsing resumes
-with the windows across the factor's boundary. Factors of ``min_words`` words become spans to remove.
+with the windows across the factor's boundary. Factors of ``min_words`` words become spans to
+remove.
 
 ``window_directory`` tells each segment which blocks it needs, so that no text meets all of them and
 the result is still that of parsing against every block. Factors are compared word for word, so a
@@ -101,8 +102,8 @@ def _requests(routes: DataFrame, sizing: Sizing) -> DataFrame:
     roles = parsed.withColumn("is_reference", F.lit(False)).unionByName(
         indexed.distinct().withColumn("is_reference", F.lit(True))
     )
-    request = F.struct("segment", "block", "shards", "is_reference")
-    return roles.join(shards, "block").groupBy("doc_id").agg(F.collect_list(request).alias("wanted"))
+    wanted = F.collect_list(F.struct("segment", "block", "shards", "is_reference"))
+    return roles.join(shards, "block").groupBy("doc_id").agg(wanted.alias("wanted"))
 
 
 def _excerpts(corpus: DataFrame, requests: DataFrame, width: int, step: int) -> DataFrame:

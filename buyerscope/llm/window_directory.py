@@ -91,8 +91,13 @@ class _Hop:
         firsts = starts(run_lengths(bucket[order]))
         parts = np.split(windows[:, order], firsts, axis=1)[1:]
         shares = np.array_split(routes, len(parts), axis=1) if parts else []
-        packed = [pa.array([own.tobytes() for own in all_], pa.binary()) for all_ in (parts, shares)]
-        return pa.record_batch([bucket[order[firsts]], *packed], ["bucket", "windows", "routes"])
+        return pa.record_batch(
+            {"bucket": bucket[order[firsts]], "windows": _packed(parts), "routes": _packed(shares)}
+        )
+
+
+def _packed(tables: list[np.ndarray]) -> pa.Array:
+    return pa.array([table.tobytes() for table in tables], pa.binary())
 
 
 def _windows(documents: pa.RecordBatch, width: int, segment_windows: int) -> np.ndarray:

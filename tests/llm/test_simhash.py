@@ -66,7 +66,8 @@ def test_components_of_a_long_chain_and_a_large_star_that_no_task_sees_whole(spa
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     long = prose(0, 40_000)
-    rows = [*ODD_ROWS, (3, long), (2, f"{long.upper()} more"), (None, long), (4, "straße"), (5, "É")]
+    rows = [*ODD_ROWS, (3, long), (2, f"{long.upper()} more"), (None, long)]
+    rows += [(4, "straße"), (5, "É")]
     corpus, expected = documents(spark, rows), plain_groups(rows)
     found = near_duplicate_groups(corpus).collect()
     assert in_order((doc_id, own % 2**64, root) for doc_id, own, root in found) == expected
@@ -83,4 +84,5 @@ def test_no_documents_give_no_groups(spark):
 def test_job_equals_brute_force(spark, tiny):
     expected = plain_groups(rows_of(read_table(spark, tiny, "documents"), "doc_id", "text"))
     assert any(doc_id != root for doc_id, _, root in expected)
-    assert rows_of(jobs.simhash_groups(spark, tiny)) == [(d, f"{f:016x}", c) for d, f, c in expected]
+    in_hex = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root in expected]
+    assert rows_of(jobs.simhash_groups(spark, tiny)) == in_hex
