@@ -30,7 +30,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that five or more sources share, and bring ``n_chars`` up to date.
 
     A line stays in its document of the smallest id, repeated rows included, so a widely copied
-    text is not lost altogether. A document of which nothing is left goes. Null sources do not count.
+    text is not lost altogether. A document of which nothing is left goes. Null sources do not
+    count.
     """
     cleaned = without_boilerplate(docs, keep_first=True)
     if "n_chars" not in docs.columns:
