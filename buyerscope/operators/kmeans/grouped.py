@@ -1,79 +1,36 @@
-"""A separate clustering for each of any number of groups, of any size.
+"""A separate clustering for each group of customers, such as a market.
 
-A small group is iterated inside one task. The large groups, of which there can only be few, are
-spread over the cluster and share their passes.
+Groups of all sizes are spread over the cluster and share their passes.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.operators.bounded import attach, collect_small, compute_once, local_table
+from buyerscope.operators.bounded import attach, collect_small, local_table
 from buyerscope.operators.centres import Centres, nearest_carried
-from buyerscope.operators.kmeans.blocks import Block, settle
 from buyerscope.operators.kmeans.lloyd import DEFAULT_CONVERGENCE, Convergence, Points, Run, iterate
-from buyerscope.operators.scaling import SCALED, scale_by_group
-
-SMALL_GROUP = 50_000
-MAX_LARGE_GROUPS = 10_000
-
-_FIT_COLUMNS = "centres array<array<double>>, rounds long"
+from buyerscope.operators.scaling import scale_by_group
 
 
 def cluster_by_group(
-    features: DataFrame,
-    by: str,
-    start: Centres,
-    convergence: Convergence = DEFAULT_CONVERGENCE,
-    small_group: int = SMALL_GROUP,
+    features: DataFrame, by: str, start: Centres, convergence: Convergence = DEFAULT_CONVERGENCE
 ) -> DataFrame:
     """Z-score and cluster each group on its own, all from the same centres.
 
     Adds the z-scores, ``cluster`` and ``rounds``, the iterations that the customer's group took.
     """
-    sizes = compute_once(features.groupBy(by).agg(F.count("*").alias("group_size")))
-    customers = sizes.agg(F.sum("group_size")).first()[0] or 0
-    is_large = F.col("group_size") > max(small_group, customers // MAX_LARGE_GROUPS)
+    spark, key = features.sparkSession, f"`{by}` {features.schema[by].dataType.simpleString()}"
+    sizes = dict(collect_small(features.groupBy(by).count(), "groups"))
     scaled = scale_by_group(features, [by])
-    small = attach(scaled, sizes, [by]).where(~is_large)
-    fits = _fit_in_tasks(small, by, start, convergence)
-    if large := collect_small(sizes.where(is_large), "large groups"):
-        fits = fits.union(_fit_together(scaled, by, dict(large), start, convergence))
-    nearest = nearest_carried("centres", len(start.numbers))
-    numbers = F.lit(list(start.numbers)).cast("array<long>")
-    fitted = attach(scaled, fits, [by])
-    return fitted.withColumn("cluster", F.get(numbers, nearest.cast("int"))).drop("centres")
-
-
-def _declared(frame: DataFrame, column: str) -> str:
-    return f"`{column}` {frame.schema[column].dataType.simpleString()}"
-
-
-def _fit_in_tasks(small: DataFrame, by: str, start: Centres, convergence: Convergence) -> DataFrame:
-    centres, names = start.points, SCALED
-    limits = convergence.tolerance, convergence.max_iterations
-
-    def fit(members: pa.Table) -> pa.Table:
-        values = np.array([*(members[name].to_numpy() for name in names), np.ones(len(members))])
-        settled, iterations = settle(Block(values), centres, *limits)
-        group = members[by][:1]
-        return pa.table({by: group, "centres": [settled.tolist()], "rounds": [iterations]})
-
-    groups = small.select(by, *SCALED).groupBy(by)
-    return groups.applyInArrow(fit, f"{_declared(small, by)}, {_FIT_COLUMNS}")
-
-
-def _fit_together(
-    scaled: DataFrame, by: str, sizes: dict, start: Centres, convergence: Convergence
-) -> DataFrame:
-    spark, key = scaled.sparkSession, _declared(scaled, by)
     numbering = local_table(spark, enumerate(sizes), f"group_no int, {key}")
-    members = attach(scaled, numbering, [by]).where("group_no IS NOT NULL")
-    points = Points.of(members, sum(sizes.values()), group=F.col("group_no"))
+    points = Points.of(attach(scaled, numbering, [by]), sum(sizes.values()), F.col("group_no"))
     runs = iterate(points, [Run(start, group=number) for number in range(len(sizes))], convergence)
     rows = [
         (name, run.centres.points.tolist(), run.iterations)
         for name, run in zip(sizes, runs, strict=True)
     ]
-    return local_table(spark, rows, f"{key}, {_FIT_COLUMNS}")
+    fits = local_table(spark, rows, f"{key}, centres array<array<double>>, rounds long")
+    nearest = nearest_carried("centres", len(start.numbers))
+    numbers = F.lit(list(start.numbers)).cast("array<long>")
+    fitted = attach(scaled, fits, [by])
+    return fitted.withColumn("cluster", F.get(numbers, nearest.cast("int"))).drop("centres")

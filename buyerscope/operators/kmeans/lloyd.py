@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buyerscope.operators.centres import Centres
-from buyerscope.operators.kmeans.blocks import Block, move_centres
+from buyerscope.operators.kmeans.blocks import move_centres, unpack
 from buyerscope.operators.scaling import SCALED, Scaler
 
 # A block's working arrays stay in the processor's cache.
@@ -48,7 +49,7 @@ DEFAULT_CONVERGENCE = Convergence()
 
 @dataclass(frozen=True)
 class Points:
-    """What is clustered: ``rows`` of group, z-scores and weight, and about how many there are."""
+    """What is clustered: ``rows`` of group, z-scores, weight and identity, and about how many."""
 
     rows: DataFrame
     count: int
@@ -58,8 +59,11 @@ class Points:
         cls, scaled: DataFrame, count: int, group: Column | int = 0, weight: Column | int = 1
     ) -> "Points":
         """Points from z-scored customers. Groups, numbered from 0, are clustered separately."""
-        group, weight = F.lit(group).cast("int"), F.lit(weight).cast("double")
-        return cls(scaled.select(group.alias("group"), *SCALED, weight.alias("weight")), count)
+        group = F.lit(group).cast("int").alias("group")
+        weight = F.lit(weight).cast("double").alias("weight")
+        # As many bits of the id's hash as a double holds exactly.
+        identity = F.shiftrightunsigned(F.xxhash64("customer_id"), 11).cast("double")
+        return cls(scaled.select(group, *SCALED, weight, identity.alias("identity")), count)
 
     @classmethod
     def of_customers(cls, features: DataFrame, scaler: Scaler) -> "Points":
@@ -114,19 +118,29 @@ def iterate(
     if all(run.finished for run in runs):
         return runs
     groups = len({run.group for run in runs})
-    blocks = _pack(points.rows, _task_count(points, runs, groups))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
+
+    def tasks_for(some: Sequence[Run]) -> int:
+        return task_count(points, sum(run.k for run in some) / groups)
+
+    with cached_blocks(points, tasks_for(runs)) as blocks:
         while pending := [index for index, run in enumerate(runs) if not run.finished]:
             active = [runs[index] for index in pending]
-            totals = _totals(blocks, active, _task_count(points, active, groups))
+            totals = _totals(blocks, active, tasks_for(active))
             for index, run_totals in zip(pending, totals, strict=True):
                 runs[index] = _advance(runs[index], run_totals, convergence)
             if on_pass:
                 on_pass(list(runs))
+    return runs
+
+
+@contextmanager
+def cached_blocks(points: Points, tasks: int) -> Iterator[DataFrame]:
+    """The packed points for a series of passes. Blocks that are lost are packed again."""
+    blocks = _pack(points.rows, tasks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield blocks
     finally:
         blocks.unpersist()
-    return runs
 
 
 def best_run(runs: Iterable[Run]) -> Run:
@@ -146,8 +160,9 @@ def _advance(run: Run, totals: np.ndarray, convergence: Convergence) -> Run:
     return replace(run, centres=centres, iterations=iterations, settled=settled)
 
 
-def _task_count(points: Points, runs: Sequence[Run], groups: int) -> int:
-    distances = points.count / groups * sum(run.k for run in runs)
+def task_count(points: Points, centres_per_point: float) -> int:
+    """How many tasks a pass is worth."""
+    distances = points.count * centres_per_point
     cores = points.rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = max(points.count / POINTS_WORTH_A_TASK, distances / DISTANCES_WORTH_A_TASK)
     return math.ceil(max(min(worthwhile, cores), points.count / MAX_POINTS_PER_TASK, 1))
@@ -181,11 +196,9 @@ def _totals(blocks: DataFrame, runs: Sequence[Run], tasks: int) -> list[np.ndarr
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in batches:
-            for group, packed in zip(batch["group"].to_pylist(), batch["block"], strict=True):
-                block = Block(np.frombuffer(packed.as_buffer()).reshape(shape[1] - 1, -1))
-                for rows, centres, settled in work.get(group, ()):
-                    sums[rows] += block.cluster_totals(centres, settled)
+        for group, block in unpack(batches, len(SCALED)):
+            for rows, centres, settled in work.get(group, ()):
+                sums[rows] += block.cluster_totals(centres, settled)
         yield pa.record_batch({"slot": np.arange(sums.size), "total": sums.ravel()})
 
     partial = blocks.coalesce(tasks).mapInArrow(add_up, _PARTIAL_TOTALS)

@@ -1,23 +1,27 @@
 """The K-Means operators, the elbow and the projection on planted points."""
 
 import json
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from buyerscope.operators import bootstrap
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.centres import Centres, two_nearest
-from buyerscope.operators.diagnostics import adjusted_rand, silhouettes
+from buyerscope.operators.diagnostics import adjusted_rand, outliers, silhouettes
 from buyerscope.operators.kmeans import fitting, lloyd, starts
 from buyerscope.operators.kmeans.elbow import Elbow, candidate_ks
 from buyerscope.operators.kmeans.grouped import cluster_by_group
 from buyerscope.operators.kmeans.lloyd import Convergence, Points, Run
 from buyerscope.operators.projection import fit_components
+from buyerscope.settings import Settings
 from tests import brute_force
-from tests.tables import FEATURE_TABLE, Z_SCORES, assert_same_rows, rows_of
+from tests.tables import FEATURE_TABLE, Z_SCORES, assert_same_rows, rows_of, spark_frame
 
 CORNERS = np.vstack([np.zeros(3), 100 * np.eye(3)])
 PLANTED = np.array([corner + step for corner in CORNERS for step in [*np.eye(3), *-np.eye(3)]])
@@ -104,10 +108,40 @@ def test_a_small_sample_still_holds_the_one_huge_account(spark):
     assert inertia <= 1.1 * brute_force.lowest_inertia(everybody, 4)
 
 
-def test_a_coarsened_grid_still_gives_a_good_fit(spark, monkeypatch):
-    monkeypatch.setattr(starts, "MAX_CELLS", 200)
-    run = fitting.fit_kmeans(points(spark, CLOUD), 4, restarts=5)
-    assert run.inertia <= 1.02 * brute_force.lowest_inertia(CLOUD, 4)
+def test_centres_are_drawn_by_weight_times_squared_distance(spark):
+    line = scaled(spark, [[0, 0, 0], [1, 0, 0], [3, 0, 0]])
+    weight = F.expr("element_at(array(1e9, 3.0, 1.0), int(customer_id) + 1)")
+    drawn = starts.drawn_starts(Points.of(line, 3, weight=weight), [2], restarts=2000, seed=0)
+    first, second = np.array([run.centres.points[:, 0] for run in drawn]).T
+    assert set(first) == {0} and set(second) == {1, 3}
+    assert (second == 3).mean() == approx(9 / (3 + 9), abs=0.03)
+
+
+def test_starts_are_customers_and_do_not_depend_on_the_tasks(spark, monkeypatch):
+    def draw():
+        runs = starts.drawn_starts(points(spark, CLOUD), [3, 5], restarts=4, seed=1)
+        return [run.centres.points.tolist() for run in runs]
+
+    in_one_task = draw()
+    monkeypatch.setattr(lloyd, "MAX_POINTS_PER_TASK", 220)
+    monkeypatch.setattr(lloyd, "POINTS_PER_BLOCK", 64)
+    assert draw() == in_one_task
+    monkeypatch.setattr(starts, "MAX_COLLECTED_WINNERS", 1)
+    assert draw() == in_one_task
+    assert in_one_task[0] == in_one_task[1][:3] != in_one_task[2]
+    assert all(centre in CLOUD.tolist() for start in in_one_task for centre in start)
+
+
+def test_every_resample_finishes_every_restart(spark, monkeypatch):
+    finished = []
+    monkeypatch.setattr(
+        bootstrap, "iterate", lambda *given: finished.extend(lloyd.iterate(*given)) or finished
+    )
+    rows = [(str(n), n % 7, n % 5 + 1, n + 1.0) for n in range(40)]
+    features = local_table(spark, rows, FEATURE_TABLE)
+    bootstrap.segment_stability(features, Settings(min_k=2, max_k=3), resamples=2)
+    counts = Counter((run.group, run.k) for run in finished if run.finished)
+    assert counts == {(resample, k): 20 for resample in range(3) for k in (2, 3)}
 
 
 def test_fewer_different_points_than_clusters(spark):
@@ -123,10 +157,12 @@ def test_large_and_small_groups_are_fitted_alike(spark):
     ]
     features = local_table(spark, rows, f"shop string, {FEATURE_TABLE}")
     start = Centres((2, 5, 9), CLOUD[:3])
-    fits = (cluster_by_group(features, "shop", start, small_group=limit) for limit in (1000, 100))
-    in_tasks, mixed = (rows_of(fit, "customer_id", "cluster", "rounds") for fit in fits)
-    assert mixed == in_tasks
-    assert {cluster for _, cluster, _ in mixed} == {2, 5, 9}
+    fitted = spark_frame(cluster_by_group(features, "shop", start))
+    assert set(fitted["cluster"]) == {2, 5, 9}
+    for _, members in fitted.groupby("shop", dropna=False):
+        plain = brute_force.lloyd(brute_force.z_scores(brute_force.values_of(members)), CLOUD[:3])
+        assert list(members["cluster"]) == [start.numbers[index] for index in plain.clusters]
+        assert set(members["rounds"]) == {plain.iterations}
 
 
 def test_a_date_without_customers_leaves_the_centres_in_place(spark):
@@ -159,6 +195,16 @@ def test_an_elbow_needs_two_candidates_below_the_customer_count():
         candidate_ks(range(4, 9), customers=5)
 
 
+def test_an_outlier_must_lie_beyond_three_deviations_and_not_on_them(spark):
+    def found(at_origin: int) -> list[tuple]:
+        members = scaled(spark, [[at_origin + 1, 0, 0]] + [[0, 0, 0]] * at_origin)
+        far = outliers(members.withColumn("cluster", F.lit(0)))
+        return rows_of(far, "customer_id", "distance", "threshold")
+
+    assert found(at_origin=9) == []
+    assert found(at_origin=16) == [("0", approx(16), approx((32 + 3 * 60) / 17))]
+
+
 def test_adjusted_rand_ignores_numbering():
     assert adjusted_rand({(0, 1): 4, (1, 0): 6}) == adjusted_rand({(0, 0): 9}) == 1
     assert adjusted_rand({(0, 0): 1, (0, 1): 1, (1, 0): 1, (1, 1): 1}) == -0.5
