@@ -1,8 +1,9 @@
 """Sums of money that are exact and do not depend on row order.
 
 A plain sum of doubles changes with partitioning, and a decimal sum is several times slower and
-can overflow. An amount is therefore carried as two whole numbers, its cents and the rest in
-ten-millionths of a cent. Doubles add whole numbers exactly up to 2^53 and only lose digits beyond.
+can overflow. An amount is therefore carried as its whole cents and the rest in ten-millionths of a
+cent. With up to nine decimals both are whole numbers, which doubles add exactly up to 2^53. Further
+decimals stay on as a fraction of the second part, so no digit of an amount is dropped.
 """
 
 from pyspark.sql import Column
@@ -23,7 +24,10 @@ def split_money(amount: Column) -> tuple[Column, Column]:
     """The cents and the subcents of an amount."""
     scaled = amount * 100
     cents = F.rint(scaled)
-    return cents, F.nanvl(F.rint((scaled - cents) * SUBCENTS_PER_CENT), F.lit(0.0))
+    rest = (scaled - cents) * SUBCENTS_PER_CENT
+    to_nine_decimals = (cents * SUBCENTS_PER_CENT + F.rint(rest)) / (100 * SUBCENTS_PER_CENT)
+    whole = F.when(cents / 100 == amount, 0.0).when(to_nine_decimals == amount, F.rint(rest))
+    return cents, whole.otherwise(F.nanvl(rest, F.lit(0.0)))
 
 
 def join_money(cents: Column, subcents: Column) -> Column:

@@ -9,7 +9,7 @@ MID_YEAR_TIME = "TIMESTAMP '2025-07-01'"
 
 
 def exact_sum(amount: str) -> str:
-    return f"coalesce(sum(CAST({amount} AS DECIMAL(38, 6))), 0)::DOUBLE"
+    return f"coalesce(sum(({amount})::VARCHAR::DECIMAL(38, 15)), 0)::VARCHAR::DOUBLE"
 
 
 def hundredths(value: str) -> str:
