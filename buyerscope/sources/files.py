@@ -5,14 +5,19 @@ new one, for rolling back, until the storage's own retention rules clear it.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from datetime import UTC, datetime
+from itertools import product
 from posixpath import dirname, join
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+KEPT_RECORDS = 8
+
 
 def unique_name(prefix: str) -> str:
     """A folder name that no other writer picks."""
@@ -60,11 +65,15 @@ class Files:
 
 
 class Journal:
-    """Numbered JSON records in a folder. A record appears whole or not at all."""
+    """Numbered JSON records in a folder. A record appears whole or not at all.
+
+    Of the records that this object wrote, only the newest ``KEPT_RECORDS`` stay.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files = Files(spark, folder)
         self._folder = folder
+        self._own_records: deque[str] = deque()
 
     def latest(self) -> Any:
         """The newest record, or None."""
@@ -74,7 +83,11 @@ class Journal:
     def append(self, record: Any) -> None:
         draft = join(self._folder, unique_name("_draft"))
         self._files.create_text(draft, json.dumps(record))
-        self._files.rename(draft, self._record(self.length() + 1))
+        path = self._record(self.length() + 1)
+        self._files.rename(draft, path)
+        self._own_records.append(path)
+        if len(self._own_records) > KEPT_RECORDS:
+            self._files.remove_tree(self._own_records.popleft())
 
     def length(self) -> int:
         name = self._files.last_name(join(self._folder, "[0-9]" * 10 + ".json"))
@@ -105,17 +118,19 @@ def publish_parts(
 ) -> None:
     """Replace the named children of ``folder`` by those that ``write`` makes in a hidden folder.
 
-    A name that ``write`` leaves out ends up absent. Other children are not touched.
+    A name that ``write`` leaves out ends up absent. Other children are not touched. If any step
+    fails, the renames so far are undone, so that all earlier children are back in place.
     """
     files = Files(spark, folder)
     staging = join(folder, unique_name("_staging"))
     replaced = join(folder, "_replaced", unique_name("until"))
     try:
         write(staging)
-        for name in names:
-            if files.exists(join(folder, name)):
-                files.rename(join(folder, name), join(replaced, name))
-            if files.exists(join(staging, name)):
-                files.rename(join(staging, name), join(folder, name))
+        with ExitStack() as undo:
+            for name, (source, target) in product(names, [(folder, replaced), (staging, folder)]):
+                if files.exists(join(source, name)):
+                    files.rename(join(source, name), join(target, name))
+                    undo.callback(files.rename, join(target, name), join(source, name))
+            undo.pop_all()
     finally:
         files.remove_tree(staging)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyerscope.sources.files import Journal, unique_name
+from buyerscope.sources.files import Files, Journal, unique_name
 
 Batch = str | int
 
 MAX_UPSERT_PARTS = 16
+# A part that has left the table outlasts so many writes, for the readers that are still on it.
+GRACE_WRITES = 4
 
 
 class StoredTable:
@@ -21,12 +23,18 @@ class StoredTable:
     A write counts once its journal record exists, so a stopped writer leaves the last complete
     table readable. Every write names its batch, a delivery's name or a stream's rising batch
     number; writing a batch again replaces its rows instead of doubling them. One writer at a time.
+
+    A writer removes the parts that it wrote itself once they are superseded, so a job that runs
+    for months does not fill the folder. Those of earlier runs are left to the storage's expiry
+    rules.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._journal = Journal(spark, join(path, "journal"))
+        # For the folder of each part written here, how many writes ago it left the table.
+        self._own_parts: dict[str, int] = {}
 
     def version(self) -> int:
         """How many writes the table has seen."""
@@ -43,7 +51,7 @@ class StoredTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands now, or its rows whose key occurs in ``only``.
 
-        Later writes do not affect the returned frame.
+        The next ``GRACE_WRITES`` writes do not affect the returned frame.
         """
         state = self._state()
         if not state["parts"]:
@@ -91,4 +99,13 @@ class StoredTable:
         elif batch is not None and batch not in state["names"]:
             state["names"].append(batch)
         self._journal.append(state)
+        self._own_parts[folder] = 0
+        self._prune(live={part["folder"] for part in parts})
         return len(parts)
+
+    def _prune(self, live: set[str]) -> None:
+        for folder in self._own_parts.keys() - live:
+            self._own_parts[folder] += 1
+            if self._own_parts[folder] > GRACE_WRITES:
+                Files(self.spark, self.path).remove_tree(join(self.path, folder))
+                del self._own_parts[folder]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buyerscope.operators import history, incremental
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.incremental import Delivery
-from buyerscope.sources import stored
+from buyerscope.sources import files, stored
 from buyerscope.sources.stored import StoredTable
 from tests.tables import at, orders, rows_of
 
@@ -46,6 +46,16 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, table, monkeypatc
     assert rows_of(table.read(only=spark.range(4, 9))) == [(4, 3)]
 
 
+def test_a_writer_prunes_its_own_dead_parts_and_no_others(spark, table, tmp_path):
+    StoredTable(spark, table.path).replace(spark.range(1), "an earlier run")
+    (inherited,) = tmp_path.glob("table/data/*")
+    for batch in range(12):
+        table.replace(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert rows_of(table.read()) == [(11,)] and table.version() == 13 and inherited.exists()
+    assert len(list(tmp_path.glob("table/data/*"))) == 2 + stored.GRACE_WRITES
+    assert len(list(tmp_path.glob("table/journal/*.json"))) == 1 + files.KEPT_RECORDS
+
+
 def test_deliveries_merge_once_and_without_rounding(spark, table):
     first = orders(spark, ("A", "2025-12-01", 0.004))
     late = orders(spark, ("A", "2025-01-01", 0.004), ("B", "2025-12-31", 3.0))
