@@ -8,7 +8,6 @@ BUSY_SHARE = 1 / 64
 BUSY_FLOOR = 10_000
 BUSY_CAP = 1_000_000
 SAMPLED_ROWS_AT_LIMIT = 100
-MAX_LISTED_IDS = 10_000
 
 
 def busy_accounts(rows: DataFrame) -> DataFrame:
@@ -22,12 +21,6 @@ def busy_accounts(rows: DataFrame) -> DataFrame:
     return counts.count().where(F.col("count") > limit * fraction)
 
 
-def busiest_ids(rows: DataFrame) -> list:
-    """The ids of the busiest of those accounts, few enough to be written into a query."""
-    busiest = busy_accounts(rows).orderBy(F.desc("count")).limit(MAX_LISTED_IDS)
-    return [row.customer_id for row in busiest.collect()]
-
-
 def spread_customers(rows: DataFrame) -> DataFrame:
     """Deal a few rows per customer over all shuffle partitions, before a step multiplies them.
 

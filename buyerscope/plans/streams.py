@@ -1,7 +1,8 @@
 """Backfills of the streaming jobs.
 
 Each takes a job through the retailer's tables in order of arrival, stopping and restarting it
-between deliveries, and returns the table that the job has built. An ``output_dir`` must be new.
+between deliveries, and returns the table that the job has built. Each job has a subfolder of its
+own in ``output_dir``, and a call that finds it there carries on where the last one ended.
 """
 
 from posixpath import join
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS
 from buyerscope.operators.model import SegmentModel
 from buyerscope.operators.scaling import fit_scaler
-from buyerscope.operators.skew import busiest_ids
 from buyerscope.plans.retailer import TILLS, WEB_SHOP, Retailer
 from buyerscope.settings import ANALYSIS_DATE
 from buyerscope.sources.scratch import materialize, new_folder
@@ -87,17 +87,17 @@ def stream_campaign_conversions(
     folder, (table,) = _tables(spark, output_dir, "conversions")
     contacts = Feed(read_table(spark, data_dir, "campaign_contacts"), "sent_at")
     purchases = _feed(spark, data_dir, WEB_SHOP, "purchase_id")
-    busy = busiest_ids(contacts.table), busiest_ids(purchases.table)
-    replay(lambda *streams: conversion_job(*streams, table, *busy), folder, contacts, purchases)
+    replay(lambda *streams: conversion_job(*streams, table), folder, contacts, purchases)
     return table.read()
 
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The path of the personas as they follow the web shop's customers, batch by batch."""
-    personas = Retailer(spark, data_dir).personas()
-    folder, (customers, track) = _tables(spark, output_dir, "customer_totals", "centres")
+    retailer = Retailer(spark, data_dir)
+    start = retailer.personas(), fit_scaler(retailer.mid_year_features())
+    folder, (track, customers) = _tables(spark, output_dir, "centres", "customer_totals")
     feed = _feed(spark, data_dir, WEB_SHOP)
-    replay(lambda purchases: centre_job(purchases, personas, customers, track), folder, feed)
+    replay(lambda purchases: centre_job(purchases, *start, customers, track), folder, feed)
     return track.read().withColumnRenamed("cluster_no", "cluster")
 
 
@@ -107,5 +107,6 @@ def _feed(spark: SparkSession, data_dir: str, source: str, *more_columns: str) -
 
 
 def _tables(spark: SparkSession, output_dir: str, *names: str) -> tuple[str, list[StoredTable]]:
-    folder = output_dir or new_folder(spark, "stream")
+    """A job's own folder, named after its main table, and its tables."""
+    folder = join(output_dir or new_folder(spark, "stream"), f"{names[0]}_stream")
     return folder, [StoredTable(spark, join(folder, name)) for name in names]

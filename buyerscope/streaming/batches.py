@@ -4,13 +4,28 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.functions.times import micros_between, wall_clock
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the streams that start next hold their state in RocksDB, unless the session says where.
+
+    State with an entry per row outgrows the heap, and a batch should save only what it changed.
+    """
+    for name, value in STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
@@ -26,24 +41,16 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def without_copies(stream: DataFrame, key: str, disorder: timedelta | None = None) -> DataFrame:
     """The first row for each value of a key that is never null, however late its copies come.
 
-    On a stream ``dropDuplicates`` sends all copies of a row to one task. Each task therefore first
-    drops the copies that it can see, so that a storm of redeliveries does not reach the shuffle.
-
     Keys are remembered for good, unless the feed promises that no first delivery lags the newest
     ``received_at`` by more than ``disorder``. Anything older is then a copy, and the state only
     has to cover that span.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
+    keep_state_on_disk(stream.sparkSession)
     if disorder is None:
-        return thinned.dropDuplicates([key])
+        return stream.dropDuplicates([key])
     clock = F.timestamp_micros(micros_between(wall_clock("1970-01-01"), F.col("received_at")))
     return (
-        thinned.withColumn("_clock", clock)
+        stream.withColumn("_clock", clock)
         .withWatermark("_clock", f"{disorder.total_seconds():f} seconds")
         .dropDuplicates([key, "_clock"])
         .drop("_clock")

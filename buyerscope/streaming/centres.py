@@ -1,9 +1,9 @@
 """Cluster centres that follow customer behaviour, with older evidence fading.
 
-After each batch the centres take one K-Means step, blended with where they were. The step looks
-at all customers and not only those in the batch: these have all just ordered, and on their own
-would pull every centre towards zero recency. Evidence fades with the time that has passed on the
-feed, so the speed of forgetting does not depend on how often batches run.
+A centre is the weighted mean of its customers, each of whom counts once: fully when a purchase of
+theirs arrives, and half as much with every half-life of feed time after that. A batch takes its
+buyers' old points out of their clusters and puts the new ones into the nearest. Everybody else
+fades and ages by the same amount, which is applied to the clusters' totals without visiting them.
 """
 
 from dataclasses import dataclass
@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from buyerscope.functions.times import MICROS_PER_DAY, micros_between, wall_clock
 from buyerscope.operators.bounded import collect_small, local_table
 from buyerscope.operators.centres import Centres, assign_clusters
 from buyerscope.operators.cleaning import valid_transactions
-from buyerscope.operators.features import feature_columns, order_totals
-from buyerscope.operators.scaling import SCALED, fit_scaler
+from buyerscope.operators.features import feature_columns, merged_totals, order_totals
+from buyerscope.operators.scaling import SCALED, Scaler
 from buyerscope.sources.stored import StoredTable
 from buyerscope.streaming.batches import cached
 
 HALF_LIFE = timedelta(days=180)
 
+_DAY = timedelta(days=1)
+# Less weight than this is rounding noise, and no reason to move a centre.
+_LEAST_WEIGHT = 1e-9
 _TRACK_COLUMNS = (
     "batch_no long, as_of timestamp_ntz, cluster_no long, recency_z double, frequency_z double,"
     " monetary_z double, customers long, weight double, shift double"
@@ -31,70 +35,102 @@ _TRACK_COLUMNS = (
 
 
 @dataclass(frozen=True)
-class Evidence:
-    """The centres, how many customers' worth of evidence stands behind each, and as of when."""
+class _Evidence:
+    """The centres, each one's customers and their faded weight, and as of when."""
 
     centres: Centres
+    customers: np.ndarray
     weights: np.ndarray
-    as_of: datetime | None = None
-
-    def blend(
-        self, counts: np.ndarray, sums: np.ndarray, now: datetime, half_life: timedelta
-    ) -> "Evidence":
-        """Fade this evidence until ``now`` and fill up with the clusters' present members."""
-        kept = 0.5 ** ((now - self.as_of) / half_life) if self.as_of else 0.0
-        weights = kept * self.weights + (1 - kept) * counts
-        pulls = kept * self.weights[:, None] * self.centres.points + (1 - kept) * sums
-        moved = self.centres.points.copy()
-        np.divide(pulls, weights[:, None], out=moved, where=weights[:, None] > 0)
-        return Evidence(Centres(self.centres.numbers, moved), weights, now)
+    as_of: datetime
 
 
 def centre_job(
     purchases: DataFrame,
     start: Centres,
+    scaler: Scaler,
     customers: StoredTable,
     track: StoredTable,
     half_life: timedelta = HALF_LIFE,
 ) -> DataStreamWriter:
-    """Keep customer totals in one table, and append each batch's centres to another.
+    """Keep each customer's totals and cluster in one table, and append the centres to another.
 
-    The clock is the latest ``received_at``. Features are z-scored afresh for every batch.
+    The clock is the latest ``received_at`` so far, and recency counts fractions of days. The
+    scaler stays frozen, so that the centres of all batches lie on one scale.
     """
-
-    def step(changed: DataFrame, batch: int) -> None:
-        customers.upsert(changed, batch, ["customer_id"])
-        with cached(customers.read()) as totals:
-            rows = _moved_centres(totals, _evidence_before(track, batch, start), half_life)
-        centres = local_table(track.spark, [(batch, *row) for row in rows], _TRACK_COLUMNS)
-        track.append(centres.coalesce(1), batch)
-
-    arrival = F.max("received_at").alias("received_at")
-    running = valid_transactions(purchases).groupBy("customer_id").agg(*order_totals(), arrival)
-    return running.writeStream.outputMode("update").foreachBatch(step)
-
-
-def _evidence_before(track: StoredTable, batch: int, start: Centres) -> Evidence:
-    previous = track.read().where(F.col("batch_no") == batch - 1) if batch else None
-    rows = [] if previous is None else collect_small(previous.orderBy("cluster_no"), "centres")
+    if scaler.logarithmic:
+        raise ValueError("On a logarithmic scale, customers do not all age by the same amount.")
+
+    def step(orders: DataFrame, batch: int) -> None:
+        # The customers are written last, so a batch that they hold is complete.
+        if customers.holds(batch):
+            return
+        arrival = F.max("received_at").alias("seen_at")
+        with cached(orders.groupBy("customer_id").agg(*order_totals(), arrival)) as buyers:
+            if latest := buyers.agg(F.max("seen_at")).first()[0]:
+                before = _evidence_before(track, batch, start, latest)
+                update(buyers, before, max(latest, before.as_of), batch)
+            else:
+                record([], batch)
+
+    def update(buyers: DataFrame, before: _Evidence, now: datetime, batch: int) -> None:
+        buyers = buyers.withColumn("cluster", F.lit(None).cast("long"))
+        with cached(customers.read(only=buyers) if customers.exists() else buyers.limit(0)) as old:
+            totals = old.unionByName(buyers).groupBy("customer_id").agg(*merged_totals())
+            totals = totals.withColumn("seen_at", wall_clock(now))
+            new = assign_clusters(_points(totals, now, scaler), before.centres)
+            changes = _changes(_points(old, now, scaler), new, before.centres, now, half_life)
+            record(_moved_centres(before, changes, now, scaler, half_life), batch)
+            customers.upsert(new.select(*buyers.columns), batch, ["customer_id"])
+
+    def record(centres: list[tuple], batch: int) -> None:
+        rows = local_table(track.spark, [(batch, *row) for row in centres], _TRACK_COLUMNS)
+        track.append(rows.coalesce(1), batch)
+
+    return valid_transactions(purchases).writeStream.foreachBatch(step)
+
+
+def _evidence_before(track: StoredTable, batch: int, start: Centres, now: datetime) -> _Evidence:
+    count, rows = len(start.numbers), []
+    if track.exists():
+        earlier = track.read().where(F.col("batch_no") < batch)
+        rows = earlier.orderBy(F.desc("batch_no"), "cluster_no").take(count)
     if not rows:
-        return Evidence(start, np.zeros(len(start.numbers)))
-    return Evidence(Centres.from_rows(rows), np.array([row.weight for row in rows]), rows[0].as_of)
-
-
-def _moved_centres(totals: DataFrame, before: Evidence, half_life: timedelta) -> list[tuple]:
-    now = totals.agg(F.max("received_at")).first()[0]
-    if now is None:
-        return []
-    features = totals.select(*feature_columns(now))
-    clustered = assign_clusters(fit_scaler(features).transform(features), before.centres)
-    members = clustered.groupBy("cluster").agg(F.count("*"), *map(F.sum, SCALED))
-    found = {number: figures for number, *figures in collect_small(members, "clusters")}
-    numbers, nobody = before.centres.numbers, [0] * (1 + len(SCALED))
-    figures = np.array([found.get(number, nobody) for number in numbers], dtype=float)
-    after = before.blend(figures[:, 0], figures[:, 1:], now, half_life)
-    shifts = np.linalg.norm(after.centres.points - before.centres.points, axis=1)
-    clusters = zip(numbers, after.centres.points, figures[:, 0], after.weights, shifts, strict=True)
+        return _Evidence(start, np.zeros(count), np.zeros(count), now)
+    customers, weights = np.array([(row.customers, row.weight) for row in rows]).T
+    return _Evidence(Centres.from_rows(rows), customers, weights, rows[0].as_of)
+
+
+def _points(totals: DataFrame, now: datetime, scaler: Scaler) -> DataFrame:
+    *_, monetary = feature_columns(now)
+    recency = micros_between(F.col("last_order_ts"), wall_clock(now)) / MICROS_PER_DAY
+    return scaler.transform(totals.select("*", recency.alias("recency"), monetary))
+
+
+def _changes(
+    old: DataFrame, new: DataFrame, centres: Centres, now: datetime, half_life: timedelta
+) -> np.ndarray:
+    """Per centre: the customers, the weight and the weighted coordinates that it gains."""
+    both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    days_unseen = micros_between(F.col("seen_at"), wall_clock(now)) / MICROS_PER_DAY
+    weight = F.col("sign") * F.pow(0.5, days_unseen / (half_life / _DAY))
+    sums = F.sum("sign"), F.sum(weight), *(F.sum(weight * F.col(name)) for name in SCALED)
+    rows = collect_small(both.groupBy("cluster").agg(*sums), "clusters")
+    found = {number: figures for number, *figures in rows}
+    return np.array([found.get(number, [0] * len(sums)) for number in centres.numbers], float)
+
+
+def _moved_centres(
+    before: _Evidence, changes: np.ndarray, now: datetime, scaler: Scaler, half_life: timedelta
+) -> list[tuple]:
+    passed = now - before.as_of
+    faded = before.weights * 0.5 ** (passed / half_life)
+    aged = before.centres.points + [passed / _DAY / scaler.deviations[0], 0, 0]
+    customers = before.customers + changes[:, 0]
+    weights = np.where(customers > 0, faded + changes[:, 1], 0)
+    points, moves = before.centres.points.copy(), weights > _LEAST_WEIGHT
+    points[moves] = (faded[:, None] * aged + changes[:, 2:])[moves] / weights[moves, None]
+    shifts = np.linalg.norm(points - before.centres.points, axis=1)
+    clusters = zip(before.centres.numbers, points, customers, weights, shifts, strict=True)
     return [
         (now, number, *point, int(count), weight, shift)
         for number, point, count, weight, shift in clusters

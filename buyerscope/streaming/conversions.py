@@ -1,8 +1,6 @@
 """Matching campaign contacts with the purchases that follow them, while both keep arriving."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,56 +10,40 @@ from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, valid_transaction
 from buyerscope.sources.stored import StoredTable
 from buyerscope.streaming.batches import without_copies
 
-SHARDS_PER_BUSY_ACCOUNT = 16
-# Ordinary accounts get long blocks, so that few contacts have to be kept under two of them.
-WINDOWS_PER_BLOCK = 8
+# Both are part of the keys in a checkpoint's state, so they are not options.
+_BLOCK_DAYS = 28
+_SHARDS = 4
 
 
 def conversion_job(
     contacts: DataFrame,
     purchases: DataFrame,
     table: StoredTable,
-    busy_recipients: Sequence = (),
-    busy_buyers: Sequence = (),
     response_days: int = RESPONSE_DAYS,
 ) -> DataStreamWriter:
     """Append each pair of a contact and a purchase within its response window, once.
 
     The streams are joined on the customer and a block of days, so a purchase only meets contacts
-    near it in time. The contacts of ``busy_recipients`` and the purchases of ``busy_buyers`` are
-    also dealt into shards, and the other side is copied to each. Both lists of customer ids must
-    stay the same for the life of the checkpoint.
+    near it in time. Purchases are also dealt into shards, with the contacts copied to each. Every
+    account is split this way, so none has to be known as busy beforehand.
     """
-    customer, sent, ordered = F.col("customer_id"), F.col("sent_at"), F.col("order_ts")
-    gets_much, buys_much = customer.isin(list(busy_recipients)), customer.isin(list(busy_buyers))
-    block_days = F.when(gets_much | buys_much, 1).otherwise(WINDOWS_PER_BLOCK) * response_days
+    sent, ordered = F.col("sent_at"), F.col("order_ts")
     window_end = sent + days(response_days)
-    blocks = F.sequence(day_block(sent, block_days), day_block(window_end, block_days))
+    blocks = F.sequence(day_block(sent, _BLOCK_DAYS), day_block(window_end, _BLOCK_DAYS))
     waiting = (
         without_copies(addressed_contacts(contacts), "contact_id")
         .withColumn("block", F.explode(blocks))
-        .withColumn("contact_shard", _own_shard(gets_much, "contact_id"))
-        .withColumn("purchase_shard", _every_shard(buys_much))
+        .withColumn("shard", F.explode(F.lit(list(range(_SHARDS)))))
     )
     valid = valid_transactions(purchases).select("purchase_id", *TRANSACTION_COLUMNS)
     bought = (
         without_copies(valid, "purchase_id")
-        .withColumn("block", day_block(ordered, block_days))
-        .withColumn("contact_shard", _every_shard(gets_much))
-        .withColumn("purchase_shard", _own_shard(buys_much, "purchase_id"))
+        .withColumn("block", day_block(ordered, _BLOCK_DAYS))
+        .withColumn("shard", F.pmod(F.hash("purchase_id"), F.lit(_SHARDS)))
     )
     matches = (
-        waiting.join(bought, ["customer_id", "block", "contact_shard", "purchase_shard"])
+        waiting.join(bought, ["customer_id", "block", "shard"])
         .where((ordered >= sent) & (ordered < window_end))
         .select("contact_id", "purchase_id", *CONTACT_COLUMNS[1:], "order_ts", "amount")
     )
     return matches.writeStream.foreachBatch(table.append)
-
-
-def _own_shard(is_busy: Column, key: str) -> Column:
-    return F.when(is_busy, F.pmod(F.hash(key), F.lit(SHARDS_PER_BUSY_ACCOUNT))).otherwise(0)
-
-
-def _every_shard(is_busy: Column) -> Column:
-    last = F.when(is_busy, SHARDS_PER_BUSY_ACCOUNT - 1).otherwise(0)
-    return F.explode(F.sequence(F.lit(0), last))

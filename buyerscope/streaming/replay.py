@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from buyerscope.sources.files import Files
+from buyerscope.sources.files import Files, publish
+from buyerscope.streaming.batches import STATE_ON_DISK
 
 DELIVERIES = 3
 MIN_ROWS_PER_FILE = 25_000
@@ -26,8 +27,12 @@ class Feed:
     def split(self, folder: str, count: int) -> int:
         """Write all rows, unchanged, as deliveries by day of arrival, and return how many they are.
 
-        Deliveries are of about equal size. Rows without an arrival time go into the first.
+        Deliveries are of about equal size. Rows without an arrival time go into the first. A split
+        that the folder already holds is left as it is.
         """
+        spark = self.table.sparkSession
+        if Files(spark, folder).exists(join(folder, "waiting")):
+            return self.table.count()
         day = F.unix_date(F.col(self.arrival).cast("date"))
         per_day = self.table.groupBy(day.alias("day")).count()
         shares = [number / count for number in range(1, count + 1)]
@@ -35,10 +40,10 @@ class Feed:
         ends, rows = per_day.agg(last_days, F.zeroifnull(F.sum("count"))).first()
         number = sum((F.when(day > end, 1).otherwise(0) for end in ends or []), F.lit(0))
         # One file per core and delivery at least, so that every batch can use the whole cluster.
-        files = count * self.table.sparkSession.sparkContext.defaultParallelism
+        files = count * spark.sparkContext.defaultParallelism
         writer = self.table.withColumn("delivery", number).write.partitionBy("delivery")
         writer.option("maxRecordsPerFile", max(rows // files + 1, MIN_ROWS_PER_FILE))
-        writer.parquet(join(folder, "waiting"))
+        publish(spark, folder, "waiting", writer.parquet)
         return rows
 
     def deliver(self, folder: str, number: int) -> DataFrame:
@@ -48,7 +53,7 @@ class Feed:
         waiting, arrived = join(folder, "waiting", f"delivery={number}"), join(inbox, str(number))
         if files.exists(waiting):
             files.rename(waiting, arrived)
-        else:
+        elif not files.exists(arrived):
             self.table.limit(0).write.parquet(arrived)
         return spark.readStream.schema(self.table.schema).parquet(inbox, recursiveFileLookup=True)
 
@@ -67,30 +72,34 @@ def replay(
 ) -> None:
     """Take a job through the history in some tables, as if it had been scheduled all along.
 
-    Each feed gets an inbox in the new ``folder``, which ``job`` receives as a stream with the
-    table's schema. After every delivery the job is started from its checkpoint and stopped again.
+    Each feed gets an inbox in ``folder``, which ``job`` receives as a stream with the table's
+    schema. After every delivery the job is started from its checkpoint and stopped again. Called
+    again with the same folder and tables, it carries on from wherever the last call ended.
     """
     spark = feeds[0].table.sparkSession
     homes = {join(folder, f"feed-{number}"): feed for number, feed in enumerate(feeds)}
     rows = sum(feed.split(home, deliveries) for home, feed in homes.items())
     for number in range(deliveries):
         streams = [feed.deliver(home, number) for home, feed in homes.items()]
-        with _state_sized_for(spark, rows):
+        with _stream_settings(spark, rows):
             catch_up(job(*streams), join(folder, "checkpoint"))
 
 
 @contextmanager
-def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Lower the shuffle partitions to what the rows need.
+def _stream_settings(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lower the shuffle partitions to what the rows need, and undo the job's settings afterwards.
 
     A stream keeps the number that it first started with, never merges partitions, and commits
     files for each of them in every batch.
     """
     setting = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(setting)
+    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
     needed = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
     spark.conf.set(setting, min(int(configured), needed))
     try:
         yield
     finally:
         spark.conf.set(setting, configured)
+        for name in unset:
+            spark.conf.unset(name)

@@ -11,9 +11,13 @@ from pytest import approx
 
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.centres import COORDINATES, Centres
-from buyerscope.plans import streams
+from buyerscope.operators.scaling import Scaler
+from buyerscope.plans import streams, streams_sql
+from buyerscope.plans.launcher import all_jobs
 from buyerscope.sources.stored import StoredTable
-from buyerscope.streaming.centres import Evidence, centre_job
+from buyerscope.streaming import replay
+from buyerscope.streaming.batches import without_copies
+from buyerscope.streaming.centres import centre_job
 from buyerscope.streaming.conversions import conversion_job
 from buyerscope.streaming.customers import feature_job
 from buyerscope.streaming.lapses import alerts, lapse_job
@@ -21,7 +25,7 @@ from buyerscope.streaming.replay import Feed, catch_up
 from buyerscope.streaming.revenue import daily_revenue_job, segment_activity_job
 from buyerscope.streaming.transactions import cleaning_job
 from tests.brute_force import personas, web_customers
-from tests.tables import RAW, at, orders, rows_of, spark_frame
+from tests.tables import RAW, assert_matches_sql, assert_same_rows, at, orders, rows_of, spark_frame
 
 PURCHASES = (
     "purchase_id long, customer_id string, order_ts timestamp_ntz, amount double,"
@@ -30,6 +34,7 @@ PURCHASES = (
 CONTACTS = (
     "contact_id long, campaign_id long, customer_id string, sent_at timestamp_ntz, holdout boolean"
 )
+UNSCALED = Scaler(means=(0, 0, 0), deviations=(1, 1, 1), customers=1)
 
 
 def deliver(rows: DataFrame, inbox: Path) -> DataFrame:
@@ -55,6 +60,11 @@ def everyone_loyal(spark) -> DataFrame:
     return local_table(spark, [("A", "Loyal Customers")], "customer_id string, segment string")
 
 
+def contact_per_order(feed: DataFrame) -> DataFrame:
+    ids = "purchase_id AS contact_id", "7L AS campaign_id", "customer_id"
+    return feed.selectExpr(*ids, "order_ts AS sent_at", "false AS holdout")
+
+
 JOBS = {
     "cleaning": lambda feed, table, other: cleaning_job(feed, table, other),
     "features": lambda feed, table, other: feature_job(feed, table, "2026-01-01"),
@@ -64,8 +74,12 @@ JOBS = {
     ),
     "lapses": lambda feed, table, other: lapse_job(feed, table),
     "centres": lambda feed, table, other: centre_job(
-        feed, Centres.numbered(np.eye(3)), other, table
+        feed, Centres.numbered(np.eye(3)), UNSCALED, other, table
     ),
+    "customers of centres": lambda feed, table, other: centre_job(
+        feed, Centres.numbered(np.eye(3)), UNSCALED, table, other
+    ),
+    "conversions": lambda feed, table, other: conversion_job(contact_per_order(feed), feed, table),
 }
 
 
@@ -131,20 +145,50 @@ def test_either_side_of_a_conversion_may_come_first(spark, tmp_path):
     for contacts, bought in batches:
         contact_feed = deliver(local_table(spark, contacts, CONTACTS), tmp_path / "contacts")
         purchase_feed = deliver(purchases(spark, *bought), tmp_path / "purchases")
-        job = conversion_job(contact_feed, purchase_feed, table, ["A", "busy"], ["busy"])
+        job = conversion_job(contact_feed, purchase_feed, table)
         catch_up(job, str(tmp_path / "checkpoint"))
     expected = [(1, 99), *((2, number) for number in range(1, 15))]
     assert rows_of(table.read(), "contact_id", "purchase_id") == expected
 
 
-def test_evidence_halves_with_each_half_life():
-    start, week = at("2025-01-01"), timedelta(7)
-    before = Evidence(Centres.numbered([[0, 0, 0], [9, 9, 9]]), np.array([10.0, 0.0]), start)
-    counts, sums = np.array([10.0, 0.0]), np.array([[40.0, 0, 0], [0, 0, 0]])
-    once = before.blend(counts, sums, start + 2 * week, week)
-    halfway = before.blend(counts, sums, start + week, week)
-    twice = halfway.blend(counts, sums, start + 2 * week, week)
-    assert once.centres.points.tolist() == twice.centres.points.tolist() == [[3, 0, 0], [9, 9, 9]]
+def test_an_account_that_turns_busy_between_two_starts_keeps_its_matches(spark, tmp_path):
+    session = spark.newSession()
+    table = StoredTable(session, str(tmp_path / "matches"))
+    contact = local_table(session, [(1, 7, "A", at("2025-03-01"), False)], CONTACTS)
+    rush = purchases(session, *((number, "A", "2025-03-02") for number in range(12_000)))
+    for contacts, bought in ((contact, rush.limit(0)), (contact.limit(0), rush)):
+        feeds = deliver(contacts, tmp_path / "contacts"), deliver(bought, tmp_path / "purchases")
+        catch_up(conversion_job(*feeds, table), str(tmp_path / "checkpoint"))
+    assert table.read().count() == 12_000
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+
+
+def test_dropping_copies_needs_no_python(spark, tmp_path, capsys):
+    feed = deliver(purchases(spark.newSession(), (1, "A", "2025-01-01")), tmp_path)
+    without_copies(feed, "purchase_id").explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
+def test_centres_fade_age_and_follow_the_changed_customers(spark, tmp_path):
+    customers, track = (StoredTable(spark, str(tmp_path / name)) for name in ("customers", "track"))
+    start = Centres.numbered([[0, 1, 10], [0, 5, 50]])
+
+    def after(*rows: tuple) -> np.ndarray:
+        feed = deliver(purchases(spark, *rows), tmp_path / "inbox")
+        job = centre_job(feed, start, UNSCALED, customers, track, half_life=timedelta(10))
+        catch_up(job, str(tmp_path / "checkpoint"))
+        return spark_frame(track.read())[[*COORDINATES, "customers", "weight"]].to_numpy()[-2:]
+
+    untouched = [0, 5, 50, 0, 0]
+    first = after((1, "A", "2025-01-01"), (2, "B", "2025-01-01"))
+    assert first == approx(np.array([[0, 1, 10, 2, 2], untouched]))
+    # One half-life later B is at (10, 1, 10) with half the weight, and A anew at (0, 2, 20).
+    second = after((3, "A", "2025-01-11"))
+    assert second == approx(np.array([[10 / 3, 5 / 3, 50 / 3, 2, 1.5], untouched]))
+    assert after((4, None, "2025-01-12")) == approx(second)
+    # Late rows do not advance the clock, but they take A over to the other centre.
+    late = after((5, "A", "2024-12-01"), (6, "A", "2024-12-02"))
+    assert late == approx(np.array([[10, 1, 10, 1, 0.5], [0, 4, 40, 1, 1]]))
 
 
 def test_centres_leave_a_track_from_the_personas(spark, tiny):
@@ -154,7 +198,7 @@ def test_centres_leave_a_track_from_the_personas(spark, tiny):
     for _, batch in track.groupby("batch_no"):
         centres = batch[list(COORDINATES)].to_numpy()
         assert list(batch["shift"]) == approx(np.linalg.norm(centres - previous, axis=1))
-        assert np.average(centres, axis=0, weights=batch["weight"]) == approx(0, abs=1e-9)
+        assert batch["weight"].between(0, batch["customers"] + 1e-9).all()
         previous = centres
     assert batch["customers"].sum() == len(web_customers(tiny))
 
@@ -176,5 +220,23 @@ def test_a_backfill_leaves_the_session_as_it_found_it(spark, tiny, tmp_path):
     session.conf.set("spark.sql.shuffle.partitions", 500)
     streams.stream_rfm_features(session, tiny, str(tmp_path))
     assert session.conf.get("spark.sql.shuffle.partitions") == "500"
-    state_partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    state_partitions = list(tmp_path.glob("features_stream/checkpoint/state/0/[0-9]*"))
     assert len(state_partitions) == spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def common_folder(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("backfills"))
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_dead_backfill_resumes_beside_others(spark, odd, common_folder, monkeypatch, name):
+    job = all_jobs()[name]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(replay, "catch_up", lambda *given: catch_up(*given) or 1 / 0)
+        job(spark, odd, common_folder)
+    resumed = job(spark, odd, common_folder)
+    if statement := getattr(streams_sql, name.upper(), None):
+        assert_matches_sql(resumed, statement, odd)
+    else:
+        assert_same_rows(resumed.collect(), job(spark, odd).collect())
