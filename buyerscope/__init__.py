@@ -17,7 +17,6 @@ from buyerscope.operators.segmentation import segment_customers
 from buyerscope.run import RunStopped, is_finished, run_segmentation
 from buyerscope.settings import Settings
 from buyerscope.sources.scratch import release_scratch
-from buyerscope.sources.synthetic import SyntheticShop
 from buyerscope.sources.tables import TransactionSource
 
 __all__ = [
@@ -29,7 +28,6 @@ __all__ = [
     "RunStopped",
     "SegmentModel",
     "Settings",
-    "SyntheticShop",
     "TransactionSource",
     "build_features",
     "clean_transactions",

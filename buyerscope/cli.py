@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +12,6 @@ from buyerscope.operators.segmentation import preview
 from buyerscope.run import RunStopped, run_segmentation
 from buyerscope.session import command_session
 from buyerscope.settings import Settings
-from buyerscope.sources.synthetic import SyntheticShop
 from buyerscope.sources.tables import CATALOG, FILE_FORMATS, TransactionSource
 
 LOG = logging.getLogger(__name__)
@@ -52,6 +50,7 @@ def execute(options: argparse.Namespace, spark: SparkSession | None = None) -> N
             options.output_dir,
             settings,
             strategies=spark.read.parquet(options.strategies) if options.strategies else None,
+            headers=dict(options.header),
             input_version=source.version(spark) if options.resume else None,
             max_passes=options.max_passes,
         )
@@ -67,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     add = parser.add_argument_group("input").add_argument
-    add("--input", help="file, folder or catalog table of orders; without it, orders are invented")
+    add("--input", required=True, help="file, folder or catalog table of orders")
     add("--format", choices=[*FILE_FORMATS, CATALOG], default="parquet", help="kind of input")
     add("--customer-column", default=TransactionSource.customer, help="column of the customer id")
     add("--time-column", default=TransactionSource.time, help="column of the order time")
@@ -77,14 +76,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("--multiline", action="store_true", help="CSV values may hold line breaks")
     add("--strategies", help="Parquet table with the strategy for each segment")
 
-    add = parser.add_argument_group("invented orders, used without --input").add_argument
-    shop, day = SyntheticShop(), date.fromisoformat
-    add("--num-customers", type=int, default=shop.num_customers, help="customers to invent")
-    add("--min-transactions", type=int, default=shop.min_transactions, help="fewest orders of one")
-    add("--max-transactions", type=int, default=shop.max_transactions, help="most orders of one")
-    add("--start-date", type=day, default=shop.start_date, help="first order date")
-    add("--end-date", type=day, default=shop.end_date, help="last order date")
-
     add = parser.add_argument_group("segmentation").add_argument
     add("--analysis-date", default=str(Settings.analysis_date), help="when recency is measured")
     add("--random-state", type=int, default=Settings.random_state, help="seed of all draws")
@@ -95,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("output").add_argument
     add("--output-dir", default="output", help="folder for all outputs, made if missing")
+    add("--header", type=_header, action="append", default=[], help="COLUMN=HEADER in CSV exports")
     add("--resume", action="store_true", help="keep finished stages, and reuse them if they fit")
     add("--max-passes", type=int, help="with --resume: stop after so many K-Means passes")
     return parser
@@ -112,11 +104,13 @@ def _settings(options: argparse.Namespace) -> Settings:
     )
 
 
-def _source(options: argparse.Namespace) -> TransactionSource | SyntheticShop:
-    if options.input is not None:
-        columns = options.customer_column, options.time_column, options.amount_column
-        return TransactionSource(options.input, options.format, *columns, options.multiline)
-    if as_datetime(options.analysis_date) <= as_datetime(options.end_date):
-        raise ValueError("The analysis date must lie after the last invented order date.")
-    sizes = options.num_customers, options.min_transactions, options.max_transactions
-    return SyntheticShop(*sizes, options.start_date, options.end_date, options.random_state)
+def _source(options: argparse.Namespace) -> TransactionSource:
+    columns = options.customer_column, options.time_column, options.amount_column
+    return TransactionSource(options.input, options.format, *columns, options.multiline)
+
+
+def _header(option: str) -> tuple[str, str]:
+    column, _, header = option.partition("=")
+    if not column or not header:
+        raise argparse.ArgumentTypeError("expected COLUMN=HEADER")
+    return column, header

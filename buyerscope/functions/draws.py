@@ -21,16 +21,6 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     return (bits + 0.5) / float(2**_BITS)
 
 
-def uniform_integer(draw: Column, low: int, high: int) -> Column:
-    """A uniform draw turned into a whole number from ``low`` to ``high``, both included."""
-    return (F.floor(draw * (high - low + 1)) + low).cast("int")
-
-
-def standard_normal(first: Column, second: Column) -> Column:
-    """Two uniform draws turned into a normal one by the Box-Muller transform."""
-    return F.sqrt(F.log(first) * -2) * F.cos(second * math.tau)
-
-
 def unit_poisson(draw: Column) -> Column:
     """A uniform draw turned into a Poisson count with mean 1."""
     chances = (math.exp(-1) / math.factorial(count) for count in range(_LARGEST_POISSON_COUNT))

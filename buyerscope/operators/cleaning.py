@@ -62,11 +62,6 @@ def typed_amount(raw: DataFrame, formats: Formats = ISO_ONLY) -> Column:
     return parsing.finite_or_null(_number(raw, formats))
 
 
-def typed_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
-    """Every row with its time and amount typed, or null where they cannot be read."""
-    return _use_typed_values(_with_finite_values(raw, formats))
-
-
 def valid_transactions(raw: DataFrame, formats: Formats = ISO_ONLY) -> DataFrame:
     """The valid rows, typed. On typed input the conditions reach the file scan."""
     return _use_typed_values(_with_typed_values(raw, formats).where(_is_valid()))

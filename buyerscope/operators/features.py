@@ -5,7 +5,7 @@ unrounded spend. Totals are combined on each executor before the shuffle, so a h
 no more than any other, and totals of different periods or sources merge without loss.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -22,6 +22,8 @@ from buyerscope.sources.scratch import materialize
 FEATURES = ("recency", "frequency", "monetary")
 
 Period = tuple[date, date]
+# Writes a frame once and returns the written copy.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def order_totals(where: Column | None = None) -> list[Column]:
@@ -72,24 +74,28 @@ def orders_before(transactions: DataFrame, moment: Moment) -> DataFrame:
     return transactions.where(F.col("order_ts") < wall_clock(moment))
 
 
-def build_features(transactions: DataFrame, analysis_time: Moment) -> DataFrame:
-    """One row of features per customer of valid transactions, materialized for the steps to come.
+def build_features(
+    transactions: DataFrame, analysis_time: Moment, store: Store | None = None
+) -> DataFrame:
+    """One row of features per customer of valid transactions, stored for the steps to come.
 
     Orders after the analysis time count too and give a negative recency. No rows, or a customer
-    without a usable time or amount, is an error.
+    without a usable time or amount, is an error. Without a ``store`` they go to a scratch table.
     """
     require_columns(transactions)
     totals = transactions.groupBy("customer_id").agg(*order_totals())
-    return features_of_totals(totals, analysis_time)
+    return features_of_totals(totals, analysis_time, store)
 
 
-def features_of_totals(totals: DataFrame, analysis_time: Moment) -> DataFrame:
+def features_of_totals(
+    totals: DataFrame, analysis_time: Moment, store: Store | None = None
+) -> DataFrame:
     """``build_features`` for a table with one row of totals per customer."""
     seen = Observation()
     complete = F.count_if(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES)))
     features = totals.select("customer_id", *feature_columns(analysis_time))
     features = features.observe(seen, F.count("*").alias("customers"), complete.alias("complete"))
-    features = materialize(features, "features")
+    features = store(features) if store else materialize(features, "features")
     counts = seen.get
     if not counts.get("customers"):
         raise ValueError("There is no valid transaction to build features from.")

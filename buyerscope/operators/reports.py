@@ -10,19 +10,12 @@ from buyerscope.functions.money import exact_sum, round_to_hundredths
 from buyerscope.functions.times import month_number
 from buyerscope.operators.bounded import attach, compute_once, local_table
 from buyerscope.operators.features import FEATURES, stack_features, total_spend
-from buyerscope.operators.labels import AT_RISK, CHAMPIONS, LOST, LOYAL, SEGMENTS, mean_of
+from buyerscope.operators.labels import SEGMENTS, mean_of
 from buyerscope.operators.ordered import top_per_group, with_rank
 from buyerscope.operators.scoring import SCORE_OF, SKETCH_ACCURACY
 from buyerscope.operators.selection import medians
 from buyerscope.sources.scratch import materialize
 
-DEFAULT_STRATEGIES = {
-    CHAMPIONS: "Keep them close: exclusive benefits, previews and a reward for each friend won.",
-    LOYAL: "Grow the basket with sets, points and suggestions based on past orders.",
-    AT_RISK: "Get in touch now with a discount that expires soon.",
-    LOST: "Make one strong offer to return, and ask what went wrong.",
-}
-
 ALL = "all"
 
 
@@ -35,9 +28,9 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
 
 
 def strategy_table(spark: SparkSession, wording: Mapping[str, str] | None = None) -> DataFrame:
-    """The four segments in business order, each with the caller's action or else the default."""
-    actions = {**DEFAULT_STRATEGIES, **(wording or {})}
-    rows = [(name, order, actions[name]) for order, name in enumerate(SEGMENTS, start=1)]
+    """The four segments in business order, each with the caller's action, or null without one."""
+    actions = wording or {}
+    rows = [(name, order, actions.get(name)) for order, name in enumerate(SEGMENTS, start=1)]
     return local_table(spark, rows, "segment string, sort_order long, strategy string")
 
 
@@ -149,15 +142,26 @@ def dashboard_cube(customers: DataFrame, dimensions: Sequence[str]) -> DataFrame
         for bit, name in enumerate(reversed(dimensions))
     }
     levels = F.lit(list(range(2 ** len(dimensions)))).cast("array<long>")
-    members = customers.withColumn("rollup_level", F.explode(levels)).withColumns(shown)
-    cell = ["rollup_level", *dimensions]
-    figures = members.groupBy(*cell).agg(
+
+    def in_every_cell(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rollup_level", F.explode(levels)).withColumns(shown)
+
+    averaged = ("recency", "frequency", "rfm_score")
+    finest = customers.groupBy(*dimensions).agg(
         F.count("*").alias("customers"),
         F.count_if("opt_in").alias("opted_in"),
+        exact_sum("monetary").alias("monetary"),
+        *(F.sum(name).alias(name) for name in averaged),
+    )
+    cell = ["rollup_level", *dimensions]
+    cells = in_every_cell(finest).groupBy(*cell)
+    figures = cells.agg(
+        F.sum("customers").alias("customers"),
+        F.sum("opted_in").alias("opted_in"),
         exact_sum("monetary").alias("total_monetary"),
-        *(F.avg(name).alias(f"avg_{name}") for name in ("recency", "frequency", "rfm_score")),
+        *((F.sum(name) / F.sum("customers")).alias(f"avg_{name}") for name in averaged),
     )
-    middle = medians(members, "monetary", cell)
+    middle = medians(in_every_cell(customers), "monetary", cell)
     return figures.join(middle.withColumnRenamed("median", "median_monetary"), cell)
 
 

@@ -8,7 +8,6 @@ from buyerscope.plans.retailer import TILLS, WEB_SHOP, Retailer
 from buyerscope.sources import exports, uploads
 from buyerscope.sources.files import publish_table
 from buyerscope.sources.scratch import new_folder
-from buyerscope.sources.synthetic import SyntheticShop
 from buyerscope.sources.tables import TransactionSource, read_table, table_path
 
 RESELLER_FORMATS = cleaning.Formats(time_patterns=("dd/MM/yyyy",), decimal_comma=True)
@@ -21,11 +20,6 @@ def transactions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.read(spark).select(*TRANSACTION_COLUMNS)
 
 
-def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An invented order history for every account, to try jobs out without real purchases."""
-    return SyntheticShop().orders_of(read_table(spark, data_dir, "shoppers"))
-
-
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every till row's order time as written and as understood, to audit the parsing."""
     raw = read_table(spark, data_dir, TILLS)

@@ -13,15 +13,16 @@ from buyerscope.sources.scratch import materialize, new_folder
 def campaign_audiences(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Write a ranked recipient list for each planned campaign, and return all of them."""
     retailer = Retailer(spark, data_dir)
+    planned = retailer.table("campaigns").where(F.col("starts_on") >= ANALYSIS_DATE)
     audiences = campaigns.audiences(
         retailer.segments(),
         retailer.table("shoppers"),
-        retailer.table("campaigns").where(F.col("starts_on") >= ANALYSIS_DATE),
+        planned,
         retailer.table("campaign_contacts"),
         retailer.table("segment_strategies"),
     )
     audiences = materialize(audiences, "audiences")
-    exports.export_audiences(audiences, output_dir or new_folder(spark, "export"))
+    exports.export_audiences(audiences, planned, output_dir or new_folder(spark, "export"))
     return audiences
 
 

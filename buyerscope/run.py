@@ -8,20 +8,21 @@ complete, so a run that knows the version of its input can be stopped and starte
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import count
 from posixpath import join
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators import cleaning, reports
 from buyerscope.operators.bounded import collect_small
-from buyerscope.operators.features import build_features
+from buyerscope.operators.features import Store, build_features
 from buyerscope.operators.kmeans.elbow import Elbow
 from buyerscope.operators.kmeans.fitting import sweep_starts, usable_starts
 from buyerscope.operators.kmeans.lloyd import Points, Run, iterate
@@ -67,6 +68,7 @@ def run_segmentation(
     settings: Settings = DEFAULT_SETTINGS,
     *,
     strategies: DataFrame | None = None,
+    headers: Mapping[str, str] | None = None,
     starts: Sequence[Run] | None = None,
     input_version: str | None = None,
     max_passes: int | None = None,
@@ -77,7 +79,8 @@ def run_segmentation(
         raw: Rows with ``customer_id``, ``order_ts`` and ``amount``, as text or typed.
         output_dir: Made if missing. Earlier outputs in it are replaced once all stages are done.
         settings: Analysis date, range of cluster counts and so on.
-        strategies: A table of ``segment`` and ``strategy`` that replaces the default actions.
+        strategies: A table of ``segment`` and ``strategy``, the actions for the strategy report.
+        headers: Other names for columns of the CSV exports.
         starts: Runs to sweep over instead of k-means++ starts for the range in ``settings``.
         input_version: A text that changes whenever ``raw`` does. With it, stages are kept in the
             output folder and reused by a later start with the same version and options.
@@ -93,12 +96,10 @@ def run_segmentation(
     lasting = join(output_dir, STAGES_FOLDER, run_id)
     stages = _Stages(spark, lasting if input_version else scratch_folder(spark, "stages"))
 
-    typed = stages.table("typed", lambda: _typed_and_numbered(raw, settings))
-    counts = stages.once("counts", lambda: _checked_counts(typed))
-    transactions = cleaning.valid_transactions(typed)
-    features = stages.table(
-        "features", lambda: build_features(transactions, settings.analysis_date)
-    )
+    cleaned = stages.once("cleaning", lambda: _clean(raw, settings, stages))
+    transactions, counts = stages.read(cleaned["table"]), cleaned["counts"]
+    build = partial(build_features, transactions, settings.analysis_date)
+    features = stages.table("features", build)
     scaler = Scaler.from_record(
         stages.once("scaler", lambda: asdict(fit_scaler(features, settings.log_features)))
     )
@@ -107,12 +108,14 @@ def run_segmentation(
     LOG.info("The elbow of %d customers lies at k=%d.", scaler.customers, elbow.chosen.k)
     centres = elbow.chosen.centres
     customers = stages.table(
-        "customers", lambda: segment_customers(features, centres, scaler, settings.rules)
+        "customers",
+        lambda store: store(segment_customers(features, centres, scaler, settings.rules)),
     )
 
     report = reports.strategy_report(customers, reports.strategy_table(spark, wording))
     result = Segmentation(customers, report, elbow, scaler, counts)
-    _write_outputs(result, transactions, output_dir, _digest(run_id, wording))
+    headers = dict(headers or {})
+    _write_outputs(result, transactions, output_dir, headers, _digest(run_id, wording, headers))
     return result
 
 
@@ -130,6 +133,7 @@ class _Stages:
         self._folder = folder
         self._journal = Journal(spark, join(folder, "journal"))
         self._results = self._journal.latest() or {}
+        self._written: dict[str, DataFrame] = {}
 
     def once(self, name: str, compute: Callable[[], Any]) -> Any:
         if name in self._results:
@@ -138,13 +142,26 @@ class _Stages:
             self.save(name, compute())
         return self._results[name]
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        def write() -> str:
-            attempt = unique_name(name)
-            build().write.parquet(join(self._folder, attempt))
+    def table(self, name: str, build: Callable[[Store], DataFrame]) -> DataFrame:
+        """The table that ``build`` stores. The stage is finished only when ``build`` returns."""
+        attempt = unique_name(name)
+
+        def compute() -> str:
+            build(partial(self.write, attempt))
             return attempt
 
-        return self._spark.read.parquet(join(self._folder, self.once(name, write)))
+        return self.read(self.once(name, compute))
+
+    def write(self, table: str, frame: DataFrame) -> DataFrame:
+        path = join(self._folder, table)
+        frame.write.parquet(path)
+        self._written[table] = self._spark.read.schema(frame.schema).parquet(path)
+        return self._written[table]
+
+    def read(self, table: str) -> DataFrame:
+        if table in self._written:
+            return self._written[table]
+        return self._spark.read.parquet(join(self._folder, table))
 
     def save(self, name: str, result: Any) -> None:
         self._results[name] = result
@@ -161,22 +178,22 @@ def _wording(strategies: DataFrame) -> dict[str, str]:
     return dict(sorted(collect_small(actions, "strategies")))
 
 
-def _typed_and_numbered(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The only read of the input. The row ids serve the sorted export."""
-    typed = cleaning.typed_transactions(raw, settings.formats)
-    return typed.withColumn(ROW_ID, F.monotonically_increasing_id())
-
-
-def _checked_counts(typed: DataFrame) -> dict[str, int]:
-    counts = cleaning.cleaning_report(typed).first().asDict()
-    cleaning.require_rows(counts["input_rows"], counts["kept_rows"])
+def _clean(raw: DataFrame, settings: Settings, stages: _Stages) -> dict:
+    """The only read of the input: store the valid rows, and count all of them on the way."""
+    seen, table = Observation(), unique_name("transactions")
+    screened = cleaning.screen_transactions(raw, settings.formats)
+    valid = cleaning.accepted(screened.observe(seen, *cleaning.cleaning_counts()))
+    # The row ids serve the sorted export.
+    stages.write(table, valid.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    counts = seen.get
+    cleaning.require_rows(counts.get("input_rows"), counts.get("kept_rows"))
     LOG.log(
         logging.WARNING if counts["missing_cells"] else logging.INFO,
         "Kept %(kept_rows)d of %(input_rows)d rows: %(incomplete_rows)d had %(missing_cells)d "
         "missing cells, and %(non_positive_rows)d had no positive amount.",
         counts,
     )
-    return counts
+    return {"table": table, "counts": counts}
 
 
 def _sweep(
@@ -206,7 +223,9 @@ def _sweep(
     return Elbow.of(iterate(points, runs, settings.convergence, after_pass))
 
 
-def _write_outputs(result: Segmentation, transactions: DataFrame, folder: str, run_id: str) -> None:
+def _write_outputs(
+    result: Segmentation, transactions: DataFrame, folder: str, headers: dict[str, str], run_id: str
+) -> None:
     """Write the outputs that this run has not written yet, keeping the folder's status true."""
     customers, spark = result.customers, transactions.sparkSession
 
@@ -218,11 +237,12 @@ def _write_outputs(result: Segmentation, transactions: DataFrame, folder: str, r
         model.save(spark, join(folder, MODEL_FOLDER))
         return join(folder, MODEL_FOLDER)
 
+    summary, report = reports.segment_summary(customers), result.strategy_report
     outputs = {
-        "transactions": lambda: exports.export_transactions(transactions, folder),
-        "customers": lambda: exports.export_customers(customers, folder),
-        "summary": lambda: exports.export_summary(reports.segment_summary(customers), folder),
-        "strategy report": lambda: exports.export_strategies(result.strategy_report, folder),
+        "transactions": lambda: exports.export_transactions(transactions, folder, headers),
+        "customers": lambda: exports.export_customers(customers, folder, headers),
+        "summary": lambda: exports.export_summary(summary, folder, headers),
+        "strategy report": lambda: exports.export_strategies(report, folder, headers),
         "elbow curve": lambda: write_table(result.elbow.table(spark).coalesce(1), ELBOW_TABLE),
         "projection": lambda: write_table(chart_points(customers), PROJECTION_TABLE),
         "model": save_model,

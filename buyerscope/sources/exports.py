@@ -4,16 +4,24 @@ An export is a folder of part files, each with a header. A sort order runs throu
 file name. Writing an export again replaces it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from posixpath import join
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
-from buyerscope.operators.bounded import attach
+from buyerscope.functions.formatting import plain_decimal
+from buyerscope.operators.bounded import attach, collect_small
+from buyerscope.operators.cleaning import TRANSACTION_COLUMNS
 from buyerscope.operators.labels import in_business_order
 from buyerscope.operators.segmentation import CUSTOMER_COLUMNS
-from buyerscope.sources.files import publish
+from buyerscope.sources.files import Files, publish
 from buyerscope.sources.scratch import ROW_ID, materialize_numbered
 
+# The header to write for a column, where it is not the column's name.
+Headers = Mapping[str, str]
+
 # Names of the exports within an output folder.
 TRANSACTIONS_CSV = "transactions.csv"
 CUSTOMERS_CSV = "customer_segments_bi_ready.csv"
@@ -47,16 +55,22 @@ def customer_schema(id_type: str = "string") -> str:
     )
 
 
-def write_csv(frame: DataFrame, folder: str, name: str, split_by: str | None = None) -> str:
-    """Write a frame to ``folder/name``, with a subfolder per value of ``split_by`` if given.
+def write_csv(frame: DataFrame, folder: str, name: str, headers: Headers | None = None) -> str:
+    """Write a frame to ``folder/name``, with other ``headers`` for some of its columns if given."""
+    return publish(frame.sparkSession, folder, name, csv_writer(frame, headers).csv)
 
-    CSV has no arrays, maps or structs, so those are written as JSON text.
-    """
-    nested = [field.name for field in frame.schema if isinstance(field.dataType, _NESTED_TYPES)]
-    flat = frame.withColumns({column: F.to_json(f"`{column}`") for column in nested})
-    writer = flat.write.options(**_DIALECT, **_TIME_FORMATS)
-    writer = writer.partitionBy(split_by) if split_by else writer
-    return publish(frame.sparkSession, folder, name, writer.csv)
+
+def csv_writer(frame: DataFrame, headers: Headers | None = None) -> DataFrameWriter:
+    """A writer of the exports' dialect. Doubles have no exponent, and nested values are JSON."""
+    columns = []
+    for field in frame.schema:
+        value = F.col(f"`{field.name.replace('`', '``')}`")
+        if isinstance(field.dataType, _NESTED_TYPES):
+            value = F.to_json(value)
+        elif isinstance(field.dataType, DoubleType):
+            value = plain_decimal(value)
+        columns.append(value.alias((headers or {}).get(field.name, field.name)))
+    return frame.select(*columns).write.options(**_DIALECT, **_TIME_FORMATS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -81,37 +95,60 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str)
     return shifted.withColumn("row_no", row_no).drop("_file", ROW_ID, "_shift")
 
 
-def export_transactions(transactions: DataFrame, folder: str) -> str:
+def export_transactions(
+    transactions: DataFrame, folder: str, headers: Headers | None = None
+) -> str:
     """Write valid transactions with all their columns, by customer and time."""
-    if ROW_ID not in transactions.columns:
-        transactions = materialize_numbered(transactions, "transactions")
-    ordered = _sorted_parts(transactions, "customer_id", "order_ts", ROW_ID).drop(ROW_ID)
-    return write_csv(ordered, folder, TRANSACTIONS_CSV)
+    return write_csv(ordered_transactions(transactions), folder, TRANSACTIONS_CSV, headers)
 
 
-def export_customers(segmented: DataFrame, folder: str) -> str:
+def export_customers(segmented: DataFrame, folder: str, headers: Headers | None = None) -> str:
     """Write customers without z-scores, by segment name, then falling spend, then id."""
-    customers = segmented.select(*CUSTOMER_COLUMNS)
-    ordered = _sorted_parts(customers, "segment", F.desc("monetary"), "customer_id")
-    plain = _two_decimals(ordered, "monetary", "cluster_quality_score")
-    return write_csv(plain, folder, CUSTOMERS_CSV)
+    plain = _two_decimals(ordered_customers(segmented), "monetary", "cluster_quality_score")
+    return write_csv(plain, folder, CUSTOMERS_CSV, headers)
 
 
-def export_summary(summary: DataFrame, folder: str) -> str:
+def export_summary(summary: DataFrame, folder: str, headers: Headers | None = None) -> str:
     """Write the segment summary, four rows at most, as one file in business order."""
     means = [name for name in summary.columns if name.startswith("avg_")]
-    return write_csv(_two_decimals(_one_file(summary), *means), folder, SUMMARY_CSV)
+    return write_csv(_two_decimals(ordered_segments(summary), *means), folder, SUMMARY_CSV, headers)
 
 
-def export_strategies(report: DataFrame, folder: str) -> str:
+def export_strategies(report: DataFrame, folder: str, headers: Headers | None = None) -> str:
     """Write the strategy report as one file in business order."""
-    return write_csv(_one_file(report), folder, STRATEGY_CSV)
+    return write_csv(ordered_segments(report), folder, STRATEGY_CSV, headers)
+
+
+def export_audiences(audiences: DataFrame, campaigns: DataFrame, folder: str) -> str:
+    """Write one recipient list per campaign, in order of priority. An empty one is a header."""
+    spark = audiences.sparkSession
+    writer = csv_writer(_sorted_parts(audiences, "campaign_id", "priority"))
+    header = ",".join(audiences.drop("campaign_id").columns)
+
+    def write(path: str) -> None:
+        writer.partitionBy("campaign_id").csv(path)
+        files = Files(spark, path)
+        for (campaign,) in collect_small(campaigns.select("campaign_id"), "campaigns"):
+            if not files.exists(own := join(path, f"campaign_id={campaign}")):
+                files.create_text(join(own, "part-00000.csv"), f"{header}\n")
+
+    return publish(spark, folder, AUDIENCES_CSV, write)
 
 
-def export_audiences(audiences: DataFrame, folder: str) -> str:
-    """Write one recipient list per campaign, each in order of priority."""
-    ordered = _sorted_parts(audiences, "campaign_id", "priority")
-    return write_csv(ordered, folder, AUDIENCES_CSV, split_by="campaign_id")
+def ordered_transactions(transactions: DataFrame) -> DataFrame:
+    """Transactions by customer, time and amount. Stored row ids split up runs of copies."""
+    if ROW_ID not in transactions.columns:
+        transactions = materialize_numbered(transactions, "transactions")
+    return _sorted_parts(transactions, *TRANSACTION_COLUMNS, ROW_ID).drop(ROW_ID)
+
+
+def ordered_customers(segmented: DataFrame) -> DataFrame:
+    customers = segmented.select(*CUSTOMER_COLUMNS)
+    return _sorted_parts(customers, "segment", F.desc("monetary"), "customer_id")
+
+
+def ordered_segments(per_segment: DataFrame) -> DataFrame:
+    return per_segment.repartition(1).sortWithinPartitions(in_business_order())
 
 
 def _sorted_parts(frame: DataFrame, *keys: str | Column) -> DataFrame:
@@ -122,12 +159,7 @@ def _sorted_parts(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.orderBy(*keys)
 
 
-def _one_file(per_segment: DataFrame) -> DataFrame:
-    return per_segment.repartition(1).sortWithinPartitions(in_business_order())
-
-
 def _two_decimals(frame: DataFrame, *names: str) -> DataFrame:
-    """Spell numbers out, since Spark writes ten million and more with an exponent."""
     return frame.withColumns(
         {name: F.when(F.isnotnull(name), F.format_string("%.2f", name)) for name in names}
     )

@@ -1,13 +1,13 @@
-"""Invented purchase histories of any size, for trying out and load-testing the jobs."""
+"""Purchase histories of any size, made up for the tests."""
 
-import json
-from dataclasses import asdict, dataclass
+import math
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.functions.draws import standard_normal, uniform, uniform_integer
+from buyerscope.functions.draws import uniform
 from buyerscope.functions.money import round_to_hundredths
 from buyerscope.functions.times import wall_clock
 
@@ -16,7 +16,15 @@ SPENDING_BANDS = ((0.2, 250, 55), (0.5, 120, 30), (0.3, 55, 18))
 SMALLEST_AMOUNT = 5.0
 CUSTOMER_ID_FORMAT = "CUST%04d"
 
-CUSTOMERS_PER_TASK = 2_000_000
+
+def uniform_integer(draw: Column, low: int, high: int) -> Column:
+    """A uniform draw turned into a whole number from ``low`` to ``high``, both included."""
+    return (F.floor(draw * (high - low + 1)) + low).cast("int")
+
+
+def standard_normal(first: Column, second: Column) -> Column:
+    """Two uniform draws turned into a normal one by the Box-Muller transform."""
+    return F.sqrt(F.log(first) * -2) * F.cos(second * math.tau)
 
 
 @dataclass(frozen=True)
@@ -33,30 +41,11 @@ class SyntheticShop:
     start_date: date = date(2024, 1, 1)
     end_date: date = date(2025, 12, 31)
     random_state: int = 42
-    min_rows: int = 1000
-
-    def __post_init__(self) -> None:
-        if self.num_customers < 1:
-            raise ValueError("The shop needs at least one customer.")
-        if not 1 <= self.min_transactions <= self.max_transactions:
-            raise ValueError("Need 1 <= min transactions <= max transactions.")
-        if self.start_date > self.end_date:
-            raise ValueError("The start date lies after the end date.")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The transactions of ``num_customers`` customers. Fewer than ``min_rows`` is an error."""
-        tasks = max(self.num_customers // CUSTOMERS_PER_TASK, spark.sparkContext.defaultParallelism)
-        numbers = spark.range(1, self.num_customers + 1, numPartitions=tasks)
-        ids = numbers.select(F.format_string(CUSTOMER_ID_FORMAT, "id").alias("customer_id"))
-        orders = self.orders_of(ids)
-        certain_rows = self.num_customers * self.min_transactions
-        if certain_rows < self.min_rows and orders.count() < self.min_rows:
-            raise ValueError(f"These settings give fewer than {self.min_rows} transactions.")
-        return orders
-
-    def version(self, spark: SparkSession) -> str:
-        """A text that is equal for shops with equal rows."""
-        return json.dumps(asdict(self), default=str)
+        """The transactions of ``num_customers`` customers."""
+        customer = F.format_string(CUSTOMER_ID_FORMAT, "id").alias("customer_id")
+        return self.orders_of(spark.range(1, self.num_customers + 1).select(customer))
 
     def orders_of(self, customers: DataFrame) -> DataFrame:
         """Invented transactions for every ``customer_id`` of a table."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from buyerscope import cli, run
+from buyerscope.operators import features
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.labels import SEGMENTS
 from buyerscope.operators.model import SegmentModel
@@ -22,9 +23,9 @@ from buyerscope.plans.scores_sql import RFM_SCORES
 from buyerscope.run import RunStopped, is_finished, run_segmentation
 from buyerscope.settings import Settings
 from buyerscope.sources import exports
-from buyerscope.sources.synthetic import SyntheticShop
 from tests import brute_force
 from tests.brute_force import first_best, stored_fits, values_of, web_customers, z_scores
+from tests.synthetic_shop import SyntheticShop
 from tests.tables import RAW, assert_matches_sql, csv_rows, rows_of, spark_frame, sql_frame
 
 QUICK = Settings(restarts=2)
@@ -146,8 +147,9 @@ def test_command_on_a_csv_file_with_its_own_names_and_formats(spark, tmp_path):
     arguments += ["--time-column=Day", "--amount-column=Sum", "--time-format=dd.MM.yyyy"]
     arguments += ["--decimal-comma", "--restarts=2", "--resume", f"--output-dir={tmp_path / 'out'}"]
     assert cli.main([*arguments, "--max-passes=1"], spark) == cli.STOPPED
-    assert cli.main(arguments, spark) == 0
-    assert len(csv_rows(tmp_path / "out" / exports.TRANSACTIONS_CSV)) == 150
+    assert cli.main([*arguments, "--header=customer_id=Buyer No."], spark) == 0
+    header = ["Buyer No.", "order_ts", "amount"]
+    assert len(csv_rows(tmp_path / "out" / exports.TRANSACTIONS_CSV, header)) == 150
     assert len(csv_rows(tmp_path / "out" / exports.CUSTOMERS_CSV)) == 40
 
 
@@ -157,24 +159,35 @@ def test_command_on_a_csv_file_with_its_own_names_and_formats(spark, tmp_path):
         "--min-k=1",
         "--max-k=4",
         "--restarts=0",
-        "--num-customers=0",
-        "--num-customers=100",
-        "--min-transactions=0",
-        "--max-transactions=2",
-        "--start-date=2026-02-01",
-        "--analysis-date=2025-12-31",
         "--analysis-date=tomorrow",
         "--max-passes=3",
     ],
 )
-def test_bad_options_fail_before_anything_is_written(spark, tmp_path, caplog, option):
-    assert cli.main([option, f"--output-dir={tmp_path / 'out'}"], spark) == cli.FAILED
+def test_bad_options_fail_before_anything_is_written(spark, tiny, tmp_path, caplog, option):
+    folders = [f"--input={tiny}/purchases.parquet", f"--output-dir={tmp_path / 'out'}"]
+    assert cli.main([option, *folders], spark) == cli.FAILED
     assert caplog.records[-1].levelno == logging.ERROR and "ValueError" in caplog.text
     assert not file_times(tmp_path)
 
 
+def test_the_command_refuses_to_run_without_an_input(spark, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([f"--output-dir={tmp_path / 'out'}"], spark)
+    assert not file_times(tmp_path)
+
+
+def test_a_run_stores_only_valid_orders_and_its_features_once(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.delattr(features, "materialize")
+    raw = spark.read.parquet(f"{odd}/raw_transactions.parquet")
+    with pytest.raises(RunStopped):
+        run_segmentation(raw, str(tmp_path), QUICK, input_version="v1", max_passes=1)
+    (stored,) = tmp_path.glob("stages/*/transactions-*")
+    (kept,) = sql_frame(CLEANING_REPORT, odd)["kept_rows"]
+    assert spark.read.parquet(str(stored)).count() == kept
+
+
 def test_failure_ends_the_process_with_a_non_zero_status():
-    command = [sys.executable, "-m", "buyerscope", "--min-k=1"]
+    command = [sys.executable, "-m", "buyerscope", "--input=orders", "--min-k=1"]
     done = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=120)
     assert done.returncode == cli.FAILED
     assert b"The segmentation failed." in done.stderr

@@ -6,14 +6,16 @@ from decimal import Decimal
 from functools import partial
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
 from buyerscope.functions import draws, money, parsing, times
 from buyerscope.functions.csv_lines import split_fields, unquote
+from buyerscope.functions.formatting import plain_decimal
 from buyerscope.operators.bounded import local_table
+from tests.synthetic_shop import standard_normal
 from tests.tables import at
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -83,18 +85,35 @@ def test_rounding_is_that_of_numpy(spark):
     assert rounded == {value: np.round(value, 2) for value in values}
 
 
-@few_examples
-@given(st.lists(st.decimals("0.001", "99999", places=3), min_size=1, max_size=200))
+def amounts_of(places: int):
+    return st.lists(st.decimals("0.001", "99999", places=places), min_size=1, max_size=200)
+
+
+@settings(few_examples, max_examples=24)
+@given(amounts_of(places=3) | amounts_of(places=12))
+@example([Decimal("10.1250000004")])
+@example([Decimal("0.0025"), Decimal("0.0025000001")])
+@example([Decimal("1e-10")])
 def test_sums_round_like_exact_decimals(spark, amounts):
     table = local_table(spark, [(float(amount),) for amount in amounts], "amount double")
     total = money.exact_sum("amount")
     exact = float(sum(amounts, Decimal(0)))
     assert table.agg(total, money.round_to_hundredths(total)).first() == (
-        approx(exact, rel=1e-15),
+        approx(exact, rel=1e-15, abs=0),
         np.round(exact, 2),
     )
 
 
+@few_examples
+@given(st.lists(st.floats(-1e15, 1e15, allow_subnormal=False).filter(bool), max_size=50))
+@example([250.0, 0.002, 1e-7, 10000007.0, -12345678.9, 2e23, 0.1 + 0.2, 1e300, 0.0])
+def test_plain_decimals_are_short_and_exact(spark, values):
+    for value, text in applied(spark, plain_decimal, values, "double").items():
+        shortest = np.format_float_positional(value, trim="0")
+        assert float(text) == value
+        assert (len(text), text.index(".")) == (len(shortest), shortest.index("."))
+
+
 def test_huge_amounts_lose_digits_but_do_not_fail(spark):
     table = local_table(spark, [(1e300,), (1e300,), (0.01,)], "amount double")
     assert table.agg(money.exact_sum("amount")).first()[0] == approx(2e300)
@@ -121,7 +140,7 @@ def test_broken_quoting_and_very_long_lines(spark):
 def test_draws_have_their_distributions(spark):
     first, second = (draws.uniform(1, purpose, "id") for purpose in "ab")
     values = spark.range(200_000).select(
-        first, second, draws.standard_normal(first, second), draws.unit_poisson(first)
+        first, second, standard_normal(first, second), draws.unit_poisson(first)
     )
     sample = np.array(values.toArrow().columns)
     assert sample.mean(1) == approx([0.5, 0.5, 0, 1], abs=0.01)

@@ -14,19 +14,13 @@ from buyerscope.operators.bounded import local_table
 from buyerscope.operators.cleaning import clean_transactions
 from buyerscope.operators.labels import label_customers
 from buyerscope.operators.segmentation import CUSTOMER_COLUMNS
-from buyerscope.plans import intake
 from buyerscope.sources import exports, scratch
-from buyerscope.sources.synthetic import SyntheticShop
-from buyerscope.sources.tables import (
-    CATALOG,
-    FILE_FORMATS,
-    TransactionSource,
-    as_transactions,
-    read_table,
-)
+from buyerscope.sources.files import Files
+from buyerscope.sources.tables import CATALOG, FILE_FORMATS, TransactionSource, as_transactions
 from buyerscope.sources.uploads import UploadStore
 from tests.odd_tables import HEADER
 from tests.six_customers import six_in
+from tests.synthetic_shop import SyntheticShop
 from tests.tables import TYPED, at, csv_rows, orders, rows_of, spark_frame
 
 FILES = "file_id long, csv_text string"
@@ -93,13 +87,6 @@ def test_synthetic_shop_at_size(spark):
     assert first_customers != rows_of(SyntheticShop(random_state=1).read(spark))
 
 
-def test_every_account_gets_the_same_invented_orders_under_any_partitioning(spark, odd):
-    accounts = read_table(spark, odd, "shoppers")
-    invented = rows_of(intake.generate_transactions(spark, odd))
-    assert {row[:1] for row in invented} == set(rows_of(accounts, "customer_id"))
-    assert invented == rows_of(SyntheticShop().orders_of(accounts.repartition(5)))
-
-
 def test_uploads_are_split_into_transactions_and_quarantine(spark, tmp_path):
     # Made up for the test, with deliberately broken lines.
     texts = [f'{HEADER}\n\nA,2025-01-01,5\n"B,2025-01-01,5\nC,5\nD,soon,0', "Name\nE", HEADER, None]
@@ -185,6 +172,24 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert len(csv_rows(replaced)) == 5
 
 
+def test_a_failed_rename_leaves_the_earlier_export_in_place(spark, tmp_path, monkeypatch):
+    exports.write_csv(spark.range(2), str(tmp_path), "numbers.csv")
+    rename = Files.rename
+    monkeypatch.setattr(
+        Files, "rename", lambda own, old, new: 1 / 0 if "_staging" in old else rename(own, old, new)
+    )
+    with pytest.raises(ZeroDivisionError):
+        exports.write_csv(spark.range(5), str(tmp_path), "numbers.csv")
+    assert csv_rows(tmp_path / "numbers.csv") == [["0"], ["1"]]
+
+
+def test_the_caller_names_the_headers_and_amounts_have_no_exponent(spark, tmp_path):
+    table = orders(spark, ("A", "2025-01-01", 10000007.0), ("B", "2025-01-01", 0.0002))
+    path = exports.export_transactions(table, str(tmp_path), {"customer_id": "Id", "amount": "Sum"})
+    rows = csv_rows(Path(path), ["Id", "order_ts", "Sum"])
+    assert [row[2] for row in rows] == ["10000007.0", "0.0002"]
+
+
 def test_releasing_scratch_tables_spares_everything_else(spark):
     table = scratch.materialize(spark.range(3), "numbers")
     output = scratch.new_folder(spark, "kept")
