@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions.money import exact_sum, round_to_hundredths
 from buyerscope.operators.bounded import attach, compute_once
 from buyerscope.operators.features import FEATURES
-from buyerscope.operators.ordered import with_rank
 from buyerscope.operators.scoring import SCORES
 
 # The four segments, in business order.
@@ -111,5 +110,5 @@ def label_customers(
 def rank_clusters(labelled: DataFrame) -> DataFrame:
     """Add ``place``: best quality first, then higher mean total score, spend and frequency."""
     falling = ("quality_score", "avg_rfm_score", "avg_monetary", "avg_frequency")
-    ranked = with_rank(labelled, [*(-F.col(name) for name in falling), "cluster"])
-    return ranked.withColumnRenamed("rank", "place")
+    best_first = Window.orderBy(*map(F.desc, falling), "cluster")
+    return labelled.withColumn("place", F.row_number().over(best_first).cast("long"))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from buyerscope.functions.times import days
 from buyerscope.operators.accounts import UNKNOWN
 from buyerscope.operators.bounded import attach, compute_once
-from buyerscope.operators.cleaning import accepted_time, cleaning_counts, screen_transactions
+from buyerscope.operators.cleaning import (
+    TRANSACTION_COLUMNS,
+    accepted_time,
+    cleaning_counts,
+    screen_transactions,
+)
 from buyerscope.operators.features import Period, features_by_period, stack_features
 from buyerscope.operators.selection import order_statistics
 
@@ -23,8 +28,12 @@ def feed_quality(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Data
     """Invalid, late, future-dated and repeated rows per day of ``received_at`` and channel.
 
     Copies are merged first, on each executor and then across them, and each row is parsed once.
+    Free text only tells copies apart, so just its digest is shuffled.
     """
-    different = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    used = (*TRANSACTION_COLUMNS, "sales_channel", "received_at")
+    free_text = [name for name, kind in raw.dtypes if kind == "string" and name not in used]
+    narrow = raw.withColumns({name: F.unhex(F.sha2(name, 256)) for name in free_text})
+    different = narrow.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     ordered, received, copies = accepted_time(), F.col("received_at"), F.col("copies")
     timing = {
         "late_rows": received > ordered + days(late_after_days),

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.operators.bounded import attach
+from buyerscope.operators.bounded import attach, compute_once
 from buyerscope.operators.features import FEATURES, stack_features
 from buyerscope.operators.ordered import with_rank
 from buyerscope.operators.selection import order_statistics
@@ -45,9 +45,12 @@ def score_features(
     With ``by`` each group is scored on its own, and a group of one gets null scores. Without it,
     fewer than two customers is an error.
     """
-    if not by and len(features.select(F.lit(1)).head(2)) < 2:
-        raise ValueError("Quartile scores need at least two customers.")
-    return apply_quartiles(features, quartile_cuts(features, by, tie_break), by, tie_break)
+    cuts = quartile_cuts(features, by, tie_break)
+    if not by:
+        cuts = compute_once(cuts)
+        if not cuts.first().recency_cuts:
+            raise ValueError("Quartile scores need at least two customers.")
+    return apply_quartiles(features, cuts, by, tie_break)
 
 
 def quartile_cuts(
