@@ -1,18 +1,57 @@
 """Jobs that label customers, for given groups or around the personas, and report on segments."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators import diagnostics, labels, reports
 from buyerscope.operators.accounts import with_account
-from buyerscope.operators.features import features_of_totals, merged_totals, monthly_totals
+from buyerscope.operators.cleaning import valid_transactions
+from buyerscope.operators.features import (
+    build_features,
+    features_of_totals,
+    merged_totals,
+    monthly_totals,
+)
+from buyerscope.operators.filter_rules import filter_rules
+from buyerscope.operators.recommendations import recommend_products
 from buyerscope.operators.scoring import score_features
 from buyerscope.operators.segmentation import CUSTOMER_COLUMNS, preview, segment_customers
 from buyerscope.plans.retailer import TILLS, WEB_SHOP, Retailer
+from buyerscope.plans.scores import ORDERS_ANALYSIS_DATE
 from buyerscope.settings import ANALYSIS_DATE
 from buyerscope.sources import exports
+from buyerscope.sources.dashboard import Dashboard, DashboardFile, read_records, refresh_dashboard
 from buyerscope.sources.scratch import materialize, new_folder
+from buyerscope.sources.tables import as_transactions
 
 TOP_CUSTOMERS = 100
+RECOMMENDATIONS = 5
+
+# The file names and headers that the retailer's dashboards are built on.
+DASHBOARD = Dashboard(
+    DashboardFile("synthetic_transactions.csv", ("CustomerID", "OrderDate", "TransactionAmount")),
+    DashboardFile(
+        exports.CUSTOMERS_CSV,
+        (
+            "CustomerID",
+            "Recency",
+            "Frequency",
+            "Monetary",
+            "R_Score",
+            "F_Score",
+            "M_Score",
+            "RFM_Score",
+            "Cluster",
+            "Segment",
+            "ClusterQualityScore",
+        ),
+    ),
+    DashboardFile(
+        exports.SUMMARY_CSV,
+        ("Segment", "CustomerCount", "AvgRecency", "AvgFrequency", "AvgMonetary", "AvgRFMScore"),
+    ),
+)
 
 
 def segments_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +90,31 @@ def export_summary(spark: SparkSession, data_dir: str, output_dir: str = "") ->
     return exports.read_csv(spark, path, summary.schema)
 
 
+def publish_dashboard_files(
+    spark: SparkSession, data_dir: str, output_dir: str = "", dashboard: Dashboard = DASHBOARD
+) -> DataFrame:
+    """Refresh the three files that existing dashboards load, and return their records."""
+    retailer, folder = Retailer(spark, data_dir), output_dir or new_folder(spark, "dashboard")
+    refresh_dashboard(retailer.orders(WEB_SHOP), retailer.segments(), folder, dashboard)
+    return reduce(DataFrame.union, (read_records(spark, folder, file) for file in dashboard))
+
+
+def segment_filter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments as at most sixteen plain ranges, for tools that filter without the model."""
+    return filter_rules(segments_from_centres(spark, data_dir))
+
+
+def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each buyer in ``orders``, their segment's five favourite products that they lack."""
+    retailer = Retailer(spark, data_dir)
+    columns = "o_custkey", "o_orderdate", "o_totalprice"
+    orders = valid_transactions(as_transactions(retailer.table("orders"), *columns))
+    customers = segment_customers(build_features(orders, ORDERS_ANALYSIS_DATE), retailer.personas())
+    lines = retailer.table("lineitem").withColumnRenamed("l_partkey", "product_id")
+    purchases = orders.join(lines, orders["o_orderkey"] == lines["l_orderkey"])
+    return recommend_products(customers, purchases, RECOMMENDATIONS)
+
+
 def top_customers_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred biggest spenders of each segment, for personal outreach."""
     return reports.top_spenders(segments_from_centres(spark, data_dir), TOP_CUSTOMERS)

@@ -1,6 +1,15 @@
 """What the labelling and reporting jobs return, in DuckDB SQL."""
 
-from buyerscope.plans.retailer_sql import TILL_SCORES, WEB_SEGMENTS, exact_sum, hundredths, labelled
+from buyerscope.plans.retailer_sql import (
+    IS_VALID,
+    TILL_SCORES,
+    WEB_SEGMENTS,
+    exact_sum,
+    features,
+    hundredths,
+    labelled,
+    segmented,
+)
 
 _SCORED = "customer_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_score"
 
@@ -97,3 +106,22 @@ LABEL_WEIGHT_SENSITIVITY = f"""WITH {_STAFF_GROUPS},
     FROM triples LEFT JOIN labelled USING (r_tenths, f_tenths, m_tenths)
         LEFT JOIN usual USING (customer_id)
     GROUP BY ALL"""
+
+SEGMENT_RECOMMENDATIONS = f"""WITH
+    renamed AS (
+        SELECT o_orderkey, o_custkey AS customer_id, o_orderdate AS order_ts, o_totalprice AS amount
+        FROM orders),
+    valid AS (SELECT * FROM renamed WHERE {IS_VALID}),
+    features AS (SELECT customer_id, {features("DATE '2001-08-02'")} FROM valid GROUP BY ALL),
+    {segmented("features")},
+    bought AS (
+        SELECT DISTINCT customer_id, l_partkey AS product_id
+        FROM valid JOIN lineitem ON o_orderkey = l_orderkey WHERE l_partkey IS NOT NULL),
+    popular AS (
+        SELECT segment, product_id, count(*) AS buyers
+        FROM bought JOIN labelled USING (customer_id) GROUP BY ALL)
+    SELECT customer_id,
+        row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) AS place,
+        segment, product_id, buyers
+    FROM labelled JOIN popular USING (segment) ANTI JOIN bought USING (customer_id, product_id)
+    QUALIFY place <= 5"""

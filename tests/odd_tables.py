@@ -35,7 +35,7 @@ UPLOADS = [
     f",{HEADER}\n" + "".join(f",CU{n % 9},2025-03-01,{n}\n" for n in range(4500)),
 ]
 
-UNCHANGED = ("persona_centres", "start_centres", "run_settings", "orders", "events")
+UNCHANGED = ("persona_centres", "start_centres", "run_settings", "orders", "lineitem", "events")
 
 
 def write_odd_tables(folder: Path, model: Path, seed: int = 1) -> None:
