@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from buyerscope.llm.batches import split_words
 
@@ -26,14 +27,14 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str | Path, end_id: int) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._end = pack("<I", end_id)
+        self._end = _packed([end_id])
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._ignores_spacing:
             ids = self._encode_by_word(texts)
         else:
-            ids = pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+            ids = pa.array(map(self._text_ids, texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     @cached_property
@@ -43,15 +44,28 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
+    @cached_property
+    def _has_only_markers_added(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return not any(token.content.isalpha() for token in added)
+
     @cached_property
     def _ignores_spacing(self) -> bool:
-        whole, *by_word = self._tokenize([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(by_word)
+        by_word = b"".join(map(self._word_ids, _SPACING_PROBE.split()))
+        return by_word == self._text_ids(_SPACING_PROBE)
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        id_lists = (encode(text, add_special_tokens=False).ids for text in texts)
-        return [pack(f"<{len(ids)}I", *ids) for ids in id_lists]
+    def _text_ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        # Normalizing and splitting take most of the time, and leave a word of a to z as it is.
+        if word.isascii() and word.isalpha() and word.islower() and self._has_only_markers_added:
+            return _packed([token.id for token in self._model.tokenize(word)])
+        return self._text_ids(word)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words, counts = split_words(texts)
@@ -59,9 +73,13 @@ class Encoder:
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
         new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.array(self._tokenize(distinct[new].tolist()), object)
+        ids[new] = np.fromiter(map(self._word_ids, distinct[new]), object, len(new))
         learned = new[: MAX_REMEMBERED_WORDS - len(self._remembered)]
         self._remembered.update(zip(distinct[learned], ids[learned], strict=True))
         per_word = pa.array(ids, pa.binary()).take(encoded.indices)
         per_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), per_word)
         return pc.binary_join(per_text, b"")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
