@@ -27,15 +27,20 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    return bounded_slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result: str, chunk_bytes: int = CHUNK_BYTES // 4
+) -> Callable[..., Column]:
     """A column function from one that maps a chunk of texts, none of them null, to a value each."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        values = [compute(texts[rows]) for rows in text_slices(texts, chunk_bytes)]
+        # Workers outlive their tasks, and would otherwise keep the most that any task needed.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(values)
 
     return F.arrow_udf(by_chunk, result)
 

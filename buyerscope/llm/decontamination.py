@@ -31,7 +31,8 @@ BLOCK_BYTES = 16 * 2**20
 _WORD = re.compile(r"\w+")
 # A longer piece is looked up by so many leading words, which finds at least the same places.
 _KEY_WORDS = 8
-_FILTER_BITS = 24
+# A table of leading hash bits turns away all but a sixteenth of the windows before any search.
+_SPARE_FILTER_BITS = 4
 _MATCH_FIELDS = ("item_id", "item_words", "distance", "start_word", "end_word")
 
 
@@ -121,8 +122,9 @@ class PieceIndex:
             keys[width == own] = window_hashes(hashes, own)[first[width == own]]
         order = np.argsort(keys)
         self._keys, self._pieces = keys[order], np.stack([item, offset], axis=1)[order]
-        self._filter = np.zeros(2**_FILTER_BITS, bool)
-        self._filter[keys >> np.uint64(64 - _FILTER_BITS)] = True
+        bits = len(keys).bit_length() + _SPARE_FILTER_BITS
+        self._filter, self._shift = np.zeros(2**bits, bool), np.uint64(64 - bits)
+        self._filter[keys >> self._shift] = True
 
     def search(self, chunk: pa.Array) -> pa.Array:
         """The matches in each text."""
@@ -150,7 +152,7 @@ class PieceIndex:
         hashes, found = mix(words), [np.empty((0, 3), np.int64)]
         for width in self._widths:
             windows = window_hashes(hashes, width)
-            place = np.flatnonzero(self._filter[windows >> np.uint64(64 - _FILTER_BITS)])
+            place = np.flatnonzero(self._filter[windows >> self._shift])
             low = self._keys.searchsorted(windows[place], "left")
             high = self._keys.searchsorted(windows[place], "right")
             found.append(np.stack([place, low, high], axis=1)[low < high])

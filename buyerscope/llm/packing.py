@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.llm.batches import text_function
+from buyerscope.llm.batches import CHUNK_BYTES, text_function
 from buyerscope.llm.corpus import broadcast_model, texts
 from buyerscope.llm.packing_plan import GROUPS, LARGE_SHARE, Layout, plan_layouts
 from buyerscope.llm.tokens import ID_BYTES, Encoder
@@ -35,7 +35,7 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int = CAPACIT
     if capacity < 1:
         raise ValueError("A sequence must have room for at least one token.")
     shared = broadcast_model(documents, encoder)
-    encode = text_function(lambda chunk: shared.value.encode(chunk), "binary")
+    encode = text_function(lambda chunk: shared.value.encode(chunk), "binary", CHUNK_BYTES)
     encoded = texts(documents).select("doc_id", encode("text").alias("all_ids"))
     step = capacity * ID_BYTES
     cuts = F.sequence(F.lit(1), F.length("all_ids"), F.lit(step))

@@ -13,7 +13,8 @@ from tokenizers.models import Model
 from buyerscope.llm.batches import split_words
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 1_000_000
+# The ids of about a million words.
+MAX_REMEMBERED_BYTES = 24 * 2**20
 
 _SPACING_PROBE = " It's a  test,\tof 12 (odd)\nspacings: \r\n- déjà vu . "
 
@@ -28,7 +29,8 @@ class Encoder:
     def __init__(self, tokenizer_file: str | Path, end_id: int) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end = _packed([end_id])
-        self._remembered: dict[str, bytes] = {}
+        # Two arrays take a quarter of the memory of a dict.
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._ignores_spacing:
@@ -70,16 +72,23 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words, counts = split_words(texts)
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.fromiter(map(self._word_ids, distinct[new]), object, len(new))
-        learned = new[: MAX_REMEMBERED_WORDS - len(self._remembered)]
-        self._remembered.update(zip(distinct[learned], ids[learned], strict=True))
-        per_word = pa.array(ids, pa.binary()).take(encoded.indices)
+        per_word = self._look_up(encoded.dictionary.cast(pa.string())).take(encoded.indices)
         per_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), per_word)
         return pc.binary_join(per_text, b"")
 
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are tokenized, and remembered while there is room."""
+        places = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known_words) + np.arange(len(new))
+        new_ids = pa.array(map(self._word_ids, new.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(entries)
+
 
 def _packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
