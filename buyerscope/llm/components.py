@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves have no row. Loops and links with a null end are ignored.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = _stored(links.select(*ends).where("node != root"))
+    # The shuffle also keeps a task from needing a second Python worker if links come from one.
+    edges = _stored(links.select(*ends).where("node != root").distinct())
     while not _are_stars(edges):
         edges = _stored(_small_star(_large_star(edges)))
     return edges
