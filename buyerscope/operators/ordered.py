@@ -23,6 +23,8 @@ from buyerscope.functions.evaluation import evaluated_once
 ROWS_PER_SLICE = 250_000
 MIN_SLICES = 2**5
 MAX_SLICES = 2**15
+# Slices are hashed to tasks, so each task needs several for the load to even out.
+SLICES_PER_TASK = 2
 SAMPLE_ROWS_PER_SLICE = 16
 TOP_SHARDS = 32
 
@@ -139,7 +141,9 @@ class _Slices:
 def _sample_cuts(keyed: DataFrame, key_type: DataType) -> list[str]:
     """Ascending encoded keys, one fewer than a power of two, that cut the rows evenly."""
     count = max(keyed.count(), 1)
-    wanted = min(max(count / ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_balance = min(tasks * SLICES_PER_TASK, count / SAMPLE_ROWS_PER_SLICE)
+    wanted = min(max(count / ROWS_PER_SLICE, for_balance, MIN_SLICES), MAX_SLICES)
     slices = 2 ** math.ceil(math.log2(wanted))
     size = slices * SAMPLE_ROWS_PER_SLICE
     text = encode(F.col("_key"))
