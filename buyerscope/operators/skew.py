@@ -1,14 +1,61 @@
 """Keeping tasks evenly loaded."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.operators.bounded import local_table
+
 # An account is busy above a share of all rows, but never below the floor and always above the cap.
 BUSY_SHARE = 1 / 64
 BUSY_FLOOR = 10_000
 BUSY_CAP = 1_000_000
 SAMPLED_ROWS_AT_LIMIT = 100
 
+ROWS_PER_SALT = 100_000
+MAX_SALTED_KEYS = 50_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    counts: DataFrame | None = None,
+    rows_per_salt: int | None = None,
+) -> DataFrame:
+    """``rows.join(lookup, on, how)``, with the rows of each frequent key dealt over many tasks.
+
+    Adaptive execution cannot split a join whose other side comes straight from an aggregate. Here
+    a key gets one *salt* for every ``rows_per_salt`` of its rows, a hash of the whole row picks one
+    of them, and the key's lookup rows are repeated for each. Only the ``MAX_SALTED_KEYS`` most
+    frequent keys are listed and broadcast. Any other holds less than that fraction of the rows, and
+    is joined like a rare one.
+
+    ``counts``, with the key and its ``count`` in ``rows``, saves a pass if the caller has it. Wrong
+    counts affect the balance of the tasks and never the result.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("Only inner and left joins can repeat their lookup rows.")
+    limit = rows_per_salt or ROWS_PER_SALT
+    counts = (rows.groupBy(*on).count() if counts is None else counts).select(*on, "count")
+    frequent = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    if not frequent:
+        return rows.join(lookup, list(on), how)
+    listed = [(*key, math.ceil(count / limit)) for *key, count in frequent]
+    columns = f"{counts.drop('count').schema.toDDL()}, _salts long"
+    salts = F.broadcast(local_table(rows.sparkSession, listed, columns))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(salts, list(on), "left").fillna(1, ["_salts"])
+
+    dealt = with_salts(rows).selectExpr("*", "pmod(xxhash64(*), _salts) AS _salt")
+    repeated = with_salts(lookup).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
 
 def busy_accounts(rows: DataFrame) -> DataFrame:
     """The ``customer_id`` of each busy account, and its ``count`` in a sample of the rows.
