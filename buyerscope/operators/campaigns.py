@@ -1,8 +1,9 @@
 """Recipient lists for campaigns, and what campaigns achieved.
 
 The send log has one row per ``contact_id``, possibly repeated as exact copies. Contacts are never
-joined to orders, which would pair all contacts of a busy account with all its orders. The two are
-merged into one timeline per customer, and each row looks back along it.
+joined to orders, which would pair all contacts of a busy account with all its orders. A contact
+either looks up one row that sums up the orders around it, or the two are merged into one timeline
+per customer, along which each row looks back.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from buyerscope.functions.times import days
 from buyerscope.operators.bounded import attach, lookup_table
 from buyerscope.operators.features import feature_columns, order_totals, total_spend
 from buyerscope.operators.ordered import with_preceding, with_rank
+from buyerscope.operators.skew import salted_join
 from buyerscope.sources.scratch import ROW_ID, materialize, materialize_numbered
 
 RESPONSE_DAYS = 14
@@ -71,25 +73,25 @@ def lift(
 ) -> DataFrame:
     """Per campaign: the conversion rate of messaged contacts minus that of the control group.
 
-    A contact converts if the customer's last order before the response window closes lies in it.
+    A contact converts if the customer orders when it is sent or less than ``response_days`` later.
+    Time is cut into periods of that length. A response window is then the end of one period and
+    the start of the next, so the last order of the one and the first of the other decide it.
     """
-    window_end = F.col("sent_at") + days(response_days)
-    timeline = _look_back(
-        addressed_contacts(contacts).distinct().withColumn("time", window_end),
-        transactions.selectExpr("customer_id", "order_ts AS time"),
-        maxima={"last_order_ts": F.when(F.isnull("contact_id"), F.col("time"))},
-    )
-    converted, holdout = F.col("last_order_ts") >= F.col("sent_at"), F.col("holdout")
+    sent_at, holdout = F.col("sent_at"), F.col("holdout")
+    sent = addressed_contacts(contacts).withColumn("period", _period(sent_at, response_days))
+    key = ["customer_id", "period"]
+    nearby = _orders_around_period_ends(transactions, response_days)
+    outcomes = salted_join(sent.distinct(), nearby, key, "left", counts=sent.groupBy(*key).count())
+    closes_at = sent_at + days(response_days)
+    converted = F.exists(F.array("last", "next"), lambda at: (at >= sent_at) & (at < closes_at))
     groups = {
         "treated": ~holdout,
         "treated_converted": ~holdout & converted,
         "control": holdout,
         "control_converted": holdout & converted,
     }
-    counts = (
-        timeline.where("contact_id IS NOT NULL")
-        .groupBy("campaign_id")
-        .agg(*(F.count_if(member).alias(name) for name, member in groups.items()))
+    counts = outcomes.groupBy("campaign_id").agg(
+        *(F.count_if(member).alias(name) for name, member in groups.items())
     )
     treated_rate = F.try_divide("treated_converted", "treated")
     control_rate = F.try_divide("control_converted", "control")
@@ -166,6 +168,25 @@ def features_at_contact(contacts: DataFrame, transactions: DataFrame) -> DataFra
     )
 
 
+def _period(time: Column, length_days: int) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / max(length_days, 1))
+
+
+def _orders_around_period_ends(transactions: DataFrame, length_days: int) -> DataFrame:
+    """Per customer and ``period``: its ``last`` order time, and the first of the ``next``."""
+    time = F.col("order_ts")
+    own = _period(time, length_days)
+    periods = F.posexplode(F.array(own, own - 1)).alias("lag", "period")
+    return (
+        transactions.select("customer_id", "order_ts", periods)
+        .groupBy("customer_id", "period")
+        .agg(
+            F.max(F.when(F.col("lag") == 0, time)).alias("last"),
+            F.min(F.when(F.col("lag") == 1, time)).alias("next"),
+        )
+    )
+
+
 def _look_back(first: DataFrame, second: DataFrame, **totals: dict[str, Column]) -> DataFrame:
     """Both tables in ``time`` order per customer, ``first`` ahead at ties, with running totals."""
     sides = [side.withColumn("side", F.lit(number)) for number, side in enumerate((first, second))]

@@ -1,6 +1,9 @@
 """Campaign jobs on a few rows that lie exactly on their boundaries, worked out by hand."""
 
-from datetime import date
+import random
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from buyerscope.operators import campaigns
 from buyerscope.operators.bounded import local_table
@@ -44,6 +47,31 @@ def test_a_response_window_holds_its_start_but_not_its_end(spark):
     assert rows_of(result) == [(1, "x", 4, 2, 1, 1, -0.5), (2, "x", 0, 0, 0, 0, None)]
 
 
+@pytest.mark.parametrize("response_days", [0, 1, 14])
+def test_conversions_equal_a_search_through_all_orders(spark, response_days):
+    draw, window = random.Random(response_days), timedelta(days=response_days)
+
+    def event():
+        time = datetime(1969, 12, 1) + timedelta(hours=12 * draw.randrange(140))
+        return f"C{draw.randrange(40)}", time
+
+    bought = [event() for _ in range(160)]
+    contacts = [(n, 1 + n % 2, *event(), False) for n in range(600)]
+    converted = [
+        campaign
+        for _, campaign, who, sent, _ in contacts
+        if any(buyer == who and sent <= time < sent + window for buyer, time in bought)
+    ]
+    result = campaigns.lift(
+        two_campaigns(spark),
+        local_table(spark, contacts, CONTACTS),
+        local_table(spark, [(*order, 1.0) for order in bought], TYPED),
+        response_days,
+    )
+    expected = [(campaign, converted.count(campaign)) for campaign in (1, 2)]
+    assert rows_of(result, "campaign_id", "treated_converted") == expected
+
+
 def test_the_last_message_takes_the_credit_and_ties_go_to_the_highest_id(spark):
     contacts = send_log(
         spark,
