@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Both steps are a partially aggregated minimum and a join, so no node's neighbours ever meet in one
-group. The number of rounds grows with the logarithm of a component's size, not with its diameter.
+Both steps are a partially aggregated minimum and a join, which is salted for the root of a large
+star, so no node's neighbours ever meet in one task. The number of rounds grows with the logarithm
+of a component's size, not with its diameter.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.operators.skew import salted_join
 from buyerscope.sources.scratch import materialize
 
 
@@ -38,12 +40,15 @@ def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    joined = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    joined = salted_join(edges, _lowest_neighbours(edges, "root"), ["root"], "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node and its smaller neighbours to the smallest of them."""
+    """Hand each node and its smaller neighbours to the smallest of them.
+
+    No key is frequent here, since contraction leaves a node one smaller neighbour per batch.
+    """
     joined = edges.join(_lowest_neighbours(edges, "node"), "node")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 

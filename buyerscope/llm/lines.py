@@ -3,7 +3,8 @@
 A line's *spread* is the number of different sites it is seen on. Every line hash gets a HyperLogLog
 sketch of its sites, built in the map tasks and merged by the aggregation, so the state of a line
 stays small however common it is. Only lines whose estimate is too near the threshold to trust are
-counted exactly. All steps are built-in Spark functions.
+counted exactly. The joins back to a line's occurrences are salted where it is very common. All
+steps are built-in Spark functions.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.evaluation import evaluated_once
 from buyerscope.llm.corpus import bind, keyed_rows, row_key, texts
+from buyerscope.operators.skew import salted_join
 from buyerscope.sources.scratch import materialize
 
 MIN_SITES = 5
@@ -70,20 +72,22 @@ def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
 def widespread_lines(
     occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """``line_hash``, ``first_id``, ``sites`` and ``is_exact`` of the lines on ``min_sites``."""
+    """``line_hash``, ``first_id``, ``count``, ``sites`` and ``is_exact`` of widespread lines."""
     if min_sites < 2:
         raise ValueError("A line must be on at least two sites to recur across sites.")
     doubt = 1 + _TRUSTED_ERRORS * min_sites * 1.04 / math.sqrt(2**sketch_bits)
     estimates = occurrences.groupBy("line_hash").agg(
         F.min("key.id").alias("first_id"),
+        F.count("*").alias("count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", sketch_bits)).alias("sites"),
     )
     possible = estimates.where(F.col("sites") >= max(min_sites - doubt, 2))
     possible = possible.withColumn("is_exact", F.col("sites") <= min_sites + doubt)
     possible = materialize(possible, "line-spread")
+    doubtful = possible.where("is_exact")
     counted = (
-        occurrences.join(possible.where("is_exact"), "line_hash")
-        .groupBy("line_hash", "first_id", "is_exact")
+        salted_join(occurrences, doubtful, ["line_hash"], counts=doubtful)
+        .groupBy("line_hash", "first_id", "count", "is_exact")
         .agg(F.count_distinct("site_hash").alias("sites"))
     )
     return possible.where("NOT is_exact").unionByName(counted.where(F.col("sites") >= min_sites))
@@ -94,7 +98,8 @@ def _cleaned(
 ) -> DataFrame:
     """Each ``row`` with its new text and counts. Texts are shuffled once, and never as lines."""
     occurrences = materialize(line_occurrences(documents, site), "lines")
-    doomed = occurrences.join(widespread_lines(occurrences, min_sites, sketch_bits), "line_hash")
+    shared = materialize(widespread_lines(occurrences, min_sites, sketch_bits), "shared-lines")
+    doomed = salted_join(occurrences, shared, ["line_hash"], counts=shared)
     if keep_first:
         doomed = doomed.where("NOT key.id <=> first_id")
     removals = doomed.groupBy("key").agg(F.collect_set("line_no").alias("removed"))

@@ -6,6 +6,9 @@ differ by more than the radius hold no link. Such pairs are skipped without bein
 looks up just the counts within reach. The other pairs are compared in full, by exclusive-or and bit
 count. A larger corpus gets more ranges, which keeps the work per fingerprint almost level. The
 number of ranges and the tile size never change the result.
+
+Copies crowd one fingerprint, and near copies one set of counts and one component. The joins on
+these keys are salted, so that the tile pairs and the rows of a crowd are shared among tasks.
 """
 
 import math
@@ -23,6 +26,7 @@ from buyerscope.functions.constants import decode
 from buyerscope.llm.batches import as_bytes, text_function
 from buyerscope.llm.components import connected_components
 from buyerscope.llm.corpus import keyed_rows, row_key, texts
+from buyerscope.operators.skew import salted_join
 from buyerscope.sources.scratch import materialize
 
 BITS = 64
@@ -46,8 +50,8 @@ def near_duplicate_groups(
     Texts without words have fingerprint 0 and link like any other. Repeated rows come back
     repeated. A row with a null id links too, but names no component: one of only such rows is null.
     """
-    prints, groups = _grouped(documents, shingle_words, radius)
-    return prints.join(groups, "fingerprint").select(
+    prints, distinct = _fingerprints(documents, shingle_words)
+    return salted_join(prints, _groups(distinct, radius), ["fingerprint"], counts=distinct).select(
         F.col("key.id").alias("doc_id"), "fingerprint", F.col("first.id").alias("component_id")
     )
 
@@ -56,8 +60,8 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that of the smallest id, nulls last."""
-    _, groups = _grouped(documents, shingle_words, radius)
-    keepers = groups.where("is_root").select(F.col("first").alias("key"))
+    _, distinct = _fingerprints(documents, shingle_words)
+    keepers = _groups(distinct, radius).where("is_root").select(F.col("first").alias("key"))
     kept = keyed_rows(documents).join(keepers.hint("shuffle_hash"), "key", "left_semi")
     return kept.dropDuplicates(["key"]).select("row.*")
 
@@ -82,7 +86,7 @@ def close_pairs(
     tile_size: int = TILE_SIZE,
     ranges: int | None = None,
 ) -> DataFrame:
-    """Each pair ``one``, ``other`` within the radius, once, from a table of distinct fingerprints."""
+    """Each pair ``one``, ``other`` within the radius, once, from distinct fingerprints."""
     if not 0 <= radius <= BITS:
         raise ValueError(f"The radius must be from 0 to {BITS} bits.")
     ranges = ranges or _cheapest_ranges(fingerprints.count(), radius)
@@ -94,23 +98,29 @@ def close_pairs(
         "if(forall(step, change -> change = 0), part, -1) AS from_part",
         "members AS visitors",
     )
-    pairs = visitors.join(tiles, "counts").where("from_part <= part")
+    pairs = salted_join(tiles, visitors, ["counts"], rows_per_salt=1).where("from_part <= part")
     compared = pairs.selectExpr("visitors", "members", "from_part = part AS is_same")
     return compared.mapInArrow(partial(_compare_tiles, radius), "one long, other long")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and for each distinct fingerprint the ``first`` row of its group."""
+def _fingerprints(documents: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint, and each distinct one with its ``first`` row and ``count``."""
     columns = row_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
     prints = materialize(texts(documents).select(*columns), "fingerprints")
     first = F.min(F.struct(F.isnull("key.id").alias("is_nameless"), "key")).alias("first")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(first, F.count("*").alias("count"))
+    return prints, materialize(distinct, "distinct-fingerprints")
+
+
+def _groups(distinct: DataFrame, radius: int) -> DataFrame:
+    """For each distinct fingerprint, the ``first`` row of its group and whether it ``is_root``."""
     roots = connected_components(close_pairs(distinct, radius))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
-    groups = rooted.drop("first").join(firsts, "root")
-    return prints, groups.selectExpr("fingerprint", "first", "fingerprint = root AS is_root")
+    members, sizes = rooted.select("fingerprint", "root"), roots.groupBy("root").count()
+    groups = salted_join(members, firsts, ["root"], counts=sizes)
+    return groups.selectExpr("fingerprint", "first", "fingerprint = root AS is_root")
 
 
 def _fingerprint(data: bytes, shingle_words: int) -> int:
@@ -160,7 +170,7 @@ def _tiles(fingerprints: DataFrame, ranges: int, tile_size: int) -> DataFrame:
     parts = counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     part = F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")
     members = F.collect_list("fingerprint").alias("members")
-    return counted.join(parts, "counts").groupBy("counts", part).agg(members)
+    return salted_join(counted, parts, ["counts"]).groupBy("counts", part).agg(members)
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
