@@ -2,10 +2,9 @@
 
 Documents with smaller ids are the *reference* (Kuruppu, Puglisi and Zobel, 2010). It is cut into
 blocks of bounded size, each indexed by its windows of ``min_words`` words. A text is factored
-greedily against a block: at the first window that the index knows, the match is extended word by
-word for as long as it holds. A greedy cut can hide a match that straddles it, so parsing resumes
-with the windows across the factor's boundary. Factors of ``min_words`` words become spans to
-remove.
+greedily against a block (see ``factoring``): from the first window that the index knows, it takes
+the longest match. A greedy cut can hide a match that straddles it, so parsing resumes with the
+windows across the factor's boundary. Factors of ``min_words`` words become spans to remove.
 
 ``window_directory`` tells each segment which blocks it needs, so that no text meets all of them and
 the result is still that of parsing against every block. Factors are compared word for word, so a
@@ -17,12 +16,11 @@ import math
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.llm.batches import mix, owners, split_words, starts, text_slices, window_hashes
+from buyerscope.llm.batches import split_words, text_slices
 from buyerscope.llm.corpus import (
     WORD,
     materialize_and_unshuffle,
@@ -31,13 +29,14 @@ from buyerscope.llm.corpus import (
     texts,
     words,
 )
+from buyerscope.llm.factoring import FACTOR, factor_excerpts
 from buyerscope.llm.window_directory import Sizing, find_routes
+from buyerscope.operators.skew import salted_join
 
 MIN_WORDS = 13
 
 # So many consecutive segments of a reference document go to one block.
 _SEGMENTS_TOGETHER = 64
-_FACTOR = ("doc_id", "text_hash", "start", "length", "source_id", "source_start")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
@@ -81,9 +80,9 @@ def repeated_factors(
     excerpts = _excerpts(corpus, _requests(routes, sizing), min_words, sizing.segment_windows)
 
     def parse(task: pa.Table) -> pa.Table:
-        return _factor(task.sort_by([("doc_id", "ascending"), ("first", "ascending")]), min_words)
+        return factor_excerpts(task, min_words)
 
-    columns = ", ".join(f"{name} long" for name in _FACTOR)
+    columns = ", ".join(f"{name} long" for name in FACTOR)
     factors = excerpts.groupBy("block", "shard").applyInArrow(parse, columns)
     return materialize_and_unshuffle(factors, "factors")
 
@@ -103,7 +102,8 @@ def _requests(routes: DataFrame, sizing: Sizing) -> DataFrame:
         indexed.distinct().withColumn("is_reference", F.lit(True))
     )
     wanted = F.collect_list(F.struct("segment", "block", "shards", "is_reference"))
-    return roles.join(shards, "block").groupBy("doc_id").agg(wanted.alias("wanted"))
+    sharded = salted_join(roles, shards, ["block"], counts=indexed.groupBy("block").count())
+    return sharded.groupBy("doc_id").agg(wanted.alias("wanted"))
 
 
 def _excerpts(corpus: DataFrame, requests: DataFrame, width: int, step: int) -> DataFrame:
@@ -129,45 +129,6 @@ def _excerpts(corpus: DataFrame, requests: DataFrame, width: int, step: int) ->
     )
 
 
-def _factor(excerpts: pa.Table, width: int) -> pa.Table:
-    """Parse the excerpts of one task, in the order of their ids, against its reference block."""
-    all_words, counts = split_words(excerpts["text"].combine_chunks())
-    symbols = all_words.dictionary_encode().indices.to_numpy()
-    row, ids = owners(counts), excerpts["doc_id"].to_numpy()
-    room = np.cumsum(counts)[row] - np.arange(len(symbols))
-    seeds, sources = _seeds(symbols, room >= width, excerpts["is_reference"].to_numpy()[row], width)
-    is_earlier = ids[row[sources]] < ids[row[seeds]]
-    seeds, sources = seeds[is_earlier], sources[is_earlier]
-    factors, turn = [], 0
-    while turn < len(seeds):
-        here, there = seeds[turn], sources[turn]
-        most = min(room[here], room[there])
-        differs = symbols[here : here + most] != symbols[there : there + most]
-        length = differs.argmax() if differs.any() else most
-        if length >= width:
-            factors.append((here, there, length))
-        turn = max(seeds.searchsorted(here + length - width + 1), turn + 1)
-    here, there, length = np.array(factors, np.int64).reshape(-1, 3).T
-    shift = excerpts["first"].to_numpy() - starts(counts)
-    own, source = row[here], row[there]
-    text_hash = excerpts["text_hash"].to_numpy()[own]
-    columns = [ids[own], text_hash, here + shift[own], length, ids[source], there + shift[source]]
-    return pa.table(columns, names=_FACTOR)
-
-
-def _seeds(
-    symbols: np.ndarray, starts_window: np.ndarray, is_reference: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The windows to parse that the block's index knows, and where each first stands in it."""
-    hashes = window_hashes(mix(symbols), width)
-    indexed = np.flatnonzero(starts_window & is_reference)
-    keys, first = np.unique(hashes[indexed], return_index=True)
-    asked = np.flatnonzero(starts_window & ~is_reference)
-    entry = np.minimum(keys.searchsorted(hashes[asked]), len(keys) - 1)
-    is_known = keys[entry] == hashes[asked]
-    return asked[is_known], indexed[first[entry[is_known]]]
-
-
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
