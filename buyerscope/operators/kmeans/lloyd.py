@@ -49,10 +49,14 @@ DEFAULT_CONVERGENCE = Convergence()
 
 @dataclass(frozen=True)
 class Points:
-    """What is clustered: ``rows`` of group, z-scores, weight and identity, and about how many."""
+    """What is clustered: ``rows`` of group, z-scores, weight and identity, and about how many.
+
+    Within ``packed``, ``blocks`` holds the same points in the form that a pass reads.
+    """
 
     rows: DataFrame
     count: int
+    blocks: DataFrame | None = None
 
     @classmethod
     def of(
@@ -70,6 +74,21 @@ class Points:
         """One point per customer of the features that a scaler was fitted on."""
         return cls.of(scaler.transform(features), scaler.customers)
 
+    @contextmanager
+    def packed(self, centres_per_point: float) -> Iterator["Points"]:
+        """The points with cached ``blocks`` for a series of passes. Lost blocks are packed again.
+
+        Points that are packed already stay as they are, so seeding and fitting share one shuffle.
+        """
+        if self.blocks is not None:
+            yield self
+            return
+        blocks = _pack(self.rows, task_count(self, centres_per_point))
+        try:
+            yield replace(self, blocks=blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        finally:
+            blocks.unpersist()
+
 
 @dataclass(frozen=True, eq=False)
 class Run:
@@ -119,13 +138,13 @@ def iterate(
         return runs
     groups = len({run.group for run in runs})
 
-    def tasks_for(some: Sequence[Run]) -> int:
-        return task_count(points, sum(run.k for run in some) / groups)
+    def centres_per_point(some: Sequence[Run]) -> float:
+        return sum(run.k for run in some) / groups
 
-    with cached_blocks(points, tasks_for(runs)) as blocks:
+    with points.packed(centres_per_point(runs)) as packed:
         while pending := [index for index, run in enumerate(runs) if not run.finished]:
             active = [runs[index] for index in pending]
-            totals = _totals(blocks, active, tasks_for(active))
+            totals = _totals(packed.blocks, active, task_count(points, centres_per_point(active)))
             for index, run_totals in zip(pending, totals, strict=True):
                 runs[index] = _advance(runs[index], run_totals, convergence)
             if on_pass:
@@ -133,16 +152,6 @@ def iterate(
     return runs
 
 
-@contextmanager
-def cached_blocks(points: Points, tasks: int) -> Iterator[DataFrame]:
-    """The packed points for a series of passes. Blocks that are lost are packed again."""
-    blocks = _pack(points.rows, tasks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield blocks
-    finally:
-        blocks.unpersist()
-
-
 def best_run(runs: Iterable[Run]) -> Run:
     """The lowest restart among the finished runs of least inertia."""
     runs = sorted(runs, key=lambda run: run.restart)

@@ -58,9 +58,10 @@ def kmeans_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inertia_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow curve from k-means++ starts, with the chosen number of clusters."""
-    points = Retailer(spark, data_dir).points()
-    starts = fitting.sweep_starts(points, DEFAULT_SETTINGS.min_k, DEFAULT_SETTINGS.max_k)
-    return fitting.sweep(points, starts).table(spark).select("k", "inertia", "chosen")
+    k_range = DEFAULT_SETTINGS.min_k, DEFAULT_SETTINGS.max_k
+    with Retailer(spark, data_dir).points().packed(fitting.sweep_size(*k_range)) as points:
+        elbow = fitting.sweep(points, fitting.sweep_starts(points, *k_range))
+    return elbow.table(spark).select("k", "inertia", "chosen")
 
 
 def elbow_k(spark: SparkSession, data_dir: str) -> DataFrame:

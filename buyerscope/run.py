@@ -24,7 +24,7 @@ from buyerscope.operators import cleaning, reports
 from buyerscope.operators.bounded import collect_small
 from buyerscope.operators.features import Store, build_features
 from buyerscope.operators.kmeans.elbow import Elbow
-from buyerscope.operators.kmeans.fitting import sweep_starts, usable_starts
+from buyerscope.operators.kmeans.fitting import sweep_size, sweep_starts, usable_starts
 from buyerscope.operators.kmeans.lloyd import Points, Run, iterate
 from buyerscope.operators.model import SegmentModel
 from buyerscope.operators.projection import chart_points
@@ -103,8 +103,9 @@ def run_segmentation(
     scaler = Scaler.from_record(
         stages.once("scaler", lambda: asdict(fit_scaler(features, settings.log_features)))
     )
-    points = Points.of_customers(features, scaler)
-    elbow = _sweep(points, starts, settings, stages, max_passes)
+    size = sweep_size(settings.min_k, settings.max_k, settings.restarts)
+    with Points.of_customers(features, scaler).packed(size) as points:
+        elbow = _sweep(points, starts, settings, stages, max_passes)
     LOG.info("The elbow of %d customers lies at k=%d.", scaler.customers, elbow.chosen.k)
     centres = elbow.chosen.centres
     customers = stages.table(

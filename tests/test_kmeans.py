@@ -219,3 +219,15 @@ def test_components_follow_the_widest_axes(spark):
 
 def test_equal_customers_explain_no_variance(spark):
     assert fit_components(scaled(spark, np.zeros((3, 3)))).shares == [None, None]
+
+
+def test_seeding_and_fitting_share_one_packing_which_is_then_released(spark, monkeypatch):
+    packings, pack = [], lloyd._pack
+
+    def recording_pack(rows, tasks):
+        packings.append(pack(rows, tasks))
+        return packings[-1]
+
+    monkeypatch.setattr(lloyd, "_pack", recording_pack)
+    assert sum(fitting.fit_kmeans(points(spark, CLOUD), 2, restarts=2).sizes) == len(CLOUD)
+    assert [blocks.storageLevel.useMemory for blocks in packings] == [False]
