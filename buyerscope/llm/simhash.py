@@ -5,7 +5,8 @@ for each of a few bit ranges. A differing bit changes one count by one, so two t
 differ by more than the radius hold no link. Such pairs are skipped without being listed: a tile
 looks up just the counts within reach. The other pairs are compared in full, by exclusive-or and bit
 count. A larger corpus gets more ranges, which keeps the work per fingerprint almost level. The
-number of ranges and the tile size never change the result.
+number of ranges and the tile size never change the result. A tile's counts are the digits of one
+long, so that reaching a neighbour is one addition and the join key takes eight bytes.
 
 Copies crowd one fingerprint, and near copies one set of counts and one component. The joins on
 these keys are salted, so that the tile pairs and the rows of a crowd are shared among tasks.
@@ -89,14 +90,14 @@ def close_pairs(
     """Each pair ``one``, ``other`` within the radius, once, from distinct fingerprints."""
     if not 0 <= radius <= BITS:
         raise ValueError(f"The radius must be from 0 to {BITS} bits.")
+    if ranges is not None and not 1 <= ranges <= _MAX_RANGES:
+        raise ValueError(f"There must be from 1 to {_MAX_RANGES} ranges.")
     ranges = ranges or _cheapest_ranges(fingerprints.count(), radius)
     tiles = materialize(_tiles(fingerprints, ranges, tile_size), "tiles")
-    forward = [step for step in _steps(ranges, radius) if step >= [0] * ranges]
-    reach = tiles.select("*", F.explode(decode(str(forward), "array<array<int>>")).alias("step"))
+    forward = [step for step in _steps(_range_widths(ranges), radius) if step >= 0]
+    reach = tiles.select("*", F.explode(decode(str(forward), "array<long>")).alias("step"))
     visitors = reach.selectExpr(
-        "zip_with(counts, step, (count, change) -> count + change) AS counts",
-        "if(forall(step, change -> change = 0), part, -1) AS from_part",
-        "members AS visitors",
+        "counts + step AS counts", "if(step = 0, part, -1) AS from_part", "members AS visitors"
     )
     pairs = salted_join(tiles, visitors, ["counts"], rows_per_salt=1).where("from_part <= part")
     compared = pairs.selectExpr("visitors", "members", "from_part = part AS is_same")
@@ -135,8 +136,24 @@ def _fingerprint(data: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "big", signed=True)
 
 
-def _range_edges(ranges: int) -> list[tuple[int, int]]:
-    return list(pairwise(BITS * number // ranges for number in range(ranges + 1)))
+def _range_widths(ranges: int) -> list[int]:
+    edges = (BITS * number // ranges for number in range(ranges + 1))
+    return [high - low for low, high in pairwise(edges)]
+
+
+def _radix(width: int) -> int:
+    """Twice the room that a count needs, so that no step carries over into another tile's key."""
+    return 2 * width + 1
+
+
+def _counts(widths: list[int]) -> Column:
+    """The population counts of a fingerprint's ranges as digits, the first range's lowest."""
+    key, weight, low = F.lit(0).cast("long"), 1, 0
+    for width in widths:
+        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", low), BITS - width)
+        key += F.bit_count(bits).cast("long") * weight
+        weight, low = weight * _radix(width), low + width
+    return key
 
 
 def _cheapest_ranges(count: int, radius: int) -> int:
@@ -145,28 +162,29 @@ def _cheapest_ranges(count: int, radius: int) -> int:
     def cost(ranges: int) -> float:
         moved = range(ranges + 1)
         neighbours = sum(2**n * math.comb(ranges, n) * math.comb(radius, n) for n in moved)
-        widths = [high - low for low, high in _range_edges(ranges)]
+        widths = _range_widths(ranges)
         same_counts = math.prod(math.comb(2 * width, width) / 4**width for width in widths)
         return neighbours * (_SHUFFLE_COST + count * same_counts)
 
     return min(range(1, _MAX_RANGES + 1), key=cost)
 
 
-def _steps(ranges: int, radius: int) -> list[list[int]]:
-    """All changes of the counts that at most ``radius`` differing bits can bring about."""
-    if not ranges:
-        return [[]]
-    changes = range(-radius, radius + 1)
-    return [[own, *rest] for own in changes for rest in _steps(ranges - 1, radius - abs(own))]
+def _steps(widths: list[int], radius: int) -> list[int]:
+    """All changes of ``_counts`` that at most ``radius`` differing bits can bring about."""
+    if not widths:
+        return [0]
+    width, *others = widths
+    most = min(radius, width)
+    return [
+        own + _radix(width) * rest
+        for own in range(-most, most + 1)
+        for rest in _steps(others, radius - abs(own))
+    ]
 
 
 def _tiles(fingerprints: DataFrame, ranges: int, tile_size: int) -> DataFrame:
     """``members`` by ``counts``. Counts that too many share are split into several ``part``s."""
-    counts = [
-        F.bit_count(F.shiftrightunsigned(F.shiftleft("fingerprint", low), BITS - high + low))
-        for low, high in _range_edges(ranges)
-    ]
-    counted = fingerprints.select("fingerprint", F.array(*counts).alias("counts"))
+    counted = fingerprints.select("fingerprint", _counts(_range_widths(ranges)).alias("counts"))
     parts = counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     part = F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")
     members = F.collect_list("fingerprint").alias("members")

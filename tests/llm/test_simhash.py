@@ -36,7 +36,8 @@ def plain_groups(rows):
 
 
 @pytest.mark.parametrize(
-    ("radius", "tile_size", "ranges"), [(2, 1024, None), (2, 4, 1), (3, 2, 5), (0, 8, 2)]
+    ("radius", "tile_size", "ranges"),
+    [(2, 1024, None), (2, 4, 1), (3, 2, 5), (0, 8, 2), (2, 8, 16)],
 )
 def test_tiles_find_every_close_pair_once(spark, radius, tile_size, ranges):
     draw = random.Random(0)
@@ -52,6 +53,14 @@ def test_tiles_find_every_close_pair_once(spark, radius, tile_size, ranges):
     assert not re.search("Cartesian|NestedLoop", plan_of(found))
 
 
+def test_steps_past_a_full_or_empty_range_reach_no_tile_twice(spark):
+    halves = [0, 1, 2**31 - 1, 2**32 - 1]
+    signed = sorted((high << 32 | low) - (high >> 31 << 64) for high in halves for low in halves)
+    table = local_table(spark, [(value,) for value in signed], "fingerprint long")
+    found = close_pairs(table, radius=64, ranges=2).collect()
+    assert sorted(tuple(sorted(row)) for row in found) == list(combinations(signed, 2))
+
+
 def test_components_of_a_long_chain_and_a_large_star_that_no_task_sees_whole(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 700)), (7, 7), (None, 800)]
