@@ -30,7 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    contracted = edges.mapInArrow(_contract, "node long, root long")
+    # Stars depend on which edges share a batch. Unsorted, a retried task would make other stars,
+    # and a shuffle that took some from each attempt would lose links.
+    ordered = edges.sortWithinPartitions("node", "root")
+    contracted = ordered.mapInArrow(_contract, "node long, root long")
     return materialize(contracted.distinct(), "components")
 
 
