@@ -1,12 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions.draws import uniform
@@ -87,13 +88,21 @@ def bounded_sample(frame: DataFrame, size: int, seed: int, by: str | None = None
 
 def materialize_and_unshuffle(frame: DataFrame, purpose: str) -> DataFrame:
     """``materialize``, and let Spark drop the shuffle files now instead of at some later time."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with switched_on(frame.sparkSession, _SHUFFLE_CLEANUP):
         return materialize(frame, purpose)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+    """Turn session settings on for the jobs that run within, and then put them back."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name in settings:
+            spark.conf.set(name, "true")
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)

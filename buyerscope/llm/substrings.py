@@ -76,7 +76,7 @@ def repeated_factors(
     if min_words < 1:
         raise ValueError("A repeated passage needs at least one word.")
     corpus = texts(documents).where("doc_id IS NOT NULL")
-    routes = materialize_and_unshuffle(find_routes(corpus, min_words, sizing), "routes")
+    routes = find_routes(corpus, min_words, sizing)
     excerpts = _excerpts(corpus, _requests(routes, sizing), min_words, sizing.segment_windows)
 
     def parse(task: pa.Table) -> pa.Table:

@@ -8,6 +8,10 @@ Window hashes travel in packed arrays, one per bucket of hashes, at about ten by
 settles the repeats that it can see and sends on only each hash's earliest document, so a passage in
 a third of all documents reaches its bucket once per sender. When there are more buckets than one
 task can fill packets for, hashes get there in several hops, each of which settles repeats again.
+
+Which packet carries a route depends on the order in which a task gets its rows, and a retry after
+the loss of an executor may get another. Relays therefore sort their packets. Texts are too large
+for that, so Spark is told to compare the attempts and to repeat the next step if they differ.
 """
 
 import math
@@ -29,11 +33,16 @@ from buyerscope.llm.batches import (
     text_slices,
     window_hashes,
 )
+from buyerscope.llm.corpus import materialize_and_unshuffle, switched_on
 
 ROUTE = ("doc_id", "segment", "source_id", "source_segment")
 
 _WINDOW = ("hash", "doc_id", "segment")
 _PACKET = "bucket long, windows binary, routes binary"
+_COMPARE_ATTEMPTS = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 @dataclass(frozen=True)
@@ -48,7 +57,7 @@ class Sizing:
 
 
 def find_routes(corpus: DataFrame, width: int, sizing: Sizing) -> DataFrame:
-    """The distinct ``ROUTE`` rows for windows of ``width`` words. No id or text may be null."""
+    """The distinct ``ROUTE`` rows of ``width``-word windows, stored. No id or text may be null."""
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / sizing.text_bytes_per_bucket), sizing.min_buckets)
     blur = 1
@@ -59,7 +68,9 @@ def find_routes(corpus: DataFrame, width: int, sizing: Sizing) -> DataFrame:
         blur //= sizing.buckets_per_hop
         packets = packets.groupBy("bucket").applyInArrow(_Hop(buckets, blur).relay(), _PACKET)
     columns = ", ".join(f"{name} long" for name in ROUTE)
-    return packets.groupBy("bucket").applyInArrow(_last_routes, columns).distinct()
+    routes = packets.groupBy("bucket").applyInArrow(_last_routes, columns).distinct()
+    with switched_on(corpus.sparkSession, *_COMPARE_ATTEMPTS):
+        return materialize_and_unshuffle(routes, "routes")
 
 
 @dataclass(frozen=True)
@@ -79,7 +90,8 @@ class _Hop:
 
     def relay(self):
         def send(packets: pa.Table) -> pa.Table:
-            return pa.table(self._packets(*_receive(packets)))
+            ordered = packets.sort_by([("windows", "ascending"), ("routes", "ascending")])
+            return pa.table(self._packets(*_receive(ordered)))
 
         return send
 
