@@ -59,15 +59,17 @@ def pack_pieces(
 
     Pieces need a ``doc_id``, a ``piece`` and a ``length`` from 1 to the capacity. Sequences are
     numbered from 0 and filled from offset 0 without gaps. Pieces of one length take their places
-    in the order of their ids, nulls first, and every repeated row gets a place of its own.
+    in the order of their ids, nulls first, and then of a hash of their content. Every repeated row
+    gets a place of its own.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    rows = pieces.drop("sequence_id", "offset")
+    rows = rows.select("length", "doc_id", "piece", F.struct("*").alias("row"))
+    stored = materialize(rows.withColumn("tie", F.xxhash64(F.col("row").cast("string"))), "pieces")
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     layouts = plan_layouts(histogram, capacity, groups, large_share)
     # Layouts number at most 3 * capacity + 2 * groups, however large the corpus is.
     places = F.broadcast(local_table(pieces.sparkSession, _places(layouts), _PLACES))
-    rows = stored.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = with_rank(rows, ["doc_id", "piece"], ["length"])
+    ranked = with_rank(stored, ["doc_id", "piece", "tie"], ["length"])
     placed = ranked.join(places, "length").where("rank BETWEEN first AND last")
     return placed.selectExpr(
         "row.*",
