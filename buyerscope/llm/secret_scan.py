@@ -19,7 +19,7 @@ MIN_TOKEN_LENGTH = 16
 MIN_LOG_RATIO = 12.0
 
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_SPANS = "array<struct<start int, precedence int, end int, kind string>>"
+_SPANS = "array<struct<start int, precedence int, end int, kind string, match_start int>>"
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,10 @@ def find_secrets(
     """``doc_id``, ``spans`` and ``masked_text`` for every row.
 
     A span has a ``kind``, a ``start`` and an ``end``. Spans are ordered by start, and ties in the
-    order of ``RULES``. Those of different rules may overlap, and then share one mask. A ``random``
-    span is left out if it lies within another. A null text is an empty one. Rows are scanned one
-    by one, so repeated rows and null ids pass through.
+    order of ``RULES``. A span is a rule's whole match, so that of an assignment begins at the name,
+    though only the value is masked. Secrets of different rules may overlap, and then share one
+    mask. A ``random`` span is left out if it lies within another secret. A null text is an empty
+    one. Rows are scanned one by one, so repeated rows and null ids pass through.
     """
     text = F.col("text")
     by_rules = [_spans(text, rule, precedence) for precedence, rule in enumerate(RULES)]
@@ -74,9 +75,10 @@ def find_secrets(
         len(RULES),
         lambda token: model.log_likelihood_ratio(token) >= min_log_ratio,
     )
-    spans = bind(F.sort_array(F.concat(*by_rules, by_model)), _without_nested_guesses)
-    found = texts(documents).withColumn("spans", spans)
-    return found.select("doc_id", "spans", _masked(text, F.col("spans"), mask).alias("masked_text"))
+    found = bind(F.sort_array(F.concat(*by_rules, by_model)), _without_nested_guesses)
+    scanned, secrets = texts(documents).withColumn("secrets", found), F.col("secrets")
+    spans, masked = _whole_matches(secrets), _masked(text, secrets, mask)
+    return scanned.select("doc_id", spans.alias("spans"), masked.alias("masked_text"))
 
 
 def labelled_tokens(documents: DataFrame, max_documents: int = 1000, seed: int = 0) -> DataFrame:
@@ -114,14 +116,15 @@ def _identifiers(first: Column, second: Column) -> Column:
 def _spans(
     text: Column, rule: Rule, precedence: int, accept: Callable[[Column], Column] | None = None
 ) -> Column:
-    """A rule's spans. Their ends are running totals of the lengths of gaps and matches."""
+    """A rule's secrets. Their ends are running totals of the lengths of gaps and matches."""
 
     def passes(match: Column) -> Column:
         return accept(match) if accept else F.length(rule.secret(match)) >= rule.min_length
 
     def span(match: Column, end: Column) -> Column:
-        start = end - F.length(rule.secret(match))
-        return F.when(passes(match), F.struct(start, F.lit(precedence), end, F.lit(rule.kind)))
+        start, match_start = end - F.length(rule.secret(match)), end - F.length(match)
+        fields = start, F.lit(precedence), end, F.lit(rule.kind), match_start
+        return F.when(passes(match), F.struct(*fields))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
@@ -138,9 +141,15 @@ def _without_nested_guesses(spans: Column) -> Column:
             spans, lambda span, n: (span["kind"] != "random") | (span["end"] > _at(reach, n - 1))
         )
 
-    kept = bind(_running(spans["end"], F.greatest), outermost)
-    fields = "kind", "start", "end"
-    return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    return bind(_running(spans["end"], F.greatest), outermost)
+
+
+def _whole_matches(secrets: Column) -> Column:
+    def widened(secret: Column) -> Column:
+        return secret.withField("start", secret["match_start"])
+
+    spans, fields = F.sort_array(F.transform(secrets, widened)), ("kind", "start", "end")
+    return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
