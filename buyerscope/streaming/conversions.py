@@ -1,5 +1,8 @@
 """Matching campaign contacts with the purchases that follow them, while both keep arriving."""
 
+import math
+from posixpath import join
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,12 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerscope.functions.times import day_block, days
 from buyerscope.operators.campaigns import CONTACT_COLUMNS, RESPONSE_DAYS, addressed_contacts
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, valid_transactions
+from buyerscope.operators.skew import salted_join
 from buyerscope.sources.stored import StoredTable
 from buyerscope.streaming.batches import without_copies
 
-# Both are part of the keys in a checkpoint's state, so they are not options.
+PURCHASES_PER_SALT = 10_000
+# Busy accounts are spotted from one purchase in so many. This only affects the balance of tasks.
+SPOTTING_STEP = 100
+
+# Stored rows carry their block's number, so its length is not an option.
 _BLOCK_DAYS = 28
-_SHARDS = 4
 
 
 def conversion_job(
@@ -23,27 +30,58 @@ def conversion_job(
 ) -> DataStreamWriter:
     """Append each pair of a contact and a purchase within its response window, once.
 
-    The streams are joined on the customer and a block of days, so a purchase only meets contacts
-    near it in time. Purchases are also dealt into shards, with the contacts copied to each. Every
-    account is split this way, so none has to be known as busy beforehand.
+    A partner may come however late, so every row has to be kept. The stream's state only holds the
+    ids; the rows go once to a table in the subfolder ``arrivals`` of ``table``, which can be joined
+    in bulk. A pair belongs to the batch that brought the later of its two rows.
     """
-    sent, ordered = F.col("sent_at"), F.col("order_ts")
-    window_end = sent + days(response_days)
-    blocks = F.sequence(day_block(sent, _BLOCK_DAYS), day_block(window_end, _BLOCK_DAYS))
-    waiting = (
+    valid = valid_transactions(purchases).select("purchase_id", *TRANSACTION_COLUMNS)
+    bought = without_copies(valid, "purchase_id").withColumnRenamed("customer_id", "buyer_id")
+    both_feeds = (
         without_copies(addressed_contacts(contacts), "contact_id")
-        .withColumn("block", F.explode(blocks))
-        .withColumn("shard", F.explode(F.lit(list(range(_SHARDS)))))
+        .withColumn("sent_block", day_block(F.col("sent_at"), _BLOCK_DAYS))
+        .unionByName(bought, allowMissingColumns=True)
+        .withColumn("order_block", day_block(F.col("order_ts"), _BLOCK_DAYS))
     )
-    valid = valid_transactions(purchases).select("purchase_id", *TRANSACTION_COLUMNS)
-    bought = (
-        without_copies(valid, "purchase_id")
-        .withColumn("block", day_block(ordered, _BLOCK_DAYS))
-        .withColumn("shard", F.pmod(F.hash("purchase_id"), F.lit(_SHARDS)))
+    arrivals = StoredTable(table.spark, join(table.path, "arrivals"))
+
+    def match(batch: DataFrame, number: int) -> None:
+        arrivals.append(batch.withColumn("batch_no", F.lit(number).cast("long")), number)
+        table.append(_new_matches(arrivals.read(), number, response_days), number)
+
+    return both_feeds.writeStream.foreachBatch(match)
+
+
+def _new_matches(arrivals: DataFrame, number: int, response_days: int) -> DataFrame:
+    """A batch's contacts with all purchases so far, and its purchases with the earlier contacts.
+
+    Stored rows outside the batch's span of time cannot match, and their files are skipped.
+    """
+    batch_no, sent, ordered = F.col("batch_no"), F.col("sent_block"), F.col("order_block")
+    new, reach = arrivals.where(batch_no == number), math.ceil(response_days / _BLOCK_DAYS)
+    limits = F.min(sent), F.max(sent) + reach, F.min(ordered) - reach, F.max(ordered)
+    spans = new.agg(*limits).first()
+    purchases = arrivals.where((batch_no <= number) & ordered.between(*spans[:2]))
+    contacts = arrivals.where((batch_no < number) & sent.between(*spans[2:]))
+    return _matches(new, purchases, response_days).union(_matches(contacts, new, response_days))
+
+
+def _matches(contacts: DataFrame, purchases: DataFrame, response_days: int) -> DataFrame:
+    """The contacts among some arrivals, paired with the purchases among others.
+
+    They are joined on the customer and a block of days, so a purchase only meets contacts near it
+    in time. The purchases of a busy account are dealt over several tasks.
+    """
+    sent, ordered, key = F.col("sent_at"), F.col("order_ts"), ["customer_id", "block"]
+    window_end = sent + days(response_days)
+    blocks = F.sequence("sent_block", day_block(window_end, _BLOCK_DAYS))
+    waiting = contacts.select(*CONTACT_COLUMNS, F.explode(blocks).alias("block"))
+    bought = purchases.where(ordered.isNotNull()).selectExpr(
+        "purchase_id", "buyer_id AS customer_id", "order_ts", "amount", "order_block AS block"
     )
-    matches = (
-        waiting.join(bought, ["customer_id", "block", "shard"])
+    spotted = bought.select(*key).sample(1 / SPOTTING_STEP, seed=0).groupBy(*key)
+    counts = spotted.agg((F.count("*") * SPOTTING_STEP).alias("count"))
+    return (
+        salted_join(bought, waiting, key, counts=counts, rows_per_salt=PURCHASES_PER_SALT)
         .where((ordered >= sent) & (ordered < window_end))
         .select("contact_id", "purchase_id", *CONTACT_COLUMNS[1:], "order_ts", "amount")
     )
-    return matches.writeStream.foreachBatch(table.append)

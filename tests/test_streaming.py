@@ -15,7 +15,7 @@ from buyerscope.operators.scaling import Scaler
 from buyerscope.plans import streams, streams_sql
 from buyerscope.plans.launcher import all_jobs
 from buyerscope.sources.stored import StoredTable
-from buyerscope.streaming import replay
+from buyerscope.streaming import conversions, replay
 from buyerscope.streaming.batches import without_copies
 from buyerscope.streaming.centres import centre_job
 from buyerscope.streaming.conversions import conversion_job
@@ -163,6 +163,23 @@ def test_an_account_that_turns_busy_between_two_starts_keeps_its_matches(spark,
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
 
 
+def test_conversions_store_each_row_once_and_still_match_years_late(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(conversions, "PURCHASES_PER_SALT", 5)
+    monkeypatch.setattr(conversions, "SPOTTING_STEP", 1)
+    table = StoredTable(spark, str(tmp_path / "matches"))
+    early, late = range(40), range(900, 940)
+    time = {day: at("2022-01-01") + timedelta(day) for day in (*early, *late)}
+    for contact_days, purchase_days in ((early, late), (time, time)):
+        sent = local_table(spark, [(n, 7, "A", time[n], False) for n in contact_days], CONTACTS)
+        bought = purchases(spark, *((n, "A", str(time[n])) for n in purchase_days))
+        feeds = deliver(sent, tmp_path / "contacts"), deliver(bought, tmp_path / "purchases")
+        catch_up(conversion_job(*feeds, table), str(tmp_path / "checkpoint"))
+    expected = [(sent, bought) for sent in time for bought in time if 0 <= bought - sent < 14]
+    assert_same_rows(rows_of(table.read(), "contact_id", "purchase_id"), expected)
+    assert not list(tmp_path.glob("checkpoint/state/*/*/*keyWithIndexToValue"))
+    assert StoredTable(spark, f"{table.path}/arrivals").read().count() == 2 * len(time)
+
+
 def test_dropping_copies_needs_no_python(spark, tmp_path, capsys):
     feed = deliver(purchases(spark.newSession(), (1, "A", "2025-01-01")), tmp_path)
     without_copies(feed, "purchase_id").explain()
