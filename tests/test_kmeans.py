@@ -14,7 +14,7 @@ from buyerscope.operators import bootstrap
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.centres import Centres, two_nearest
 from buyerscope.operators.diagnostics import adjusted_rand, outliers, silhouettes
-from buyerscope.operators.kmeans import fitting, lloyd, starts
+from buyerscope.operators.kmeans import blocks, cells, fitting, lloyd, starts
 from buyerscope.operators.kmeans.elbow import Elbow, candidate_ks
 from buyerscope.operators.kmeans.grouped import cluster_by_group
 from buyerscope.operators.kmeans.lloyd import Convergence, Points, Run
@@ -62,6 +62,66 @@ def test_many_tasks_and_blocks_give_the_plain_result(spark, monkeypatch):
     assert run.inertia == approx(plain.inertia)
 
 
+def crowd(shape: str, count: int) -> np.ndarray:
+    draw = np.random.default_rng(3)
+    coordinates = {
+        "skewed": draw.lognormal(size=(3, count)),
+        "full of ties": draw.integers(-3, 4, (3, count)),
+        "all equal": np.ones((3, count)),
+    }
+    return np.vstack([coordinates[shape], draw.integers(1, 4, count) / 2, np.arange(count)])
+
+
+@pytest.mark.parametrize("shape", ["skewed", "full of ties", "all equal"])
+@pytest.mark.parametrize("count", [4096, 4097, 40_001])
+def test_cells_give_the_totals_and_draws_of_single_points(shape, count):
+    values = crowd(shape, count)
+    ((_, by_cell),) = cells.unpack([cells.pack(0, values)])
+    plain = blocks.Block(values[:-1], values[-1].astype(np.uint64))
+    runs = [values[:3, k : 2 * k].T for k in (1, 2, 5, 8, 8)] + [np.eye(3)[[0, 1, 0]], CORNERS]
+    for settled in (False, True):
+        found, expected = by_cell.run_totals(runs, settled), plain.run_totals(runs, settled)
+        assert found[:, -2].tolist() == expected[:, -2].tolist()
+        assert found == approx(expected, rel=1e-11)
+    for salt, centres in enumerate([np.array([]), *runs] * 5):
+        found, expected = (block.race(centres, np.uint64(salt)) for block in (by_cell, plain))
+        assert found == expected
+
+
+def test_a_pass_measures_an_ever_smaller_share_of_the_points(monkeypatch):
+    def share_measured(count: int) -> float:
+        measured, distances = [], cells._distances
+        ((_, block),) = cells.unpack([cells.pack(0, crowd("skewed", count))])
+        with monkeypatch.context() as patch:
+            patch.setattr(
+                cells, "_distances", lambda *given: measured.append(given[0]) or distances(*given)
+            )
+            block.run_totals([1 + CORNERS / 20], False)
+        return sum(places[0].size for places in measured) / count
+
+    assert share_measured(2**18) < share_measured(2**14) / 2 < 0.15
+
+
+def test_groups_packed_into_cells_give_the_plain_result(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "POINTS_PER_BLOCK", 5000)
+    values = crowd("skewed", 24_000)[:3].T
+    grouped = Points.of(scaled(spark, values), len(values), F.expr("int(customer_id) % 2"))
+    begun = [Run(Centres.numbered(values[: 2 + 3 * group]), group=group) for group in (0, 1)]
+    for run in lloyd.iterate(grouped, begun, Convergence(1e-4, 12)):
+        plain = brute_force.lloyd(values[run.group :: 2], values[: run.k], max_iterations=12)
+        assert run.centres.points == approx(plain.centres)
+        assert (run.iterations, run.sizes) == (plain.iterations, list(plain.sizes()))
+        assert run.inertia == approx(plain.inertia)
+
+
+def test_packing_leaves_the_session_as_it_found_it(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "32m")
+    with pytest.raises(KeyError), points(session, PLANTED).packed(4):
+        raise KeyError
+    assert session.conf.get(setting) == "32m"
+
+
 def test_inertia_never_rises_and_a_run_survives_being_stored(spark):
     seen, start = [], Run(Centres.numbered(CLOUD[:4]))
     (finished,) = lloyd.iterate(points(spark, CLOUD), [start], on_pass=seen.extend)
