@@ -1,13 +1,13 @@
 """Matching campaign contacts with the purchases that follow them, while both keep arriving."""
 
-import math
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from buyerscope.functions.times import day_block, days
+from buyerscope.functions.times import day_block, days, wall_clock
+from buyerscope.operators.bounded import compute_once
 from buyerscope.operators.campaigns import CONTACT_COLUMNS, RESPONSE_DAYS, addressed_contacts
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, valid_transactions
 from buyerscope.operators.skew import salted_join
@@ -20,6 +20,7 @@ SPOTTING_STEP = 100
 
 # Stored rows carry their block's number, so its length is not an option.
 _BLOCK_DAYS = 28
+_KEY = ("customer_id", "block")
 
 
 def conversion_job(
@@ -45,43 +46,82 @@ def conversion_job(
     arrivals = StoredTable(table.spark, join(table.path, "arrivals"))
 
     def match(batch: DataFrame, number: int) -> None:
-        arrivals.append(batch.withColumn("batch_no", F.lit(number).cast("long")), number)
-        table.append(_new_matches(arrivals.read(), number, response_days), number)
+        span = Observation()
+        numbered = batch.withColumn("batch_no", F.lit(number).cast("long"))
+        arrivals.append(numbered.observe(span, *_time_span()), number)
+        table.append(_new_matches(arrivals.read(), number, span.get, response_days), number)
 
     return both_feeds.writeStream.foreachBatch(match)
 
 
-def _new_matches(arrivals: DataFrame, number: int, response_days: int) -> DataFrame:
+def _time_span() -> list[Column]:
+    """Aggregates: the first and last time in each feed, as text, which holds any year."""
+    limits = {
+        "first_sent": F.min("sent_at"),
+        "last_sent": F.max("sent_at"),
+        "first_order": F.min("order_ts"),
+        "last_order": F.max("order_ts"),
+    }
+    return [limit.cast("string").alias(name) for name, limit in limits.items()]
+
+
+def _new_matches(
+    arrivals: DataFrame, number: int, span: dict[str, str | None], response_days: int
+) -> DataFrame:
     """A batch's contacts with all purchases so far, and its purchases with the earlier contacts.
 
-    Stored rows outside the batch's span of time cannot match, and their files are skipped.
+    Rows out of reach of the other side's span of time cannot match, and are dropped before the
+    shuffle. Most purchases therefore take part in only one of the two joins.
     """
-    batch_no, sent, ordered = F.col("batch_no"), F.col("sent_block"), F.col("order_block")
-    new, reach = arrivals.where(batch_no == number), math.ceil(response_days / _BLOCK_DAYS)
-    limits = F.min(sent), F.max(sent) + reach, F.min(ordered) - reach, F.max(ordered)
-    spans = new.agg(*limits).first()
-    purchases = arrivals.where((batch_no <= number) & ordered.between(*spans[:2]))
-    contacts = arrivals.where((batch_no < number) & sent.between(*spans[2:]))
-    return _matches(new, purchases, response_days).union(_matches(contacts, new, response_days))
+    at = {name: wall_clock(F.lit(text)) for name, text in span.items()}
+    batch_no, window = F.col("batch_no"), days(response_days)
+    is_new = batch_no == number
+    after_new = _between("order_ts", "order_block", at["first_sent"], at["last_sent"] + window)
+    before_new = _between("sent_at", "sent_block", at["first_order"] - window, at["last_order"])
+    so_far = arrivals.where(batch_no <= number)
+    counts = _busy_blocks(so_far.where(is_new | after_new))
+    matches = _matches(so_far.where(is_new), so_far.where(after_new), counts, response_days)
+    if number == 0:
+        return matches
+    earlier = arrivals.where((batch_no < number) & before_new)
+    (last_sent,) = earlier.agg(F.max("sent_at").cast("string")).first()
+    in_time = arrivals.where(is_new & (F.col("order_ts") < wall_clock(F.lit(last_sent)) + window))
+    return matches.union(_matches(earlier, in_time, counts, response_days))
+
+
+def _between(time: str, block: str, first: Column, last: Column) -> Column:
+    """Whether a time lies in a span. The test of its block lets a scan skip whole files."""
+    blocks = day_block(first, _BLOCK_DAYS), day_block(last, _BLOCK_DAYS)
+    return F.col(block).between(*blocks) & F.col(time).between(first, last)
+
+
+def _purchases(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(F.isnotnull("order_block")).selectExpr(
+        "purchase_id", "buyer_id AS customer_id", "order_ts", "amount", "order_block AS block"
+    )
+
+
+def _busy_blocks(arrivals: DataFrame) -> DataFrame:
+    """The customers and blocks whose purchases need more than one task, with a rough ``count``."""
+    spotted = _purchases(arrivals).select(*_KEY).sample(1 / SPOTTING_STEP, seed=0).groupBy(*_KEY)
+    counts = spotted.agg((F.count("*") * SPOTTING_STEP).alias("count"))
+    return compute_once(counts.where(F.col("count") > PURCHASES_PER_SALT))
 
 
-def _matches(contacts: DataFrame, purchases: DataFrame, response_days: int) -> DataFrame:
+def _matches(
+    contacts: DataFrame, purchases: DataFrame, counts: DataFrame, response_days: int
+) -> DataFrame:
     """The contacts among some arrivals, paired with the purchases among others.
 
     They are joined on the customer and a block of days, so a purchase only meets contacts near it
     in time. The purchases of a busy account are dealt over several tasks.
     """
-    sent, ordered, key = F.col("sent_at"), F.col("order_ts"), ["customer_id", "block"]
+    sent, ordered, bought = F.col("sent_at"), F.col("order_ts"), _purchases(purchases)
     window_end = sent + days(response_days)
     blocks = F.sequence("sent_block", day_block(window_end, _BLOCK_DAYS))
     waiting = contacts.select(*CONTACT_COLUMNS, F.explode(blocks).alias("block"))
-    bought = purchases.where(ordered.isNotNull()).selectExpr(
-        "purchase_id", "buyer_id AS customer_id", "order_ts", "amount", "order_block AS block"
-    )
-    spotted = bought.select(*key).sample(1 / SPOTTING_STEP, seed=0).groupBy(*key)
-    counts = spotted.agg((F.count("*") * SPOTTING_STEP).alias("count"))
     return (
-        salted_join(bought, waiting, key, counts=counts, rows_per_salt=PURCHASES_PER_SALT)
+        salted_join(bought, waiting, _KEY, counts=counts, rows_per_salt=PURCHASES_PER_SALT)
         .where((ordered >= sent) & (ordered < window_end))
         .select("contact_id", "purchase_id", *CONTACT_COLUMNS[1:], "order_ts", "amount")
     )

@@ -12,6 +12,7 @@ from pytest import approx
 from buyerscope.operators.bounded import local_table
 from buyerscope.operators.centres import COORDINATES, Centres
 from buyerscope.operators.scaling import Scaler
+from buyerscope.operators.skew import salted_join
 from buyerscope.plans import streams, streams_sql
 from buyerscope.plans.launcher import all_jobs
 from buyerscope.sources.stored import StoredTable
@@ -56,6 +57,14 @@ class CrashingTable(StoredTable):
         raise OSError("lost the machine")
 
 
+class ExplainingTable(StoredTable):
+    """A table that prints the plan of each write."""
+
+    def _commit(self, rows, *arguments, **options):
+        rows.explain()
+        return super()._commit(rows, *arguments, **options)
+
+
 def everyone_loyal(spark) -> DataFrame:
     return local_table(spark, [("A", "Loyal Customers")], "customer_id string, segment string")
 
@@ -180,6 +189,46 @@ def test_conversions_store_each_row_once_and_still_match_years_late(spark, tmp_p
     assert StoredTable(spark, f"{table.path}/arrivals").read().count() == 2 * len(time)
 
 
+def test_a_purchase_enters_only_the_joins_that_can_match_it(spark, tmp_path, monkeypatch):
+    joined = []
+
+    def watched(bought: DataFrame, *arguments, **options) -> DataFrame:
+        joined.append(rows_of(bought, "purchase_id"))
+        return salted_join(bought, *arguments, **options)
+
+    monkeypatch.setattr(conversions, "salted_join", watched)
+    table = StoredTable(spark, str(tmp_path / "matches"))
+    for day, purchase_days in ((1, [2]), (20, [3, 21])):
+        sent = local_table(spark, [(day, 7, "A", at(f"2025-03-{day:02d}"), False)], CONTACTS)
+        bought = purchases(spark, *((n, "A", f"2025-03-{n:02d}") for n in purchase_days))
+        feeds = deliver(sent, tmp_path / "contacts"), deliver(bought, tmp_path / "purchases")
+        catch_up(conversion_job(*feeds, table), str(tmp_path / "checkpoint"))
+    assert joined == [[(2,)], [(21,)], [(3,)]]
+    assert rows_of(table.read(), "contact_id", "purchase_id") == [(1, 2), (1, 3), (20, 21)]
+
+
+@pytest.mark.parametrize("contacts_first", [True, False])
+def test_conversions_keep_the_window_edges_across_odd_batches(spark, tmp_path, contacts_first):
+    table = StoredTable(spark, str(tmp_path / "matches"))
+    # The session's zone skips this hour.
+    start = at("2025-09-07 00:30:00.000001")
+    end, tick = start + timedelta(14), timedelta(microseconds=1)
+    contacts = [(1, "A", start), (1, "A", start), (2, "", start), (3, None, start), (4, "A", None)]
+    times = {10: start - tick, 11: start, 12: end - tick, 13: end}
+    sent = local_table(spark, [(n, 7, who, time, False) for n, who, time in contacts], CONTACTS)
+    others = (14, None, str(start)), (15, "", str(start))
+    bought = purchases(spark, *((n, "A", str(times[n])) for n in (*times, 11)), *others)
+    far_off = bought.limit(1).selectExpr(
+        "16L", "customer_id", "TIMESTAMP_NTZ '+12025-01-01'", *bought.columns[3:]
+    )
+    batches = [(sent, bought.limit(0)), (sent.limit(0), bought.union(far_off))]
+    first, last = batches if contacts_first else batches[::-1]
+    for batch in (first, first, last):
+        feeds = map(deliver, batch, (tmp_path / "contacts", tmp_path / "purchases"))
+        catch_up(conversion_job(*feeds, table), str(tmp_path / "checkpoint"))
+    assert rows_of(table.read(), "contact_id", "purchase_id") == [(1, 11), (1, 12), (2, 15)]
+
+
 def test_dropping_copies_needs_no_python(spark, tmp_path, capsys):
     feed = deliver(purchases(spark.newSession(), (1, "A", "2025-01-01")), tmp_path)
     without_copies(feed, "purchase_id").explain()
