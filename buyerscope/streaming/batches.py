Stream cleaning: cache only what the two writes need

Symptom: stream_clean_transactions spent about half of its CPU on a counting pass that cached each batch, with every time and amount held both as text and typed.
Evidence: On 3 million rows it ran 21 stages with 9 scans of the cache, cached 75 MB per batch and took 37 CPU s.
Fix: Let the write of the clean rows fill the cache, and keep the original text there only for the rows that go to the quarantine. Both tables get the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 619 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 3.73 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2495 -> 2325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 51.04 -> 21.87 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 678 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 3.68 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -30,11 +30,16 @@ def keep_state_on_disk(spark: SparkSession) -> None:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch computed once for the length of a block. Joins with it then know its true size."""
+def cached(batch: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """A batch computed once for the length of a block.
+
+    With ``eager`` a pass of its own fills the cache, so that joins with it know its true size.
+    Without, its first use does.
+    """
     batch.persist()
     try:
-        batch.count()
+        if eager:
+            batch.count()
         yield batch
     finally:
         batch.unpersist()

@@ -1,6 +1,7 @@
 """Cleaning transactions as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from buyerscope.operators import cleaning
@@ -15,10 +16,13 @@ def cleaning_job(
     formats: cleaning.Formats = cleaning.ISO_ONLY,
 ) -> DataStreamWriter:
     """Append valid rows, typed, to one table and all others, with their reasons, to another."""
+    # Only the quarantine shows times and amounts as they came, so valid rows are cached without.
+    is_dropped = F.col("reasons") != ""
+    originals = {name: F.when(is_dropped, F.col(name)) for name in ("order_ts", "amount")}
 
     def append(screened: DataFrame, batch: int) -> None:
-        with cached(screened):
-            clean.append(cleaning.accepted(screened), batch)
-            quarantine.append(cleaning.rejected(screened), batch)
+        with cached(screened.withColumns(originals), eager=False) as rows:
+            clean.append(cleaning.accepted(rows), batch)
+            quarantine.append(cleaning.rejected(rows), batch)
 
     return cleaning.screen_transactions(raw, formats).writeStream.foreachBatch(append)

@@ -16,8 +16,8 @@ from buyerscope.operators.skew import salted_join
 from buyerscope.plans import streams, streams_sql
 from buyerscope.plans.launcher import all_jobs
 from buyerscope.sources.stored import StoredTable
-from buyerscope.streaming import conversions, replay
-from buyerscope.streaming.batches import without_copies
+from buyerscope.streaming import conversions, replay, transactions
+from buyerscope.streaming.batches import cached, without_copies
 from buyerscope.streaming.centres import centre_job
 from buyerscope.streaming.conversions import conversion_job
 from buyerscope.streaming.customers import feature_job
@@ -118,6 +118,48 @@ def test_a_batch_without_valid_rows_only_fills_the_quarantine(spark, tmp_path):
     assert rows_of(quarantine.read()) == [("A", "soon", "5", "bad_time")]
 
 
+def test_cleaning_reads_a_batch_once_and_runs_only_its_two_writes(spark, tmp_path):
+    clean, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("clean", "bad"))
+    rows = [("A", "2025-01-01", "5"), ("A", "soon", "5")]
+    feed = deliver(local_table(spark, rows, RAW), tmp_path / "inbox")
+    job = cleaning_job(feed, clean, quarantine).trigger(availableNow=True)
+    query = job.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 2
+
+
+def test_cleaning_caches_the_text_of_dropped_rows_only(spark, tmp_path, monkeypatch):
+    held = []
+
+    def watched(batch: DataFrame, **options):
+        held.extend(rows_of(batch, "customer_id", "order_ts", "amount"))
+        return cached(batch, **options)
+
+    monkeypatch.setattr(transactions, "cached", watched)
+    clean, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("clean", "bad"))
+    rows = local_table(spark, [("A", "2025-01-01", "5"), ("B", "soon", "5")], RAW)
+    job = cleaning_job(deliver(rows, tmp_path / "inbox"), clean, quarantine)
+    catch_up(job, str(tmp_path / "checkpoint"))
+    assert held == [("A", None, None), ("B", "soon", "5")]
+
+
+def test_cleaning_accounts_for_null_repeated_and_odd_rows(spark, tmp_path):
+    clean, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("clean", "bad"))
+    dropped = {
+        (None, None, None): "missing_id,bad_time,bad_amount",
+        (None, "2025-01-01", " 5 "): "missing_id",
+        ("A", "", "1e999"): "bad_time,bad_amount",
+        ("A", "2025-01-01T10:00:00Z", "-0.50"): "not_positive",
+    }
+    for rows in ([], [("", " 2025-01-01", "5."), *dropped] * 2):
+        feed = deliver(local_table(spark, rows, RAW), tmp_path / "inbox")
+        catch_up(cleaning_job(feed, clean, quarantine), str(tmp_path / "checkpoint"))
+    assert rows_of(clean.read()) == [("", at("2025-01-01"), 5.0)] * 2
+    expected = [(*row, reasons) for row, reasons in dropped.items()] * 2
+    assert_same_rows(quarantine.read().collect(), expected)
+
+
 def test_alerts_are_raised_closed_and_withdrawn(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "lapses"))
 
