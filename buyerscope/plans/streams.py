Segment activity: shuffle the segment table once for all batches

Symptom: In every batch, stream_segment_activity read and shuffled the segment table again, and cached, counted and twice shuffled the batch's totals to meet it.
Evidence: On 3 million till rows and 291,775 segmented customers it read 13.3 million rows in 58 stages, shuffled 162 MB and took 36 CPU s; a join task held up to 61 MB.
Fix: The backfill partitions the segments by customer once, with partitioned_segments, and each batch joins them where they lie, without a cache of its own or a semi join. Orders are still summed per customer and day first, and callers who pass a plain table keep the earlier plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 585 s, shuffle 1.64 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.76 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2420 -> 1873 s, shuffle 10.39 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 10.75 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 638 -> 610 s, shuffle 1.39 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.71 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,7 +22,11 @@ from buyerscope.streaming.conversions import conversion_job
 from buyerscope.streaming.customers import feature_job, segment_job
 from buyerscope.streaming.lapses import alerts, lapse_job
 from buyerscope.streaming.replay import Feed, replay
-from buyerscope.streaming.revenue import daily_revenue_job, segment_activity_job
+from buyerscope.streaming.revenue import (
+    daily_revenue_job,
+    partitioned_segments,
+    segment_activity_job,
+)
 from buyerscope.streaming.transactions import cleaning_job
 
 
@@ -69,7 +73,8 @@ def stream_segment_activity(spark: SparkSession, data_dir: str, output_dir: str
     segments = materialize(segments, "segments")
     folder, (table,) = _tables(spark, output_dir, "segment_activity")
     feed = _feed(spark, data_dir, TILLS)
-    replay(lambda raw: segment_activity_job(raw, segments, table), folder, feed)
+    with partitioned_segments(segments) as known:
+        replay(lambda raw: segment_activity_job(raw, known, table, partitioned=True), folder, feed)
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """Orders and revenue per day and per sliding week."""
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from buyerscope.functions.times import days
 from buyerscope.operators.accounts import UNKNOWN
 from buyerscope.operators.cleaning import valid_transactions
 from buyerscope.operators.monitoring import LATE_AFTER_DAYS
+from buyerscope.operators.skew import spread_customers
 from buyerscope.sources.stored import StoredTable
 from buyerscope.streaming.batches import cached, without_copies
 
@@ -52,14 +54,27 @@ def daily_revenue_job(
     )
 
 
+def partitioned_segments(segments: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A segment table shuffled and sorted by customer once, for all batches within a block."""
+    by_customer = spread_customers(segments.select("customer_id", "segment"))
+    return cached(by_customer.sortWithinPartitions("customer_id"))
+
+
 def segment_activity_job(
-    raw: DataFrame, segments: DataFrame, table: StoredTable, window_days: int = WINDOW_DAYS
+    raw: DataFrame,
+    segments: DataFrame,
+    table: StoredTable,
+    window_days: int = WINDOW_DAYS,
+    partitioned: bool = False,
 ) -> DataStreamWriter:
     """Keep a table of orders per segment in windows that start at every midnight.
 
     A batch is summed per customer and day before it meets the segment table, so a busy account
     cannot skew the join, and per segment and day before it is copied into its windows. The stored
     windows are the only state; their number follows the calendar, not the data.
+
+    Set ``partitioned`` if the segments come from ``partitioned_segments``. A batch then joins them
+    where they lie, and is read once. Any other table is first narrowed to each batch's customers.
     """
     segment_of = segments.select("customer_id", "segment")
     figures = [
@@ -69,21 +84,27 @@ def segment_activity_job(
     ]
     window_start = F.expr(f"explode(sequence(day - {int(window_days) - 1}, day)) AS window_start")
 
+    def store(buyers: DataFrame, known: DataFrame, batch: int) -> None:
+        windows = (
+            known.join(buyers, "customer_id", "right")
+            .groupBy("day", F.coalesce("segment", F.lit(UNSEGMENTED)).alias("segment"))
+            .agg(*figures)
+            .select(window_start, "segment", "order_count", "revenue", "max_amount")
+        )
+        if table.exists():
+            windows = windows.union(table.read())
+        table.replace(windows.groupBy("window_start", "segment").agg(*figures), batch)
+
     def add(orders: DataFrame, batch: int) -> None:
         if table.holds(batch):
             return
-        with cached(orders.groupBy("customer_id", "day").agg(*figures)) as buyers:
-            # The semi join spares a small batch the shuffle of the whole segment table.
-            windows = (
-                segment_of.join(buyers, "customer_id", "left_semi")
-                .join(buyers, "customer_id", "right")
-                .groupBy("day", F.coalesce("segment", F.lit(UNSEGMENTED)).alias("segment"))
-                .agg(*figures)
-                .select(window_start, "segment", "order_count", "revenue", "max_amount")
-            )
-            if table.exists():
-                windows = windows.union(table.read())
-            table.replace(windows.groupBy("window_start", "segment").agg(*figures), batch)
+        buyers = orders.groupBy("customer_id", "day").agg(*figures)
+        if partitioned:
+            store(buyers, segment_of, batch)
+        else:
+            with cached(buyers):
+                # The semi join spares a small batch the shuffle of the whole segment table.
+                store(buyers, segment_of.join(buyers, "customer_id", "left_semi"), batch)
 
     orders = valid_transactions(raw).selectExpr(
         "customer_id",

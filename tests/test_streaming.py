@@ -1,6 +1,8 @@
 """Streaming jobs between batches: late rows, any arrival order, and failures halfway."""
 
-from datetime import timedelta
+import re
+from contextlib import nullcontext
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,11 @@ from buyerscope.streaming.conversions import conversion_job
 from buyerscope.streaming.customers import feature_job
 from buyerscope.streaming.lapses import alerts, lapse_job
 from buyerscope.streaming.replay import Feed, catch_up
-from buyerscope.streaming.revenue import daily_revenue_job, segment_activity_job
+from buyerscope.streaming.revenue import (
+    daily_revenue_job,
+    partitioned_segments,
+    segment_activity_job,
+)
 from buyerscope.streaming.transactions import cleaning_job
 from tests.brute_force import personas, web_customers
 from tests.tables import RAW, assert_matches_sql, assert_same_rows, at, orders, rows_of, spark_frame
@@ -184,6 +190,38 @@ def test_a_copy_in_a_much_later_batch_is_not_counted_again(spark, tmp_path, diso
     assert rows_of(table.read(), "order_count", "revenue") == [(1, 10.0), (2, 20.0)]
 
 
+def test_an_activity_backfill_shuffles_each_batch_but_not_the_segments(
+    spark, tiny, monkeypatch, capsys
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(streams, "StoredTable", ExplainingTable)
+    streams.stream_segment_activity(session, tiny)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(plans) == replay.DELIVERIES
+    for plan in plans:
+        assert plan.count("Join ") == 1 and plan.count("Scan ExistingRDD") == 1
+        assert len(re.findall(r"hashpartitioning\(customer_id#\d+, \d+\), ENSURE", plan)) == 1
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_activity_counts_null_repeated_and_unknown_customers(spark, tmp_path, partitioned):
+    table = StoredTable(spark, str(tmp_path / "windows"))
+    labels = [("A", "x"), ("twice", "y"), ("twice", "z"), ("blank", None), (None, "x"), ("", "x")]
+    segments = local_table(spark, labels, "customer_id string, segment string")
+    buyers = {"A": "1", "": "2", "twice": "4", "blank": "8", "a": "16", None: "32"}
+    rows = [("A", None, "5"), *((who, "2025-01-07", amount) for who, amount in buyers.items())]
+    with (partitioned_segments if partitioned else nullcontext)(segments) as known:
+        for batch in ([], rows * 2, rows):
+            feed = deliver(local_table(spark, batch, RAW), tmp_path / "inbox")
+            job = segment_activity_job(feed, known, table, partitioned=partitioned)
+            catch_up(job, str(tmp_path / "checkpoint"))
+    assert not known.is_cached
+    week = [("Unsegmented", 6, 72, 16), ("x", 6, 9, 2), ("y", 3, 12, 4), ("z", 3, 12, 4)]
+    expected = [(date(2025, 1, day), *figures) for day in range(1, 8) for figures in week]
+    assert rows_of(table.read()) == expected
+
+
 def test_either_side_of_a_conversion_may_come_first(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "matches"))
     sent = at("2025-03-01")
