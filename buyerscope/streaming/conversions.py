@@ -1,5 +1,7 @@
 """Matching campaign contacts with the purchases that follow them, while both keep arriving."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +14,7 @@ from buyerscope.operators.campaigns import CONTACT_COLUMNS, RESPONSE_DAYS, addre
 from buyerscope.operators.cleaning import TRANSACTION_COLUMNS, valid_transactions
 from buyerscope.operators.skew import salted_join
 from buyerscope.sources.stored import StoredTable
-from buyerscope.streaming.batches import without_copies
+from buyerscope.streaming.batches import cached, without_copies
 
 PURCHASES_PER_SALT = 10_000
 # Busy accounts are spotted from one purchase in so many. This only affects the balance of tasks.
@@ -49,7 +51,8 @@ def conversion_job(
         span = Observation()
         numbered = batch.withColumn("batch_no", F.lit(number).cast("long"))
         arrivals.append(numbered.observe(span, *_time_span()), number)
-        table.append(_new_matches(arrivals.read(), number, span.get, response_days), number)
+        with _new_matches(arrivals.read(), number, span.get, response_days) as matches:
+            table.append(matches, number)
 
     return both_feeds.writeStream.foreachBatch(match)
 
@@ -65,28 +68,34 @@ def _time_span() -> list[Column]:
     return [limit.cast("string").alias(name) for name, limit in limits.items()]
 
 
+@contextmanager
 def _new_matches(
     arrivals: DataFrame, number: int, span: dict[str, str | None], response_days: int
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """A batch's contacts with all purchases so far, and its purchases with the earlier contacts.
 
     Rows out of reach of the other side's span of time cannot match, and are dropped before the
-    shuffle. Most purchases therefore take part in only one of the two joins.
+    shuffle. Most purchases therefore take part in only one of the two joins. The earlier batches
+    are scanned once, and their rows in reach are kept for the length of the block.
     """
     at = {name: wall_clock(F.lit(text)) for name, text in span.items()}
     batch_no, window = F.col("batch_no"), days(response_days)
-    is_new = batch_no == number
     after_new = _between("order_ts", "order_block", at["first_sent"], at["last_sent"] + window)
     before_new = _between("sent_at", "sent_block", at["first_order"] - window, at["last_order"])
-    so_far = arrivals.where(batch_no <= number)
-    counts = _busy_blocks(so_far.where(is_new | after_new))
-    matches = _matches(so_far.where(is_new), so_far.where(after_new), counts, response_days)
+    new = arrivals.where(batch_no == number)
     if number == 0:
-        return matches
-    earlier = arrivals.where((batch_no < number) & before_new)
-    (last_sent,) = earlier.agg(F.max("sent_at").cast("string")).first()
-    in_time = arrivals.where(is_new & (F.col("order_ts") < wall_clock(F.lit(last_sent)) + window))
-    return matches.union(_matches(earlier, in_time, counts, response_days))
+        yield _matches(new, new.where(after_new), _busy_blocks(new), response_days)
+        return
+    in_reach = arrivals.where((batch_no < number) & (after_new | before_new))
+    with cached(in_reach, eager=False) as earlier:
+        waiting, so_far = earlier.where(before_new), new.union(earlier)
+        # Unlike an aggregate, taking the top row needs no shuffle. It also fills the cache.
+        latest = waiting.orderBy(F.desc("sent_at")).select(F.col("sent_at").cast("string")).first()
+        last_sent = wall_clock(F.lit(latest.sent_at if latest else None))
+        in_time = new.where(F.col("order_ts") < last_sent + window)
+        counts = _busy_blocks(so_far)
+        matches = _matches(new, so_far.where(after_new), counts, response_days)
+        yield matches.union(_matches(waiting, in_time, counts, response_days))
 
 
 def _between(time: str, block: str, first: Column, last: Column) -> Column:

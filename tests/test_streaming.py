@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pytest import approx
 
 from buyerscope.operators.bounded import local_table
@@ -287,6 +288,57 @@ def test_a_purchase_enters_only_the_joins_that_can_match_it(spark, tmp_path, mon
     assert rows_of(table.read(), "contact_id", "purchase_id") == [(1, 2), (1, 3), (20, 21)]
 
 
+def test_conversions_scan_earlier_batches_once(spark, tmp_path, monkeypatch):
+    earlier_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def counted(batch_no: int) -> bool:
+        earlier_rows.add(int(batch_no == 0))
+        return True
+
+    class CountingTable(StoredTable):
+        def read(self) -> DataFrame:
+            return super().read().where(counted("batch_no"))
+
+    table = StoredTable(spark, str(tmp_path / "matches"))
+    for day in (1, 2):
+        sent = local_table(spark, [(day, 7, "A", at(f"2025-03-0{day}"), False)], CONTACTS)
+        bought = purchases(spark, (day, "A", "2025-03-05"))
+        feeds = deliver(sent, tmp_path / "contacts"), deliver(bought, tmp_path / "purchases")
+        catch_up(conversion_job(*feeds, table), str(tmp_path / "checkpoint"))
+        monkeypatch.setattr(conversions, "StoredTable", CountingTable)
+    assert earlier_rows.value == 2
+    assert rows_of(table.read(), "contact_id", "purchase_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_conversions_keep_only_the_earlier_rows_in_reach(spark, tmp_path, monkeypatch):
+    held, frames = [], []
+
+    def watched(rows: DataFrame, **options):
+        held.append({row.contact_id or row.purchase_id for row in rows.collect()})
+        frames.append(rows)
+        return cached(rows, **options)
+
+    monkeypatch.setattr(conversions, "cached", watched)
+    table = StoredTable(spark, str(tmp_path / "matches"))
+    old, recent = "2024-01-01", "2025-03-02"
+    batches = [
+        (
+            [(1, "A", at(old)), (2, "A", at(recent)), (3, None, at(recent)), (4, "A", None)],
+            [(11, "A", old), (12, "", recent), (13, None, recent)],
+        ),
+        ([(2, "A", at(recent)), (5, "", at(recent))], [(12, "", recent), (14, "A", recent)]),
+        ([], []),
+    ]
+    for contacts, bought in batches:
+        sent = local_table(spark, [(n, 7, *row, False) for n, *row in contacts * 2], CONTACTS)
+        inboxes = tmp_path / "contacts", tmp_path / "purchases"
+        feeds = map(deliver, (sent, purchases(spark, *bought * 2)), inboxes)
+        catch_up(conversion_job(*feeds, table), str(tmp_path / "checkpoint"))
+    assert held == [{2, 12}, set()] and not any(rows.is_cached for rows in frames)
+    assert rows_of(table.read(), "contact_id", "purchase_id") == [(1, 11), (2, 14), (5, 12)]
+
+
 @pytest.mark.parametrize("contacts_first", [True, False])
 def test_conversions_keep_the_window_edges_across_odd_batches(spark, tmp_path, contacts_first):
     table = StoredTable(spark, str(tmp_path / "matches"))
